@@ -1,0 +1,196 @@
+"""Linear models of temperature and humidity.
+
+Models that predict are trained on the facts before `train_until` and tested on the later ones. Their error is
+written to a table beside that of a naive baseline.
+"""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from itertools import combinations_with_replacement
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from gaugehouse.clock import DEFAULT_AS_OF, in_utc, previous_week
+from gaugehouse.functions.numbers import unrounded_mean
+from gaugehouse.operators.periods import measured
+from gaugehouse.schemas import DATE, FACT_KEY, FACTS, INSTANT, TableSpec
+from gaugehouse.session import materialize
+from gaugehouse.sources.warehouse import Warehouse
+
+DEFAULT_TRAIN_UNTIL = previous_week(DEFAULT_AS_OF)[0]
+
+# Where time is counted from in a fitted cycle. Any midnight gives the same trend and amplitude.
+CYCLE_ORIGIN = datetime(2024, 1, 1, tzinfo=UTC)
+
+# Sums of doubles differ in their last bits from run to run. Rounding what is learned keeps predictions repeatable.
+LEARNED_DIGITS = 6
+
+# A temperature further than this many standard deviations from its station's mean is taken for a spike.
+SPIKE_SIGMAS = 3.5
+
+# How much the slope of all stations counts in a station's own, in squared degrees of temperature variation.
+PRIOR_SLOPE_WEIGHT = 100
+
+MODEL_ERRORS = TableSpec(
+    "model_errors", {"model": "string", "test_rows": "bigint", "rmse": "double", "baseline_rmse": "double"}
+)
+
+
+def linear_model(examples: DataFrame, features: Sequence[str], label: Column) -> Column:
+    """Fit a least-squares model and return its prediction as a plain expression. Without examples it is zero."""
+    examples = examples.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
+    if examples.isEmpty():
+        return F.lit(0.0)
+    # The trace of a penalty keeps the equations solvable where features are constant or collinear.
+    model = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
+    weights = (round(float(weight), LEARNED_DIGITS) for weight in (model.intercept, *model.coefficients))
+    return F.expr(" + ".join(f"{weight}D * {name}" for weight, name in zip(weights, ["1", *features])))
+
+
+def report_errors(warehouse: Warehouse, model: str, tested: DataFrame, actual: str, estimate: str, baseline: str):
+    """Add a row to `model_errors` with the root mean squared errors of a model and of its baseline."""
+    errors = tested.where(F.isnotnull(actual)).selectExpr(
+        f"'{model}' AS model",
+        "count(*) AS test_rows",
+        f"sqrt(avg(pow({estimate} - {actual}, 2))) AS rmse",
+        f"sqrt(avg(pow({baseline} - {actual}, 2))) AS baseline_rmse",
+    )
+    warehouse.table(MODEL_ERRORS).append(errors)
+
+
+def fit_daily_temperature_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each station's temperature into a linear trend and a daily wave; a steady trend betrays a drifting sensor.
+
+    The least-squares fit needs only the covariances of its variables, so the facts are aggregated in one pass and
+    each station's three equations are solved by Cramer's rule. A station needs 24 readings on three dates and in
+    four different hours of the day.
+    """
+    terms = ("d", "c", "s")
+    variables = (*terms, "t")
+
+    def cov(a: str, b: str) -> str:
+        return "cov_" + "".join(sorted(a + b))
+
+    def determinant(columns: Sequence[str]) -> str:
+        (a, b, c), (d, e, f), (g, h, i) = ([cov(row, column) for column in columns] for row in terms)
+        return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"
+
+    def coefficient(term: str) -> Column:
+        replaced = ["t" if column == term else column for column in terms]
+        return F.expr(f"try_divide({determinant(replaced)}, {determinant(terms)})")
+
+    # Positive exactly if some reading falls on a date strictly between the station's first and last.
+    dates_between = "(min(day) + max(day)) * sum(day) - sum(day * day) - min(day) * max(day) * count(*)"
+    explained = " + ".join(f"fit_{term} * {cov(term, 't')}" for term in terms)
+    return (
+        measured(Warehouse(spark, data_dir).read(FACTS), "temperature")
+        .withColumn("d", (F.unix_micros(INSTANT) - F.unix_micros(F.lit(CYCLE_ORIGIN))) / 86_400_000_000)
+        .selectExpr("*", "floor(d) AS day", "cos(2 * pi() * d) AS c", "sin(2 * pi() * d) AS s", "double(temperature) t")
+        .groupBy("station_sk")
+        .agg(
+            F.count("*").alias("readings"),
+            F.expr(f"bit_count(bit_or(shiftleft(1, hour({INSTANT})))) >= 4 AND {dates_between} > 0 AS well_spread"),
+            *(F.covar_pop(a, b).alias(cov(a, b)) for a, b in combinations_with_replacement(variables, 2)),
+        )
+        .where("readings >= 24 AND well_spread")
+        .withColumns({f"fit_{term}": coefficient(term) for term in terms})
+        .selectExpr(
+            "station_sk",
+            "readings",
+            "fit_d AS trend_per_day",
+            "hypot(fit_c, fit_s) AS daily_amplitude",
+            f"sqrt(greatest({cov('t', 't')} - ({explained}), 0)) AS rmse",
+        )
+    )
+
+
+def forecast_next_day_temperature(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, train_until: datetime = DEFAULT_TRAIN_UNTIL
+) -> DataFrame:
+    """Forecast each station's daily mean from the days before it, for the dates from `train_until` on.
+
+    One model for all stations learns the change from the previous day. It sees how far the last three days stood
+    from the station's recent level, and how the last reading moved from one evening to the next. The baseline
+    repeats the previous day.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    days = (
+        measured(warehouse.read(FACTS), "temperature")
+        .groupBy("station_sk", F.to_date(INSTANT).alias("forecast_date"))
+        .agg(unrounded_mean("temperature").alias("actual"), F.max_by("temperature", INSTANT).alias("closing"))
+    )
+    calendar = Window.partitionBy("station_sk").orderBy(F.unix_date("forecast_date"))
+
+    def past(column: str, first: int, last: int) -> Column:
+        return F.avg(F.col(column).cast("double")).over(calendar.rangeBetween(-first, -last))
+
+    features = {f"departure_{age}": past("actual", age, age) - past("actual", 14, 1) for age in (1, 2, 3)}
+    features["evening_change"] = past("closing", 1, 1) - past("closing", 2, 2)
+    # Missing history says nothing, and a wild reading must not throw the forecast.
+    tamed = {name: F.greatest(F.least(F.nvl(v, F.lit(0.0)), F.lit(15.0)), F.lit(-15.0)) for name, v in features.items()}
+    examples = days.withColumns(tamed | {"previous_mean": past("actual", 1, 1)})
+    examples = materialize(examples.where("previous_mean IS NOT NULL"))
+
+    is_earlier = F.col("forecast_date") < in_utc(train_until).date()
+    change = linear_model(examples.where(is_earlier), list(features), F.expr("actual - previous_mean"))
+    forecasts = examples.where(~is_earlier).select(
+        "station_sk", "forecast_date", "previous_mean", "actual", (F.col("previous_mean") + change).alias("forecast")
+    )
+    report_errors(warehouse, "next_day_temperature", forecasts, "actual", "forecast", "previous_mean")
+    return forecasts
+
+
+def impute_missing_humidity(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, train_until: datetime = DEFAULT_TRAIN_UNTIL
+) -> DataFrame:
+    """Estimate the humidity of readings that lack it, and, as a test, of all readings from `train_until` on.
+
+    Air dries as it warms. One model for all stations learns a reading's departure from its station's usual
+    humidity out of its departure from the usual temperature and wind, leaning on the station's own slope where
+    its history gives one. The baseline is the usual humidity. Stored facts are not changed.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    facts = warehouse.read(FACTS).selectExpr(
+        *FACT_KEY, DATE, "humidity", "double(temperature) AS t", "double(wind_speed) AS w", "double(humidity) AS h"
+    )
+    is_earlier = (F.col(INSTANT) < in_utc(train_until)) & (F.col(DATE) <= in_utc(train_until).date())
+    habits = {
+        "usual_t": "avg(t)",
+        "spread_t": "stddev_pop(t)",
+        "usual_w": "avg(w)",
+        "usual_h": "avg(h)",
+        "sxx": "nvl(regr_sxx(h, t), 0)",
+        "sxy": "nvl(regr_sxy(h, t), 0)",
+    }
+    profiles = materialize(
+        facts.where(is_earlier)
+        .groupBy("station_sk")
+        .agg(F.count("h").alias("known"), *(F.round(F.expr(v), LEARNED_DIGITS).alias(n) for n, v in habits.items()))
+    )
+    common_humidity, common_slope = profiles.selectExpr(
+        f"round(nvl(try_divide(sum(usual_h * known), sum(known)), 50), {LEARNED_DIGITS})",
+        f"round(nvl(try_divide(sum(sxy), sum(sxx)), 0), {LEARNED_DIGITS})",
+    ).first()
+    # A station with little history, or a stuck thermometer, is drawn towards the slope of all stations.
+    slope = f"(sxy + {PRIOR_SLOPE_WEIGHT} * {common_slope}D) / (sxx + {PRIOR_SLOPE_WEIGHT})"
+    limit = f"{SPIKE_SIGMAS} * greatest(spread_t, 3)"
+    described = (
+        facts.where("t IS NOT NULL")
+        .join(profiles.withColumn("slope", F.round(F.expr(slope), LEARNED_DIGITS)), "station_sk", "left")
+        .withColumn("warmth", F.expr(f"greatest(least(nvl(t - usual_t, 0), {limit}), -{limit})"))
+        .selectExpr(
+            "*",
+            f"nvl(usual_h, {common_humidity}D) AS baseline",
+            "nvl(slope * warmth, 0) AS own_response",
+            "nvl(w - usual_w, 0) AS windiness",
+        )
+    )
+    features = ["warmth", "own_response", "windiness"]
+    departure = linear_model(described.where(is_earlier & F.isnotnull("h")), features, F.expr("h - baseline"))
+    estimate = F.greatest(F.least(F.col("baseline") + departure, F.lit(100.0)), F.lit(0.0))
+    estimates = described.where(~is_earlier | F.isnull("h")).withColumn("estimated_humidity", estimate)
+    report_errors(warehouse, "humidity", estimates, "h", "estimated_humidity", "baseline")
+    return estimates.select(*FACT_KEY, "humidity", "estimated_humidity")

@@ -1,0 +1,240 @@
+"""Watching the feeds themselves: stations that drop off, late readings, outages and unanswered requests."""
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from gaugehouse.clock import micros
+from gaugehouse.functions.text import clean_id, resource_of
+from gaugehouse.operators.marks import after_mark, raise_marks
+from gaugehouse.operators.merge import upsert
+from gaugehouse.operators.series import Series
+from gaugehouse.schemas import (
+    FACT_KEY,
+    INSTANT,
+    MARK,
+    OBSERVATION_RESPONSES,
+    SERVICE_REPLIES,
+    STAGED_ORDER,
+    STATION_REQUESTS,
+    STATIONS,
+    TableSpec,
+)
+from gaugehouse.session import materialize
+from gaugehouse.sources.service import FAILURE_STATUSES
+from gaugehouse.sources.warehouse import Warehouse
+from gaugehouse.streaming.readings import STAGED_FEED
+from gaugehouse.streaming.runner import DEFAULT_SLICES, Feed, for_each_batch, replay, without_redeliveries
+
+_SESSION = {
+    "station_sk": "bigint",
+    "first_received_at": "timestamp",
+    "last_received_at": "timestamp",
+    "staged_rows": "bigint",
+}
+PAST_SESSIONS = TableSpec("past_reporting_sessions", _SESSION)
+LATEST_SESSIONS = TableSpec("latest_reporting_sessions", _SESSION)
+
+LATE_ARRIVALS = TableSpec(
+    "late_arrivals", {"staged_id": "bigint", "station_sk": "bigint", INSTANT: "timestamp", "mark_at_arrival": "timestamp"}
+)
+NEWEST_ARRIVALS = TableSpec("newest_arrivals", {"station_sk": "bigint", INSTANT: "timestamp"})
+
+FAILURE_WINDOWS = TableSpec(
+    "fetch_failure_windows",
+    {
+        "window_start": "timestamp",
+        "resource": "string",
+        "tries": "bigint",
+        "failures": "bigint",
+        "alert": "boolean",
+        "window_date": "date",
+    },
+    partition="window_date",
+    dated_by="window_start",
+    key=("window_start", "resource"),
+)
+
+RESPONSE_TIMES = TableSpec(
+    "response_times",
+    {"requested_id": "string", "event_at": "timestamp", "event_date": "date"},
+    partition="event_date",
+    dated_by="event_at",
+)
+REQUEST_OUTCOMES = TableSpec(
+    "request_outcomes",
+    {"request_id": "bigint", **RESPONSE_TIMES.columns, "answered_at": "timestamp", "reschedule": "boolean"},
+    partition="event_date",
+    dated_by="event_at",
+    key=("request_id",),
+)
+
+
+def _distinct_arrivals(staged: DataFrame) -> DataFrame:
+    keyed = staged.where("station_sk IS NOT NULL").select(*FACT_KEY, *STAGED_ORDER)
+    return without_redeliveries(keyed, *STAGED_ORDER)
+
+
+def reporting_session_stream(
+    warehouse: Warehouse, staged: DataFrame, max_pause: timedelta = timedelta(hours=7)
+) -> DataStreamWriter:
+    """Track the periods in which each station's readings keep arriving at most `max_pause` apart.
+
+    Spark's session windows show a session only once it has closed, and gather a station's rows in one task. Here
+    rows are first reduced to one span per station and pause-long stretch of time, and the spans are joined to the
+    station's latest session, the only one that can still grow.
+    """
+
+    def extend(batch: DataFrame, label: str) -> None:
+        spans = batch.groupBy("station_sk", F.floor(F.unix_micros("received_at") / micros(max_pause))).agg(
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+            F.count("*").alias("staged_rows"),
+        )
+        in_order = Window.partitionBy("station_sk").orderBy("first_received_at")
+        pause = F.col("first_received_at") - F.lag("last_received_at").over(in_order)
+        sessions = (
+            warehouse.read(LATEST_SESSIONS)
+            .union(spans.select(*_SESSION))
+            .withColumn("session", F.count_if(pause > max_pause).over(in_order))
+            .groupBy("station_sk", "session")
+            .agg(
+                F.min("first_received_at").alias("first_received_at"),
+                F.max("last_received_at").alias("last_received_at"),
+                F.sum("staged_rows").alias("staged_rows"),
+            )
+            .withColumn("is_latest", F.lead("session").over(in_order).isNull())
+        )
+        warehouse.table(PAST_SESSIONS).append(sessions.where("NOT is_latest"), label)
+        warehouse.table(LATEST_SESSIONS).overwrite(sessions.where("is_latest"), label)
+
+    return for_each_batch(_distinct_arrivals(staged), warehouse, "reporting_sessions", extend)
+
+
+def late_arrival_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+    """Flag the readings that arrive behind their own station's progress, and that a load by marks would lose.
+
+    Progress is the latest of the stored mark and all instants that arrived earlier. The dimension is not changed.
+    """
+
+    def flag(batch: DataFrame, label: str) -> None:
+        newest = warehouse.table(NEWEST_ARRIVALS)
+        before = newest.read()
+        marks = materialize(raise_marks(warehouse.read(STATIONS).select("station_sk", MARK), before))
+        arrivals = batch.where(F.isnotnull(INSTANT)).join(marks, "station_sk")
+        late = (
+            Series.of(arrivals, order=STAGED_ORDER)
+            .with_running("max", {"newest_earlier": INSTANT}, inclusive=False)
+            .rows.withColumn("mark_at_arrival", F.greatest(MARK, "newest_earlier"))
+            .where(F.col(INSTANT) < after_mark("mark_at_arrival"))
+        )
+        warehouse.table(LATE_ARRIVALS).append(late, label)
+        seen = before.union(arrivals.select(*FACT_KEY))
+        newest.overwrite(seen.groupBy("station_sk").agg(F.max(INSTANT).alias(INSTANT)), label)
+
+    return for_each_batch(_distinct_arrivals(staged), warehouse, "late_arrivals", flag)
+
+
+def failure_alert_stream(
+    warehouse: Warehouse, replies: DataFrame, length: str = "1 hour", step: str = "15 minutes"
+) -> DataStreamWriter:
+    """Count tries and failures per resource in sliding windows, with an alert where more than half failed.
+
+    Windows are written whenever they change, so an outage shows while it lasts.
+    """
+    failed = F.isnull("http_status") | F.col("http_status").between(FAILURE_STATUSES[0], FAILURE_STATUSES[-1])
+    tries = replies.select("sent_at", "call_id", "attempt", resource_of("endpoint").alias("resource"), "http_status")
+    windows = (
+        without_redeliveries(tries, "sent_at", "call_id", "attempt")
+        .groupBy(F.window("sent_at", length, step), "resource")
+        .agg(F.count("*").alias("tries"), F.count_if(failed).alias("failures"))
+        .selectExpr("window.start AS window_start", "resource", "tries", "failures", "2 * failures > tries AS alert")
+    )
+
+    def update(changed: DataFrame, label: str) -> None:
+        table = warehouse.table(FAILURE_WINDOWS)
+        merged = upsert(table.read_beside(changed), changed, FAILURE_WINDOWS.key, ["tries", "failures", "alert"])
+        table.replace_dates(merged, label)
+
+    return for_each_batch(windows, warehouse, "failure_alerts", update).outputMode("update")
+
+
+def unanswered_request_stream(
+    warehouse: Warehouse, requests: DataFrame, responses: DataFrame, patience: timedelta = timedelta(minutes=30)
+) -> DataStreamWriter:
+    """Give each request the first response for its id within `patience`, or else flag it for rescheduling.
+
+    A stream-stream join would pair each request for a busy station with every response in reach, and hold back
+    the last requests until its watermark passed them. Instead both streams form one series per id, in which a
+    request looks ahead to the next response. A flag is withdrawn if the answer comes in a later batch.
+    """
+    asked = requests.select("request_id", clean_id("raw_id").alias("requested_id"), F.expr("requested_at AS event_at"))
+    answers = responses.selectExpr("bigint(NULL) AS request_id", "requested_id", "fetched_at AS event_at")
+
+    def match(batch: DataFrame, label: str) -> None:
+        times, outcomes = warehouse.table(RESPONSE_TIMES), warehouse.table(REQUEST_OUTCOMES)
+        times.append(batch.where("request_id IS NULL").distinct(), label)
+
+        reaches_back = F.when(F.isnull("request_id"), F.col("event_at") - patience).otherwise(F.col("event_at"))
+        affected = F.explode(F.sequence(F.to_date(reaches_back), F.to_date("event_at"))).alias("event_at")
+        dates = outcomes.dates_of(batch.select(affected))
+        answer_dates = {day + timedelta(days=ahead) for day in dates for ahead in range(patience.days + 2)}
+
+        events = (
+            outcomes.read(dates)
+            .select(*batch.columns)
+            .union(batch.where("request_id IS NOT NULL"))
+            .distinct()
+            .unionByName(times.read(answer_dates).drop("event_date"), allowMissingColumns=True)
+            .withColumn("is_response", F.isnull("request_id"))
+        )
+        matched = (
+            Series.of(events, "requested_id", ("event_at", "is_response"))
+            .with_running("min", {"next_at": F.expr("IF(is_response, event_at, NULL)")}, backwards=True)
+            .rows.where("NOT is_response")
+            .withColumn("answered_at", F.when(F.col("next_at") - F.col("event_at") <= patience, F.col("next_at")))
+        )
+        outcomes.replace_dates(matched.withColumn("reschedule", F.isnull("answered_at")), label)
+
+    return for_each_batch(asked.dropna().union(answers), warehouse, "unanswered_requests", match)
+
+
+def stream_reporting_sessions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
+) -> DataFrame:
+    """Replay the staged readings through `reporting_session_stream`, and return all sessions, open ones included."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    replay(warehouse, "reporting_sessions", [STAGED_FEED], partial(reporting_session_stream, warehouse), slices)
+    return warehouse.read(PAST_SESSIONS).union(warehouse.read(LATEST_SESSIONS))
+
+
+def stream_late_arrivals(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
+) -> DataFrame:
+    """Replay the staged readings through `late_arrival_stream`, and return those that it has flagged."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    replay(warehouse, "late_arrivals", [STAGED_FEED], partial(late_arrival_stream, warehouse), slices)
+    return warehouse.read(LATE_ARRIVALS)
+
+
+def stream_fetch_failure_alerts(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
+) -> DataFrame:
+    """Replay the service's replies through `failure_alert_stream`, and return all windows, open ones included."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    feed = Feed(SERVICE_REPLIES, "sent_at")
+    replay(warehouse, "failure_alerts", [feed], partial(failure_alert_stream, warehouse), slices)
+    return warehouse.read(FAILURE_WINDOWS).drop("window_date")
+
+
+def stream_unanswered_requests(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
+) -> DataFrame:
+    """Replay requests and responses through `unanswered_request_stream`, and return each request's outcome."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    feeds = [Feed(STATION_REQUESTS, "requested_at"), Feed(OBSERVATION_RESPONSES, "fetched_at")]
+    replay(warehouse, "unanswered_requests", feeds, partial(unanswered_request_stream, warehouse), slices)
+    return warehouse.read(REQUEST_OUTCOMES).select("request_id", "requested_id", "answered_at", "reschedule")

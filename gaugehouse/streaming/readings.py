@@ -1,0 +1,170 @@
+"""Cleaning and summarising the feed of staged readings as it arrives.
+
+Only the first arrival of a station and instant counts, however much later another one comes. No watermark can
+bound that memory, so it is a table in date folders, of which a batch reads only the dates that it touches.
+"""
+
+from dataclasses import replace
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from gaugehouse.clock import DEFAULT_AS_OF
+from gaugehouse.operators.constraints import READING_RULES, first_broken, screen_readings
+from gaugehouse.operators.merge import earliest
+from gaugehouse.operators.periods import trailing_days
+from gaugehouse.plans.insights.temperature import weekly_averages, weekly_totals
+from gaugehouse.plans.insights.wind import wind_series
+from gaugehouse.plans.maintenance.staged import report_unusable, usable
+from gaugehouse.schemas import (
+    DATE,
+    FACT_KEY,
+    FACTS,
+    INSTANT,
+    MEASUREMENT_TYPE,
+    STAGED,
+    STAGED_ORDER,
+    STATIONS,
+    TableSpec,
+)
+from gaugehouse.session import concurrently
+from gaugehouse.sources.warehouse import Warehouse
+from gaugehouse.streaming.runner import DEFAULT_SLICES, Feed, for_each_batch, replay
+
+STAGED_FEED = Feed(STAGED, "received_at")
+
+_READINGS = replace(FACTS, must_exist=False)
+CLEAN_READINGS = replace(
+    _READINGS, name="clean_readings", columns={**FACTS.columns, "staged_id": "bigint", "station_id": "string"}
+)
+COUNTED_FOR_WEEKS = replace(_READINGS, name="weekly_temperature_readings")
+COUNTED_FOR_WIND = replace(_READINGS, name="wind_change_readings")
+
+WEEKLY_TOTALS = TableSpec(
+    "weekly_temperature_totals",
+    {"station_sk": "bigint", "week_start": "date", "temperature_readings": "bigint", "temperature_sum": "decimal(18,2)"},
+    partition="week_start",
+    key=("station_sk",),
+)
+_WIND_FIGURES = {"wind_readings": "bigint", "max_wind_speed_change": "decimal(6,2)"}
+WIND_DAYS = TableSpec(
+    "wind_change_days",
+    {"station_sk": "bigint", DATE: "date", "opening": MEASUREMENT_TYPE, "closing": MEASUREMENT_TYPE, **_WIND_FIGURES},
+    partition=DATE,
+    key=("station_sk",),
+)
+WIND_CHANGES = TableSpec("wind_changes", {"station_sk": "bigint", **_WIND_FIGURES})
+
+
+def deduplication_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+    """Set unusable readings aside, and pass on the first usable one of each key that is not a stored fact."""
+
+    def pass_on(batch: DataFrame, label: str) -> None:
+        screened, clean = screen_readings(batch, warehouse.read(STATIONS)), warehouse.table(CLEAN_READINGS)
+        dates = clean.dates_of(batch)
+        known = warehouse.table(FACTS).read(dates).select(*FACT_KEY).union(clean.read(dates).select(*FACT_KEY))
+        new = earliest(usable(screened), FACT_KEY, STAGED_ORDER).join(known, list(FACT_KEY), "left_anti")
+        concurrently(
+            warehouse.spark, lambda: clean.append(new, label), lambda: report_unusable(warehouse, screened, label)
+        )
+
+    return for_each_batch(staged, warehouse, "deduplication", pass_on)
+
+
+def _first_arrivals(warehouse: Warehouse, counted: TableSpec, batch: DataFrame, label: str) -> DataFrame:
+    """Record and return the sound readings of a batch whose key has not come before."""
+    table = warehouse.table(counted)
+    first = earliest(batch.where(first_broken(READING_RULES).isNull()), FACT_KEY, STAGED_ORDER)
+    return table.append(first.join(table.read_beside(batch), list(FACT_KEY), "left_anti"), label)
+
+
+def weekly_temperature_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+    """Keep the exact count and sum of each station's temperatures per week, rewriting only the weeks that change."""
+
+    def add(batch: DataFrame, label: str) -> None:
+        table = warehouse.table(WEEKLY_TOTALS)
+        added = weekly_totals(_first_arrivals(warehouse, COUNTED_FOR_WEEKS, batch, label))
+        weeks = table.read_beside(added).unionByName(added).groupBy("station_sk", "week_start")
+        sums = (F.sum(name).alias(name) for name in ("temperature_readings", "temperature_sum"))
+        table.replace_dates(weeks.agg(*sums), label)
+
+    return for_each_batch(staged, warehouse, "weekly_temperature", add)
+
+
+def wind_change_stream(warehouse: Warehouse, staged: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataStreamWriter:
+    """Keep each station's largest wind step since seven days before the clock, as readings come out of order.
+
+    A late reading splits a step in two, so the maximum can fall and cannot simply be carried along. Each station
+    day is stored as its first speed, last speed and largest step. A batch recomputes the days that it touches,
+    and the result is put together from the days.
+    """
+
+    def update(batch: DataFrame, label: str) -> None:
+        days = warehouse.table(WIND_DAYS)
+        touched = _first_arrivals(warehouse, COUNTED_FOR_WIND, batch, label).where("wind_speed IS NOT NULL")
+        dates = days.dates_of(touched)
+        touched = touched.select("station_sk", DATE).distinct()
+        readings = warehouse.table(COUNTED_FOR_WIND).read(dates).join(touched, touched.columns, "left_semi")
+        unchanged = days.read(dates).join(touched, touched.columns, "left_anti")
+        days.replace_dates(unchanged.unionByName(_wind_days(readings)), label)
+        warehouse.table(WIND_CHANGES).overwrite(_across_days(days.read()), label)
+
+    return for_each_batch(trailing_days(staged, as_of), warehouse, "wind_change", update)
+
+
+def _wind_days(readings: DataFrame) -> DataFrame:
+    step_within_day = f"IF(to_date(previous_at) = to_date({INSTANT}), wind_speed - previous_speed, NULL)"
+    return (
+        wind_series(readings)
+        .rows.groupBy("station_sk", F.to_date(INSTANT).alias(DATE))
+        .agg(
+            F.min_by("wind_speed", INSTANT).alias("opening"),
+            F.max_by("wind_speed", INSTANT).alias("closing"),
+            F.count("*").alias("wind_readings"),
+            F.max(F.expr(step_within_day)).alias("max_wind_speed_change"),
+        )
+    )
+
+
+def _across_days(days: DataFrame) -> DataFrame:
+    overnight = F.col("opening") - F.lag("closing").over(Window.partitionBy("station_sk").orderBy(DATE))
+    return (
+        days.withColumn("step", F.greatest("max_wind_speed_change", overnight))
+        .groupBy("station_sk")
+        .agg(F.sum("wind_readings").alias("wind_readings"), F.max("step").alias("max_wind_speed_change"))
+    )
+
+
+def stream_deduplicate_readings(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
+) -> DataFrame:
+    """Replay the staged readings through `deduplication_stream`, and return everything that it has passed on."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    replay(warehouse, "deduplication", [STAGED_FEED], partial(deduplication_stream, warehouse), slices)
+    return warehouse.read(CLEAN_READINGS).drop(DATE)
+
+
+def stream_weekly_temperature(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
+) -> DataFrame:
+    """Replay the staged readings through `weekly_temperature_stream`, and return the average per station and week."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    replay(warehouse, "weekly_temperature", [STAGED_FEED], partial(weekly_temperature_stream, warehouse), slices)
+    return weekly_averages(warehouse.read(WEEKLY_TOTALS))
+
+
+def stream_max_wind_speed_change(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    slices: int = DEFAULT_SLICES,
+) -> DataFrame:
+    """Replay the staged readings through `wind_change_stream`, and return the stations that have a step."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    replay(warehouse, "wind_change", [STAGED_FEED], partial(wind_change_stream, warehouse, as_of=as_of), slices)
+    return warehouse.read(WIND_CHANGES).where("wind_readings >= 2")
