@@ -23,9 +23,9 @@ DEFAULT_MAX_ROWS = 100_000
 # Only the longest series are cut, which bounds the broadcast. Any other holds under 0.1% of the rows.
 MAX_LONG_SERIES = 1_000
 
-# Segments are equal in time, not in rows. They are made small, and never longer than an hour, so that a series
-# that comes in bursts or has a stray instant far from the rest is still spread well.
-SEGMENTS_PER_LIMIT = 16
+# Segments are equal in time, not in rows. So they are made this many times smaller than the limit on average, and
+# never longer than an hour: a series that comes in bursts, or has a stray instant, is still spread well.
+FINENESS = 16
 MAX_SEGMENTS = 1_000_000
 MAX_SEGMENT_MICROS = 3_600_000_000
 
@@ -46,7 +46,9 @@ class Series:
     long_keys: tuple
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str = "station_sk", order: Sequence[str] = (INSTANT,)) -> "Series":
+    def of(
+        cls, rows: DataFrame, key: str = "station_sk", order: Sequence[str] = (INSTANT,), fineness: int = FINENESS
+    ) -> "Series":
         """Measure the series, which runs one aggregation, and cut the long ones.
 
         `order` starts with a timestamp and must leave no ties that matter. Neither it nor `key` may be null.
@@ -54,7 +56,7 @@ class Series:
         spark = rows.sparkSession
         limit = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
         micros = f"unix_micros({order[0]})"
-        segments = f"least(size * {SEGMENTS_PER_LIMIT} div {limit}, {MAX_SEGMENTS})"
+        segments = f"least(size * {fineness} div {limit}, {MAX_SEGMENTS})"
         widths = (
             rows.groupBy(key)
             .agg(F.count("*").alias("size"), F.expr(f"max({micros}) - min({micros}) AS span"))

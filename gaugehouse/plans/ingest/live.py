@@ -19,11 +19,12 @@ _CALL_NUMBER_BITS = 31
 
 
 def service_at(warehouse: Warehouse, base_url: str | None, as_of: datetime) -> Service:
-    """The live service if there is an address, else the recording, each endpoint answering as it last did."""
+    """The live service if there is an address, else a replay of each endpoint's last call before the clock."""
     if base_url:
         return HttpService()
-    replies = warehouse.read(SERVICE_REPLIES).where(F.col("sent_at") <= F.lit(in_utc(as_of)))
-    last_calls = latest(replies.select("endpoint", "sent_at", "call_id"), ["endpoint"], ["sent_at", "call_id"])
+    replies = warehouse.read(SERVICE_REPLIES)
+    begun = replies.where(F.col("sent_at") <= in_utc(as_of)).select("endpoint", "sent_at", "call_id")
+    last_calls = latest(begun, ["endpoint"], ["sent_at", "call_id"])
     return RecordedService(replies.join(last_calls, ["endpoint", "call_id"], "left_semi"), key="endpoint")
 
 

@@ -96,7 +96,7 @@ def append_readings(
 def advance_marks(warehouse: Warehouse, readings: DataFrame, label: str = "") -> DataFrame:
     """The second half of a load: write the dimension with its marks raised to the newest of the readings."""
     table = warehouse.table(STATIONS)
-    return table.overwrite(raise_marks(table.read(), readings), label)
+    return table.overwrite(raise_marks(table.read(), readings), label and f"{label}_marks")
 
 
 def append_landed_readings(warehouse: Warehouse, as_of: datetime) -> Load:

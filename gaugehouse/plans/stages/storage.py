@@ -24,7 +24,7 @@ def upsert_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the station upsert makes of the landed documents, before new stations have their keys."""
     warehouse = Warehouse(spark, data_dir)
     attributes = materialize(current_attributes(landed_stations(warehouse)))
-    affected = warehouse.read(STATIONS).join(attributes, "station_id", "left_semi")
+    affected = warehouse.read(STATIONS).join(attributes, "station_id", "left_semi").select(*STATIONS.columns)
     return upsert(affected, attributes, ["station_id"], list(STATION_ATTRIBUTES))
 
 

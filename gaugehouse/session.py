@@ -1,8 +1,10 @@
 """Session settings and the shared folder for intermediate results."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,6 +25,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# The folders that `materialize` has made inside the current `temporary_results` block, if there is one.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to an existing session."""
@@ -60,16 +65,32 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute rows once into the shared folder and read them from there, optionally in another session.
 
     The result outlives any executor, and Spark plans joins with it by its real size. The folder, which is made
-    here, goes away when the application ends.
+    here, goes away at the end of the enclosing `temporary_results` block, or else of the application.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
     rows.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
+    _made_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized inside the block at its end, so that an endless stream does not fill the disk."""
+    folders = []
+    token = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger scans are not shuffled.
 
@@ -82,5 +103,5 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results. All end before any failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

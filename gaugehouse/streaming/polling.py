@@ -11,6 +11,7 @@ from gaugehouse.clock import DEFAULT_AS_OF, in_utc
 from gaugehouse.plans.ingest.live import poll, service_at
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, requested_ids
 from gaugehouse.schemas import MARK, STATIONS, TableSpec
+from gaugehouse.session import temporary_results
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.runner import catch_up, progress_folder
 
@@ -39,6 +40,7 @@ def polling_stream(
     are read anew for every poll, and a poll that is repeated after a failure sends nothing that has landed.
     """
 
+    @temporary_results(warehouse.spark)
     def on_tick(_: DataFrame, number: int) -> None:
         now, label = in_utc(clock(number)), f"poll_{number}"
         ids, service = requested_ids(warehouse, station_ids), service_at(warehouse, base_url, now)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugehouse.schemas import TableSpec
-from gaugehouse.session import materialize
+from gaugehouse.session import materialize, temporary_results
 from gaugehouse.sources.warehouse import Warehouse
 
 # How many parts a stored feed is replayed in by default. The job is stopped and started again between them.
@@ -57,9 +57,10 @@ def for_each_batch(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        rows = materialize(batch, warehouse.spark)
-        if not rows.isEmpty():
-            handle(rows, f"{name}_{number}")
+        with temporary_results(warehouse.spark):
+            rows = materialize(batch, warehouse.spark)
+            if not rows.isEmpty():
+                handle(rows, f"{name}_{number}")
 
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress_folder(warehouse, name))
 

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gaugehouse.schemas import TableSpec
+from gaugehouse.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -60,6 +61,11 @@ def collection_body(*features, **members) -> str:
     return json.dumps({"features": features, **members})
 
 
+def run(job: Callable[..., DataFrame], warehouse: Warehouse, **options) -> DataFrame:
+    """Run a job on the tables of a warehouse, so that it sees and leaves its changes there."""
+    return job(warehouse.spark, warehouse.data_dir, output_dir=warehouse.output_dir, **options)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Some or all columns of a result as tuples, in a fixed order in which doubles come last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
