@@ -46,8 +46,8 @@ def follow_marks(runs: DataFrame) -> DataFrame:
 
     Whether a run moves the mark depends on all runs before it, so this is a fold and not a running maximum.
     """
-    series = Series.of(runs, order=RESPONSE_ORDER, fineness=1)
-    entries = _settle_entry_marks(materialize(series.long_rows())) if series.long_keys else None
+    series = Series.of(runs, order=RESPONSE_ORDER)
+    entries = _settle_entry_marks(series.long_rows()) if series.long_keys else None
     return _play(series.segmented, entries).drop(SEGMENT, "_entry")
 
 

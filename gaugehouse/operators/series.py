@@ -1,11 +1,12 @@
 """Window functions over time series of which a few may be far too long for one task.
 
 A window partitioned by station sends all of a station's rows to one task. Here, long series are cut into
-segments of time. The window runs inside each segment, and what must cross a border, such as the last value or a
+segments. The window runs inside each segment, and what must cross a border, such as the last value or a
 running total, is carried over by a second window on one summary row per segment. The results equal those of the
 plain window. Short series stay whole and pay only for being counted.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugehouse.schemas import INSTANT
+from gaugehouse.session import materialize, shuffle_partitions
 
 SEGMENT = "_segment"
 
@@ -20,14 +22,11 @@ SEGMENT = "_segment"
 MAX_ROWS_SETTING = "spark.gaugehouse.series.maxRows"
 DEFAULT_MAX_ROWS = 100_000
 
-# Only the longest series are cut, which bounds the broadcast. Any other holds under 0.1% of the rows.
+# Only the longest series are cut, which bounds the list of their keys. Any other holds under 0.1% of the rows.
 MAX_LONG_SERIES = 1_000
 
-# Segments are equal in time, not in rows. So they are made this many times smaller than the limit on average, and
-# never longer than an hour: a series that comes in bursts, or has a stray instant, is still spread well.
-FINENESS = 16
-MAX_SEGMENTS = 1_000_000
-MAX_SEGMENT_MICROS = 3_600_000_000
+# Segments are dealt to the shuffle partitions by hash, and several for each evens out the luck of the draw.
+SEGMENTS_PER_PARTITION = 6
 
 _AGGREGATES = {
     "sum": (F.sum, lambda carried, own: F.coalesce(carried + own, carried, own)),
@@ -46,32 +45,23 @@ class Series:
     long_keys: tuple
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: str = "station_sk", order: Sequence[str] = (INSTANT,), fineness: int = FINENESS
-    ) -> "Series":
-        """Measure the series, which runs one aggregation, and cut the long ones.
+    def of(cls, rows: DataFrame, key: str = "station_sk", order: Sequence[str] = (INSTANT,)) -> "Series":
+        """Count the rows of each series, which runs one aggregation, and cut the long ones.
 
-        `order` starts with a timestamp and must leave no ties that matter. Neither it nor `key` may be null.
+        Segments are ranges of `order` with about equal numbers of rows, so bursts and simultaneous arrivals are
+        spread as well. Spark finds such ranges by sampling, so they are stored for every later step to agree on.
+        `order` must leave no ties that matter. Neither it nor `key` may be null.
         """
         spark = rows.sparkSession
         limit = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        micros = f"unix_micros({order[0]})"
-        segments = f"least(size * {fineness} div {limit}, {MAX_SEGMENTS})"
-        widths = (
-            rows.groupBy(key)
-            .agg(F.count("*").alias("size"), F.expr(f"max({micros}) - min({micros}) AS span"))
-            .where(f"size > {limit}")
-            .orderBy(F.desc("size"))
-            .limit(MAX_LONG_SERIES)
-            .selectExpr(key, f"least(span div {segments} + 1, {MAX_SEGMENT_MICROS}) AS _width")
-            .toArrow()
-        )
-        if widths.num_rows:
-            rows = rows.join(F.broadcast(spark.createDataFrame(widths)), key, "left")
-            rows = rows.withColumn(SEGMENT, F.expr(f"{micros} div _width")).drop("_width")
-        else:
-            rows = rows.withColumn(SEGMENT, F.lit(None).cast("bigint"))
-        return cls(rows, key, tuple(order), tuple(widths[key].to_pylist()))
+        sizes = dict(rows.groupBy(key).count().where(f"count > {limit}").orderBy(F.desc("count")).take(MAX_LONG_SERIES))
+        whole = rows.withColumn(SEGMENT, F.lit(None).cast("int"))
+        if not sizes:
+            return cls(whole, key, tuple(order), ())
+        is_long = F.col(key).isin(*sizes)
+        segments = SEGMENTS_PER_PARTITION * min(shuffle_partitions(spark), math.ceil(sum(sizes.values()) / limit))
+        cut = rows.where(is_long).repartitionByRange(segments, key, *order).withColumn(SEGMENT, F.spark_partition_id())
+        return cls(whole.where(~is_long).union(materialize(cut)), key, tuple(order), tuple(sizes))
 
     @property
     def rows(self) -> DataFrame:
@@ -122,7 +112,7 @@ class Series:
 
     def long_rows(self) -> DataFrame:
         """The rows of the series that were cut, with their segments."""
-        return self.segmented.where(F.col(self.key).isin(*self.long_keys))
+        return self.segmented.where(F.isnotnull(SEGMENT))
 
     def _windows(self, backwards: bool = False) -> tuple[WindowSpec, WindowSpec]:
         """The order of the rows in a segment, and of the segments in a series."""
@@ -138,13 +128,13 @@ class Series:
     ) -> DataFrame:
         """Combine what each row sees in its own segment with what is carried over from the others.
 
-        The join is on the window's own partitioning, so it does not shuffle the rows again.
+        What is broadcast has one row per segment: a few for each shuffle partition, however many rows there are.
         """
         names = {name: f"_carried_{name}" for name in carried}
         borders = self.long_rows().groupBy(self.key, SEGMENT).agg(*(carried[n].alias(names[n]) for n in names))
         return (
             self.segmented.withColumns(own)
-            .join(borders, [self.key, SEGMENT], "left")
+            .join(F.broadcast(borders), [self.key, SEGMENT], "left")
             .withColumns({name: combine(name, F.col(names[name])) for name in names})
             .drop(*names.values())
         )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.sphere import AXES, arc_metres, chord, chord_limit, is_placed, length, position
-from gaugehouse.session import materialize
+from gaugehouse.session import materialize, shuffle_partitions
 
 CELL = [f"cell_{axis}" for axis in AXES]
 PARENT = [f"parent_{axis}" for axis in AXES]
@@ -151,11 +151,14 @@ def _with_parent(cells: DataFrame) -> DataFrame:
 
 
 def _cells_around(points: DataFrame, reach: str, size: str, names: Sequence[str]) -> DataFrame:
-    """Each point once for every cell that comes within `reach` of it along all three axes."""
+    """Each point once for every cell that comes within `reach` of it along all three axes.
+
+    Spark does not know how much this multiplies the rows, so it is told not to broadcast in the join that follows.
+    """
     for name, axis in zip(names, AXES):
         first, last = f"floor(({axis} - {reach}) / {size})", f"floor(({axis} + {reach}) / {size})"
         points = points.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
-    return points
+    return points.hint("merge")
 
 
 def _box() -> list[Column]:
@@ -177,7 +180,7 @@ def _as_other(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _spread_out(points: DataFrame) -> DataFrame:
     """Partition by position ahead of a join that multiplies rows, which Spark cannot foresee from their size."""
-    return points.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), *AXES)
+    return points.repartition(shuffle_partitions(points.sparkSession), *AXES)
 
 
 def _first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:

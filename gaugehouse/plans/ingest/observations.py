@@ -36,8 +36,9 @@ REJECTED_OBSERVATIONS = TableSpec(
     "rejected_observation_responses",
     {**RESPONSE_ENVELOPE, "faults": "array<struct<position: int, reason: string>>", "body": "string"},
     key=("response_id",),
+    warning="Observation responses were rejected",
 )
-OBSERVATION_WARNINGS = TableSpec("observation_warnings", WARNING_COLUMNS)
+OBSERVATION_WARNINGS = TableSpec("observation_warnings", WARNING_COLUMNS, warning="Readings lack measurements")
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,9 @@ StationIds = str | Sequence[str] | DataFrame | None
 
 _CALL = {"call_id": "bigint", "requested_id": "string", "url": "string"}
 FETCHED_CALLS = TableSpec("fetched_calls", {**_CALL, **OUTCOME_COLUMNS})
-FAILED_CALLS = TableSpec("failed_calls", {**_CALL, "attempts": "int", "http_status": "int"})
+FAILED_CALLS = TableSpec(
+    "failed_calls", {**_CALL, "attempts": "int", "http_status": "int"}, warning="Requests failed on every try"
+)
 
 
 def requested_ids(warehouse: Warehouse, station_ids: StationIds = None) -> DataFrame:

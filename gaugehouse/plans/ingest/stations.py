@@ -20,9 +20,12 @@ from gaugehouse.session import concurrently, materialize
 from gaugehouse.sources.warehouse import Warehouse
 
 REJECTED_STATIONS = TableSpec(
-    "rejected_station_responses", {**RESPONSE_ENVELOPE, "reason": "string", "body": "string"}, key=("response_id",)
+    "rejected_station_responses",
+    {**RESPONSE_ENVELOPE, "reason": "string", "body": "string"},
+    key=("response_id",),
+    warning="Station documents were rejected",
 )
-STATION_WARNINGS = TableSpec("station_warnings", WARNING_COLUMNS)
+STATION_WARNINGS = TableSpec("station_warnings", WARNING_COLUMNS, warning="Stations lack a name, zone or position")
 
 
 def landed_stations(warehouse: Warehouse) -> DataFrame:

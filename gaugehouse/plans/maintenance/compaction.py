@@ -21,18 +21,27 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """
     layout = (
         table.read(with_files=True)
-        .select(table.spec.partition, "file_path", "file_size")
-        .distinct()
+        .groupBy(table.spec.partition, "file_path", "file_size")
+        .count()
+        # An imported file can hold many dates, which share its size.
+        .withColumn("size", F.expr("file_size * (count / sum(count) OVER (PARTITION BY file_path))"))
         .withColumn("folder", F.regexp_extract("file_path", f"(.*/{table.spec.partition}=[^/]*)/", 1))
         .groupBy(table.spec.partition)
         .agg(
             F.expr("min(folder) < max(folder) OR min(folder) = '' AS fragmented"),
-            F.sum("file_size").alias("size"),
+            F.sum("size").alias("size"),
         )
     )
     sizes = {day: size for day, _, size in layout.where("fragmented").collect()}
-    if sizes:
-        table.replace_dates(table.read(sizes), tasks=math.ceil(sum(sizes.values()) / target_file_bytes))
+    if not sizes:
+        return
+    # A small date becomes one file. The large ones are cut into ranges of the key, so their files do not overlap.
+    large = {day: size for day, size in sizes.items() if size > target_file_bytes}
+    rows = table.read(sizes.keys() - large).repartition(len(sizes), table.spec.partition)
+    if large:
+        files = math.ceil(sum(large.values()) / target_file_bytes)
+        rows = rows.union(table.read(large).repartitionByRange(files, table.spec.partition, *table.spec.key))
+    table.replace_dates(rows, rebalance=False)
 
 
 def daily_inventory(facts: Table) -> DataFrame:

@@ -25,10 +25,16 @@ from gaugehouse.schemas import (
 from gaugehouse.session import concurrently, materialize
 from gaugehouse.sources.warehouse import Warehouse
 
-REFUSED_UPDATES = TableSpec("refused_updates", {**STATION_UPDATES.columns, "reason": "string"}, key=("update_id",))
+REFUSED_UPDATES = TableSpec(
+    "refused_updates",
+    {**STATION_UPDATES.columns, "reason": "string"},
+    key=STATION_UPDATES.key,
+    warning="Updates were refused",
+)
+_VALIDITY = {"valid_from": "timestamp", "valid_to": "timestamp"}
 STATION_HISTORY = TableSpec(
     "station_history",
-    {"station_id": "string", "version": "int", **STATION_ATTRIBUTES, "valid_from": "timestamp", "valid_to": "timestamp"},
+    {"station_id": "string", "version": "int", **STATION_ATTRIBUTES, **_VALIDITY},
     key=("station_id", "version"),
 )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugehouse.clock import DEFAULT_AS_OF
 from gaugehouse.operators.constraints import as_measurements, screen_readings
 from gaugehouse.operators.marks import window_start
-from gaugehouse.operators.merge import differs, earliest, latest, upsert
+from gaugehouse.operators.merge import earliest, latest, upsert
 from gaugehouse.plans.ingest.observations import advance_marks
 from gaugehouse.schemas import (
     DATE,
@@ -26,8 +26,14 @@ from gaugehouse.schemas import (
 from gaugehouse.session import concurrently, materialize
 from gaugehouse.sources.warehouse import Warehouse
 
-UNUSABLE_READINGS = TableSpec("unusable_readings", {**STAGED.columns, "reason": "string"}, key=("staged_id",))
-REFUSED_BATCHES = TableSpec("refused_batches", {"station_sk": "bigint", "reason": "string", "staged_rows": "bigint"})
+UNUSABLE_READINGS = TableSpec(
+    "unusable_readings", {**STAGED.columns, "reason": "string"}, key=STAGED.key, warning="Staged readings are unusable"
+)
+REFUSED_BATCHES = TableSpec(
+    "refused_batches",
+    {"station_sk": "bigint", "reason": "string", "staged_rows": "bigint"},
+    warning="Batches of staged readings were refused",
+)
 
 
 def screened_staging(warehouse: Warehouse) -> DataFrame:
@@ -88,7 +94,7 @@ def backfill_late_readings(
     late = usable(screened).where(F.col(INSTANT) < window_start(as_of)).select(*READING_COLUMNS, *STAGED_ORDER)
     missing, _ = concurrently(
         spark,
-        lambda: materialize(facts.missing(earliest(late, FACT_KEY, STAGED_ORDER))),
+        lambda: materialize(facts.missing(earliest(late, FACT_KEY, STAGED_ORDER), source=late)),
         lambda: report_unusable(warehouse, screened),
     )
     facts.append(missing)
@@ -108,23 +114,20 @@ def merge_corrections(
     Only dates on which something changes are rewritten, and marks rise to the newest inserted instants. Returns
     the whole fact table afterwards with each row's `action`: inserted, updated or kept.
     """
-    if not set(FACT_KEY) <= set(conflict_columns):
-        raise ValueError(f"The conflict columns must include the key of the fact table, {FACT_KEY}.")
+    if set(conflict_columns) != set(FACTS.key):
+        raise ValueError(f"The conflict columns must be a unique key of the fact table, such as {FACTS.key}.")
     warehouse, key = Warehouse(spark, data_dir, output_dir), list(conflict_columns)
     facts, screened = warehouse.table(FACTS), screened_staging(warehouse)
     arrivals = usable(screened).select(*READING_COLUMNS, *STAGED_ORDER)
-    stored = facts.read_beside(arrivals).select(*key, F.struct(*update_columns).alias("stored"))
-    action = F.when(F.isnull("stored"), "inserted").when(differs(update_columns, "stored."), "updated")
-    compared = latest(arrivals, key, STAGED_ORDER).join(stored, key, "left")
+    merged = upsert(facts.read_beside(arrivals).drop(DATE), latest(arrivals, key, STAGED_ORDER), key, update_columns)
     changes, _ = concurrently(
-        spark,
-        lambda: materialize(compared.select(*READING_COLUMNS, action.alias("action")).where("action IS NOT NULL")),
-        lambda: report_unusable(warehouse, screened),
+        spark, lambda: materialize(merged.where("action <> 'kept'")), lambda: report_unusable(warehouse, screened)
     )
 
     dates = facts.dates_of(changes)
     untouched = facts.read().where(~F.col(DATE).isin(dates))
-    rewritten = facts.replace_dates(upsert(facts.read(dates), changes, key, update_columns))
+    kept = facts.read(dates).join(changes, key, "left_anti")
+    rewritten = facts.replace_dates(kept.drop(DATE).unionByName(changes.drop("action")))
     advance_marks(warehouse, changes.where("action = 'inserted'"))
     return (
         rewritten.join(changes.select(*key, "action"), key, "left")

@@ -75,9 +75,8 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str, *, output_dir: str
         return set()
 
     arrivals = usable(screened_staging(warehouse)).select(*READING_COLUMNS, *STAGED_ORDER)
-    stale, new = concurrently(
-        spark, stale_dates, lambda: materialize(facts.missing(earliest(arrivals, FACT_KEY, STAGED_ORDER)))
-    )
+    first = earliest(arrivals, FACT_KEY, STAGED_ORDER)
+    stale, new = concurrently(spark, stale_dates, lambda: materialize(facts.missing(first, source=arrivals)))
     if dates := stale.union(facts.dates_of(new)):
         summary.replace_dates(_summarise(facts.read(dates), new, facts_commit))
     return summary.read().drop("facts_commit")

@@ -13,6 +13,7 @@ class TableSpec:
         dated_by: The timestamp column whose UTC date fills `partition`. Without it, writers supply the date.
         key: The columns that identify a row. Files are ordered by them.
         must_exist: Whether reading an absent table is an error. Otherwise it reads as empty.
+        warning: What to log whenever rows are written, for a table that reports trouble.
     """
 
     name: str
@@ -21,6 +22,7 @@ class TableSpec:
     dated_by: str | None = None
     key: tuple[str, ...] = ()
     must_exist: bool = False
+    warning: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -69,12 +71,19 @@ FACTS = TableSpec(
     must_exist=True,
 )
 
-# Feeds are delivered at least once, so any of their rows may come again as an exact copy.
+# Feeds are delivered at least once, so any of their rows may come again as an exact copy, key and all.
 STATION_REQUESTS = TableSpec(
-    "station_requests", {"request_id": "bigint", "raw_id": "string", "requested_at": "timestamp"}, must_exist=True
+    "station_requests",
+    {"request_id": "bigint", "raw_id": "string", "requested_at": "timestamp"},
+    key=("request_id",),
+    must_exist=True,
+)
+STATION_RESPONSES = TableSpec(
+    "station_responses", {**RESPONSE_ENVELOPE, "body": "string"}, key=("response_id",), must_exist=True
+)
+OBSERVATION_RESPONSES = TableSpec(
+    "observation_responses", {**RESPONSE_ENVELOPE, "body": "string"}, key=("response_id",), must_exist=True
 )
-STATION_RESPONSES = TableSpec("station_responses", {**RESPONSE_ENVELOPE, "body": "string"}, must_exist=True)
-OBSERVATION_RESPONSES = TableSpec("observation_responses", {**RESPONSE_ENVELOPE, "body": "string"}, must_exist=True)
 STAGED = TableSpec(
     "staged_observations",
     {
@@ -84,6 +93,7 @@ STAGED = TableSpec(
         **dict.fromkeys(MEASUREMENTS, "decimal(9,2)"),
         "received_at": "timestamp",
     },
+    key=("staged_id",),
     must_exist=True,
 )
 STATION_UPDATES = TableSpec(
@@ -96,6 +106,7 @@ STATION_UPDATES = TableSpec(
         **STATION_ATTRIBUTES,
         MARK: "timestamp",
     },
+    key=("update_id",),
     must_exist=True,
 )
 SERVICE_REPLIES = TableSpec(
@@ -109,5 +120,6 @@ SERVICE_REPLIES = TableSpec(
         "elapsed_ms": "int",
         "body": "string",
     },
+    key=("call_id", "attempt"),
     must_exist=True,
 )

@@ -43,6 +43,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path, not used before, under the shared folder that `spark.checkpoint.dir` names."""
     context = spark.sparkContext

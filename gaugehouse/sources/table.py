@@ -15,6 +15,7 @@ A table has one writer at a time.
 import logging
 from collections.abc import Collection, Iterator, Sequence
 from datetime import UTC, date, datetime, time
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -26,6 +27,9 @@ from gaugehouse.session import hadoop_path
 
 log = logging.getLogger(__name__)
 
+# At most this many spans of time, of some 40 bytes each, are broadcast to narrow a search for stored keys.
+MAX_BROADCAST_SPANS = 500_000
+
 
 class Commit(NamedTuple):
     """One finished write. `label` names the unit of work that made it, such as a micro-batch, or is empty."""
@@ -74,15 +78,33 @@ class Table:
         parts = [self._scan(kept, home, extra) for home, kept in paths.items() if kept]
         if imports:
             imported = self._shaped(self.spark.read.schema(self.spec.ddl).parquet(*imports), extra)
-            parts.append(imported.where(f"NOT {self._on(replaced)}") if replaced else imported)
+            parts.append(imported.where(f"NOT {_among(self.spec.partition, replaced)}") if replaced else imported)
         rows = parts.pop() if parts else self.empty()
         for part in parts:
             rows = rows.union(part)
         return rows if dates is None else self._only(rows, dates)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a date with `rows`, and so the only ones that can share a key with them."""
-        return self.read(self.dates_of(rows) if self.spec.partition and self.exists() else None)
+        """A part of the table that includes every stored row which has the key of one of `rows`.
+
+        A few stations that are far behind make a batch touch many dates. So that those dates are not shuffled
+        whole, they are narrowed to each station's own span of time, as far as a bounded broadcast can list the
+        spans. The dates with the most stations are read whole beyond that.
+        """
+        if not (self.spec.dated_by and self.exists()):
+            return self.read()
+        owner, instant = self.spec.key[0], self.spec.dated_by
+        spans = (
+            rows.where(F.isnotnull(instant))
+            .groupBy(F.col(owner).alias("_owner"), F.to_date(instant).alias("_day"))
+            .agg(F.min(instant).alias("_first"), F.max(instant).alias("_last"))
+        )
+        counts = sorted((count, day) for day, count in spans.groupBy("_day").count().collect())
+        listed = sum(total <= MAX_BROADCAST_SPANS for total in accumulate(count for count, _ in counts))
+        sparse, crowded = [day for _, day in counts[:listed]], [day for _, day in counts[listed:]]
+        within = f"{owner} = _owner AND {self.spec.partition} = _day AND {instant} BETWEEN _first AND _last"
+        narrowed = self.read(sparse).join(F.broadcast(spans.where(_among("_day", sparse))), F.expr(within), "left_semi")
+        return narrowed.union(self.read(crowded)) if crowded else narrowed
 
     def written_by(self, job: str) -> DataFrame:
         """The rows of the writes made here under the labels `job_0`, `job_1` and so on."""
@@ -114,38 +136,40 @@ class Table:
         """Append the rows whose key is not stored yet. `rows` must not hold a key twice."""
         return self.append(self.missing(rows), label)
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored."""
-        return rows.join(self.read_beside(rows), list(self.spec.key), "left_anti")
+    def missing(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """The rows whose key is not stored. `source`, if given, has all their keys and is cheaper to compute."""
+        return rows.join(self.read_beside(rows if source is None else source), list(self.spec.key), "left_anti")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> DataFrame:
         return self._write("overwrite", rows, label)
 
-    def replace_dates(self, rows: DataFrame, label: str = "", *, tasks: int | None = None) -> DataFrame:
+    def replace_dates(self, rows: DataFrame, label: str = "", *, rebalance: bool = True) -> DataFrame:
         """Make `rows` the whole content of the dates that they fall on.
 
-        With `tasks`, the rows are cut into that many ranges of the key, so the files of a date do not overlap.
+        Without `rebalance`, the files follow the partitions that the rows come in.
         """
-        return self._write("replace", rows, label, tasks)
+        return self._write("replace", rows, label, rebalance)
 
-    def _write(self, kind: str, rows: DataFrame, label: str, tasks: int | None = None) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, label: str, rebalance: bool = True) -> DataFrame:
         commits = self.commits()
-        path = next((commit.path for commit in commits if label and commit.label == label), None)
-        if path is None:
-            number = commits[-1].number + 1 if commits else 1
-            path = f"{self.location}/commit={number:06d}.{kind}.{label}.{uuid4().hex[:8]}"
-            partition = [self.spec.partition] if self.spec.partition else []
-            order = [*partition, *self.spec.key]
-            rows = self._shaped(rows)
-            if tasks:
-                rows = rows.repartitionByRange(tasks, *order)
-            elif partition:
-                # Rebalancing merges small dates into one task and splits large ones over many.
-                rows = rows.hint("rebalance", *partition)
-            writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(partition)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-            log.info("Wrote %s", path)
-        return self._scan([path], path)
+        for commit in commits:
+            if label and commit.label == label:
+                return self._scan([commit.path], commit.path)
+        number = commits[-1].number + 1 if commits else 1
+        path = f"{self.location}/commit={number:06d}.{kind}.{label}.{uuid4().hex[:8]}"
+        partition = [self.spec.partition] if self.spec.partition else []
+        rows = self._shaped(rows)
+        if partition and rebalance:
+            # Rebalancing merges small dates into one task and splits large ones over many.
+            rows = rows.hint("rebalance", *partition)
+        if order := [*partition, *self.spec.key]:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.partitionBy(partition).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        log.info("Wrote %s", path)
+        written = self._scan([path], path)
+        if self.spec.warning and not written.isEmpty():
+            log.warning("%s: see %s", self.spec.warning, path)
+        return written
 
     def _commits_in(self, home: str) -> Iterator[Commit]:
         for marker in self._glob(f"{home}/commit=*/_SUCCESS"):
@@ -178,12 +202,13 @@ class Table:
             # Imported files have no date folders, but their row groups can be skipped by time.
             first, last = datetime.combine(min(dates), time.min, UTC), datetime.combine(max(dates), time.max, UTC)
             rows = rows.where(f"{self.spec.dated_by} BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}'")
-        return rows.where(self._on(dates))
-
-    def _on(self, dates: Collection[date]) -> str:
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
-        return f"{self.spec.partition} IN ({listed})"
+        return rows.where(_among(self.spec.partition, dates))
 
     def _glob(self, pattern: str) -> list[str]:
         file_system, path = hadoop_path(self.spark, pattern)
         return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def _among(column: str, dates: Collection[date]) -> str:
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
+    return f"{column} IN ({listed})" if dates else "false"

@@ -156,8 +156,8 @@ def failure_alert_stream(
 
     def update(changed: DataFrame, label: str) -> None:
         table = warehouse.table(FAILURE_WINDOWS)
-        merged = upsert(table.read_beside(changed), changed, FAILURE_WINDOWS.key, ["tries", "failures", "alert"])
-        table.replace_dates(merged, label)
+        stored = table.read(table.dates_of(changed))
+        table.replace_dates(upsert(stored, changed, FAILURE_WINDOWS.key, ["tries", "failures", "alert"]), label)
 
     return for_each_batch(windows, warehouse, "failure_alerts", update).outputMode("update")
 

@@ -64,9 +64,8 @@ def deduplication_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamW
 
     def pass_on(batch: DataFrame, label: str) -> None:
         screened, clean = screen_readings(batch, warehouse.read(STATIONS)), warehouse.table(CLEAN_READINGS)
-        dates = clean.dates_of(batch)
-        known = warehouse.table(FACTS).read(dates).select(*FACT_KEY).union(clean.read(dates).select(*FACT_KEY))
-        new = earliest(usable(screened), FACT_KEY, STAGED_ORDER).join(known, list(FACT_KEY), "left_anti")
+        first = earliest(usable(screened), FACT_KEY, STAGED_ORDER)
+        new = clean.missing(warehouse.table(FACTS).missing(first, source=batch), source=batch)
         concurrently(
             warehouse.spark, lambda: clean.append(new, label), lambda: report_unusable(warehouse, screened, label)
         )
@@ -78,7 +77,7 @@ def _first_arrivals(warehouse: Warehouse, counted: TableSpec, batch: DataFrame,
     """Record and return the sound readings of a batch whose key has not come before."""
     table = warehouse.table(counted)
     first = earliest(batch.where(first_broken(READING_RULES).isNull()), FACT_KEY, STAGED_ORDER)
-    return table.append(first.join(table.read_beside(batch), list(FACT_KEY), "left_anti"), label)
+    return table.append(table.missing(first, source=batch), label)
 
 
 def weekly_temperature_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
@@ -87,7 +86,7 @@ def weekly_temperature_stream(warehouse: Warehouse, staged: DataFrame) -> DataSt
     def add(batch: DataFrame, label: str) -> None:
         table = warehouse.table(WEEKLY_TOTALS)
         added = weekly_totals(_first_arrivals(warehouse, COUNTED_FOR_WEEKS, batch, label))
-        weeks = table.read_beside(added).unionByName(added).groupBy("station_sk", "week_start")
+        weeks = table.read(table.dates_of(added)).unionByName(added).groupBy("station_sk", "week_start")
         sums = (F.sum(name).alias(name) for name in ("temperature_readings", "temperature_sum"))
         table.replace_dates(weeks.agg(*sums), label)
 

@@ -10,7 +10,6 @@ a batch that Spark runs again after a failure repeats only the writes that had n
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -74,17 +73,18 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(warehouse: Warehouse, name: str, feeds: Sequence[Feed], job: Callable[..., DataStreamWriter], slices: int):
+def replay(
+    warehouse: Warehouse, name: str, feeds: Sequence[Feed], job: Callable[..., DataStreamWriter], slices: int
+) -> None:
     """Deliver stored feeds to a job's inbox in `slices` parts, in arrival order, letting it catch up after each.
 
-    `job` takes one stream per feed. A second replay into the same output folder goes on where the first ended.
+    `job` takes one stream per feed. A second replay into the same output folder delivers only what is new.
     """
-    inboxes = [warehouse.table(replace(f.spec, name=f"inbox/{name}/{f.spec.name}", must_exist=False)) for f in feeds]
-    waiting = []
-    for feed, inbox in zip(feeds, inboxes):
-        rows = warehouse.read(feed.spec).withColumn("_arrival", F.unix_micros(feed.arrival))
-        delivered = inbox.read().agg(F.max(F.unix_micros(feed.arrival))).first()[0] if inbox.exists() else None
-        waiting.append(rows if delivered is None else rows.where(f"_arrival > {delivered}"))
+    inboxes, waiting = [], []
+    for spec, arrival in feeds:
+        inboxes.append(warehouse.table(TableSpec(f"inbox/{name}/{spec.name}", spec.columns)))
+        undelivered = warehouse.read(spec).join(inboxes[-1].read(), list(spec.key), "left_anti")
+        waiting.append(undelivered.withColumn("_arrival", F.unix_micros(arrival)))
 
     for part in _cut(reduce(DataFrame.union, (rows.select("_arrival") for rows in waiting)), slices):
         for rows, inbox in zip(waiting, inboxes):

@@ -102,6 +102,18 @@ def test_a_second_export_replaces_the_first(warehouse):
     assert len(export.date_folders(export.commits()[-1])) == 3
 
 
+def test_compaction_cuts_a_large_date_into_files_that_do_not_overlap(spark, tmp_path):
+    seconds = [(n % 3, at("01-01") + timedelta(seconds=n), n % 100) for n in range(20_000)]
+    write_table(tmp_path, FACTS, [*seconds, (1, "01-02")])
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    inventory = rows(run(compact_facts, warehouse, target_file_bytes=40_000), DATE, "fact_rows", "data_files")
+    assert [row[1] for row in inventory] == [20_000, 1]
+    assert inventory[0][2] > inventory[1][2] == 1
+    by_file = warehouse.table(FACTS).read([date(2024, 1, 1)], with_files=True).groupBy("file_path")
+    extents = sorted(row[1:] for row in by_file.agg(F.min(F.struct(*FACT_KEY)), F.max(F.struct(*FACT_KEY))).collect())
+    assert all(before[1] < after[0] for before, after in zip(extents, extents[1:]))
+
+
 def test_compaction_keeps_all_rows_in_few_ordered_files(spark, tmp_path):
     minutes = [(n % 7, at("01-01") + timedelta(minutes=n), n % 100, n % 3) for n in range(2 * 1440)]
     write_table(tmp_path / "source", FACTS, minutes)

@@ -51,12 +51,13 @@ def test_cut_series_give_the_results_of_a_plain_window(readings, cut_series):
     assert_same_rows(found.rows.select(*readings.columns, *expected), readings.withColumns(expected))
 
 
-def test_a_station_with_a_third_of_the_rows_is_spread_over_small_segments(spark, setting):
+@pytest.mark.parametrize("micros", ["id * 1000000", "IF(id = 0, -1e15, id)", "0"], ids=["steady", "burst", "at_once"])
+def test_a_station_with_a_third_of_the_rows_is_spread_over_small_segments(spark, setting, micros):
     setting(MAX_ROWS_SETTING, 1_000)
     readings = spark.range(90_000).selectExpr(
-        "IF(id % 3 = 0, -1, id % 100) AS station_sk", f"timestamp_millis(id) AS {INSTANT}"
+        "IF(id % 3 = 0, -1, id % 100) AS station_sk", f"timestamp_micros(bigint({micros})) AS {INSTANT}", "id"
     )
-    sizes = Series.of(readings).segmented.groupBy("station_sk", SEGMENT).count()
+    sizes = Series.of(readings, order=(INSTANT, "id")).segmented.groupBy("station_sk", SEGMENT).count()
     assert sizes.agg(F.sum("count"), F.max("count") <= 1_000).first() == (90_000, True)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.schemas import FACTS, STATIONS
 from gaugehouse.session import concurrently, materialize, temporary_results
+from gaugehouse.sources import table as table_module
 from gaugehouse.sources.warehouse import Warehouse
 from tests.support import at, rows, write_table
 
@@ -58,6 +59,15 @@ def test_a_labelled_write_happens_once(spark, table):
     assert keys(table.written_by("job")) == [3]
 
 
+@pytest.mark.parametrize(("budget", "searched"), [(0, [1, 2, 3, 4]), (1, [1, 2, 4]), (3, [1, 2])])
+def test_stored_keys_are_found_with_and_without_a_broadcast(spark, table, monkeypatch, budget, searched):
+    monkeypatch.setattr(table_module, "MAX_BROADCAST_SPANS", budget)
+    table.append(facts_of(spark, (3, "01-01"), (4, "01-02"), (5, "01-03")))
+    batch = facts_of(spark, (1, "01-01"), (2, "01-02"), (6, "01-02"))
+    assert keys(table.read_beside(batch)) == searched
+    assert keys(table.missing(batch)) == [6]
+
+
 def test_a_copy_sees_its_source_and_leaves_it_alone(spark, tmp_path, table):
     table.append(facts_of(spark, (3, "01-02"), (4, "01-03")))
     copy = Warehouse(spark, tmp_path).table(FACTS)
