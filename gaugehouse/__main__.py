@@ -3,61 +3,115 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
-
-from pyspark.sql import SparkSession
+import re
+import sys
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from gaugehouse.catalog import jobs
+from gaugehouse.session import materialize, start_session
+
+log = logging.getLogger("gaugehouse")
 
-# The option that sets each job parameter. A job is offered only the options that it has a parameter for.
-_OPTIONS = {
-    "output_dir": (
-        "--output-dir",
-        {"help": "where changes go; DATA_DIR to change the tables in place (default: a trial run on a copy)"},
-    ),
-    "station_ids": (
-        "--station-id",
-        {"action": "append", "metavar": "ID", "help": "may be repeated (default: the table of requests)"},
-    ),
-    "as_of": ("--as-of", {"type": datetime.fromisoformat, "help": "the clock, in ISO 8601 (default: now)"}),
-    "base_url": ("--base-url", {"help": "the address of the station service"}),
-    "database_url": ("--database-url", {"help": "the JDBC address to publish to"}),
+_DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+
+_HELP = {
+    "output_dir": "where changes go; DATA_DIR to change the tables in place (default: a trial run on a copy)",
+    "station_ids": "may be repeated (default: the table of requests)",
+    "as_of": "the clock, in ISO 8601 (default: now)",
+    "base_url": "the address of the station service",
+    "database_url": "the JDBC address of the database",
 }
 
 
+def duration(text: str) -> timedelta:
+    """A duration written like 90s, 15m, 6h or 7d."""
+    if not (parts := re.fullmatch(r"(\d+)([smhd])", text)):
+        raise ValueError(text)
+    return timedelta(**{_DURATION_UNITS[parts[2]]: int(parts[1])})
+
+
+def setting(text: str) -> tuple[str, str]:
+    """A setting written like name=value."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
+# How a job's parameter is read, by its declared type. Parameters of other types can be given only from Python.
+_READERS = {
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
+    timedelta: duration,
+}
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Offer each keyword parameter of a job as an option of the same name."""
+    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        text = _HELP.get(name, f"default: {parameter.default}")
+        if name == "station_ids":
+            command.add_argument("--station-id", dest=name, action="append", metavar="ID", help=text)
+        elif reader := _READERS.get(parameter.annotation):
+            required = parameter.default is inspect.Parameter.empty
+            command.add_argument("--" + name.replace("_", "-"), type=reader, required=required, help=text)
+
+
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    common = command.add_argument_group("options of all jobs")
+    common.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
+    common.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"], help="for --save")
+    common.add_argument("--show", metavar="N", type=int, default=20, help="rows to print without --save")
+    common.add_argument("--fail-if", metavar="SQL", help="exit with status 1 if any row of the result meets this")
+    common.add_argument("--conf", metavar="NAME=VALUE", type=setting, action="append", help="a Spark setting")
+    common.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugehouse", description="Load, check and report on station readings.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog="Instants are written in ISO 8601, and durations like 90s, 15m, 6h or 7d.",
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the tables")
-        command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
-        command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print without --save")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in _OPTIONS:
-                flag, settings = _OPTIONS[parameter.name]
-                required = parameter.default is inspect.Parameter.empty
-                command.add_argument(flag, dest=parameter.name, required=required, **settings)
+        _add_job_options(command, job)
+        _add_common_options(command)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job, print or save its result, and return the exit status."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("gaugehouse").setLevel(logging.INFO)
+    log.setLevel(arguments.log_level)
 
-    options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS and value is not None}
-    if "as_of" in arguments:
+    job = jobs()[arguments.job]
+    parameters = inspect.signature(job).parameters
+    options = {name: value for name, value in vars(arguments).items() if name in parameters and value is not None}
+    if "as_of" in parameters:
         options.setdefault("as_of", datetime.now(UTC))
-    spark = SparkSession.builder.appName(f"gaugehouse {arguments.job}").config("spark.ui.enabled", "false").getOrCreate()
-    result = jobs()[arguments.job](spark, arguments.data_dir, **options)
+    result = job(start_session(f"gaugehouse {arguments.job}", dict(arguments.conf or ())), **options)
+
+    if arguments.fail_if:
+        result = materialize(result)
     if arguments.save:
-        result.write.parquet(arguments.save)
+        result.write.save(arguments.save, arguments.format, header=True)
     else:
         result.show(arguments.show, truncate=False)
+    if arguments.fail_if and (offending := result.where(arguments.fail_if).count()):
+        log.error("%d rows meet the condition %s", offending, arguments.fail_if)
+        return 1
+    return 0
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

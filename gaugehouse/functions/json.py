@@ -1,28 +1,49 @@
-"""Strict access to JSON through Spark's variant type.
+"""Strict access to JSON.
 
-`from_json` turns numbers into text and quoted numbers into doubles without a trace. A variant keeps the type
-that the sender wrote, which is what validation has to judge.
+A declared schema is the fast way to read a document, but says only whether the document fits it. A variant keeps
+the type that the sender wrote for every value, and so can also say what is wrong with one that does not.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_OF_TEXT = "end of the parsed text"
+# By default Spark also takes single quotes and NaN, which are not JSON, and turns a mistyped member into null.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
+
+_END_MARKER = "_end_of_text"
+
+
+def parse_declared(text: Column, members: str) -> Column:
+    """The JSON object that a text holds, as a struct of declared members such as `a: int, b: string`.
+
+    Null if the text is anything but exactly one object, or if a declared member has another type.
+    """
+    return _sole_value(text, f"struct<{members}, {_END_MARKER}: boolean>", lambda value: value[_END_MARKER])
 
 
 def parse_object(text: Column) -> Column:
-    """The JSON object that a text holds, as a variant. Null if the text is anything but exactly one object.
+    """The JSON object that a text holds, as a variant. Null if the text is anything but exactly one object."""
+    parsed = _sole_value(text, "variant", lambda value: member(value, f".{_END_MARKER}", "boolean"))
+    return F.when(text.rlike(r"^\s*\{"), parsed)
+
+
+def _sole_value(text: Column, sql_type: str, is_marker: Callable[[Column], Column]) -> Column:
+    """The value in a text, provided that nothing follows it.
 
-    The parser stops after the first value and would overlook whatever follows. So the text is parsed as the
-    first element of an array, and must be followed directly by a closing marker.
+    Spark's parser stops after the first value and would overlook the rest. So the text is parsed as the first
+    element of an array, and must be followed directly by a marker.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
+    enveloped = F.concat(F.lit('{"_values": ['), text, F.lit(f', {{"{_END_MARKER}": true}}]}}'))
+    parsed = F.from_json(enveloped, f"_values array<{sql_type}>, _misfit string", _STRICT)
+
+    def content(envelope: Column) -> Column:
+        values = envelope["_values"]
+        return F.when(envelope["_misfit"].isNull() & is_marker(F.get(values, 1)), values[0])
+
     # A lambda's argument is evaluated once, however often it is used.
-    unwrapped = F.transform(
-        F.array(wrapped),
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END_OF_TEXT, member(pair, "[0]")),
-    )
-    return F.when(text.rlike(r"^\s*\{"), F.get(unwrapped, 0))
+    return F.transform(F.array(parsed), content)[0]
 
 
 def member(value: Column | str, path: str, sql_type: str = "variant") -> Column:

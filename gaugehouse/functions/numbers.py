@@ -36,3 +36,13 @@ def rounded_mean(measurement: str) -> Column:
 def unrounded_mean(measurement: str) -> Column:
     """The mean of a measurement as a double that does not depend on the order of the rows."""
     return F.try_divide((exact_sum(measurement) * 100).cast("double"), F.count(measurement) * 100)
+
+
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """The mean of a value under positive weights."""
+    return F.sum(weight * value) / F.sum(weight)
+
+
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """A value that is not null, held between two bounds."""
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))

@@ -23,6 +23,11 @@ def observations_address(station_id: Column | str, base_url: str = "") -> Column
     return F.concat(station_address(station_id, base_url), F.lit(OBSERVATIONS_PATH))
 
 
+def range_query(start: Column | str, end: Column | str) -> Column:
+    """The query string that asks for the readings from one ISO 8601 text to another."""
+    return F.format_string("?start=%s&end=%s", F.url_encode(start), F.url_encode(end))
+
+
 def resource_of(endpoint: str) -> Column:
     """Which resource an endpoint column names: 'observations' or 'station'."""
     return F.when(F.col(endpoint).endswith(OBSERVATIONS_PATH), "observations").otherwise("station")

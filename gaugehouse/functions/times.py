@@ -11,7 +11,7 @@ _ISO_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:
 
 
 def parse_instant(text: Column) -> Column:
-    """The instant that ISO 8601 text names, in UTC unless it has an offset. Null for any other text."""
+    """The instant that ISO 8601 text names, in UTC or at an offset of up to 18 hours. Null for any other text."""
     return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
 
@@ -25,6 +25,11 @@ def micros_between(earlier: str, later: str) -> Column:
     return F.expr(f"unix_micros({later}) - unix_micros({earlier})")
 
 
+def hour_bit(instant: str) -> Column:
+    """The hour of the day as one of 24 bits, so that `bit_or` collects a set of hours without a distinct count."""
+    return F.expr(f"shiftleft(1, hour({instant}))")
+
+
 def weeks_of(instant: str) -> Column:
     """The first Mondays of the weeks that hold an instant. Weeks include both bounds, so Monday 00:00 is in two."""
     monday = F.date_sub(F.to_date(instant), F.weekday(instant))

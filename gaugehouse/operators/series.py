@@ -50,7 +50,7 @@ class Series:
 
         Segments are ranges of `order` with about equal numbers of rows, so bursts and simultaneous arrivals are
         spread as well. Spark finds such ranges by sampling, so they are stored for every later step to agree on.
-        `order` must leave no ties that matter. Neither it nor `key` may be null.
+        `order` must leave no ties that matter. Neither its first column nor `key` may be null.
         """
         spark = rows.sparkSession
         limit = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))

@@ -60,7 +60,7 @@ def nearest(points: DataFrame, key: str, count: int) -> DataFrame:
         .withColumn("level", F.expr(f"int(least(ceil(log2(reach)), {TOP_LEVEL}))"))
     )
     found = (
-        _cells_around(searches, "reach", size, CELL)
+        _cells_around(_spread_out(searches), "reach", size, CELL)
         .join(_as_other(pyramid.drop("place"), keep=["level", *CELL]), ["level", *CELL])
         .where(chord() <= F.col("reach"))
         .select(*AXES, F.col(f"other_{key}").alias("neighbour"), arc_metres(chord()).alias("distance_m"))

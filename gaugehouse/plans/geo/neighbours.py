@@ -6,15 +6,17 @@ Distances are great-circle, in whole metres. Stations without a position on the
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
+from gaugehouse.functions.numbers import unrounded_mean, weighted_mean
 from gaugehouse.functions.sphere import AXES, EARTH_RADIUS_M, arc_metres, chord, position
+from gaugehouse.operators.periods import measured
 from gaugehouse.operators.ranks import values_at_ranks
 from gaugehouse.operators.spatial import nearest, placed, values_within
 from gaugehouse.plans.insights.temperature import week_averages
-from gaugehouse.schemas import FACTS, STATIONS
+from gaugehouse.schemas import DATE, FACTS, INSTANT, STATIONS
 from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -22,6 +24,9 @@ from gaugehouse.sources.warehouse import Warehouse
 GRID_DENSITY = 2
 MIN_WEIGHT_DISTANCE_M = 1_000
 
+# Added to the variance of a stand-in's difference, in squared degrees, so that a few lucky days cannot dominate.
+MIN_STAND_IN_VARIANCE = 0.1
+
 
 def _placed_averages(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The placed stations that have an average temperature for last week."""
@@ -79,31 +84,71 @@ def temperature_grid(
 
     Each station lists the grid points in the bounding box of its own circle, so there is no join at all.
     """
-    reach = (distance_m + 1) / EARTH_RADIUS_M
-    degrees, last_row, columns = f"{math.degrees(reach)}D", 90 * GRID_DENSITY - 1, 360 * GRID_DENSITY
-    half_width = f"degrees(asin({math.sin(reach)}D / cos(radians(latitude))))"
-
-    def steps(centre: str, extent: str) -> str:
-        return f"sequence(floor(({centre} - {extent}) * {GRID_DENSITY}), floor(({centre} + {extent}) * {GRID_DENSITY}))"
-
-    holds_pole = f"abs(latitude) + {degrees} >= 90"
-    grid_point = {
-        "grid_latitude": f"north / {GRID_DENSITY}",
-        "grid_longitude": f"pmod(east + {columns // 2}, {columns}) / {GRID_DENSITY} - 180",
-    }
+    stations = _placed_averages(Warehouse(spark, data_dir), as_of)
+    grid_point = ("grid_latitude", "grid_longitude")
     weight = F.pow(F.greatest("distance_m", F.lit(MIN_WEIGHT_DISTANCE_M)), -2)
     return (
-        _placed_averages(Warehouse(spark, data_dir), as_of)
-        .withColumn("north", F.expr(f"explode({steps('latitude', degrees)})"))
-        .where(f"abs(north) <= {last_row}")
-        .withColumn("east", F.expr(f"explode(IF({holds_pole}, sequence(1, {columns}), {steps('longitude', half_width)}))"))
-        .withColumns({name: F.expr(value) for name, value in grid_point.items()})
+        _with_grid_points(stations, distance_m)
         .withColumns(position(*grid_point, prefix="other_"))
         .withColumn("distance_m", arc_metres(chord()))
         .where(F.col("distance_m") <= distance_m)
         .groupBy(*(F.col(name).cast("decimal(4,1)").alias(name) for name in grid_point))
+        .agg(F.count("*").alias("stations"), weighted_mean(F.col("avg_temperature"), weight).alias("temperature"))
+    )
+
+
+def _with_grid_points(stations: DataFrame, distance_m: int) -> DataFrame:
+    """Each station once for every grid point in the bounding box of the circle of `distance_m` around it."""
+    radius = (distance_m + 1) / EARTH_RADIUS_M
+    half_height = F.lit(math.degrees(radius))
+    half_width = F.degrees(F.asin(math.sin(radius) / F.cos(F.radians("latitude"))))
+
+    def grid_lines(centre: str, extent: Column) -> Column:
+        first, last = F.col(centre) - extent, F.col(centre) + extent
+        return F.sequence(F.floor(first * GRID_DENSITY), F.floor(last * GRID_DENSITY))
+
+    # A circle around a pole reaches every meridian.
+    all_meridians = F.sequence(F.lit(1), F.lit(360 * GRID_DENSITY))
+    holds_pole = F.abs("latitude") + half_height >= 90
+    meridians = F.when(holds_pole, all_meridians).otherwise(grid_lines("longitude", half_width))
+    return (
+        stations.withColumn("parallel", F.explode(grid_lines("latitude", half_height)))
+        .withColumn("grid_latitude", F.col("parallel") / GRID_DENSITY)
+        .where(F.abs("grid_latitude") < 90)
+        .withColumn("meridian", F.explode(meridians))
+        .withColumn("grid_longitude", F.pmod(F.col("meridian") / GRID_DENSITY + 180, F.lit(360)) - 180)
+    )
+
+
+def estimate_silent_days(spark: SparkSession, data_dir: str, *, count: int = 3, min_shared_days: int = 3) -> DataFrame:
+    """Estimate a station's mean temperature on the days when it reported none, from its nearest stations.
+
+    Each stand-in offers its own mean for the day plus its usual difference from the station, learned on at least
+    `min_shared_days` when both reported. The steadier that difference has been, the more the stand-in counts.
+    """
+    days = materialize(
+        measured(Warehouse(spark, data_dir).read(FACTS), "temperature")
+        .groupBy("station_sk", F.to_date(INSTANT).alias(DATE))
+        .agg(unrounded_mean("temperature").alias("own_mean"))
+    )
+    their_days = days.withColumnsRenamed({"station_sk": "neighbour_sk", "own_mean": "neighbour_mean"})
+    # A pair of stations has one row per date, so the calendar bounds this window.
+    pair = Window.partitionBy("station_sk", "neighbour_sk")
+    difference = F.col("own_mean") - F.col("neighbour_mean")
+    offers = {
+        "shared_days": F.count(difference).over(pair),
+        "offer": F.col("neighbour_mean") + F.avg(difference).over(pair),
+        "weight": 1 / (F.var_pop(difference).over(pair) + MIN_STAND_IN_VARIANCE),
+    }
+    return (
+        nearest_stations(spark, data_dir, count=count)
+        .join(their_days, "neighbour_sk")
+        .join(days, ["station_sk", DATE], "left")
+        .withColumns(offers)
+        .where(F.isnull("own_mean") & (F.col("shared_days") >= min_shared_days))
+        .groupBy("station_sk", DATE)
         .agg(
-            F.count("*").alias("stations"),
-            (F.sum(weight * F.col("avg_temperature")) / F.sum(weight)).alias("temperature"),
+            F.count("*").alias("stand_ins"),
+            weighted_mean(F.col("offer"), F.col("weight")).alias("estimated_temperature"),
         )
     )

@@ -9,7 +9,8 @@ WITH near_rows AS (
               )))) AS distance_m
     FROM (SELECT *, unnest(range(-360, 360)) / 2 AS column_degrees FROM near_rows WHERE abs(row_degrees) < 90)
 )
-SELECT row_degrees::DECIMAL(4, 1) AS grid_latitude, column_degrees::DECIMAL(4, 1) AS grid_longitude, count(*) AS stations,
+SELECT row_degrees::DECIMAL(4, 1) AS grid_latitude, column_degrees::DECIMAL(4, 1) AS grid_longitude,
+       count(*) AS stations,
        sum(avg_temperature / greatest(distance_m, 1000) ^ 2) / sum(1 / greatest(distance_m, 1000) ^ 2) AS temperature
 FROM distances
 WHERE distance_m <= 50000

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF, in_utc
-from gaugehouse.functions.text import observations_address, station_address
+from gaugehouse.functions.text import observations_address, range_query, station_address
 from gaugehouse.operators.merge import fill_keys, latest
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, land_calls, requested_ids, with_time_range
 from gaugehouse.plans.ingest.runs import ingest, with_insights
@@ -21,7 +21,7 @@ _CALL_NUMBER_BITS = 31
 def service_at(warehouse: Warehouse, base_url: str | None, as_of: datetime) -> Service:
     """The live service if there is an address, else a replay of each endpoint's last call before the clock."""
     if base_url:
-        return HttpService()
+        return HttpService.from_settings(warehouse.spark)
     replies = warehouse.read(SERVICE_REPLIES)
     begun = replies.where(F.col("sent_at") <= in_utc(as_of)).select("endpoint", "sent_at", "call_id")
     last_calls = latest(begun, ["endpoint"], ["sent_at", "call_id"])
@@ -51,7 +51,7 @@ def poll(
         return warehouse.table(spec).append(responses, label)
 
     def land_observations(keys: DataFrame) -> DataFrame:
-        query = F.format_string("?start=%s&end=%s", F.url_encode("range_start"), F.url_encode("range_end"))
+        query = range_query("range_start", "range_end")
         upper_half = first_id + (1 << (_CALL_NUMBER_BITS - 1))
         endpoint = observations_address("requested_id")
         return land(OBSERVATION_RESPONSES, with_time_range(keys, as_of), endpoint, query, upper_half)

@@ -78,13 +78,13 @@ def report_rejected_observations(warehouse: Warehouse, collections: DataFrame, l
 
 
 def append_readings(
-    warehouse: Warehouse, responses: DataFrame, keys: DataFrame, as_of: datetime, label: str = ""
+    warehouse: Warehouse, collections: DataFrame, keys: DataFrame, as_of: datetime, label: str = ""
 ) -> Load:
-    """The first half of a load: validate responses, report faults and warnings, and append the new facts.
+    """The first half of a load: report the faults and warnings of parsed responses, and append the new facts.
 
     `keys` gives the `station_sk` and mark for each `requested_id`. Other responses load nothing.
     """
-    collections = materialize(parse_observations(responses))
+    collections = materialize(collections)
     due, _, _ = concurrently(
         warehouse.spark,
         lambda: materialize(due_readings(collections, keys, as_of)),
@@ -102,8 +102,7 @@ def advance_marks(warehouse: Warehouse, readings: DataFrame, label: str = "") ->
 
 def append_landed_readings(warehouse: Warehouse, as_of: datetime) -> Load:
     """`append_readings` for all landed responses, each going to the station with the requested id."""
-    responses = warehouse.read_responses(OBSERVATION_RESPONSES)
-    return append_readings(warehouse, responses, own_keys(warehouse.read(STATIONS)), as_of)
+    return append_readings(warehouse, landed_observations(warehouse), own_keys(warehouse.read(STATIONS)), as_of)
 
 
 def stored_extents(warehouse: Warehouse) -> DataFrame:
@@ -133,16 +132,15 @@ def load_observations(
     return load.appended.select(*READING_COLUMNS)
 
 
-def resume_interrupted_load(
+def resume_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """A recovery drill: stop a load between its facts and its marks, start it again, and show what is stored.
+    """Finish a load that stopped partway, and show each station's stored facts beside its mark.
 
-    The second start shares nothing with the first but the tables. They end up as after one uninterrupted load.
+    Nothing but the tables is needed from the earlier start. They end up as after one uninterrupted load.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    append_landed_readings(warehouse, as_of)
-    load_observations(spark, data_dir, output_dir=warehouse.output_dir, as_of=as_of)
+    advance_marks(warehouse, append_landed_readings(warehouse, as_of).due)
     return stored_extents(warehouse).select("station_sk", "fact_rows", "newest_fact_at", MARK)
 
 

@@ -80,9 +80,8 @@ def land_calls(
 def recorded_calls(replies: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The calls that a recording holds, ready to be sent again."""
     calls = replies.groupBy("call_id").agg(F.min("endpoint").alias("endpoint"))
-    return calls.withColumns(
-        {"requested_id": F.expr("split_part(endpoint, '/', 3)"), "url": F.concat(F.lit(base_url.rstrip("/")), "endpoint")}
-    )
+    url = F.concat(F.lit(base_url.rstrip("/")), "endpoint")
+    return calls.withColumns({"requested_id": F.expr("split_part(endpoint, '/', 3)"), "url": url})
 
 
 def fetch_with_retry(

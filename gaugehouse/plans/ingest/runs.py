@@ -4,12 +4,19 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF, previous_week
+from gaugehouse.operators.documents import parse_observations
 from gaugehouse.operators.merge import latest
+from gaugehouse.operators.narrowing import narrowed
 from gaugehouse.operators.periods import during
-from gaugehouse.plans.ingest.observations import advance_marks, append_readings, own_keys, stored_extents
+from gaugehouse.plans.ingest.observations import (
+    advance_marks,
+    append_readings,
+    landed_observations,
+    own_keys,
+    stored_extents,
+)
 from gaugehouse.plans.ingest.planning import StationIds, requested_ids
 from gaugehouse.plans.ingest.stations import landed_stations, latest_documents, resolve_ids, store_stations
 from gaugehouse.plans.insights.report import both_insights
@@ -39,7 +46,10 @@ def ingest(
     resolved = materialize(resolve_ids(ids, documents, stations))
 
     keys = resolved.where("station_sk IS NOT NULL")
-    load = append_readings(warehouse, observation_responses(keys), keys, as_of, label)
+    # The join that may need a shuffle comes after the parsing, so that it moves readings and not raw bodies.
+    responses = narrowed(observation_responses(keys), keys, "requested_id")
+    collections = parse_observations(responses).join(keys, "requested_id", "left_semi")
+    load = append_readings(warehouse, collections, keys, as_of, label)
     advance_marks(warehouse, load.due, label)
 
     loaded = load.due.join(load.appended, list(FACT_KEY), "left_semi").groupBy("requested_id").count()
@@ -79,7 +89,7 @@ def ingest_and_report(
         warehouse,
         requested_ids(warehouse, station_ids),
         warehouse.read(STATION_RESPONSES),
-        lambda keys: warehouse.read_responses(OBSERVATION_RESPONSES).join(keys, "requested_id", "left_semi"),
+        lambda keys: warehouse.read_responses(OBSERVATION_RESPONSES),
         as_of,
     )
     return with_insights(warehouse, outcomes, station_ids, as_of)
@@ -96,7 +106,7 @@ def first_load(
     warehouse = Warehouse(spark, landing.output_dir, landing.output_dir)
     warehouse.create_star_schema()
     stations = store_stations(warehouse, materialize(landed_stations(landing)))
-    load = append_readings(warehouse, landing.read_responses(OBSERVATION_RESPONSES), own_keys(stations), as_of)
+    load = append_readings(warehouse, landed_observations(landing), own_keys(stations), as_of)
     advance_marks(warehouse, load.due)
     return stored_extents(warehouse).select(
         "station_id", "station_sk", "station_name", "fact_rows", "first_observation_at", MARK

@@ -12,11 +12,13 @@ WITH elements AS (
     FROM elements
 ), typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
+           CASE WHEN regexp_full_match(
+                         stamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
                 THEN TRY_CAST(stamp || if(regexp_matches(stamp, 'T.*[Z+-]'), '', 'Z') AS TIMESTAMPTZ)
            END AS observation_timestamp,
            [TRY_CAST(json_extract_string(m, '$.value') AS DOUBLE) FOR m IN measurements] AS numbers,
-           [json_type(m) NOT IN ('OBJECT', 'NULL') OR json_type(m, '$.value') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')
+           [json_type(m) NOT IN ('OBJECT', 'NULL')
+                OR json_type(m, '$.value') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL')
             FOR m IN measurements] AS mistyped
     FROM members
 ), judged AS (

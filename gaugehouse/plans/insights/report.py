@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
 from gaugehouse.plans.ingest.planning import StationIds
+from gaugehouse.plans.ingest.stations import station_key_lookup
 from gaugehouse.plans.insights.selection import Selection, select_stations
 from gaugehouse.plans.insights.temperature import week_averages
 from gaugehouse.plans.insights.wind import selected_largest_steps
-from gaugehouse.schemas import TableSpec
+from gaugehouse.schemas import FACTS, STATIONS, TableSpec
+from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
 
 # The wording of the report: its two kinds of line, the caption of each insight, and the word for a missing value.
@@ -58,3 +60,21 @@ def insight_report(
     selection = select_stations(warehouse, station_ids)
     figures = selection.ids.join(both_insights(selection, as_of), "requested_id", "left")
     return warehouse.table(REPORT).overwrite(figures.select("requested_id", F.inline(F.array(*map(_line, CAPTIONS)))))
+
+
+def insights_under_any_id(
+    spark: SparkSession, data_dir: str, *, station_ids: StationIds = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Both insights for every requested id, also where its data is stored under another identifier.
+
+    The service may answer a lower-case or retired id with the station's current one, and the plain reports then
+    find nothing. Here an id stands for the identifier in its latest document, or for itself without a valid one.
+    """
+    lookup = station_key_lookup(spark, data_dir, station_ids=station_ids)
+    resolved = materialize(lookup.select("requested_id", F.coalesce("station_id", "requested_id").alias("station_id")))
+    warehouse = Warehouse(spark, data_dir)
+    stations = warehouse.read(STATIONS).join(resolved.select("station_id").distinct(), "station_id", "left_semi")
+    insights = both_insights(Selection(resolved, stations, warehouse.read(FACTS)), as_of)
+    return resolved.join(insights.withColumnRenamed("requested_id", "station_id"), "station_id", "left").select(
+        "requested_id", "station_id", "station_name", *CAPTIONS
+    )

@@ -2,7 +2,8 @@ WITH RECURSIVE passes AS (
     SELECT station_sk, count(*) AS readings, 0 AS rounds, list((temperature * 100)::HUGEINT) AS kept
     FROM {{week_range_join}} WHERE temperature IS NOT NULL GROUP BY station_sk
     UNION ALL
-    SELECT station_sk, readings, rounds + 1, [v FOR v IN kept IF (n * v - s) * (n * v - s) <= 9 * (n * q - s * s)] AS rest
+    SELECT station_sk, readings, rounds + 1,
+           [v FOR v IN kept IF (n * v - s) * (n * v - s) <= 9 * (n * q - s * s)] AS rest
     FROM (SELECT *, len(kept) AS n, list_sum(kept) AS s, list_sum([v * v FOR v IN kept]) AS q FROM passes)
     WHERE len(rest) < n
 )

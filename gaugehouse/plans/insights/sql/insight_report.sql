@@ -7,7 +7,8 @@ WITH findings AS (
     FROM {{max_wind_speed_change}}
 )
 SELECT requested_id, insight, figure IS NOT NULL AS found,
-       coalesce('Station ID: ' || requested_id || ', Station Name: ' || coalesce(station_name, 'None') || ', ' || figure,
+       coalesce('Station ID: ' || requested_id || ', Station Name: ' || coalesce(station_name, 'None')
+                    || ', ' || figure,
                 'No insights found for station ID: ' || requested_id) AS message
 FROM (SELECT requested_id, unnest(['avg_temperature', 'max_wind_speed_change']) AS insight FROM {{requested_ids}})
 LEFT JOIN findings USING (requested_id, insight)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF, LOOKBACK
+from gaugehouse.operators.narrowing import narrowed
 from gaugehouse.operators.periods import measured, trailing_days
 from gaugehouse.operators.series import Series
 from gaugehouse.plans.ingest.planning import StationIds
@@ -32,8 +33,8 @@ def largest_steps(readings: DataFrame) -> DataFrame:
 
 
 def selected_largest_steps(selection: Selection, as_of: datetime) -> DataFrame:
-    """`largest_steps` over the trailing days. Other stations are dropped before the sort, which Spark would not do."""
-    return largest_steps(trailing_days(selection.facts, as_of).join(selection.stations, "station_sk", "left_semi"))
+    """`largest_steps` over the trailing days, for the selected stations and possibly others."""
+    return largest_steps(narrowed(trailing_days(selection.facts, as_of), selection.stations, "station_sk"))
 
 
 def max_wind_speed_change(

@@ -2,11 +2,13 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.numbers import exact_sum
-from gaugehouse.schemas import DATE, FACTS, INSTANT, MEASUREMENTS
+from gaugehouse.schemas import DATE, FACTS, INSTANT, MEASUREMENTS, TableSpec
+from gaugehouse.session import list_paths
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -73,3 +75,19 @@ def compact_facts(
     facts = Warehouse(spark, data_dir, output_dir).table(FACTS)
     compact(facts, target_file_bytes)
     return daily_inventory(facts)
+
+
+def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders, of all tables, that later writes have replaced.
+
+    No job deletes stored data. These folders can be removed once the jobs that are running now have ended, and
+    nobody wants to go back to an earlier state.
+    """
+    warehouse = Warehouse(spark, data_dir, data_dir)
+    names = sorted({path.split("/")[-2] for path in list_paths(spark, f"{warehouse.data_dir}/*/commit=*")})
+    found = [
+        {"table_name": name, "folder": folder}
+        for name in names
+        for folder in warehouse.table(TableSpec(name, {})).superseded()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(found, pa.schema({"table_name": "string", "folder": "string"})))

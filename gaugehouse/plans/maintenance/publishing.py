@@ -1,8 +1,9 @@
-"""Handing the stored tables to others, as one wide data set or in a relational database."""
+"""Exchanging the stored tables with others, as one wide data set or through a relational database."""
 
 import logging
 from collections.abc import Mapping
 from contextlib import nullcontext
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.numbers import exact_sum
 from gaugehouse.operators.constraints import STATION_RULES, first_broken
+from gaugehouse.operators.periods import during
+from gaugehouse.plans.ingest.observations import stored_extents
 from gaugehouse.schemas import (
     DATE,
     FACT_KEY,
@@ -56,22 +59,26 @@ def export_observations(spark: SparkSession, data_dir: str, *, output_dir: str |
     return warehouse.table(EXPORT).overwrite(warehouse.read(FACTS).join(warehouse.read(STATIONS), "station_sk"))
 
 
-def publish(stations: DataFrame, facts: DataFrame, database: Database, attempts: int = 3) -> None:
+def publish(
+    stations: DataFrame, facts: DataFrame, database: Database, since: datetime | None = None, attempts: int = 3
+) -> None:
     """Bring a database up to date: upsert the stations that changed, then insert the facts that it lacks.
 
-    Stations whose text does not fit are left out with their facts. If an executor is lost just after its
-    transaction commits, Spark's retry of that task breaks the primary key. So a failed attempt is followed by a
-    new comparison, which finds only what is still missing.
+    Stations whose text does not fit are left out with their facts. With `since`, earlier facts are read on
+    neither side.
+
+    If an executor is lost just after its transaction commits, Spark's retry of that task breaks the primary key.
+    So a failed attempt is followed by a new comparison, which finds only what is still missing.
     """
     stations = stations.where(first_broken(STATION_RULES).isNull())
-    facts = facts.join(stations, "station_sk", "left_semi")
+    facts = during(facts, since).join(stations, "station_sk", "left_semi")
     database.create_star_schema()
     for attempts_left in reversed(range(attempts)):
         try:
             changed = materialize(stations.subtract(database.stations()))
             if not changed.isEmpty():
                 database.upsert_stations(changed)
-            missing = materialize(facts.join(database.facts(), list(FACT_KEY), "left_anti"))
+            missing = materialize(facts.join(during(database.facts(), since), list(FACT_KEY), "left_anti"))
             if not missing.isEmpty():
                 database.insert_facts(missing)
             return
@@ -102,16 +109,44 @@ def publish_to_database(
     *,
     database_url: str | None = None,
     properties: Mapping[str, str] | None = None,
+    since: datetime | None = None,
     passes: int = 2,
 ) -> DataFrame:
     """Publish the star schema to a database with its constraints, and return control totals read from there.
 
-    Every pass after the first confirms that nothing is missing, and changes nothing. Without an address, in the
-    argument or in `spark.gaugehouse.database.url`, the target is a database that only this process sees.
+    Every pass after the first confirms that nothing is missing, and changes nothing. A routine run can limit
+    itself to the facts from `since` on. Without an address, in the argument or in `spark.gaugehouse.database.url`,
+    the target is a database that only this process sees.
     """
     warehouse = Warehouse(spark, data_dir)
     url = database_url or spark.conf.get(DATABASE_URL_SETTING, None)
     with nullcontext(Database(spark, url, properties)) if url else in_process_database(spark) as database:
         for _ in range(passes):
-            publish(warehouse.read(STATIONS), warehouse.read(FACTS), database)
+            publish(warehouse.read(STATIONS), warehouse.read(FACTS), database, since)
         return materialize(published_stations(database))
+
+
+def import_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database_url: str,
+    output_dir: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    connections: int = 8,
+) -> DataFrame:
+    """Move in from a database that holds the star schema, keeping all keys and marks, so that loads carry on.
+
+    The warehouse must not have stations yet. They are written last, so an import that stops can be started again.
+    Returns every station with the number and the time span of its facts.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse.create_star_schema()
+    if not warehouse.read(STATIONS).isEmpty():
+        raise ValueError(f"There are stations in {data_dir} already, and imported keys would clash with theirs.")
+    database = Database(spark, database_url, properties, connections)
+    # Marks are read before facts. If the database is still being loaded they may lag, which a load repairs.
+    stations = materialize(database.stations())
+    warehouse.table(FACTS).overwrite(database.facts().join(stations, "station_sk", "left_semi"))
+    warehouse.table(STATIONS).overwrite(stations)
+    return stored_extents(warehouse)

@@ -1,7 +1,8 @@
 WITH winners AS (
     SELECT station_sk, observation_timestamp, temperature, wind_speed, humidity
     FROM {{sound_staged_readings}} SEMI JOIN dim_station USING (station_sk)
-    QUALIFY row_number() OVER (PARTITION BY station_sk, observation_timestamp ORDER BY received_at DESC, staged_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY station_sk, observation_timestamp
+                               ORDER BY received_at DESC, staged_id DESC) = 1
 )
 SELECT w.*,
        CASE WHEN f.station_sk IS NULL THEN 'inserted'

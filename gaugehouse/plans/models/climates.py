@@ -27,35 +27,39 @@ def cluster_station_climates(spark: SparkSession, data_dir: str, *, clusters: in
 
     If there are no more distinct climates than clusters, each gets a cluster of its own.
     """
-    climates = materialize(
-        Warehouse(spark, data_dir)
-        .read(FACTS)
-        .groupBy("station_sk")
-        .agg(
-            unrounded_mean("temperature").alias("mean_temperature"),
-            F.stddev_pop("temperature").alias("sd_temperature"),
-            unrounded_mean("wind_speed").alias("mean_wind_speed"),
-            unrounded_mean("humidity").alias("mean_humidity"),
-        )
-        .dropna()
-    )
-    stations, *moments = climates.selectExpr("count(*)", *(f"array(avg({f}), stddev_pop({f}))" for f in FEATURES)).first()
-    # Rounding removes the noise that the order of summation leaves in the last bits.
-    scores = [
-        F.round((F.col(name) - mean) / deviation, 6) if deviation and deviation > 1e-9 else F.lit(0.0)
-        for name, (mean, deviation) in zip(FEATURES, moments)
-    ]
-    points = climates.withColumn("point", F.array(*scores))
-
+    climates = materialize(_climates(Warehouse(spark, data_dir).read(FACTS)))
+    points = _with_standardised_point(climates)
     few = [row.point for row in points.select("point").distinct().take(clusters + 1)]
     if len(few) <= clusters:
         known = F.lit(sorted(few)).cast("array<array<double>>")
         labelled = points.withColumn("cluster_id", (F.array_position(known, F.col("point")) - 1).cast("int"))
     else:
-        labelled = _k_means(points, clusters, tasks=math.ceil(stations / STATIONS_PER_TASK))
+        labelled = _k_means(points, clusters, tasks=math.ceil(climates.count() / STATIONS_PER_TASK))
     return labelled.drop("point")
 
 
+def _climates(facts: DataFrame) -> DataFrame:
+    """The features of each station that has all of them."""
+    per_station = facts.groupBy("station_sk").agg(
+        unrounded_mean("temperature").alias("mean_temperature"),
+        F.stddev_pop("temperature").alias("sd_temperature"),
+        unrounded_mean("wind_speed").alias("mean_wind_speed"),
+        unrounded_mean("humidity").alias("mean_humidity"),
+    )
+    return per_station.dropna()
+
+
+def _with_standardised_point(climates: DataFrame) -> DataFrame:
+    """Add the features as the array `point`, each scaled to mean 0 and variance 1. A constant one becomes 0."""
+    moments = climates.select(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    # Rounding removes the noise that the order of summation leaves in the last bits.
+    scores = [
+        F.round((F.col(name) - mean) / deviation, 6) if deviation and deviation > 1e-9 else F.lit(0.0)
+        for name, (mean, deviation) in zip(FEATURES, moments)
+    ]
+    return climates.withColumn("point", F.array(*scores))
+
+
 def _k_means(points: DataFrame, clusters: int, tasks: int) -> DataFrame:
     """Label the points with the first start that leaves no cluster empty."""
     points = points.withColumn("point", array_to_vector("point"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF, in_utc, previous_week
-from gaugehouse.functions.times import micros_between
+from gaugehouse.functions.times import hour_bit, micros_between
 from gaugehouse.operators.periods import during, last_week
 from gaugehouse.operators.ranks import values_at_ranks
 from gaugehouse.operators.series import Series
@@ -47,10 +47,7 @@ def station_freshness(
 
 
 def weekly_completeness(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """How much stands behind each station's weekly average: readings, missing values, days and hours covered.
-
-    The hours of a day that have a temperature are the bits of one number, which saves two distinct counts.
-    """
+    """How much stands behind each station's weekly average: readings, missing values, days and hours covered."""
     warehouse = Warehouse(spark, data_dir)
     covers = F.isnotnull("temperature") & (F.col(INSTANT) < previous_week(as_of)[1])
     counts = {"readings": F.count("*")} | {f"missing_{name}": F.count_if(F.isnull(name)) for name in MEASUREMENTS}
@@ -59,7 +56,7 @@ def weekly_completeness(spark: SparkSession, data_dir: str, *, as_of: datetime =
         .groupBy("station_sk", DATE)
         .agg(
             *(count.alias(name) for name, count in counts.items()),
-            F.bit_or(F.when(covers, F.expr(f"shiftleft(1, hour({INSTANT}))"))).alias("hours"),
+            F.bit_or(F.when(covers, hour_bit(INSTANT))).alias("hours"),
         )
         .groupBy("station_sk")
         .agg(

@@ -10,6 +10,8 @@ from gaugehouse.functions.json import as_text, json_type, member
 from gaugehouse.operators.documents import (
     INSTANT_MEMBER,
     MEASUREMENT_MEMBERS,
+    distinct_responses,
+    document,
     observation_warnings,
     parse_observations,
     sound_readings,
@@ -32,9 +34,6 @@ from gaugehouse.schemas import (
 from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
 
-# The unit codes in which the load takes each measurement to be: Celsius, km/h and percent.
-ASSUMED_UNITS = {"temperature": "wmoUnit:degC", "windSpeed": "wmoUnit:km_h-1", "relativeHumidity": "wmoUnit:percent"}
-
 
 def optional_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested id, how often each optional field is missing from documents that are loaded all the same."""
@@ -42,34 +41,6 @@ def optional_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_warnings(landed_stations(warehouse)).union(observation_warnings(landed_observations(warehouse)))
 
 
-def unit_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the accepted values by the unit they came in. The load converts nothing, so other units spoil it."""
-
-    def units_of(feature: Column) -> Column:
-        """One code per measurement: empty if the value has none, null if there is no value."""
-        codes = [
-            F.when(
-                member(feature, f".properties.{name}.value", "double").isNotNull(),
-                F.coalesce(as_text(member(feature, f".properties.{name}.unitCode")), F.lit("")),
-            ).alias(name)
-            for name in ASSUMED_UNITS
-        ]
-        return F.struct(*codes)
-
-    responses = Warehouse(spark, data_dir).read_responses(OBSERVATION_RESPONSES)
-    assumed = F.create_map(*(F.lit(text) for pair in ASSUMED_UNITS.items() for text in pair))
-    return (
-        parse_observations(responses, units=F.transform("features", units_of))
-        .where("accepted")
-        .select("requested_id", F.inline("units"))
-        .unpivot("requested_id", list(ASSUMED_UNITS), "measurement", "unit_code")
-        .where("unit_code IS NOT NULL")
-        .groupBy("requested_id", "measurement", "unit_code")
-        .agg(F.count("*").alias("value_count"))
-        .withColumn("as_assumed", F.nullif("unit_code", F.lit("")) == assumed[F.col("measurement")])
-    )
-
-
 def truncated_response_audit(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List accepted responses that point to a further page, which a load never follows.
 
@@ -78,10 +49,9 @@ def truncated_response_audit(spark: SparkSession, data_dir: str, *, as_of: datet
     """
     warehouse = Warehouse(spark, data_dir)
     # A body can have the member only if it spells out the name or uses an escape, so the others are not parsed.
-    candidates = warehouse.read_responses(OBSERVATION_RESPONSES).where(
-        F.col("body").contains("pagination") | F.col("body").contains("\\u")
-    )
-    paged = parse_observations(candidates, next_url=as_text(member("document", ".pagination.next")))
+    may_have_page = F.col("body").contains("pagination") | F.col("body").contains("\\u")
+    candidates = warehouse.read_responses(OBSERVATION_RESPONSES).where(may_have_page)
+    paged = parse_observations(candidates.withColumn("next_url", as_text(member(document(), ".pagination.next"))))
     return (
         paged.where("accepted AND next_url <> ''")
         .join(own_keys(warehouse.read(STATIONS)), "requested_id", "left")
@@ -107,7 +77,7 @@ def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_features(Warehouse(spark, data_dir).read_responses(OBSERVATION_RESPONSES))
         .select(*RESPONSE_ENVELOPE, F.flatten(F.transform("features", members_of)).alias("members"))
-        .dropDuplicates(["response_id"])
+        .transform(distinct_responses)
         .select("requested_id", "fetched_at", F.inline("members"))
         .groupBy("field", "json_type")
         .agg(

@@ -6,7 +6,8 @@ WITH sent AS (
 )
 SELECT requested_id, measurement, unit_code, count(*) AS value_count, nullif(unit_code, '') = assumed AS as_assumed
 FROM (
-    SELECT *, if(json_type(m, '$.unitCode') = 'VARCHAR', json_extract_string(m, '$.unitCode'), '') AS unit_code FROM sent
+    SELECT *, if(json_type(m, '$.unitCode') = 'VARCHAR', json_extract_string(m, '$.unitCode'), '') AS unit_code
+    FROM sent
 )
 WHERE number IS NOT NULL
 GROUP BY ALL

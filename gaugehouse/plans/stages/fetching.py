@@ -41,7 +41,7 @@ def fetch_window(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAUL
 
 
 def iso_timestamp_format(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The same windows as the text that is sent to the service."""
+    """The window of every stored station's next load, as the ISO 8601 text that is sent to the service."""
     ranges = with_time_range(Warehouse(spark, data_dir).read(STATIONS), as_of)
     return ranges.select("station_sk", "range_start", "range_end")
 

@@ -61,7 +61,7 @@ def trailing_days_filter(spark: SparkSession, data_dir: str, *, as_of: datetime
 
 
 def not_null_filter(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Those of the trailing facts that have a wind speed."""
+    """The facts behind the wind insight: those of the last seven days that have a wind speed."""
     return measured(trailing_days_filter(spark, data_dir, as_of=as_of), "wind_speed")
 
 

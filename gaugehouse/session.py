@@ -1,7 +1,7 @@
 """Session settings and the shared folder for intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -12,6 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 import gaugehouse
 
+# Settings that can be given only when an application starts. The jobs work without them.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A load generates more classes than the default cache holds, so a stream would compile them anew in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that the jobs rely on, and apply to any session that they are given.
 SETTINGS = {
     # Days and weeks are UTC, whatever the zone of the cluster.
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +39,12 @@ SETTINGS = {
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
+def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one, set up for the jobs. `settings` take precedence over the startup settings."""
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
+    return configure(builder.getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to an existing session."""
     for name, value in SETTINGS.items():
@@ -44,6 +60,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts that the session divides a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -65,6 +82,12 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern with `*`, on any file system that Spark can read."""
+    file_system, path = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into the shared folder and read them from there, optionally in another session.
 
@@ -95,13 +118,13 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans are not shuffled.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan with fewer than two splits per core evenly to all cores. Larger scans are not shuffled.
 
-    Documents compress so well that one small file can hold a great deal of parsing.
+    Documents compress so well that a single row group, which no split can divide, may hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

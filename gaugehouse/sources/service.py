@@ -3,8 +3,10 @@
 Requests are sent by the executors. The same retry loop runs against the live service and against a recording.
 """
 
+import math
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from http.client import HTTPException
@@ -14,7 +16,7 @@ from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import __version__
@@ -22,6 +24,18 @@ from gaugehouse import __version__
 # The statuses that fail a try. All of them are retried, 404 included.
 FAILURE_STATUSES = range(400, 600)
 
+# The session settings for the live service, and their defaults.
+TIMEOUT_SETTING = "spark.gaugehouse.service.timeoutSeconds"
+CONNECTIONS_SETTING = "spark.gaugehouse.service.connections"
+DEFAULT_TIMEOUT_SECONDS = 30
+DEFAULT_CONNECTIONS = 16
+
+# A request mostly waits, so one core keeps several under way.
+CONNECTIONS_PER_TASK = 8
+
+# Responses are far larger than requests, so a task hands them back in batches of at most this many.
+RESPONSES_PER_BATCH = 256
+
 OUTCOME_COLUMNS = {
     "attempts": "int",
     "wait_seconds": "int",
@@ -57,13 +71,16 @@ class RetryPolicy:
 
 
 class Transport(NamedTuple):
-    """What an executor needs of a service: a way to send one try of a request, and a way to wait."""
+    """What a task needs of a service: a way to send one try of a request, a way to wait, and how many at a time."""
 
     send: Callable[[dict, int], Reply]
     wait: Callable[[int], None]
+    threads: int = 1
 
 
 class Service(Protocol):
+    """Anything that can answer a table of requests."""
+
     transport: Transport
 
     def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
@@ -73,12 +90,20 @@ class Service(Protocol):
 class HttpService:
     """The live service. Requests need a `url`; at most `connections` of them are under way at a time."""
 
-    def __init__(self, timeout_seconds: float = 30, connections: int = 16):
-        self.connections = connections
-        self.transport = Transport(partial(_http_get, timeout_seconds=timeout_seconds), time.sleep)
+    def __init__(self, timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS, connections: int = DEFAULT_CONNECTIONS):
+        self.tasks = math.ceil(connections / CONNECTIONS_PER_TASK)
+        send = partial(_http_get, timeout_seconds=timeout_seconds)
+        self.transport = Transport(send, time.sleep, threads=connections // self.tasks)
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "HttpService":
+        """The live service with the timeout and the number of connections that the session sets."""
+        timeout = spark.conf.get(TIMEOUT_SETTING, str(DEFAULT_TIMEOUT_SECONDS))
+        connections = spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))
+        return cls(float(timeout), int(connections))
 
     def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        return requests.repartition(self.connections)
+        return requests.repartition(self.tasks)
 
 
 class RecordedService:
@@ -134,16 +159,24 @@ def fetch(requests: DataFrame, service: Service, policy: RetryPolicy = RetryPoli
 
     Every action on the result sends the requests again. Write it once and use what was written.
     """
-    transport, kept = service.transport, requests.columns
+    send = partial(send_with_retry, transport=service.transport, policy=policy)
+    threads, kept = service.transport.threads, requests.columns
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Responses are far larger than requests, so they are handed back in small batches.
-        for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
-            outcomes = [send_with_retry(request, transport, policy) for request in batch.to_pylist()]
-            answered = batch.select(kept)
-            for (name, sql_type), values in zip(OUTCOME_COLUMNS.items(), zip(*outcomes)):
-                answered = answered.append_column(name, pa.array(values, _ARROW_TYPES[sql_type]))
-            yield answered
+        with ThreadPoolExecutor(threads) as pool:
+            send_each = pool.map if threads > 1 else map
+            for batch in _in_slices(batches, RESPONSES_PER_BATCH):
+                outcomes = send_each(send, batch.to_pylist())
+                answered = batch.select(kept)
+                for (name, sql_type), values in zip(OUTCOME_COLUMNS.items(), zip(*outcomes)):
+                    answered = answered.append_column(name, pa.array(values, _ARROW_TYPES[sql_type]))
+                yield answered
 
     columns = ", ".join(f"{name} {sql_type}" for name, sql_type in [*requests.dtypes, *OUTCOME_COLUMNS.items()])
     return service.prepare(requests, policy).mapInArrow(send_all, columns)
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)

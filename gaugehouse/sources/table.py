@@ -1,7 +1,7 @@
 """Parquet tables whose writes are all or nothing.
 
-Plain Parquet has no transactions, and overwriting a folder destroys it before the new rows are safe. So every
-write goes to a folder of its own, and counts only once Spark has put its success marker there:
+Plain Parquet has no transactions, and overwriting a folder destroys it before the new rows are safe. So Spark
+writes each change to a folder of its own, which counts only once a marker has been put there:
 
     dim_station.parquet                                     rows imported from elsewhere, if any
     dim_station/commit=000001.overwrite..1f0c9a2e/          replaces everything before it
@@ -9,13 +9,14 @@ write goes to a folder of its own, and counts only once Spark has put its succes
     fact_observation/commit=000002.replace..0be3a6f1/...    replaces the dates that it holds
 
 Nothing is changed or deleted afterwards, so a DataFrame stays a snapshot and a job can rewrite its own input.
-A table has one writer at a time.
+A table has one writer at a time. That is not enforced by a lock, but a writer that finds itself overtaken fails.
 """
 
 import logging
 from collections.abc import Collection, Iterator, Sequence
 from datetime import UTC, date, datetime, time
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, groupby
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,10 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.schemas import TableSpec
-from gaugehouse.session import hadoop_path
+from gaugehouse.session import hadoop_path, list_paths
 
 log = logging.getLogger(__name__)
 
+COMMIT_MARKER = "_COMMITTED"
+
 # At most this many spans of time, of some 40 bytes each, are broadcast to narrow a search for stored keys.
 MAX_BROADCAST_SPANS = 500_000
 
@@ -40,6 +43,19 @@ class Commit(NamedTuple):
     path: str
 
 
+class Layout(NamedTuple):
+    """Where a table's rows lie now: in the `current` folders, and in the `imports` but for the `replaced` dates."""
+
+    current: list[str]
+    superseded: list[str]
+    imports: list[str]
+    replaced: set[date]
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed a table after this one had read it. Nothing was committed; run the job again."""
+
+
 class Table:
     """A table read from all of `roots` together and written to the last of them.
 
@@ -52,36 +68,33 @@ class Table:
         self.spec = spec
         self._homes = [f"{root}/{spec.name}" for root in roots]
         self.location = self._homes[-1]
+        self._commits_when_read: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
         return sorted({commit for home in self._homes for commit in self._commits_in(home)})
 
     def exists(self) -> bool:
+        """Whether the table has been imported or written to, even if with no rows."""
         return bool(self._imports() or self.commits())
 
     def read(self, dates: Collection[date] | None = None, *, with_files: bool = False) -> DataFrame:
         """The current rows, or those of some dates. `with_files` adds the path and size of each row's file."""
-        extra = ["_metadata.file_path", "_metadata.file_size"] if with_files else []
-        imports, commits = self._live()
-        if self.spec.must_exist and not imports and not commits:
+        commits = self.commits()
+        if self._commits_when_read is None:
+            self._commits_when_read = commits
+        layout = self._layout(commits)
+        if self.spec.must_exist and not layout.imports and not commits:
             raise FileNotFoundError(f"There is no table at {self._homes[0]}")
-        paths, replaced = {}, set()
-        for commit in reversed(commits):
-            kept = paths.setdefault(commit.path.rpartition("/")[0], [])
-            if replaced or commit.kind == "replace":
-                folders = self.date_folders(commit)
-                kept += [folder for day, folder in folders.items() if day not in replaced]
-                replaced.update(folders if commit.kind == "replace" else ())
-            else:
-                kept.append(commit.path)
-        parts = [self._scan(kept, home, extra) for home, kept in paths.items() if kept]
-        if imports:
-            imported = self._shaped(self.spark.read.schema(self.spec.ddl).parquet(*imports), extra)
-            parts.append(imported.where(f"NOT {_among(self.spec.partition, replaced)}") if replaced else imported)
-        rows = parts.pop() if parts else self.empty()
-        for part in parts:
-            rows = rows.union(part)
+
+        extra = ["_metadata.file_path", "_metadata.file_size"] if with_files else []
+        parts = []
+        if layout.imports:
+            imported = self._shaped(self.spark.read.schema(self.spec.ddl).parquet(*layout.imports), extra)
+            parts.append(imported.where(f"NOT {_among(self.spec.partition, layout.replaced)}"))
+        for home, folders in groupby(layout.current, lambda folder: folder.rpartition("/commit=")[0]):
+            parts.append(self._scan(list(folders), home, extra))
+        rows = reduce(DataFrame.union, parts) if parts else self.empty()
         return rows if dates is None else self._only(rows, dates)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
@@ -118,18 +131,25 @@ class Table:
 
     def date_folders(self, commit: Commit) -> dict[date, str]:
         """The folder of each date that a commit wrote."""
-        folders = self._glob(f"{commit.path}/{self.spec.partition}=*")
+        folders = list_paths(self.spark, f"{commit.path}/*=*")
         return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
 
+    def superseded(self) -> list[str]:
+        """The folders that later writes have replaced, which no new read will use."""
+        return self._layout(self.commits()).superseded
+
     def empty(self) -> DataFrame:
+        """No rows, in the table's columns."""
         nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.spec.columns.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
     def create_if_absent(self) -> None:
+        """Start the table without rows, unless it exists."""
         if not self.exists():
             self.overwrite(self.empty())
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows as they are."""
         return self._write("append", rows, label)
 
     def append_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -141,6 +161,7 @@ class Table:
         return rows.join(self.read_beside(rows if source is None else source), list(self.spec.key), "left_anti")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Make `rows` the whole content of the table."""
         return self._write("overwrite", rows, label)
 
     def replace_dates(self, rows: DataFrame, label: str = "", *, rebalance: bool = True) -> DataFrame:
@@ -151,12 +172,28 @@ class Table:
         return self._write("replace", rows, label, rebalance)
 
     def _write(self, kind: str, rows: DataFrame, label: str, rebalance: bool = True) -> DataFrame:
-        commits = self.commits()
+        commits = self.commits() if self._commits_when_read is None else self._commits_when_read
+        self._commits_when_read = None
         for commit in commits:
             if label and commit.label == label:
                 return self._scan([commit.path], commit.path)
+
         number = commits[-1].number + 1 if commits else 1
         path = f"{self.location}/commit={number:06d}.{kind}.{label}.{uuid4().hex[:8]}"
+        self._write_files(rows, path, rebalance)
+        if any(commit.number >= number for commit in self.commits()):
+            raise ConcurrentWriteError(f"{self.location} has been changed by another writer.")
+        file_system, marker = hadoop_path(self.spark, f"{path}/{COMMIT_MARKER}")
+        file_system.create(marker).close()
+
+        written = self._scan([path], path)
+        if log.isEnabledFor(logging.INFO):
+            log.info("Wrote %d rows to %s", written.count(), path)
+        if self.spec.warning and not written.isEmpty():
+            log.warning("%s: see %s", self.spec.warning, path)
+        return written
+
+    def _write_files(self, rows: DataFrame, path: str, rebalance: bool) -> None:
         partition = [self.spec.partition] if self.spec.partition else []
         rows = self._shaped(rows)
         if partition and rebalance:
@@ -164,27 +201,32 @@ class Table:
             rows = rows.hint("rebalance", *partition)
         if order := [*partition, *self.spec.key]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(partition).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        log.info("Wrote %s", path)
-        written = self._scan([path], path)
-        if self.spec.warning and not written.isEmpty():
-            log.warning("%s: see %s", self.spec.warning, path)
-        return written
+        rows.write.partitionBy(partition).parquet(path)
 
     def _commits_in(self, home: str) -> Iterator[Commit]:
-        for marker in self._glob(f"{home}/commit=*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
+        for marker in list_paths(self.spark, f"{home}/commit=*/{COMMIT_MARKER}"):
+            path = marker.removesuffix(f"/{COMMIT_MARKER}")
             number, kind, label, _ = path.rpartition("commit=")[2].split(".")
             yield Commit(int(number), kind, label, path)
 
-    def _live(self) -> tuple[list[str], list[Commit]]:
-        """The imported files and the commits that no overwrite has superseded."""
-        commits = self.commits()
-        overwrites = [index for index, commit in enumerate(commits) if commit.kind == "overwrite"]
-        return ([], commits[overwrites[-1] :]) if overwrites else (self._imports(), commits)
+    def _layout(self, commits: Sequence[Commit]) -> Layout:
+        """Sort the folders into current and superseded ones, going from the newest write to the oldest."""
+        current, superseded, replaced, overwritten = [], [], set(), False
+        for commit in reversed(commits):
+            if overwritten:
+                superseded.append(commit.path)
+            elif replaced or commit.kind == "replace":
+                for day, folder in self.date_folders(commit).items():
+                    (superseded if day in replaced else current).append(folder)
+                    if commit.kind == "replace":
+                        replaced.add(day)
+            else:
+                current.append(commit.path)
+            overwritten |= commit.kind == "overwrite"
+        return Layout(current, superseded, [] if overwritten else self._imports(), replaced)
 
     def _imports(self) -> list[str]:
-        return self._glob(f"{self._homes[0]}.parquet")
+        return list_paths(self.spark, f"{self._homes[0]}.parquet")
 
     def _scan(self, paths: Sequence[str], base: str, extra: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(self.spec.ddl).option("basePath", base)
@@ -204,10 +246,6 @@ class Table:
             rows = rows.where(f"{self.spec.dated_by} BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}'")
         return rows.where(_among(self.spec.partition, dates))
 
-    def _glob(self, pattern: str) -> list[str]:
-        file_system, path = hadoop_path(self.spark, pattern)
-        return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
-
 
 def _among(column: str, dates: Collection[date]) -> str:
     listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))

@@ -39,7 +39,7 @@ class Warehouse:
 
     def read_responses(self, spec: TableSpec) -> DataFrame:
         """Landed responses, divided so that parsing them keeps all cores busy."""
-        return spread(self.read(spec), "response_id")
+        return spread(self.read(spec))
 
     def create_star_schema(self) -> None:
         """Create the dimension and the fact table where they are absent."""

@@ -45,7 +45,7 @@ def ingest_stream(warehouse: Warehouse, responses: DataFrame, as_of: datetime =
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        collections = materialize(parse_observations(spread(batch, "response_id")))
+        collections = materialize(parse_observations(spread(batch)))
         runs = (
             collections.where("accepted")
             .join(own_keys(warehouse.read(STATIONS)), "requested_id")
@@ -77,7 +77,8 @@ def station_upsert_stream(warehouse: Warehouse, responses: DataFrame) -> DataStr
     """Upsert station documents that come in any order. An older document never overwrites a newer one."""
 
     def load(batch: DataFrame, label: str) -> None:
-        documents, table = materialize(parse_stations(batch)), warehouse.table(NEWEST_DOCUMENTS)
+        table = warehouse.table(NEWEST_DOCUMENTS)
+        documents = materialize(parse_stations(spread(batch)))
         contenders = table.read().unionByName(valid_stations(documents))
         newest, _ = concurrently(
             warehouse.spark,

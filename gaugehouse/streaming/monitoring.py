@@ -39,7 +39,8 @@ PAST_SESSIONS = TableSpec("past_reporting_sessions", _SESSION)
 LATEST_SESSIONS = TableSpec("latest_reporting_sessions", _SESSION)
 
 LATE_ARRIVALS = TableSpec(
-    "late_arrivals", {"staged_id": "bigint", "station_sk": "bigint", INSTANT: "timestamp", "mark_at_arrival": "timestamp"}
+    "late_arrivals",
+    {"staged_id": "bigint", "station_sk": "bigint", INSTANT: "timestamp", "mark_at_arrival": "timestamp"},
 )
 NEWEST_ARRIVALS = TableSpec("newest_arrivals", {"station_sk": "bigint", INSTANT: "timestamp"})
 
@@ -192,7 +193,7 @@ def unanswered_request_stream(
             .withColumn("is_response", F.isnull("request_id"))
         )
         matched = (
-            Series.of(events, "requested_id", ("event_at", "is_response"))
+            Series.of(events, "requested_id", ("event_at", "is_response", "request_id"))
             .with_running("min", {"next_at": F.expr("IF(is_response, event_at, NULL)")}, backwards=True)
             .rows.where("NOT is_response")
             .withColumn("answered_at", F.when(F.col("next_at") - F.col("event_at") <= patience, F.col("next_at")))

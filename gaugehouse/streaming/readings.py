@@ -45,7 +45,12 @@ COUNTED_FOR_WIND = replace(_READINGS, name="wind_change_readings")
 
 WEEKLY_TOTALS = TableSpec(
     "weekly_temperature_totals",
-    {"station_sk": "bigint", "week_start": "date", "temperature_readings": "bigint", "temperature_sum": "decimal(18,2)"},
+    {
+        "station_sk": "bigint",
+        "week_start": "date",
+        "temperature_readings": "bigint",
+        "temperature_sum": "decimal(18,2)",
+    },
     partition="week_start",
     key=("station_sk",),
 )

@@ -9,10 +9,11 @@ Progress is saved under the warehouse's output folder. Every write of a micro-ba
 a batch that Spark runs again after a failure repeats only the writes that had not finished.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,6 +29,14 @@ DEFAULT_SLICES = 2
 # order within this time.
 REDELIVERY_HORIZON = "1 day"
 
+# That many rows do not fit the heap, where Spark keeps state by default. These apply unless the session sets them.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Feed(NamedTuple):
     """A table that grows over time, and the timestamp column by which its rows arrive."""
@@ -42,8 +51,22 @@ def read_feed(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
 
 
 def without_redeliveries(stream: DataFrame, arrival: str, *identity: str) -> DataFrame:
-    """Drop exact copies. A copy has its original's arrival time, so a watermark on that time bounds the state."""
-    return stream.withWatermark(arrival, REDELIVERY_HORIZON).dropDuplicates([*identity, arrival])
+    """Drop exact copies. A copy has its original's arrival time, so a watermark on that time bounds the state.
+
+    On a stream, Spark sends all copies of a row to one task as they are. So they are thinned out where they are
+    read, in case a faulty sender floods the feed with one row.
+    """
+    settings = stream.sparkSession.conf
+    for name, value in _STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
+    thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
+    return thinned.withWatermark(arrival, REDELIVERY_HORIZON).dropDuplicates([*identity, arrival])
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def for_each_batch(

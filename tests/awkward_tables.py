@@ -194,5 +194,6 @@ def _replies(rng: random.Random, ids: list[str]) -> list[tuple]:
         for attempt in rng.choice([[1], [1, 2], [1, 2, 3, 4], [2], [1, 3], [4, 5]]):
             status = rng.choice([200, 200, 200, 304, 399, 400, 404, 599, 600, None])
             answer = rng.choice([body, body, body, None]) if status == 200 else json.dumps({"status": status})
-            replies.append((call, attempt, endpoint, sent + timedelta(minutes=15 * (attempt - 1)), status, call, answer))
+            tried = sent + timedelta(minutes=15 * (attempt - 1))
+            replies.append((call, attempt, endpoint, tried, status, call, answer))
     return replies

@@ -2,26 +2,22 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from gaugehouse.operators.series import MAX_ROWS_SETTING
-from gaugehouse.session import configure
+from gaugehouse.session import start_session
 from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    builder = SparkSession.builder.master("local[*]").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "3g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        }
-    )
-    session = configure(builder.getOrCreate())
+    settings = {
+        "spark.master": "local[*]",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    session = start_session("gaugehouse tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,7 @@
 """Running jobs from the command line."""
 
+import logging
+
 import pytest
 
 from gaugehouse.__main__ import main
@@ -8,6 +10,12 @@ from gaugehouse.schemas import FACTS, OBSERVATION_RESPONSES, STATIONS
 from tests.support import rows, write_table
 
 
+@pytest.fixture(autouse=True)
+def restore_log_level():
+    yield
+    logging.getLogger("gaugehouse").setLevel(logging.NOTSET)
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     write_table(tmp_path, STATIONS, [(1, "A", "Alpha")])
@@ -28,6 +36,13 @@ def test_the_clock_is_now_by_default_and_results_can_be_saved(spark, data_dir):
     assert rows(spark.read.parquet(f"{data_dir}/result"), "station_id", "freshness") == [("A", "silent")]
 
 
+def test_job_parameters_are_options_and_a_condition_sets_the_exit_status(spark, data_dir):
+    command = ["station_freshness", data_dir, "--as-of", "2024-03-06", "--fail-if", "freshness <> 'current'"]
+    assert main(command) == 0
+    assert main([*command, "--overdue-after", "6h", "--save", f"{data_dir}/result", "--format", "csv"]) == 1
+    assert rows(spark.read.csv(f"{data_dir}/result", header=True), "station_id", "freshness") == [("A", "overdue")]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

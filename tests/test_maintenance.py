@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.plans.maintenance.compaction import compact_facts
 from gaugehouse.plans.maintenance.dimension import REFUSED_UPDATES, keyed_update, rebuild_marks
-from gaugehouse.plans.maintenance.publishing import EXPORT, export_observations, publish
+from gaugehouse.plans.maintenance.publishing import EXPORT, export_observations, import_from_database, publish
 from gaugehouse.plans.maintenance.staged import (
     REFUSED_BATCHES,
     UNUSABLE_READINGS,
@@ -162,3 +162,21 @@ def test_publishing_survives_a_task_that_commits_and_is_then_run_again(spark, wa
         monkeypatch.setattr(database, "insert_facts", insert_part_twice)
         publish(warehouse.read(STATIONS), facts, database)
         assert_same_rows(database.facts(), facts)
+
+
+def test_publishing_can_be_limited_to_recent_facts(spark, warehouse):
+    with in_process_database(spark) as database:
+        for since, published in (("01-20", 1), ("01-10", 2)):
+            publish(warehouse.read(STATIONS), warehouse.read(FACTS), database, since=at(since))
+            assert database.facts().count() == published
+
+
+def test_an_import_restores_what_was_published_and_refuses_a_filled_warehouse(spark, warehouse, tmp_path):
+    imported = Warehouse(spark, tmp_path / "imported", tmp_path / "imported")
+    with in_process_database(spark) as database:
+        publish(warehouse.read(STATIONS), warehouse.read(FACTS), database)
+        run(import_from_database, imported, database_url=database.url)
+        with pytest.raises(ValueError, match="already"):
+            run(import_from_database, imported, database_url=database.url)
+    for spec in (STATIONS, FACTS):
+        assert_same_rows(imported.read(spec), warehouse.read(spec))

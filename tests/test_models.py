@@ -7,14 +7,11 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from gaugehouse.plans.geo.neighbours import estimate_silent_days
 from gaugehouse.plans.models.anomalies import sensor_anomaly_scores
 from gaugehouse.plans.models.climates import FEATURES, cluster_station_climates
-from gaugehouse.plans.models.regression import (
-    MODEL_ERRORS,
-    fit_daily_temperature_cycle,
-    forecast_next_day_temperature,
-    impute_missing_humidity,
-)
+from gaugehouse.plans.models.cycles import fit_daily_temperature_cycle
+from gaugehouse.plans.models.predictions import MODEL_ERRORS, forecast_next_day_temperature, impute_missing_humidity
 from gaugehouse.plans.models.sketches import (
     approx_fetch_latency,
     approx_measurement_quantiles,
@@ -180,3 +177,17 @@ def test_planted_faults_rank_first_and_a_cold_snap_is_no_fault(spark, tmp_path):
     suspects = {(row.station_sk, row.observation_date.day): row.signal for row in scores if row.suspect}
     assert suspects == {(0, day): "bias" for day in range(1, 21)} | {(1, 5): "shift", (2, 8): "flat", (3, 15): "spiky"}
     assert all(row.anomaly_rank == 1 + sum(o.anomaly_score > row.anomaly_score for o in scores) for row in scores)
+
+
+def test_stand_ins_beat_the_station_mean_on_days_that_are_held_out(spark, medium_dir, tmp_path):
+    held_out = "day(observation_timestamp) % 7 = station_sk % 7"
+    write_table(tmp_path, STATIONS, rows(sql_result("FROM dim_station", medium_dir)))
+    write_table(tmp_path, FACTS, rows(sql_result(f"FROM fact_observation WHERE NOT {held_out}", medium_dir)))
+    means = """SELECT station_sk, observation_timestamp::DATE AS day, avg(temperature) AS mean,
+                      avg(mean) OVER (PARTITION BY station_sk)
+               FROM fact_observation WHERE temperature IS NOT NULL GROUP BY 1, 2"""
+    truth = {row[:2]: row[2:] for row in rows(sql_result(means, medium_dir))}
+    tested = [(row[3], *truth[row[:2]]) for row in rows(estimate_silent_days(spark, tmp_path)) if row[:2] in truth]
+    estimates, actual, station_means = zip(*tested)
+    assert len(tested) > 500
+    assert rmse(estimates, actual) < 0.7 * rmse(station_means, actual)

@@ -75,7 +75,8 @@ def test_marks_follow_the_runs_one_by_one(spark, setting, limit):
             start = mark + SECOND if mark else origin + SECOND
             if newest >= start and not (blocked and blocked >= start):
                 mark = newest
-            records.append((station, origin + turn * SECOND, len(records), stored_mark, origin + SECOND, newest, blocked))
+            fetched = origin + turn * SECOND
+            records.append((station, fetched, len(records), stored_mark, origin + SECOND, newest, blocked))
             expected.append((len(expected), start, mark))
     instants = ", ".join(f"{name} timestamp" for name in (MARK, "first_start", "newest_at", "blocked_at"))
     runs = spark.createDataFrame(records, f"station_sk long, fetched_at timestamp, response_id long, {instants}")

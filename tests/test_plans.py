@@ -6,13 +6,18 @@ import re
 
 import pytest
 
+from gaugehouse.catalog import equivalent_sql
+from gaugehouse.operators import narrowing
 from gaugehouse.plans.ingest.observations import flatten_observation_documents
+from gaugehouse.plans.ingest.runs import ingest_and_report
 from gaugehouse.plans.ingest.stations import flatten_station_documents
 from gaugehouse.plans.insights.temperature import avg_temperature_last_week_all
 from gaugehouse.plans.insights.wind import max_wind_speed_change, max_wind_speed_change_all
 from gaugehouse.plans.insights.zones import local_daily_summary, top_stations_by_zone
 from gaugehouse.schemas import FACTS, STATIONS
+from gaugehouse.sources import table
 from gaugehouse.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, rows, sql_result
 
 
 def plan_of(result) -> str:
@@ -48,13 +53,31 @@ def test_long_series_are_sorted_by_segment(spark, stored_dir, cut_series):
     assert not re.search(r"windowspecdefinition\(station_sk#\w+, observation_timestamp", plan)
 
 
-@pytest.mark.parametrize("job", [flatten_station_documents, flatten_observation_documents])
-def test_each_body_is_parsed_once_and_inside_the_jvm(spark, small_dir, job):
+@pytest.mark.parametrize(("job", "parsers"), [(flatten_station_documents, 1), (flatten_observation_documents, 2)])
+def test_no_parser_is_repeated_and_none_leaves_the_jvm(spark, small_dir, job, parsers):
+    """Collections have a second parser, for the bodies that do not fit the declared schema."""
     plan = plan_of(job(spark, small_dir))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == parsers
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_a_selection_too_large_to_broadcast_gives_the_same_result(spark, stored_dir, monkeypatch):
+    some = Warehouse(spark, stored_dir).read(STATIONS).where("station_sk < 12").selectExpr("station_id AS raw_id")
+    narrowed = max_wind_speed_change(spark, stored_dir, station_ids=some)
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_BYTES", 0)
+    whole = max_wind_speed_change(spark, stored_dir, station_ids=some)
+    assert plan_of(whole).count("LeftSemi") < plan_of(narrowed).count("LeftSemi")
+    assert rows(whole) == rows(narrowed) != []
+
+
+def test_the_main_job_needs_no_broadcast(spark, awkward_dir, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(table, "MAX_BROADCAST_SPANS", 0)
+    expected = sql_result(equivalent_sql()["ingest_and_report"], awkward_dir)
+    assert_same_rows(ingest_and_report(spark, awkward_dir), expected)
+
+
 def test_boards_are_cut_to_size_before_the_shuffle(spark, stored_dir):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(top_stations_by_zone(spark, stored_dir)))
 

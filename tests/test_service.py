@@ -1,6 +1,7 @@
 """Fetching and polling, with stand-ins for the network. All addresses and replies are made up."""
 
 import io
+import time
 from datetime import datetime, timedelta
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
@@ -11,7 +12,7 @@ from gaugehouse.plans.ingest.live import fetch_and_report, poll
 from gaugehouse.plans.ingest.planning import FAILED_CALLS, FETCHED_CALLS, fetch_with_retry, requested_ids
 from gaugehouse.schemas import FACTS, INSTANT, MARK, OBSERVATION_RESPONSES, SERVICE_REPLIES, STATION_REQUESTS, STATIONS
 from gaugehouse.sources import service
-from gaugehouse.sources.service import HttpService, Reply, RetryPolicy, Transport, send_with_retry
+from gaugehouse.sources.service import HttpService, Reply, RetryPolicy, Transport, fetch, send_with_retry
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.polling import stream_poll_service
 from tests.support import at, collection_body, feature, rows, run, station_body, write_table
@@ -50,6 +51,22 @@ def test_http_errors_and_timeouts_become_replies(monkeypatch):
     assert set(seen) == {("https://stations.example/stations/A%20B?start=00%3A00", 30)}
 
 
+def test_requests_overlap_but_never_exceed_the_set_number_of_connections(spark, setting):
+    def send(request, attempt):
+        started = time.time()
+        time.sleep(0.05)
+        return Reply(200, f"{started} {time.time()}")
+
+    setting(service.CONNECTIONS_SETTING, 11)
+    live = HttpService.from_settings(spark)
+    live.transport = live.transport._replace(send=send)
+    answered = rows(fetch(spark.range(100), live), "id", "body")
+    spans = [tuple(map(float, body.split())) for _, body in answered]
+    under_way = max(sum(start <= moment < end for start, end in spans) for moment, _ in spans)
+    assert [number for number, _ in answered] == list(range(100))
+    assert live.tasks < under_way <= 11
+
+
 def stand_in(log_file) -> HttpService:
     """A service that knows station A, has one reading at the end of any range, and logs every address."""
     document, collection = station_body("A"), collection_body({"properties": {"timestamp": "END"}})

@@ -43,7 +43,8 @@ def test_crowded_stations(spark, crowded_dir, name):
 
 def test_two_stations_on_opposite_sides_of_the_globe_find_each_other(spark, tmp_path):
     write_table(tmp_path, STATIONS, [(1, "A", None, None, 0, 0), (2, "B", None, None, 0, 180)])
-    assert sorted(jobs()["nearest_stations"](spark, tmp_path).collect()) == [(1, 1, 2, 20_015_087), (2, 1, 1, 20_015_087)]
+    found = jobs()["nearest_stations"](spark, tmp_path)
+    assert sorted(found.collect()) == [(1, 1, 2, 20_015_087), (2, 1, 1, 20_015_087)]
 
 
 def test_a_dense_site_is_not_expanded_into_pairs(spark):

@@ -1,5 +1,6 @@
 """All-or-nothing writes to Parquet tables, and the shared folder for intermediate results."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,9 +9,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from gaugehouse.plans.maintenance.compaction import superseded_folders
 from gaugehouse.schemas import FACTS, STATIONS
 from gaugehouse.session import concurrently, materialize, temporary_results
 from gaugehouse.sources import table as table_module
+from gaugehouse.sources.table import ConcurrentWriteError
 from gaugehouse.sources.warehouse import Warehouse
 from tests.support import at, rows, write_table
 
@@ -52,6 +55,29 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert keys(table.read()) == [1, 2, 3]
 
 
+def test_a_writer_that_has_been_overtaken_commits_nothing(spark, tmp_path, table):
+    outdated = table.read()
+    Warehouse(spark, tmp_path, tmp_path).table(FACTS).append(facts_of(spark, (3, "01-03")))
+    with pytest.raises(ConcurrentWriteError):
+        table.overwrite(outdated.where("station_sk > 1"))
+    assert keys(table.read()) == [1, 2, 3]
+    assert keys(table.overwrite(table.read().where("station_sk > 1"))) == [2, 3]
+
+
+def test_a_table_reads_the_same_without_its_superseded_folders(spark, tmp_path, tmp_path_factory, table):
+    assert rows(superseded_folders(spark, tmp_path)) == []
+    table.append(facts_of(spark, (3, "01-03")))
+    table.overwrite(table.read())
+    table.replace_dates(facts_of(spark, (4, "01-02"), (5, "01-04")))
+    table.replace_dates(facts_of(spark, (6, "01-04")))
+    listed = {Path(urlparse(folder).path) for _, folder in rows(superseded_folders(spark, tmp_path))}
+    assert len(listed) == 3
+
+    pruned = tmp_path_factory.mktemp("pruned") / "tables"
+    shutil.copytree(tmp_path, pruned, ignore=lambda folder, names: [n for n in names if Path(folder, n) in listed])
+    assert keys(Warehouse(spark, pruned).read(FACTS)) == keys(table.read()) == [1, 3, 4, 6]
+
+
 def test_a_labelled_write_happens_once(spark, table):
     table.append(facts_of(spark, (3, "01-03")), "job_0")
     assert keys(table.append(facts_of(spark, (4, "01-03")), "job_0")) == [3]
