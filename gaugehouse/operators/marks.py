@@ -4,25 +4,18 @@ A mark is a column of the dimension and not a streaming watermark. A watermark i
 station would make the readings of a slow one late.
 """
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import MARK_STEP, lookback_start, micros
-from gaugehouse.operators.series import SEGMENT, Series
-from gaugehouse.schemas import INSTANT, MARK, RESPONSE_ORDER
-from gaugehouse.session import materialize
-
-_STEP_MICROS = micros(MARK_STEP)
-_SEGMENT_KEY = ["station_sk", SEGMENT]
+from gaugehouse.schemas import INSTANT, MARK
 
 
 def after_mark(mark: str = MARK) -> Column:
     """The first instant that a load continuing from a mark asks for. Null without a mark."""
-    return F.expr(f"{mark} + INTERVAL {_STEP_MICROS} MICROSECONDS")
+    return F.expr(f"{mark} + INTERVAL {micros(MARK_STEP)} MICROSECONDS")
 
 
 def window_start(as_of: datetime) -> Column:
@@ -34,65 +27,3 @@ def raise_marks(stations: DataFrame, readings: DataFrame) -> DataFrame:
     """The stations with each mark moved up to the newest of their readings. No mark goes back."""
     newest = readings.groupBy("station_sk").agg(F.max(INSTANT).alias("_newest"))
     return stations.join(newest, "station_sk", "left").withColumn(MARK, F.greatest(MARK, "_newest")).drop("_newest")
-
-
-def follow_marks(runs: DataFrame) -> DataFrame:
-    """Play each station's runs in arrival order, every one continuing from the mark that the last one left.
-
-    A run is a row with `station_sk`, `fetched_at`, `response_id`, the stored mark, and three instants: where its
-    window starts while there is no mark (`first_start`), its newest reading (`newest_at`) and its newest reading
-    that would be refused (`blocked_at`). It moves the mark to `newest_at` if that lies in its window and
-    `blocked_at` does not. The result adds `window_start` and `mark_after`.
-
-    Whether a run moves the mark depends on all runs before it, so this is a fold and not a running maximum.
-    """
-    series = Series.of(runs, order=RESPONSE_ORDER)
-    entries = _settle_entry_marks(series.long_rows()) if series.long_keys else None
-    return _play(series.segmented, entries).drop(SEGMENT, "_entry")
-
-
-def _settle_entry_marks(runs: DataFrame) -> DataFrame:
-    """The mark with which each segment of a long backlog begins.
-
-    All segments are played at once from a guess, and the guesses are corrected from the results until none
-    changes. Every pass settles at least one more segment, and a wrong guess is usually forgotten within a few
-    runs, so two or three passes are the rule.
-    """
-    earlier = Window.partitionBy("station_sk").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    corrected = F.greatest(F.max(MARK), F.max(F.max("mark_after")).over(earlier))
-    entries = None
-    while True:
-        played = _play(runs, entries).groupBy(_SEGMENT_KEY)
-        checked = materialize(played.agg(F.max("_entry").alias("guess"), corrected.alias("corrected")))
-        entries = checked.select(*_SEGMENT_KEY, F.col("corrected").alias("_entry"))
-        if checked.where("guess IS DISTINCT FROM corrected").isEmpty():
-            return entries
-
-
-def _play(runs: DataFrame, entries: DataFrame | None) -> DataFrame:
-    if entries is None:
-        runs = runs.withColumn("_entry", F.col(MARK))
-    else:
-        runs = runs.join(entries, _SEGMENT_KEY, "left").withColumn("_entry", F.coalesce("_entry", MARK))
-    ordered = runs.repartition(*_SEGMENT_KEY).sortWithinPartitions(*_SEGMENT_KEY, *RESPONSE_ORDER)
-    columns = ", ".join(f"{name} {sql_type}" for name, sql_type in runs.dtypes)
-    return ordered.mapInArrow(_fold, f"{columns}, window_start timestamp, mark_after timestamp")
-
-
-def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted runs, holding nothing but the current mark. Instants are handled as microseconds."""
-    current, mark = None, None
-    for batch in batches:
-        names = (*_SEGMENT_KEY, "_entry", "first_start", "newest_at", "blocked_at")
-        starts, marks = [], []
-        for *segment, entry, first, newest, blocked in zip(*(batch[n].cast("int64").to_pylist() for n in names)):
-            if segment != current:
-                current, mark = segment, entry
-            start = first if mark is None else mark + _STEP_MICROS
-            if newest is not None and newest >= start and (blocked is None or blocked < start):
-                mark = newest
-            starts.append(start)
-            marks.append(mark)
-        instant = batch["first_start"].type
-        batch = batch.append_column("window_start", pa.array(starts, instant))
-        yield batch.append_column("mark_after", pa.array(marks, instant))

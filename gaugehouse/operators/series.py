@@ -50,7 +50,7 @@ class Series:
 
         Segments are ranges of `order` with about equal numbers of rows, so bursts and simultaneous arrivals are
         spread as well. Spark finds such ranges by sampling, so they are stored for every later step to agree on.
-        `order` must leave no ties that matter. Neither its first column nor `key` may be null.
+        `order` must leave no ties that matter. `key` may not be null.
         """
         spark = rows.sparkSession
         limit = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
@@ -73,7 +73,10 @@ class Series:
     def with_neighbours(
         self, previous: Mapping[str, str] | None = None, following: Mapping[str, str] | None = None
     ) -> "Series":
-        """Add `lag` and `lead`: each mapping gives a new column and the column it takes from the adjacent row."""
+        """Add `lag` and `lead`: each mapping gives a new column and the column it takes from the adjacent row.
+
+        The first column of the order may not be null.
+        """
         inside, across = self._windows()
         place = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         wanted = [(name, source, F.lag, F.max_by) for name, source in (previous or {}).items()]

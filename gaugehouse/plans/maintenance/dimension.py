@@ -1,6 +1,7 @@
 """Changes to the station dimension other than loads, and the history that it does not keep."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,17 +112,21 @@ def station_history(spark: SparkSession, data_dir: str, *, output_dir: str | Non
 def readings_with_station_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the name and position from its station's latest document at the time, if there was one.
 
-    Documents and readings are merged into one series per station, along which the latest document is carried
-    forward. A join would pair each reading with all of its station's documents.
+    A station's row in the dimension, its documents and its readings are merged into one series, along which the
+    first two are carried forward. A join would pair each reading with all of its station's documents.
     """
     warehouse = Warehouse(spark, data_dir)
-    stations = warehouse.read(STATIONS).select("station_sk", "station_id")
+    stations = warehouse.read(STATIONS)
     document = "struct(fetched_at AS document_at, station_name, latitude, longitude) AS document"
-    documents = _document_timeline(warehouse).join(stations, "station_id")
-    documents = documents.selectExpr("station_sk", f"fetched_at AS {INSTANT}", "false AS is_reading", document)
-    readings = warehouse.read(FACTS).join(stations, "station_sk", "left_semi")
-    events = readings.selectExpr(*FACT_KEY, "true AS is_reading", "temperature").unionByName(
-        materialize(documents), allowMissingColumns=True
+    documents = _document_timeline(warehouse).join(stations.select("station_sk", "station_id"), "station_id")
+    kinds_of_event = [
+        # Without an instant, this row sorts before all others of its station.
+        stations.selectExpr("station_sk", "false AS is_reading", "true AS is_station"),
+        materialize(documents.selectExpr("station_sk", f"fetched_at AS {INSTANT}", "false AS is_reading", document)),
+        warehouse.read(FACTS).selectExpr(*FACT_KEY, "true AS is_reading", "temperature"),
+    ]
+    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds_of_event)
+    carried = Series.of(events, order=(INSTANT, "is_reading")).with_running(
+        "max", {"has_station": "is_station", "in_force": "document"}
     )
-    carried = Series.of(events, order=(INSTANT, "is_reading")).with_running("max", {"in_force": "document"})
-    return carried.rows.where("is_reading").select(*FACT_KEY, "temperature", "in_force.*")
+    return carried.rows.where("is_reading AND has_station").select(*FACT_KEY, "temperature", "in_force.*")

@@ -1,4 +1,8 @@
-"""Three ways to bring staged readings into the fact table: strict batches, late arrivals, and corrections."""
+"""Three ways to bring staged readings into the fact table: strict batches, late arrivals, and corrections.
+
+A staged reading is usable if it has a whole key, a known station and no value out of range. The arrivals of a key
+are reduced to one before they meet the dimension, so floods of copies never reach a join.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
-from gaugehouse.operators.constraints import as_measurements, screen_readings
+from gaugehouse.operators.constraints import of_known_stations, unusable, within_domains
 from gaugehouse.operators.marks import window_start
 from gaugehouse.operators.merge import earliest, latest, upsert
 from gaugehouse.plans.ingest.observations import advance_marks
@@ -36,19 +40,14 @@ REFUSED_BATCHES = TableSpec(
 )
 
 
-def screened_staging(warehouse: Warehouse) -> DataFrame:
-    """All staged readings with their station, or the reason why they are unusable."""
-    return screen_readings(warehouse.read(STAGED), warehouse.read(STATIONS))
-
-
-def usable(screened: DataFrame) -> DataFrame:
-    """The screened readings that the fact table can hold, in its types."""
-    return as_measurements(screened.where("reason IS NULL").drop("reason"))
+def first_arrivals(staged: DataFrame) -> DataFrame:
+    """The first staged reading of each key, among those whose values the fact table can hold."""
+    return earliest(within_domains(staged), FACT_KEY, STAGED_ORDER)
 
 
-def report_unusable(warehouse: Warehouse, screened: DataFrame, label: str = "") -> None:
+def report_unusable(warehouse: Warehouse, staged: DataFrame, label: str = "") -> None:
     """Set the unusable readings aside, each once, with their reasons."""
-    warehouse.table(UNUSABLE_READINGS).append_missing(screened.where("reason IS NOT NULL").distinct(), label)
+    warehouse.table(UNUSABLE_READINGS).append_missing(unusable(staged, warehouse.read(STATIONS)), label)
 
 
 def append_station_batches(
@@ -65,21 +64,25 @@ def append_station_batches(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     facts, staged = warehouse.table(FACTS), warehouse.read(STAGED)
-    screened = screen_readings(staged.distinct(), warehouse.read(STATIONS))
-    stored = facts.read_beside(staged).select(*FACT_KEY, F.lit("unique:already_stored").alias("reason"))
+    faults = _batch_faults(staged, warehouse.read(STATIONS), facts.read_beside(staged))
+    refused = warehouse.table(REFUSED_BATCHES).overwrite(faults)
+    accepted = staged.where("station_sk IS NOT NULL").distinct().join(refused, "station_sk", "left_anti")
+    return facts.append(accepted).select(*returning)
+
+
+def _batch_faults(staged: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each station key and reason, the number of staged rows that break a constraint."""
+    already_stored = stored.select(*FACT_KEY, F.lit("unique:already_stored").alias("reason"))
     clashes = (
-        screened.dropna(subset=list(FACT_KEY))
+        staged.dropna(subset=list(FACT_KEY))
         .groupBy(*FACT_KEY)
-        .count()
-        .join(stored, list(FACT_KEY), "left")
-        .selectExpr("station_sk", "coalesce(reason, IF(count > 1, 'unique:staged_twice', NULL)) AS reason", "count")
-    )
-    faults = screened.selectExpr("station_sk", "reason", "1 AS count").union(clashes).where("reason IS NOT NULL")
-    refused = warehouse.table(REFUSED_BATCHES).overwrite(
-        faults.groupBy("station_sk", "reason").agg(F.sum("count").alias("staged_rows"))
+        .agg(F.count_distinct("staged_id").alias("rows"))
+        .join(already_stored, list(FACT_KEY), "left")
+        .selectExpr("station_sk", "coalesce(reason, IF(rows > 1, 'unique:staged_twice', NULL)) AS reason", "rows")
+        .where("reason IS NOT NULL")
     )
-    accepted = staged.where("station_sk IS NOT NULL").join(refused, "station_sk", "left_anti").distinct()
-    return facts.append(accepted).select(*returning)
+    faults = clashes.unionByName(unusable(staged, stations).selectExpr("station_sk", "reason", "1 AS rows"))
+    return faults.groupBy("station_sk", "reason").agg(F.sum("rows").alias("staged_rows"))
 
 
 def backfill_late_readings(
@@ -90,12 +93,11 @@ def backfill_late_readings(
     The first arrival of each missing key wins. Stored facts and marks stay as they are.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    facts, screened = warehouse.table(FACTS), screened_staging(warehouse)
-    late = usable(screened).where(F.col(INSTANT) < window_start(as_of)).select(*READING_COLUMNS, *STAGED_ORDER)
+    facts, staged = warehouse.table(FACTS), warehouse.read(STAGED)
+    usable = of_known_stations(first_arrivals(staged), warehouse.read(STATIONS))
+    late = usable.where(F.col(INSTANT) < window_start(as_of))
     missing, _ = concurrently(
-        spark,
-        lambda: materialize(facts.missing(earliest(late, FACT_KEY, STAGED_ORDER), source=late)),
-        lambda: report_unusable(warehouse, screened),
+        spark, lambda: materialize(facts.missing(late, source=staged)), lambda: report_unusable(warehouse, staged)
     )
     facts.append(missing)
     return missing.select(*READING_COLUMNS, "staged_id")
@@ -117,11 +119,11 @@ def merge_corrections(
     if set(conflict_columns) != set(FACTS.key):
         raise ValueError(f"The conflict columns must be a unique key of the fact table, such as {FACTS.key}.")
     warehouse, key = Warehouse(spark, data_dir, output_dir), list(conflict_columns)
-    facts, screened = warehouse.table(FACTS), screened_staging(warehouse)
-    arrivals = usable(screened).select(*READING_COLUMNS, *STAGED_ORDER)
-    merged = upsert(facts.read_beside(arrivals).drop(DATE), latest(arrivals, key, STAGED_ORDER), key, update_columns)
+    facts, staged = warehouse.table(FACTS), warehouse.read(STAGED)
+    last_arrivals = of_known_stations(latest(within_domains(staged), key, STAGED_ORDER), warehouse.read(STATIONS))
+    merged = upsert(facts.read_beside(staged).drop(DATE), last_arrivals, key, update_columns)
     changes, _ = concurrently(
-        spark, lambda: materialize(merged.where("action <> 'kept'")), lambda: report_unusable(warehouse, screened)
+        spark, lambda: materialize(merged.where("action <> 'kept'")), lambda: report_unusable(warehouse, staged)
     )
 
     dates = facts.dates_of(changes)

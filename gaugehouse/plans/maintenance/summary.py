@@ -6,18 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.numbers import rounded_mean
-from gaugehouse.operators.merge import earliest
-from gaugehouse.plans.maintenance.staged import screened_staging, usable
-from gaugehouse.schemas import (
-    DATE,
-    FACT_KEY,
-    FACTS,
-    INSTANT,
-    MEASUREMENT_TYPE,
-    READING_COLUMNS,
-    STAGED_ORDER,
-    TableSpec,
-)
+from gaugehouse.operators.constraints import of_known_stations
+from gaugehouse.plans.maintenance.staged import first_arrivals
+from gaugehouse.schemas import DATE, FACTS, INSTANT, MEASUREMENT_TYPE, READING_COLUMNS, STAGED, STATIONS, TableSpec
 from gaugehouse.session import concurrently, materialize
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
@@ -74,9 +65,9 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str, *, output_dir: str
         summary.overwrite(_summarise(facts.read(), facts.empty(), facts_commit))
         return set()
 
-    arrivals = usable(screened_staging(warehouse)).select(*READING_COLUMNS, *STAGED_ORDER)
-    first = earliest(arrivals, FACT_KEY, STAGED_ORDER)
-    stale, new = concurrently(spark, stale_dates, lambda: materialize(facts.missing(first, source=arrivals)))
+    staged = warehouse.read(STAGED)
+    first = of_known_stations(first_arrivals(staged), warehouse.read(STATIONS)).select(*READING_COLUMNS)
+    stale, new = concurrently(spark, stale_dates, lambda: materialize(facts.missing(first, source=staged)))
     if dates := stale.union(facts.dates_of(new)):
         summary.replace_dates(_summarise(facts.read(dates), new, facts_commit))
     return summary.read().drop("facts_commit")

@@ -9,14 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugehouse.clock import DEFAULT_AS_OF, lookback_start
 from gaugehouse.operators.documents import accepted_readings, parse_observations, parse_stations, valid_stations
-from gaugehouse.operators.marks import follow_marks
 from gaugehouse.operators.merge import latest
+from gaugehouse.operators.succession import follow_marks
 from gaugehouse.plans.ingest.observations import advance_marks, own_keys, report_rejected_observations
 from gaugehouse.plans.ingest.stations import report_rejected_stations, upsert_stations
 from gaugehouse.schemas import (
     FACTS,
     INSTANT,
-    MARK,
     OBSERVATION_RESPONSES,
     READING_COLUMNS,
     RESPONSE_ENVELOPE,
@@ -46,26 +45,10 @@ def ingest_stream(warehouse: Warehouse, responses: DataFrame, as_of: datetime =
 
     def load(batch: DataFrame, label: str) -> None:
         collections = materialize(parse_observations(spread(batch)))
-        runs = (
-            collections.where("accepted")
-            .join(own_keys(warehouse.read(STATIONS)), "requested_id")
-            .select(
-                "station_sk",
-                *RESPONSE_ORDER,
-                MARK,
-                F.lit(lookback_start(as_of)).alias("first_start"),
-                F.array_max(f"readings.{INSTANT}").alias("newest_at"),
-                F.lit(None).cast("timestamp").alias("blocked_at"),
-            )
-        )
-
-        def find_due() -> DataFrame:
-            windows = follow_marks(runs).select("response_id", "station_sk", "window_start")
-            readings = accepted_readings(collections.join(windows, "response_id"))
-            return materialize(readings.where(f"{INSTANT} >= window_start").select(*READING_COLUMNS))
-
         due, _ = concurrently(
-            warehouse.spark, find_due, lambda: report_rejected_observations(warehouse, collections, label)
+            warehouse.spark,
+            lambda: materialize(_due_in_succession(collections, warehouse.read(STATIONS), as_of)),
+            lambda: report_rejected_observations(warehouse, collections, label),
         )
         warehouse.table(FACTS).append_missing(due, label)
         advance_marks(warehouse, due, label)
@@ -73,6 +56,20 @@ def ingest_stream(warehouse: Warehouse, responses: DataFrame, as_of: datetime =
     return for_each_batch(responses, warehouse, "ingest", load)
 
 
+def _due_in_succession(collections: DataFrame, stations: DataFrame, as_of: datetime) -> DataFrame:
+    """The readings of each accepted response that lie beyond the mark which the responses before it have left."""
+    runs = (
+        collections.where("accepted")
+        .select("requested_id", *RESPONSE_ORDER, F.array_max(f"readings.{INSTANT}").alias("newest_at"))
+        .join(own_keys(stations), "requested_id")
+        .withColumns({"first_start": F.lit(lookback_start(as_of)), "blocked_at": F.lit(None).cast("timestamp")})
+        .drop("requested_id")
+    )
+    windows = follow_marks(materialize(runs)).select("response_id", "station_sk", "window_start")
+    readings = accepted_readings(collections.join(windows, "response_id"))
+    return readings.where(f"{INSTANT} >= window_start").select(*READING_COLUMNS)
+
+
 def station_upsert_stream(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Upsert station documents that come in any order. An older document never overwrites a newer one."""
 

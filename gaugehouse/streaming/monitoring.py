@@ -125,11 +125,12 @@ def late_arrival_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWr
         newest = warehouse.table(NEWEST_ARRIVALS)
         before = newest.read()
         marks = materialize(raise_marks(warehouse.read(STATIONS).select("station_sk", MARK), before))
-        arrivals = batch.where(F.isnotnull(INSTANT)).join(marks, "station_sk")
+        arrivals = batch.where(F.isnotnull(INSTANT))
         late = (
             Series.of(arrivals, order=STAGED_ORDER)
             .with_running("max", {"newest_earlier": INSTANT}, inclusive=False)
-            .rows.withColumn("mark_at_arrival", F.greatest(MARK, "newest_earlier"))
+            .rows.join(marks, "station_sk")
+            .withColumn("mark_at_arrival", F.greatest(MARK, "newest_earlier"))
             .where(F.col(INSTANT) < after_mark("mark_at_arrival"))
         )
         warehouse.table(LATE_ARRIVALS).append(late, label)

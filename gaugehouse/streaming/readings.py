@@ -13,23 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugehouse.clock import DEFAULT_AS_OF
-from gaugehouse.operators.constraints import READING_RULES, first_broken, screen_readings
-from gaugehouse.operators.merge import earliest
+from gaugehouse.operators.constraints import of_known_stations
 from gaugehouse.operators.periods import trailing_days
 from gaugehouse.plans.insights.temperature import weekly_averages, weekly_totals
 from gaugehouse.plans.insights.wind import wind_series
-from gaugehouse.plans.maintenance.staged import report_unusable, usable
-from gaugehouse.schemas import (
-    DATE,
-    FACT_KEY,
-    FACTS,
-    INSTANT,
-    MEASUREMENT_TYPE,
-    STAGED,
-    STAGED_ORDER,
-    STATIONS,
-    TableSpec,
-)
+from gaugehouse.plans.maintenance.staged import first_arrivals, report_unusable
+from gaugehouse.schemas import DATE, FACTS, INSTANT, MEASUREMENT_TYPE, STAGED, STATIONS, TableSpec
 from gaugehouse.session import concurrently
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.runner import DEFAULT_SLICES, Feed, for_each_batch, replay
@@ -68,21 +57,20 @@ def deduplication_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamW
     """Set unusable readings aside, and pass on the first usable one of each key that is not a stored fact."""
 
     def pass_on(batch: DataFrame, label: str) -> None:
-        screened, clean = screen_readings(batch, warehouse.read(STATIONS)), warehouse.table(CLEAN_READINGS)
-        first = earliest(usable(screened), FACT_KEY, STAGED_ORDER)
+        clean = warehouse.table(CLEAN_READINGS)
+        first = of_known_stations(first_arrivals(batch), warehouse.read(STATIONS))
         new = clean.missing(warehouse.table(FACTS).missing(first, source=batch), source=batch)
         concurrently(
-            warehouse.spark, lambda: clean.append(new, label), lambda: report_unusable(warehouse, screened, label)
+            warehouse.spark, lambda: clean.append(new, label), lambda: report_unusable(warehouse, batch, label)
         )
 
     return for_each_batch(staged, warehouse, "deduplication", pass_on)
 
 
-def _first_arrivals(warehouse: Warehouse, counted: TableSpec, batch: DataFrame, label: str) -> DataFrame:
+def _count_in(warehouse: Warehouse, counted: TableSpec, batch: DataFrame, label: str) -> DataFrame:
     """Record and return the sound readings of a batch whose key has not come before."""
     table = warehouse.table(counted)
-    first = earliest(batch.where(first_broken(READING_RULES).isNull()), FACT_KEY, STAGED_ORDER)
-    return table.append(table.missing(first, source=batch), label)
+    return table.append(table.missing(first_arrivals(batch), source=batch), label)
 
 
 def weekly_temperature_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
@@ -90,7 +78,7 @@ def weekly_temperature_stream(warehouse: Warehouse, staged: DataFrame) -> DataSt
 
     def add(batch: DataFrame, label: str) -> None:
         table = warehouse.table(WEEKLY_TOTALS)
-        added = weekly_totals(_first_arrivals(warehouse, COUNTED_FOR_WEEKS, batch, label))
+        added = weekly_totals(_count_in(warehouse, COUNTED_FOR_WEEKS, batch, label))
         weeks = table.read(table.dates_of(added)).unionByName(added).groupBy("station_sk", "week_start")
         sums = (F.sum(name).alias(name) for name in ("temperature_readings", "temperature_sum"))
         table.replace_dates(weeks.agg(*sums), label)
@@ -108,7 +96,7 @@ def wind_change_stream(warehouse: Warehouse, staged: DataFrame, as_of: datetime
 
     def update(batch: DataFrame, label: str) -> None:
         days = warehouse.table(WIND_DAYS)
-        touched = _first_arrivals(warehouse, COUNTED_FOR_WIND, batch, label).where("wind_speed IS NOT NULL")
+        touched = _count_in(warehouse, COUNTED_FOR_WIND, batch, label).where("wind_speed IS NOT NULL")
         dates = days.dates_of(touched)
         touched = touched.select("station_sk", DATE).distinct()
         readings = warehouse.table(COUNTED_FOR_WIND).read(dates).join(touched, touched.columns, "left_semi")

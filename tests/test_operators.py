@@ -10,14 +10,18 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gaugehouse.operators import components
-from gaugehouse.operators.marks import follow_marks
+from gaugehouse.operators import components, succession
 from gaugehouse.operators.merge import apply_updates, fill_keys, upsert
 from gaugehouse.operators.series import MAX_ROWS_SETTING, SEGMENT, Series
+from gaugehouse.operators.succession import follow_marks
 from gaugehouse.schemas import INSTANT, MARK
 from tests.support import assert_same_rows, at, rows
 
 SECOND = timedelta(seconds=1)
+RUN_COLUMNS = (
+    f"station_sk long, fetched_at timestamp, response_id long, {MARK} timestamp, "
+    "first_start timestamp, newest_at timestamp, blocked_at timestamp"
+)
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +73,7 @@ def test_marks_follow_the_runs_one_by_one(spark, setting, limit):
     for station, stored_mark in enumerate([None, origin, origin + 500 * SECOND]):
         mark = stored_mark
         for turn in range(150):
-            # Station 0 steps evenly by less than a second, so a wrong guess of its mark is never forgotten.
+            # Station 0 steps evenly by less than a second, so its first mark decides all later ones.
             newest = origin + (turn * 0.4 if station == 0 else turn * 0.4 + rng.uniform(-2, 2)) * SECOND
             blocked = newest - rng.uniform(0, 2) * SECOND if station and rng.random() < 0.4 else None
             start = mark + SECOND if mark else origin + SECOND
@@ -78,11 +82,50 @@ def test_marks_follow_the_runs_one_by_one(spark, setting, limit):
             fetched = origin + turn * SECOND
             records.append((station, fetched, len(records), stored_mark, origin + SECOND, newest, blocked))
             expected.append((len(expected), start, mark))
-    instants = ", ".join(f"{name} timestamp" for name in (MARK, "first_start", "newest_at", "blocked_at"))
-    runs = spark.createDataFrame(records, f"station_sk long, fetched_at timestamp, response_id long, {instants}")
+    runs = spark.createDataFrame(records, RUN_COLUMNS)
     assert rows(follow_marks(runs), "response_id", "window_start", "mark_after") == expected
 
 
+def test_marks_follow_runs_that_are_empty_blocked_and_out_of_order(spark, setting):
+    setting(MAX_ROWS_SETTING, 10)
+    setting("spark.sql.shuffle.partitions", 32)
+    rng, origin = random.Random(8), at("01-30")
+    records, expected = [], []
+    for station in range(30):
+        mark = stored_mark = rng.choice([None, origin + rng.randrange(-4, 20) * SECOND / 2])
+        for turn in range(60):
+            first, newest = (origin + (turn + rng.randrange(-6, 6)) * SECOND / 2 for _ in range(2))
+            first += (30 - turn) * SECOND * (station % 2)
+            blocked = newest - rng.randrange(8) * SECOND / 2 if rng.random() < station / 30 else None
+            if rng.random() < 0.1:
+                newest = blocked = None
+            start = mark + SECOND if mark else first
+            if newest and newest >= start and not (blocked and blocked >= start):
+                mark = newest
+            records.append((station, origin, len(records), stored_mark, first, newest, blocked))
+            expected.append((len(expected), start, mark))
+    runs = spark.createDataFrame(records, RUN_COLUMNS)
+    assert rows(follow_marks(runs), "response_id", "window_start", "mark_after") == expected
+
+
+def test_only_a_small_share_of_a_fast_backlog_is_played_in_sequence(spark, setting, monkeypatch):
+    play, in_sequence = succession._play, []
+
+    def counting_play(moves, group, order):
+        if SEGMENT not in group:
+            in_sequence.append(moves.count())
+        return play(moves, group, order)
+
+    monkeypatch.setattr(succession, "_play", counting_play)
+    setting(MAX_ROWS_SETTING, 10_000)
+    tenths = "timestamp_millis(id * 100)"
+    values = ["1L", tenths, "id", "timestamp(NULL)", "timestamp_millis(0)", tenths, "timestamp(NULL)"]
+    runs = spark.createDataFrame([], RUN_COLUMNS).union(spark.range(100_000).selectExpr(*values))
+    played = follow_marks(runs)
+    assert played.where("mark_after = timestamp_seconds(response_id div 10)").count() == 100_000
+    assert 0 < sum(in_sequence) < 1_000
+
+
 versions = st.dictionaries(st.integers(0, 5), st.tuples(*[st.none() | st.integers(0, 1)] * 2))
 
 
