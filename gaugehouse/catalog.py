@@ -29,14 +29,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def equivalent_sql() -> dict[str, str]:
-    """One self-contained statement for each job that has one, at the default clock.
+def statement(name: str) -> str:
+    """The self-contained statement of the file `name.sql`, at the default clock.
 
-    In the files, `{{name}}` stands for the statement in `name.sql`, in parentheses.
+    In the files, `{{other}}` stands for the statement of `other.sql`, in parentheses.
     """
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("**/sql/*.sql")}
+    text = _sql_files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
+
 
-    def expanded(name: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{expanded(match[1])})", texts[name])
+def equivalent_sql() -> dict[str, str]:
+    """The statement for each job whose whole result can be stated exactly."""
+    return {name: statement(name) for name in jobs() if name in _sql_files()}
 
-    return {name: expanded(name) for name in jobs() if name in texts}
+
+@cache
+def _sql_files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}

@@ -4,6 +4,8 @@ Two rounding rules apply. A measurement arrives as a binary float and is rounded
 on it is a decimal, and means are rounded once, halves away from zero.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +25,19 @@ def exact_sum(measurement: str) -> Column:
     return F.expr(f"sum(CAST({measurement} AS decimal(8,2)))")
 
 
+def mean_of_hundredths(hundredths: Column, count: Column) -> Column:
+    """A mean from its sum in whole hundredths and its count, rounded once to two places. Null for a count of zero.
+
+    Integer division cuts towards zero, so half the divisor is added away from zero first.
+    """
+    half = F.when(hundredths < 0, -count).otherwise(count)
+    rounded = F.call_function("div", 2 * hundredths + half, F.when(count > 0, 2 * count))
+    return (rounded.cast("int") * Decimal("0.01")).cast(MEASUREMENT_TYPE)
+
+
 def rounded_ratio(total: Column, count: Column) -> Column:
-    """A mean from its exact sum and count, rounded once to two places. Null for a count of zero."""
-    return F.round(F.try_divide(total.cast("decimal(18,2)"), count), 2).cast(MEASUREMENT_TYPE)
+    """A mean from its exact decimal sum and its count, rounded once to two places. Null for a count of zero."""
+    return mean_of_hundredths((total * 100).cast("bigint"), count)
 
 
 def rounded_mean(measurement: str) -> Column:

@@ -146,11 +146,13 @@ def parse_observations(responses: DataFrame) -> DataFrame:
 
 
 def _reading(position: Column, stamp: Column, values: dict[str, Column]) -> Column:
+    """One element of `readings`: its instant, its position in the response, and its rounded measurements."""
     rounded = [to_measurement(value).alias(name) for name, value in values.items()]
     return F.struct(parse_instant(stamp).alias(INSTANT), position.alias("position"), *rounded)
 
 
 def _overflows(values: dict[str, Column]) -> Column:
+    """Whether any of the values is too large to store. Never null."""
     return F.greatest(F.lit(0.0), *map(F.abs, values.values())) >= MEASUREMENT_OVERFLOW
 
 
@@ -235,6 +237,7 @@ def observation_warnings(collections: DataFrame) -> DataFrame:
 
 
 def _count_warnings(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
+    """How many rows of each requested id meet each named SQL condition, where any do."""
     counts = [F.count_if(F.expr(condition)).alias(warning) for warning, condition in conditions.items()]
     by_id = rows.groupBy("requested_id").agg(*counts)
     return by_id.unpivot("requested_id", list(conditions), "warning", "occurrences").where("occurrences > 0")

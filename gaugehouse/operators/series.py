@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.ranks import values_at_ranks
 from gaugehouse.schemas import INSTANT
 from gaugehouse.session import materialize, shuffle_partitions
 
@@ -65,11 +66,17 @@ class Series:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.segmented.drop(SEGMENT)
 
     def where(self, condition: Column | str) -> "Series":
+        """Keep some rows. Later steps see them as consecutive."""
         return replace(self, segmented=self.segmented.where(condition))
 
+    def with_columns(self, columns: Mapping[str, Column]) -> "Series":
+        """Add columns that are computed from each row alone."""
+        return replace(self, segmented=self.segmented.withColumns(dict(columns)))
+
     def with_neighbours(
         self, previous: Mapping[str, str] | None = None, following: Mapping[str, str] | None = None
     ) -> "Series":
@@ -113,16 +120,34 @@ class Series:
         )
         return replace(self, segmented=stitched)
 
+    def with_lower_median(self, name: str, value: str) -> "Series":
+        """Add to every row the lower median of an integer column over its whole series, ignoring nulls.
+
+        For the series that were cut it comes from a histogram, of which one row per series is broadcast.
+        """
+        whole = Window.partitionBy(*self._partition)
+        own = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})").over(whole).cast("bigint")
+        rows = self.segmented.withColumn(name, own)
+        if self.long_keys:
+            values = self.long_rows().where(F.isnotnull(value))
+            medians = values_at_ranks(values, [self.key], value, F.lit(1), _median="(total + 1) div 2")
+            rows = rows.join(F.broadcast(medians.drop("total")), self.key, "left")
+            rows = rows.withColumn(name, F.coalesce("_median", name)).drop("_median")
+        return replace(self, segmented=rows)
+
     def long_rows(self) -> DataFrame:
         """The rows of the series that were cut, with their segments."""
         return self.segmented.where(F.isnotnull(SEGMENT))
 
+    @property
+    def _partition(self) -> list[str]:
+        return [self.key, SEGMENT] if self.long_keys else [self.key]
+
     def _windows(self, backwards: bool = False) -> tuple[WindowSpec, WindowSpec]:
         """The order of the rows in a segment, and of the segments in a series."""
         direction = F.desc if backwards else F.asc
-        partition = [self.key, SEGMENT] if self.long_keys else [self.key]
         return (
-            Window.partitionBy(*partition).orderBy(*map(direction, self.order)),
+            Window.partitionBy(*self._partition).orderBy(*map(direction, self.order)),
             Window.partitionBy(self.key).orderBy(direction(SEGMENT)),
         )
 

@@ -143,10 +143,12 @@ def proximity_graph(points: DataFrame, key: str, distance_m: int) -> tuple[DataF
 
 
 def _cell(size: str) -> dict[str, Column]:
+    """The cell that holds (x, y, z) in a grid whose edges are `size` metres long, given as SQL."""
     return {name: F.expr(f"floor({axis} / {size})") for name, axis in zip(CELL, AXES)}
 
 
 def _with_parent(cells: DataFrame) -> DataFrame:
+    """Add the cell of the next coarser grid that holds each cell."""
     return cells.withColumns({parent: F.expr(f"{cell} div {REFINEMENT}") for parent, cell in zip(PARENT, CELL)})
 
 
@@ -162,6 +164,7 @@ def _cells_around(points: DataFrame, reach: str, size: str, names: Sequence[str]
 
 
 def _box() -> list[Column]:
+    """Aggregates: the smallest box around a group of points, as `low_x`, `high_x` and so on."""
     return [F.expr(f"{pick}({a}) AS {side}_{a}") for a in AXES for pick, side in (("min", "low"), ("max", "high"))]
 
 
@@ -175,6 +178,7 @@ def _others(names: Sequence[str]) -> list[str]:
 
 
 def _as_other(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Prefix all columns but those to `keep` with `other_`, for the far side of a self join."""
     return rows.toDF(*(name if name in keep else f"other_{name}" for name in rows.columns))
 
 

@@ -1,7 +1,5 @@
-WITH days AS (
-    SELECT station_sk, timezone('UTC', observation_timestamp)::DATE AS observation_date, avg(temperature) AS mean
-    FROM fact_observation WHERE temperature IS NOT NULL GROUP BY ALL
-), pairs AS (
+WITH days AS {{daily_mean_temperatures}},
+pairs AS (
     SELECT n.station_sk, n.neighbour_sk, theirs.observation_date, theirs.mean AS neighbour_mean, own.mean AS own_mean
     FROM {{nearest_stations}} n
     JOIN days theirs ON theirs.station_sk = n.neighbour_sk

@@ -21,7 +21,9 @@ _CALL_NUMBER_BITS = 31
 def service_at(warehouse: Warehouse, base_url: str | None, as_of: datetime) -> Service:
     """The live service if there is an address, else a replay of each endpoint's last call before the clock."""
     if base_url:
-        return HttpService.from_settings(warehouse.spark)
+        live = HttpService.from_settings(warehouse.spark)
+        live.check_available(base_url)
+        return live
     replies = warehouse.read(SERVICE_REPLIES)
     begun = replies.where(F.col("sent_at") <= in_utc(as_of)).select("endpoint", "sent_at", "call_id")
     last_calls = latest(begun, ["endpoint"], ["sent_at", "call_id"])
@@ -69,9 +71,10 @@ def fetch_and_report(
     as_of: datetime = DEFAULT_AS_OF,
     base_url: str | None = None,
 ) -> DataFrame:
-    """`ingest_and_report` from end to end: ask the service at `base_url` for each station, load, and report.
+    """Fetch each requested station and its new readings from the service at `base_url`, load them, and report.
 
-    Without an address the recorded replies answer, as a rehearsal that needs no network.
+    If the service is down, the job fails before it writes anything. Without an address the recorded replies
+    answer, as a rehearsal that needs no network.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     ids = requested_ids(warehouse, station_ids)

@@ -58,15 +58,19 @@ def upsert_stations(
     """
     table = warehouse.table(STATIONS)
     stored = table.read()
-    taken = stored.select("station_sk")
+    highest = _highest_key(stored, at_least=0)
     if keys_in_use is not None:
-        taken = taken.union(keys_in_use.select("station_sk"))
-    highest = taken.selectExpr("greatest(max(station_sk), 0)").first()[0]
+        highest = _highest_key(keys_in_use, at_least=highest)
     merged = upsert(stored, attributes, ["station_id"], list(STATION_ATTRIBUTES))
     written = table.overwrite(fill_keys(merged, "station_sk", "station_id", above=highest), label)
     return written.withColumn("is_new", F.col("station_sk") > highest)
 
 
+def _highest_key(rows: DataFrame, at_least: int) -> int:
+    # The filter lets the scan skip, by their statistics, all row groups that hold no higher key.
+    return rows.where(F.col("station_sk") > at_least).agg(F.max("station_sk")).first()[0] or at_least
+
+
 def store_stations(
     warehouse: Warehouse, documents: DataFrame, label: str = "", keys_in_use: DataFrame | None = None
 ) -> DataFrame:

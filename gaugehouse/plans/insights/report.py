@@ -40,6 +40,7 @@ def both_insights(selection: Selection, as_of: datetime) -> DataFrame:
 
 
 def _line(insight: str) -> Column:
+    """The report's row for one insight: its name, whether it was found, and the message."""
     found = F.isnotnull(f"has_{insight}")
     name, value = (F.coalesce(F.col(column).cast("string"), F.lit(NO_VALUE)) for column in ("station_name", insight))
     message = F.when(found, F.format_string(FOUND_LINE, "requested_id", name, F.lit(CAPTIONS[insight]), value))

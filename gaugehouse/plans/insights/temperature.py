@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
-from gaugehouse.functions.numbers import exact_sum, rounded_mean, rounded_ratio, unrounded_mean
+from gaugehouse.functions.numbers import exact_sum, mean_of_hundredths, rounded_mean, rounded_ratio, unrounded_mean
 from gaugehouse.functions.times import weeks_of
 from gaugehouse.operators.periods import last_week, measured
 from gaugehouse.plans.ingest.planning import StationIds
@@ -88,7 +88,7 @@ def clipped_avg_temperature(
     return (
         histograms.select("station_sk", clip("bins.hundredths", "bins.count").alias("clip"))
         .select("station_sk", "clip.*")
-        .withColumn("clipped_avg", rounded_ratio(F.expr("total * 0.01"), F.col("kept")))
+        .withColumn("clipped_avg", mean_of_hundredths(F.col("total"), F.col("kept")))
         .selectExpr("station_sk", "readings", "readings - kept AS dropped", "rounds", "clipped_avg")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF, micros
-from gaugehouse.functions.numbers import rounded_ratio
+from gaugehouse.functions.numbers import mean_of_hundredths
 from gaugehouse.functions.times import micros_between
 from gaugehouse.operators.periods import during, measured
 from gaugehouse.operators.series import Series
@@ -50,7 +50,7 @@ def rolling_week_temperature(
     )
     return (
         totals.rows.where("is_reading")
-        .withColumn("rolling_avg", rounded_ratio(F.expr("window_sum * 0.01"), F.col("window_readings")))
+        .withColumn("rolling_avg", mean_of_hundredths(F.col("window_sum"), F.col("window_readings")))
         .selectExpr("station_sk", INSTANT, "window_readings", "rolling_avg", "temperature - rolling_avg AS departure")
     )
 

@@ -31,6 +31,7 @@ DAILY_SUMMARY = TableSpec(
 
 
 def _summarise(stored: DataFrame, new: DataFrame, facts_commit: int) -> DataFrame:
+    """The summary rows for stored and new readings together."""
     readings = stored.selectExpr(*READING_COLUMNS, "false AS is_new").union(new.selectExpr(*READING_COLUMNS, "true"))
     return readings.groupBy("station_sk", F.to_date(INSTANT).alias(DATE)).agg(
         F.count("*").alias("readings"),
@@ -44,6 +45,7 @@ def _summarise(stored: DataFrame, new: DataFrame, facts_commit: int) -> DataFram
 
 
 def _dates_loaded_since(summary: Table, facts: Table) -> set[date]:
+    """The dates to which facts have been written since the summary last took them into account."""
     seen = summary.read().agg(F.max("facts_commit")).first()[0] or 0
     return {day for commit in facts.commits() if commit.number > seen for day in facts.date_folders(commit)}
 

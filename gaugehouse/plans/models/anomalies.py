@@ -80,6 +80,7 @@ def sensor_anomaly_scores(
 
 
 def _station_days(facts: DataFrame) -> DataFrame:
+    """The mean and the range of each station's temperatures per UTC day, and whether they cover enough of it."""
     is_full = f"count(*) >= {MIN_READINGS} AND max({INSTANT}) - min({INSTANT}) >= INTERVAL {MIN_HOURS} HOURS"
     return (
         measured(facts, "temperature")

@@ -13,7 +13,7 @@ from gaugehouse.clock import DEFAULT_AS_OF, in_utc, previous_week
 from gaugehouse.functions.numbers import clamp, unrounded_mean
 from gaugehouse.operators.least_squares import LEARNED_DIGITS, linear_model
 from gaugehouse.operators.periods import measured
-from gaugehouse.schemas import DATE, FACT_KEY, FACTS, INSTANT, TableSpec
+from gaugehouse.schemas import DATE, FACT_KEY, FACTS, INSTANT, MEASUREMENTS, TableSpec
 from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -110,7 +110,7 @@ def impute_missing_humidity(
     end = _end_of_training(as_of, train_until)
     is_earlier = (F.col(INSTANT) < end) & (F.col(DATE) <= end.date())
 
-    examples = _humidity_examples(facts, materialize(_station_habits(facts.where(is_earlier))))
+    examples = _humidity_examples(facts, materialize(_station_habits(facts, is_earlier)))
     departure = linear_model(examples.where(is_earlier & F.isnotnull("humidity")), HUMIDITY_FEATURES, "departure")
     estimates = examples.withColumn("estimated_humidity", clamp(F.col("baseline") + departure, 0.0, 100.0))
     later = estimates.where((F.col(INSTANT) >= end) & (F.col(DATE) >= end.date()))
@@ -118,18 +118,23 @@ def impute_missing_humidity(
     return estimates.where(~is_earlier | F.isnull("humidity")).select(*FACT_KEY, "humidity", "estimated_humidity")
 
 
-def _station_habits(facts: DataFrame) -> DataFrame:
-    """Each station's usual values, and the sums from which the slope of its humidity on temperature follows."""
+def _station_habits(facts: DataFrame, is_earlier: Column) -> DataFrame:
+    """Each station's usual values, and the sums from which the slope of its humidity on temperature follows.
+
+    All come from the earlier facts, except that a station which started later is given its mean temperature since.
+    """
+    earlier = {f"earlier_{name}": F.when(is_earlier, F.col(name)) for name in MEASUREMENTS}
     habits = {
-        "usual_temperature": unrounded_mean("temperature"),
-        "usual_wind_speed": unrounded_mean("wind_speed"),
-        "usual_humidity": unrounded_mean("humidity"),
-        "temperature_sigma": F.stddev_pop("temperature"),
-        "squares": F.zeroifnull(F.regr_sxx("humidity", "temperature")),
-        "products": F.zeroifnull(F.regr_sxy("humidity", "temperature")),
+        "usual_temperature": F.coalesce(unrounded_mean("earlier_temperature"), unrounded_mean("temperature")),
+        "usual_wind_speed": unrounded_mean("earlier_wind_speed"),
+        "usual_humidity": unrounded_mean("earlier_humidity"),
+        "temperature_sigma": F.stddev_pop("earlier_temperature"),
+        "squares": F.zeroifnull(F.regr_sxx("earlier_humidity", "earlier_temperature")),
+        "products": F.zeroifnull(F.regr_sxy("earlier_humidity", "earlier_temperature")),
     }
     rounded = [F.round(value, LEARNED_DIGITS).alias(name) for name, value in habits.items()]
-    return facts.groupBy("station_sk").agg(F.count("humidity").alias("humidities"), *rounded)
+    humidities = F.count("earlier_humidity").alias("humidities")
+    return facts.withColumns(earlier).groupBy("station_sk").agg(humidities, *rounded)
 
 
 def _humidity_examples(facts: DataFrame, habits: DataFrame) -> DataFrame:
@@ -148,7 +153,7 @@ def _humidity_examples(facts: DataFrame, habits: DataFrame) -> DataFrame:
     baseline = F.coalesce("usual_humidity", F.lit(common_humidity))
     return (
         facts.where("temperature IS NOT NULL")
-        .join(habits.withColumn("slope", F.round(slope, LEARNED_DIGITS)), "station_sk", "left")
+        .join(habits.withColumn("slope", F.round(slope, LEARNED_DIGITS)), "station_sk")
         .withColumns(
             {
                 "baseline": baseline,

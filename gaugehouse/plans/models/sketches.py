@@ -1,14 +1,14 @@
 """Quantiles and distinct counts from mergeable sketches, so that only small summaries are shuffled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.text import resource_of
 from gaugehouse.schemas import DATE, FACTS, MEASUREMENTS, SERVICE_REPLIES, TableSpec
 from gaugehouse.sources.warehouse import Warehouse
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
+# The size of a KLL quantile sketch. At this size a rank is off by about one part in a thousand.
+QUANTILE_SKETCH_SIZE = 2_000
 
 # 2^14 HyperLogLog registers give a standard error below one percent in some 16 KB.
 SKETCH_BITS = 14
@@ -16,21 +16,31 @@ SKETCH_BITS = 14
 STATION_SKETCHES = TableSpec("daily_station_sketches", {DATE: "date", "readings": "bigint", "stations": "binary"})
 
 
+def _spread(values: Column) -> Column:
+    """An aggregate: the `value_count` of the values that are not null, and a quantile `sketch` of them."""
+    sketch = F.kll_sketch_agg_double(values.cast("double"), QUANTILE_SKETCH_SIZE)
+    return F.struct(F.count(values).alias("value_count"), sketch.alias("sketch"))
+
+
+def _quantile(spread: str, share: float) -> Column:
+    """The estimate of a quantile from a column that `_spread` made. Null if there were no values."""
+    estimate = F.kll_sketch_get_quantile_double(F.col(spread)["sketch"], F.lit(share))
+    return F.when(F.col(spread)["value_count"] > 0, estimate)
+
+
 def approx_measurement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5th, 50th and 95th percentile of each measurement per UTC day, over all stations."""
-    spreads = [
-        F.struct(
-            F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias("q"),
-        ).alias(name)
-        for name in MEASUREMENTS
-    ]
-    days = Warehouse(spark, data_dir).read(FACTS).groupBy(DATE).agg(*spreads)
+    """The 5th, 50th and 95th percentile of each measurement per UTC day, over all stations.
+
+    They suggest plausible limits for the measurements, and a sudden shift points to a change in the feed.
+    """
+    facts = Warehouse(spark, data_dir).read(FACTS)
+    percentiles = [_quantile("spread", percent / 100).alias(f"p{percent:02}") for percent in (5, 50, 95)]
     return (
-        days.unpivot(DATE, list(MEASUREMENTS), "measurement", "spread")
-        .select(DATE, "measurement", "spread.*")
-        .where("value_count > 0")
-        .selectExpr(DATE, "measurement", "value_count", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
+        facts.groupBy(DATE)
+        .agg(*(_spread(F.col(name)).alias(name) for name in MEASUREMENTS))
+        .unpivot(DATE, list(MEASUREMENTS), "measurement", "spread")
+        .where("spread.value_count > 0")
+        .select(DATE, "measurement", "spread.value_count", *percentiles)
     )
 
 
@@ -70,7 +80,8 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("tries"),
             F.count_if(F.col("attempt") > 1).alias("retries"),
             F.count_if(F.isnull("http_status")).alias("timeouts"),
-            F.percentile_approx(answered_in, [0.5, 0.95], QUANTILE_ACCURACY).alias("q"),
+            _spread(answered_in).alias("spread"),
         )
-        .selectExpr("hour_at", "resource", "tries", "retries", "timeouts", "q[0] AS p50_ms", "q[1] AS p95_ms")
+        .withColumns({"p50_ms": _quantile("spread", 0.5), "p95_ms": _quantile("spread", 0.95)})
+        .drop("spread")
     )

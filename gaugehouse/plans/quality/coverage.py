@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from gaugehouse.clock import DEFAULT_AS_OF, in_utc, previous_week
 from gaugehouse.functions.times import hour_bit, micros_between
 from gaugehouse.operators.periods import during, last_week
-from gaugehouse.operators.ranks import values_at_ranks
 from gaugehouse.operators.series import Series
 from gaugehouse.schemas import DATE, FACT_KEY, FACTS, INSTANT, MEASUREMENTS, OBSERVATION_RESPONSES, STATIONS
-from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
 
 
@@ -72,23 +70,14 @@ def weekly_completeness(spark: SparkSession, data_dir: str, *, as_of: datetime =
 def reporting_gaps(spark: SparkSession, data_dir: str, *, factor: int = 3) -> DataFrame:
     """The pauses in each station's series that exceed `factor` times its usual interval, as ranges to refetch.
 
-    The usual interval is the exact lower median. It is taken from a histogram, which stays small even for the
-    busiest station: n different intervals need at least n(n+1)/2 microseconds to happen in.
+    The usual interval is the exact lower median. The histogram behind it stays small even for the busiest station:
+    n different intervals need at least n(n+1)/2 microseconds to happen in.
     """
-    series = Series.of(Warehouse(spark, data_dir).read(FACTS).select(*FACT_KEY))
-    intervals = materialize(
-        series.with_neighbours({"previous_at": INSTANT})
-        .rows.where("previous_at IS NOT NULL")
-        .select(*FACT_KEY, micros_between("previous_at", INSTANT).alias("interval_us"))
-    )
-    usual = values_at_ranks(intervals, ["station_sk"], "interval_us", F.lit(1), usual_interval_us="(total + 1) div 2")
-    return (
-        intervals.join(materialize(usual), "station_sk")
-        .where(F.col("interval_us") > factor * F.col("usual_interval_us"))
-        .selectExpr(
-            "station_sk",
-            f"timestamp_micros(unix_micros({INSTANT}) - interval_us) AS gap_start",
-            f"{INSTANT} AS gap_end",
-            "usual_interval_us",
-        )
+    intervals = (
+        Series.of(Warehouse(spark, data_dir).read(FACTS).select(*FACT_KEY))
+        .with_neighbours({"gap_start": INSTANT})
+        .with_columns({"interval_us": micros_between("gap_start", INSTANT)})
+        .with_lower_median("usual_interval_us", "interval_us")
     )
+    gaps = intervals.rows.where(F.col("interval_us") > factor * F.col("usual_interval_us"))
+    return gaps.selectExpr("station_sk", "gap_start", f"{INSTANT} AS gap_end", "usual_interval_us")

@@ -90,6 +90,7 @@ def _is_as_assumed(measurement: str) -> Column:
 
 
 def _converted(measurement: str) -> Column:
+    """A measurement as sent, brought to the assumed unit and rounded as a load would round it."""
     value, unit_code = F.col(measurement)["value"], F.col(measurement)["unit_code"]
     converted = F.when(_is_as_assumed(measurement), value)
     for code, (shift, factor) in CONVERSIONS[measurement].items():

@@ -13,6 +13,7 @@ from gaugehouse.operators.documents import (
     MEASUREMENT_MEMBERS,
     STATION_MEMBERS,
     accepted_readings,
+    distinct_responses,
     valid_stations,
     with_document,
     with_features,
@@ -52,9 +53,7 @@ def _per_element(warehouse: Warehouse, describe: Callable[[Column], Column]) ->
     """One row per element of `features`, with its position and what `describe` makes of it as `element`."""
     collections = with_features(warehouse.read_responses(OBSERVATION_RESPONSES))
     described = collections.select("response_id", F.transform("features", describe).alias("elements"))
-    return described.dropDuplicates(["response_id"]).select(
-        "response_id", F.posexplode("elements").alias("position", "element")
-    )
+    return distinct_responses(described).select("response_id", F.posexplode("elements").alias("position", "element"))
 
 
 def features_explode(spark: SparkSession, data_dir: str) -> DataFrame:

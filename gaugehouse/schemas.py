@@ -26,6 +26,7 @@ class TableSpec:
 
     @property
     def ddl(self) -> str:
+        """The columns as a schema string for Spark's readers."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
 

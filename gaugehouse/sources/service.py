@@ -46,6 +46,10 @@ OUTCOME_COLUMNS = {
 _ARROW_TYPES = {"int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
 
 
+class ServiceUnavailableError(RuntimeError):
+    """The service does not answer at its base address."""
+
+
 class Reply(NamedTuple):
     """The answer to one try. The status is None if no answer came."""
 
@@ -54,9 +58,20 @@ class Reply(NamedTuple):
 
     @property
     def succeeded(self) -> bool:
+        """Whether an answer came that needs no further try."""
         return self.status is not None and self.status not in FAILURE_STATUSES
 
 
+class Outcome(NamedTuple):
+    """What became of a request after all its tries, in the order of `OUTCOME_COLUMNS`."""
+
+    attempts: int
+    wait_seconds: int
+    succeeded: bool
+    http_status: int | None
+    body: str | None
+
+
 @dataclass(frozen=True)
 class RetryPolicy:
     """By default three tries in all, with waits of one and two seconds between them."""
@@ -102,7 +117,14 @@ class HttpService:
         connections = spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))
         return cls(float(timeout), int(connections))
 
+    def check_available(self, base_url: str, policy: RetryPolicy = RetryPolicy()) -> None:
+        """Raise unless the base address answers, so that an outage does not cost every station all its tries."""
+        outcome = send_with_retry({"url": base_url}, self.transport, policy)
+        if not outcome.succeeded:
+            raise ServiceUnavailableError(f"{base_url} is not available (last status: {outcome.http_status}).")
+
     def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """Deal the requests evenly to a fixed number of tasks, which is what bounds the connections."""
         return requests.repartition(self.tasks)
 
 
@@ -119,6 +141,7 @@ class RecordedService:
         self.transport = Transport(_recorded_reply, lambda seconds: None)
 
     def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """Give each request the array `recorded`, with one place for the reply to each of its tries."""
         tries = range(1, policy.attempts + 1)
         slots = ", ".join(f"first(IF(attempt = {n}, struct(http_status, body), NULL), true)" for n in tries)
         recorded = self.replies.where(F.col("attempt").between(1, policy.attempts)).groupBy(self.key)
@@ -126,6 +149,7 @@ class RecordedService:
 
 
 def _http_get(request: dict, attempt: int, timeout_seconds: float) -> Reply:
+    """One GET of the request's `url`. A timeout or a broken connection gives a reply without a status."""
     address = quote(request["url"], safe="%/:?&=[]")
     headers = {"User-Agent": f"gaugehouse/{__version__}"}
     try:
@@ -142,8 +166,8 @@ def _recorded_reply(request: dict, attempt: int) -> Reply:
     return Reply(recorded["http_status"], recorded["body"]) if recorded else Reply()
 
 
-def send_with_retry(request: dict, transport: Transport, policy: RetryPolicy) -> tuple:
-    """Try one request until it succeeds or the tries run out. Returns the values of `OUTCOME_COLUMNS`."""
+def send_with_retry(request: dict, transport: Transport, policy: RetryPolicy) -> Outcome:
+    """Try one request until it succeeds or the tries run out."""
     waits = policy.waits()
     for attempt, seconds in enumerate(waits, start=1):
         if seconds:
@@ -151,7 +175,8 @@ def send_with_retry(request: dict, transport: Transport, policy: RetryPolicy) ->
         reply = transport.send(request, attempt)
         if reply.succeeded:
             break
-    return attempt, sum(waits[:attempt]), reply.succeeded, reply.status, reply.body if reply.succeeded else None
+    body = reply.body if reply.succeeded else None
+    return Outcome(attempt, sum(waits[:attempt]), reply.succeeded, reply.status, body)
 
 
 def fetch(requests: DataFrame, service: Service, policy: RetryPolicy = RetryPolicy()) -> DataFrame:

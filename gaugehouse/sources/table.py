@@ -120,7 +120,7 @@ class Table:
         return narrowed.union(self.read(crowded)) if crowded else narrowed
 
     def written_by(self, job: str) -> DataFrame:
-        """The rows of the writes made here under the labels `job_0`, `job_1` and so on."""
+        """The rows of the writes made here under labels that consist of `job`, an underscore and a batch."""
         paths = [commit.path for commit in self._commits_in(self.location) if commit.label.rpartition("_")[0] == job]
         return self._scan(paths, self.location) if paths else self.empty()
 
@@ -172,6 +172,7 @@ class Table:
         return self._write("replace", rows, label, rebalance)
 
     def _write(self, kind: str, rows: DataFrame, label: str, rebalance: bool = True) -> DataFrame:
+        """Write rows to the folder of the next commit, and mark it unless another writer has come between."""
         commits = self.commits() if self._commits_when_read is None else self._commits_when_read
         self._commits_when_read = None
         for commit in commits:
@@ -216,10 +217,14 @@ class Table:
             if overwritten:
                 superseded.append(commit.path)
             elif replaced or commit.kind == "replace":
-                for day, folder in self.date_folders(commit).items():
-                    (superseded if day in replaced else current).append(folder)
-                    if commit.kind == "replace":
-                        replaced.add(day)
+                folders = self.date_folders(commit)
+                current += [folders[day] for day in sorted(folders.keys() - replaced)]
+                outdated = [folders[day] for day in sorted(folders.keys() & replaced)]
+                # An overwrite is still needed when all its rows are gone, because it hides what came before it.
+                is_spent = replaced and len(outdated) == len(folders) and commit.kind != "overwrite"
+                superseded += [commit.path] if is_spent else outdated
+                if commit.kind == "replace":
+                    replaced.update(folders)
             else:
                 current.append(commit.path)
             overwritten |= commit.kind == "overwrite"
@@ -233,11 +238,13 @@ class Table:
         return reader.parquet(*paths).selectExpr(*self.spec.columns, *extra)
 
     def _shaped(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        """Rows in the table's columns and types, with the date taken from the timestamp if the table says so."""
         sources = {self.spec.partition: self.spec.dated_by} if self.spec.dated_by else {}
         casts = [f"CAST({sources.get(name, name)} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         return rows.selectExpr(*casts, *extra)
 
     def _only(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
+        """The rows of some dates, by filters that reach the scan."""
         if not dates:
             return self.empty()
         if self.spec.dated_by:
@@ -248,5 +255,6 @@ class Table:
 
 
 def _among(column: str, dates: Collection[date]) -> str:
+    """SQL for whether a column is one of some dates."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
     return f"{column} IN ({listed})" if dates else "false"

@@ -25,6 +25,7 @@ class Warehouse:
 
     @property
     def output_dir(self) -> str:
+        """Where changes go. For a trial run, the folder is chosen when it is first needed."""
         with self._choosing_output:
             self._output_dir = self._output_dir or scratch_folder(self.spark, "warehouse")
         return self._output_dir

@@ -1,6 +1,6 @@
 """The two loads, run continuously on responses as they land."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from gaugehouse.schemas import (
 )
 from gaugehouse.session import concurrently, materialize, spread
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import DEFAULT_SLICES, Feed, for_each_batch, replay
+from gaugehouse.streaming.runner import DEFAULT_SLICES, Feed, for_each_batch, read_feed, replay, run_every
 
 # The dimension does not say which document its attributes came from, so the stream remembers that here.
 NEWEST_DOCUMENTS = TableSpec(
@@ -35,12 +35,14 @@ NEWEST_DOCUMENTS = TableSpec(
 )
 
 
-def ingest_stream(warehouse: Warehouse, responses: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataStreamWriter:
+def ingest_stream(
+    warehouse: Warehouse, responses: DataFrame, as_of: datetime = DEFAULT_AS_OF, name: str = "ingest"
+) -> DataStreamWriter:
     """Load observation responses that come in fetch order, each continuing from its station's current mark.
 
     The mark moves after every response, also within a batch, so batch boundaries make no difference. There is no
     upper bound on the readings, because a response is never read again. The clock only says where a station
-    without a mark starts.
+    without a mark starts. Progress is saved under `name`, so every source needs a name of its own.
     """
 
     def load(batch: DataFrame, label: str) -> None:
@@ -53,7 +55,7 @@ def ingest_stream(warehouse: Warehouse, responses: DataFrame, as_of: datetime =
         warehouse.table(FACTS).append_missing(due, label)
         advance_marks(warehouse, due, label)
 
-    return for_each_batch(responses, warehouse, "ingest", load)
+    return for_each_batch(responses, warehouse, name, load)
 
 
 def _due_in_succession(collections: DataFrame, stations: DataFrame, as_of: datetime) -> DataFrame:
@@ -87,6 +89,25 @@ def station_upsert_stream(warehouse: Warehouse, responses: DataFrame) -> DataStr
     return for_each_batch(responses, warehouse, "station_upsert", load)
 
 
+def ingest_forever(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    interval: timedelta = timedelta(minutes=1),
+) -> DataFrame:
+    """Load observation responses as their Parquet files appear in `landing_dir`, until the query is stopped.
+
+    Returns the dimension with the marks that have been reached by then.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    responses = read_feed(spark, OBSERVATION_RESPONSES, landing_dir)
+    run_every(ingest_stream(warehouse, responses, as_of, name="landing"), interval)
+    return warehouse.read(STATIONS)
+
+
 def stream_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +116,10 @@ def stream_ingest(
     as_of: datetime = DEFAULT_AS_OF,
     slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """Replay the landed observation responses through `ingest_stream`, and return all facts that it has appended."""
+    """Load observation responses as a stream, each from its station's mark, exactly once across restarts.
+
+    Replays the landed observation responses through `ingest_stream`, and returns all facts that it has appended.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     feed = Feed(OBSERVATION_RESPONSES, "fetched_at")
     replay(warehouse, "ingest", [feed], partial(ingest_stream, warehouse, as_of=as_of), slices)
@@ -105,7 +129,10 @@ def stream_ingest(
 def stream_station_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Replay the landed station documents through `station_upsert_stream`, and return the final dimension."""
+    """Keep the dimension current from a stream of station documents.
+
+    Replays the landed station documents through `station_upsert_stream`, and returns the final dimension.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     feed = Feed(STATION_RESPONSES, "fetched_at")
     replay(warehouse, "station_upsert", [feed], partial(station_upsert_stream, warehouse), slices)

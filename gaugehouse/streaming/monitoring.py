@@ -75,6 +75,7 @@ REQUEST_OUTCOMES = TableSpec(
 
 
 def _distinct_arrivals(staged: DataFrame) -> DataFrame:
+    """The keys and arrival order of the staged readings that name a station, each delivery once."""
     keyed = staged.where("station_sk IS NOT NULL").select(*FACT_KEY, *STAGED_ORDER)
     return without_redeliveries(keyed, *STAGED_ORDER)
 
@@ -207,7 +208,10 @@ def unanswered_request_stream(
 def stream_reporting_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Replay the staged readings through `reporting_session_stream`, and return all sessions, open ones included."""
+    """Track the periods in which each station keeps delivering, to see when it drops off the feed.
+
+    Replays the staged readings through `reporting_session_stream`, and returns all sessions, open ones included.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     replay(warehouse, "reporting_sessions", [STAGED_FEED], partial(reporting_session_stream, warehouse), slices)
     return warehouse.read(PAST_SESSIONS).union(warehouse.read(LATEST_SESSIONS))
@@ -216,7 +220,10 @@ def stream_reporting_sessions(
 def stream_late_arrivals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Replay the staged readings through `late_arrival_stream`, and return those that it has flagged."""
+    """Flag, as they arrive, the readings that a load by marks would lose.
+
+    Replays the staged readings through `late_arrival_stream`, and returns those that it has flagged.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     replay(warehouse, "late_arrivals", [STAGED_FEED], partial(late_arrival_stream, warehouse), slices)
     return warehouse.read(LATE_ARRIVALS)
@@ -225,9 +232,12 @@ def stream_late_arrivals(
 def stream_fetch_failure_alerts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Replay the service's replies through `failure_alert_stream`, and return all windows, open ones included."""
+    """Watch the service's failure rate in sliding windows, and raise an alert during outages.
+
+    Replays the service's replies through `failure_alert_stream`, and returns all windows, open ones included.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    feed = Feed(SERVICE_REPLIES, "sent_at")
+    feed = Feed(SERVICE_REPLIES, "sent_at").without("body")
     replay(warehouse, "failure_alerts", [feed], partial(failure_alert_stream, warehouse), slices)
     return warehouse.read(FAILURE_WINDOWS).drop("window_date")
 
@@ -235,8 +245,11 @@ def stream_fetch_failure_alerts(
 def stream_unanswered_requests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Replay requests and responses through `unanswered_request_stream`, and return each request's outcome."""
+    """Flag the requests that no response answers within half an hour, so that they can be rescheduled.
+
+    Replays requests and responses through `unanswered_request_stream`, and returns each request's outcome.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    feeds = [Feed(STATION_REQUESTS, "requested_at"), Feed(OBSERVATION_RESPONSES, "fetched_at")]
+    feeds = [Feed(STATION_REQUESTS, "requested_at"), Feed(OBSERVATION_RESPONSES, "fetched_at").without("body")]
     replay(warehouse, "unanswered_requests", feeds, partial(unanswered_request_stream, warehouse), slices)
     return warehouse.read(REQUEST_OUTCOMES).select("request_id", "requested_id", "answered_at", "reschedule")

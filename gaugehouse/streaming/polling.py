@@ -1,5 +1,6 @@
 """Polling the service again and again, every station from its own mark."""
 
+import logging
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
@@ -12,8 +13,11 @@ from gaugehouse.plans.ingest.live import poll, service_at
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, requested_ids
 from gaugehouse.schemas import MARK, STATIONS, TableSpec
 from gaugehouse.session import temporary_results
+from gaugehouse.sources.service import ServiceUnavailableError
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import catch_up, progress_folder
+from gaugehouse.streaming.runner import batch_label, catch_up, progress_folder, run_every
+
+log = logging.getLogger(__name__)
 
 POLL_LOG = TableSpec(
     "poll_log",
@@ -37,13 +41,19 @@ def polling_stream(
     """Fetch, land and load all requested stations once per trigger, and log each one's outcome and new mark.
 
     The stream's source is only a tick; `clock` gives the time of the poll with a given number. The requested ids
-    are read anew for every poll, and a poll that is repeated after a failure sends nothing that has landed.
+    are read anew for every poll, and a poll that is repeated after a failure sends nothing that has landed. While
+    the service is down, polls are skipped; the marks make the next one catch up.
     """
 
     @temporary_results(warehouse.spark)
-    def on_tick(_: DataFrame, number: int) -> None:
-        now, label = in_utc(clock(number)), f"poll_{number}"
-        ids, service = requested_ids(warehouse, station_ids), service_at(warehouse, base_url, now)
+    def on_tick(tick: DataFrame, number: int) -> None:
+        now, label = in_utc(clock(number)), batch_label(tick, "poll", number)
+        try:
+            service = service_at(warehouse, base_url, now)
+        except ServiceUnavailableError as outage:
+            log.warning("Skipping poll %d: %s", number, outage)
+            return
+        ids = requested_ids(warehouse, station_ids)
         outcomes = poll(warehouse, ids, service, base_url or DEFAULT_BASE_URL, now, label)
         with_marks = outcomes.join(warehouse.read(STATIONS), "station_id", "left")
         warehouse.table(POLL_LOG).append(with_marks.withColumn("polled_at", F.lit(now)), label)
@@ -63,8 +73,7 @@ def poll_forever(
 ) -> DataFrame:
     """Poll the live service at a fixed interval until the query is stopped, then return the log of all polls."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    every = f"{max(1, round(interval.total_seconds()))} seconds"
-    polling_stream(warehouse, base_url, station_ids).trigger(processingTime=every).start().awaitTermination()
+    run_every(polling_stream(warehouse, base_url, station_ids), interval)
     return warehouse.read(POLL_LOG)
 
 
@@ -78,9 +87,10 @@ def stream_poll_service(
     polls: int = 2,
     interval: timedelta = timedelta(hours=12),
 ) -> DataFrame:
-    """Rehearse `poll_forever` against the recorded replies, with a restart between polls, and return the log.
+    """Poll the recorded service for all requested stations a number of times, and return the log of the polls.
 
-    The polls are `interval` apart on a clock of their own, and the last one is at `as_of`.
+    This is `poll_forever` as a rehearsal that ends, with a restart between polls. They are `interval` apart on a
+    clock of their own, and the last one is at `as_of`.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     first = as_of - (polls - 1) * interval

@@ -108,6 +108,7 @@ def wind_change_stream(warehouse: Warehouse, staged: DataFrame, as_of: datetime
 
 
 def _wind_days(readings: DataFrame) -> DataFrame:
+    """Each station day's first and last wind speed, number of readings, and largest step within the day."""
     step_within_day = f"IF(to_date(previous_at) = to_date({INSTANT}), wind_speed - previous_speed, NULL)"
     return (
         wind_series(readings)
@@ -122,6 +123,7 @@ def _wind_days(readings: DataFrame) -> DataFrame:
 
 
 def _across_days(days: DataFrame) -> DataFrame:
+    """Each station's readings and largest step over all its days, the steps from one day to the next included."""
     overnight = F.col("opening") - F.lag("closing").over(Window.partitionBy("station_sk").orderBy(DATE))
     return (
         days.withColumn("step", F.greatest("max_wind_speed_change", overnight))
@@ -133,7 +135,10 @@ def _across_days(days: DataFrame) -> DataFrame:
 def stream_deduplicate_readings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Replay the staged readings through `deduplication_stream`, and return everything that it has passed on."""
+    """Clean the feed of staged readings as it arrives, passing each new station and instant on exactly once.
+
+    Replays the staged readings through `deduplication_stream`, and returns everything that it has passed on.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     replay(warehouse, "deduplication", [STAGED_FEED], partial(deduplication_stream, warehouse), slices)
     return warehouse.read(CLEAN_READINGS).drop(DATE)
@@ -142,7 +147,10 @@ def stream_deduplicate_readings(
 def stream_weekly_temperature(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
 ) -> DataFrame:
-    """Replay the staged readings through `weekly_temperature_stream`, and return the average per station and week."""
+    """Keep every station's weekly average temperatures current as readings arrive, late ones included.
+
+    Replays the staged readings through `weekly_temperature_stream`, and returns the average per station and week.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     replay(warehouse, "weekly_temperature", [STAGED_FEED], partial(weekly_temperature_stream, warehouse), slices)
     return weekly_averages(warehouse.read(WEEKLY_TOTALS))
@@ -156,7 +164,10 @@ def stream_max_wind_speed_change(
     as_of: datetime = DEFAULT_AS_OF,
     slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """Replay the staged readings through `wind_change_stream`, and return the stations that have a step."""
+    """Keep every station's largest wind step current while its readings arrive out of order.
+
+    Replays the staged readings through `wind_change_stream`, and returns the stations that have a step.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     replay(warehouse, "wind_change", [STAGED_FEED], partial(wind_change_stream, warehouse, as_of=as_of), slices)
     return warehouse.read(WIND_CHANGES).where("wind_readings >= 2")

@@ -3,13 +3,16 @@
 A streaming job is a function from a warehouse and streaming DataFrames to a `DataStreamWriter`. In production,
 give it any source and trigger:
 
-    ingest_stream(warehouse, read_feed(spark, OBSERVATION_RESPONSES, folder)).trigger(processingTime="1 minute").start()
+    responses = read_feed(spark, OBSERVATION_RESPONSES, folder)
+    ingest_stream(warehouse, responses).trigger(processingTime="1 minute").start()
 
 Progress is saved under the warehouse's output folder. Every write of a micro-batch carries the batch's label, so
 a batch that Spark runs again after a failure repeats only the writes that had not finished.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+from datetime import timedelta
 from functools import reduce
 from typing import NamedTuple
 
@@ -44,6 +47,11 @@ class Feed(NamedTuple):
     spec: TableSpec
     arrival: str
 
+    def without(self, column: str) -> "Feed":
+        """The same feed without a column that a job does not use, which then need not be delivered."""
+        kept = {name: sql_type for name, sql_type in self.spec.columns.items() if name != column}
+        return Feed(replace(self.spec, columns=kept), self.arrival)
+
 
 def read_feed(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream with the declared schema."""
@@ -82,12 +90,23 @@ def for_each_batch(
         with temporary_results(warehouse.spark):
             rows = materialize(batch, warehouse.spark)
             if not rows.isEmpty():
-                handle(rows, f"{name}_{number}")
+                handle(rows, batch_label(batch, name, number))
 
     return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress_folder(warehouse, name))
 
 
+def batch_label(batch: DataFrame, name: str, number: int) -> str:
+    """The label for the writes of a micro-batch, the same whenever that batch is run.
+
+    A job that has lost its saved progress counts from zero again. It also gets a new query id, which keeps its
+    batches from being taken for ones that have been written already.
+    """
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{name}_{query_id[:8]}-{number}"
+
+
 def progress_folder(warehouse: Warehouse, name: str) -> str:
+    """Where the job of a given name keeps its offsets and state between starts."""
     return f"{warehouse.output_dir}/progress/{name}"
 
 
@@ -96,6 +115,11 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def run_every(writer: DataStreamWriter, interval: timedelta) -> None:
+    """Run a job from its saved progress, one batch per interval of at least a second, until its query is stopped."""
+    writer.trigger(processingTime=f"{max(1, round(interval.total_seconds()))} seconds").start().awaitTermination()
+
+
 def replay(
     warehouse: Warehouse, name: str, feeds: Sequence[Feed], job: Callable[..., DataStreamWriter], slices: int
 ) -> None:

@@ -1,6 +1,7 @@
 """Running jobs from the command line."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -47,3 +48,8 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(jobs()) <= set(capsys.readouterr().out.split())
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"| `{name}`" not in guide] == []

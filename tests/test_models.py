@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from gaugehouse.catalog import statement
 from gaugehouse.plans.geo.neighbours import estimate_silent_days
 from gaugehouse.plans.models.anomalies import sensor_anomaly_scores
 from gaugehouse.plans.models.climates import FEATURES, cluster_station_climates
@@ -40,8 +41,7 @@ def rmse(estimates, actual) -> float:
 
 
 def test_measurement_quantiles(spark, data_dir):
-    exact = """SELECT observation_timestamp::DATE, name, count(*), list(value::DOUBLE)
-               FROM (UNPIVOT fact_observation ON temperature, wind_speed, humidity) GROUP BY ALL"""
+    exact = statement("daily_measurement_values")
     found = rows(approx_measurement_quantiles(spark, data_dir))
     for row, (*group, values) in zip(found, rows(sql_result(exact, data_dir)), strict=True):
         assert list(row[:3]) == group
@@ -49,10 +49,7 @@ def test_measurement_quantiles(spark, data_dir):
 
 
 def test_fetch_latency(spark, data_dir):
-    exact = """SELECT date_trunc('hour', sent_at), if(endpoint LIKE '%/observations/', 'observations', 'station'),
-                      count(*), count(*) FILTER (attempt > 1), count(*) - count(http_status),
-                      list(elapsed_ms) FILTER (http_status IS NOT NULL)
-               FROM (SELECT DISTINCT * FROM service_replies) GROUP BY ALL"""
+    exact = statement("hourly_reply_times")
     found = rows(approx_fetch_latency(spark, data_dir))
     for row, (*group, values) in zip(found, rows(sql_result(exact, data_dir)), strict=True):
         assert list(row[:5]) == group
@@ -63,7 +60,7 @@ def test_fetch_latency(spark, data_dir):
 
 
 def test_reporting_stations(spark, data_dir):
-    exact = "SELECT observation_timestamp::DATE, count(*), list(DISTINCT station_sk) FROM fact_observation GROUP BY ALL"
+    exact = statement("daily_reporting_stations")
     days = rows(sql_result(exact, data_dir))
     for row, (day, readings, stations) in zip(rows(approx_reporting_stations(spark, data_dir)), days, strict=True):
         week = {key for other, _, keys in days if 0 <= (day - other).days < 7 for key in keys}
@@ -72,10 +69,7 @@ def test_reporting_stations(spark, data_dir):
 
 
 def test_cycle_fit_equals_least_squares(spark, data_dir):
-    series = """SELECT station_sk, list(epoch(observation_timestamp) / 86400 - 19723), list(temperature::DOUBLE)
-                FROM fact_observation WHERE temperature IS NOT NULL GROUP BY ALL
-                HAVING count(*) >= 24 AND count(DISTINCT observation_timestamp::DATE) >= 3
-                   AND count(DISTINCT hour(observation_timestamp)) >= 4"""
+    series = statement("well_spread_temperature_series")
     found = rows(fit_daily_temperature_cycle(spark, data_dir))
     for row, (key, days, temperatures) in zip(found, rows(sql_result(series, data_dir)), strict=True):
         angles = 2 * np.pi * np.array(days)
@@ -88,11 +82,7 @@ def test_cycle_fit_equals_least_squares(spark, data_dir):
 def test_forecast_beats_repeating_the_previous_day(spark, medium_dir):
     warehouse = Warehouse(spark, medium_dir)
     forecasts = run(forecast_next_day_temperature, warehouse).toArrow()
-    pairs = """WITH days AS (SELECT station_sk, observation_timestamp::DATE AS day, avg(temperature) AS mean
-                             FROM fact_observation WHERE temperature IS NOT NULL GROUP BY ALL)
-               SELECT d.station_sk, d.day AS forecast_date, p.mean AS previous_mean, d.mean AS actual
-               FROM days d JOIN days p ON p.station_sk = d.station_sk AND p.day = d.day - 1
-               WHERE d.day >= '2024-01-22'"""
+    pairs = statement("consecutive_daily_means")
     assert_same_rows(forecasts.drop_columns("forecast"), sql_result(pairs, medium_dir))
     error, baseline = (rmse(forecasts[name], forecasts["actual"]) for name in ("forecast", "previous_mean"))
     assert error < 0.8 * baseline
@@ -102,10 +92,7 @@ def test_forecast_beats_repeating_the_previous_day(spark, medium_dir):
 def test_humidity_estimates_beat_the_station_mean(spark, medium_dir):
     warehouse = Warehouse(spark, medium_dir)
     estimates = run(impute_missing_humidity, warehouse).toArrow()
-    wanted = """SELECT station_sk, observation_timestamp, humidity,
-                       coalesce(avg(known) OVER (PARTITION BY station_sk), avg(known) OVER ()) AS baseline
-                FROM (SELECT *, if(observation_timestamp < '2024-01-22', humidity, NULL) AS known FROM fact_observation)
-                QUALIFY temperature IS NOT NULL AND known IS NULL"""
+    wanted = statement("humidity_baselines")
     baselines = sql_result(wanted, medium_dir)
     assert_same_rows(estimates.drop_columns("estimated_humidity"), baselines.drop_columns("baseline"))
     assert all(0 <= value <= 100 for value in estimates["estimated_humidity"].to_pylist())
@@ -140,9 +127,7 @@ def test_models_fall_back_to_their_baseline_without_training_data(spark, tmp_pat
 
 def test_climate_clusters_are_settled_compact_and_repeatable(spark, data_dir, setting):
     clustered = cluster_station_climates(spark, data_dir).toArrow()
-    features = """SELECT station_sk, avg(temperature) AS mean_temperature, stddev_pop(temperature) AS sd_temperature,
-                         avg(wind_speed) AS mean_wind_speed, avg(humidity) AS mean_humidity
-                  FROM fact_observation GROUP BY ALL"""
+    features = statement("station_climates")
     assert_same_rows(clustered.drop_columns("cluster_id"), sql_result(features, data_dir).drop_null())
 
     points, labels = np.column_stack([clustered[name] for name in FEATURES]), np.array(clustered["cluster_id"])
@@ -183,9 +168,7 @@ def test_stand_ins_beat_the_station_mean_on_days_that_are_held_out(spark, medium
     held_out = "day(observation_timestamp) % 7 = station_sk % 7"
     write_table(tmp_path, STATIONS, rows(sql_result("FROM dim_station", medium_dir)))
     write_table(tmp_path, FACTS, rows(sql_result(f"FROM fact_observation WHERE NOT {held_out}", medium_dir)))
-    means = """SELECT station_sk, observation_timestamp::DATE AS day, avg(temperature) AS mean,
-                      avg(mean) OVER (PARTITION BY station_sk)
-               FROM fact_observation WHERE temperature IS NOT NULL GROUP BY 1, 2"""
+    means = statement("daily_mean_temperatures")
     truth = {row[:2]: row[2:] for row in rows(sql_result(means, medium_dir))}
     tested = [(row[3], *truth[row[:2]]) for row in rows(estimate_silent_days(spark, tmp_path)) if row[:2] in truth]
     estimates, actual, station_means = zip(*tested)

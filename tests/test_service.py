@@ -14,7 +14,8 @@ from gaugehouse.schemas import FACTS, INSTANT, MARK, OBSERVATION_RESPONSES, SERV
 from gaugehouse.sources import service
 from gaugehouse.sources.service import HttpService, Reply, RetryPolicy, Transport, fetch, send_with_retry
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.polling import stream_poll_service
+from gaugehouse.streaming.polling import polling_stream, stream_poll_service
+from gaugehouse.streaming.runner import catch_up
 from tests.support import at, collection_body, feature, rows, run, station_body, write_table
 
 
@@ -141,3 +142,14 @@ def test_polling_continues_across_restarts(recording):
         (at("01-31"), 1, at("01-30 21:00")),
     ]
     assert recording.read(OBSERVATION_RESPONSES).count() == 2
+
+
+def test_an_outage_fails_a_run_and_skips_a_poll_before_anything_is_written(spark, tmp_path, monkeypatch):
+    down = HttpService()
+    down.transport = Transport(lambda request, attempt: Reply(503), lambda seconds: None)
+    monkeypatch.setattr(HttpService, "from_settings", lambda spark: down)
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    with pytest.raises(service.ServiceUnavailableError, match="503"):
+        run(fetch_and_report, warehouse, station_ids="A", base_url="https://stations.example/")
+    catch_up(polling_stream(warehouse, "https://stations.example/", "A"))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["progress"]

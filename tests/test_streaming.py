@@ -1,5 +1,8 @@
 """Streaming results depend neither on batch boundaries nor on failures between writes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from itertools import count
 
 import pytest
@@ -7,12 +10,22 @@ from pyspark.errors import StreamingQueryException
 
 from gaugehouse.catalog import equivalent_sql, jobs
 from gaugehouse.plans.ingest.stations import REJECTED_STATIONS, load_stations, station_violations
-from gaugehouse.schemas import STATION_RESPONSES, STATIONS
+from gaugehouse.schemas import FACTS, MARK, OBSERVATION_RESPONSES, STATION_RESPONSES, STATIONS
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.loads import station_upsert_stream, stream_station_upsert
+from gaugehouse.streaming.loads import ingest_forever, station_upsert_stream, stream_station_upsert
 from gaugehouse.streaming.runner import catch_up, read_feed
-from tests.support import assert_same_rows, rows, run, sql_result, station_body, write_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    collection_body,
+    feature,
+    rows,
+    run,
+    sql_result,
+    station_body,
+    write_table,
+)
 
 # For each job, the table after whose write its second micro-batch is made to fail.
 FAILS_AFTER = {
@@ -65,3 +78,38 @@ def test_an_older_document_that_arrives_later_changes_nothing(spark, tmp_path):
         seen += rows(warehouse.read(STATIONS), "station_sk", "station_name")
     key = seen[0][0]
     assert seen == [(key, "Newer"), (key, "Newer"), (key, None)]
+
+
+def test_the_endless_load_takes_up_files_as_they_land(spark, tmp_path):
+    write_table(tmp_path, STATIONS, [(1, "A")])
+    write_table(tmp_path, FACTS, [])
+    (tmp_path / "landing").mkdir()
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    with ThreadPoolExecutor(1) as pool:
+        options = {"landing_dir": f"{tmp_path}/landing", "interval": timedelta(seconds=1)}
+        job = pool.submit(run, ingest_forever, warehouse, **options)
+        try:
+            for number, instant in enumerate(["01-30 01:00", "01-30 02:00"]):
+                response = (number, "A", at(instant), collection_body(feature(instant, 1)))
+                landed = spark.createDataFrame([response], OBSERVATION_RESPONSES.ddl)
+                landed.write.parquet(f"{tmp_path}/landing/{number}")
+                deadline = time.monotonic() + 120
+                while rows(warehouse.read(STATIONS), MARK) != [(at(instant),)]:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows(job.result(), MARK) == [(at("01-30 02:00"),)]
+    assert warehouse.read(FACTS).count() == 2
+
+
+def test_a_job_that_has_lost_its_progress_still_writes(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    warehouse.create_star_schema()
+    for number, name in enumerate("AB"):
+        write_table(tmp_path / "landing" / name, STATION_RESPONSES, [(number, name, "01-30", station_body(name))])
+        job = station_upsert_stream(warehouse, read_feed(spark, STATION_RESPONSES, f"{tmp_path}/landing"))
+        catch_up(job.option("checkpointLocation", f"{tmp_path}/progress_{number}"))
+    assert rows(warehouse.read(STATIONS), "station_id") == [("A",), ("B",)]
