@@ -21,6 +21,8 @@ _HELP = {
     "as_of": "the clock, in ISO 8601 (default: now)",
     "base_url": "the address of the station service",
     "database_url": "the JDBC address of the database",
+    "landing_dir": "the folder in which responses appear",
+    "query": "a Spark SQL statement",
 }
 
 

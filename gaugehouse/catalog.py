@@ -1,4 +1,4 @@
-"""Finding jobs by name, and the plain SQL that states what each should return.
+"""Finding jobs and tables by name, and the plain SQL that states what each job should return.
 
 The SQL lies in a `sql` folder beside each job's module. It is written for DuckDB, in the most direct way and with
 no thought for scale, and is used only to test the jobs.
@@ -7,7 +7,7 @@ no thought for scale, and is used only to test the jobs.
 import inspect
 import pkgutil
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from importlib import import_module
 from pathlib import Path
@@ -15,18 +15,29 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from gaugehouse import plans, streaming
+from gaugehouse.schemas import TableSpec
 
 
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function of `(spark, data_dir)` among the plans and the streaming jobs."""
-    found = {}
+    found = {
+        function.__name__: function
+        for function in _members(inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+    return dict(sorted(found.items()))
+
+
+def tables() -> dict[str, TableSpec]:
+    """Every table that a job reads or writes."""
+    return {spec.name: spec for spec in _members(lambda value: isinstance(value, TableSpec))}
+
+
+def _members(is_wanted: Callable[[object], bool]) -> Iterator:
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
-    return dict(sorted(found.items()))
+            yield from filter(is_wanted, vars(import_module(module.name)).values())
 
 
 def statement(name: str) -> str:

@@ -13,7 +13,8 @@ A table has one writer at a time. That is not enforced by a lock, but a writer t
 """
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import UTC, date, datetime, time
 from functools import reduce
 from itertools import accumulate, groupby
@@ -24,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.schemas import TableSpec
-from gaugehouse.session import hadoop_path, list_paths
+from gaugehouse.session import hadoop_path, list_paths, materialize
+from gaugehouse.sources.files import find_imports, read_import
 
 log = logging.getLogger(__name__)
 
@@ -89,8 +91,8 @@ class Table:
 
         extra = ["_metadata.file_path", "_metadata.file_size"] if with_files else []
         parts = []
-        if layout.imports:
-            imported = self._shaped(self.spark.read.schema(self.spec.ddl).parquet(*layout.imports), extra)
+        for path in layout.imports:
+            imported = self._shaped(read_import(self.spark, self.spec, path), extra)
             parts.append(imported.where(f"NOT {_among(self.spec.partition, layout.replaced)}"))
         for home, folders in groupby(layout.current, lambda folder: folder.rpartition("/commit=")[0]):
             parts.append(self._scan(list(folders), home, extra))
@@ -107,16 +109,15 @@ class Table:
         if not (self.spec.dated_by and self.exists()):
             return self.read()
         owner, instant = self.spec.key[0], self.spec.dated_by
-        spans = (
+        spans = materialize(
             rows.where(F.isnotnull(instant))
             .groupBy(F.col(owner).alias("_owner"), F.to_date(instant).alias("_day"))
             .agg(F.min(instant).alias("_first"), F.max(instant).alias("_last"))
         )
-        counts = sorted((count, day) for day, count in spans.groupBy("_day").count().collect())
-        listed = sum(total <= MAX_BROADCAST_SPANS for total in accumulate(count for count, _ in counts))
-        sparse, crowded = [day for _, day in counts[:listed]], [day for _, day in counts[listed:]]
-        within = f"{owner} = _owner AND {self.spec.partition} = _day AND {instant} BETWEEN _first AND _last"
-        narrowed = self.read(sparse).join(F.broadcast(spans.where(_among("_day", sparse))), F.expr(within), "left_semi")
+        sparse, crowded = _within_budget(dict(spans.groupBy("_day").count().collect()), MAX_BROADCAST_SPANS)
+        listed = F.broadcast(spans.where(_among("_day", sparse)))
+        in_span = F.expr(f"{owner} = _owner AND {self.spec.partition} = _day AND {instant} BETWEEN _first AND _last")
+        narrowed = self.read(sparse).join(listed, in_span, "left_semi")
         return narrowed.union(self.read(crowded)) if crowded else narrowed
 
     def written_by(self, job: str) -> DataFrame:
@@ -231,7 +232,7 @@ class Table:
         return Layout(current, superseded, [] if overwritten else self._imports(), replaced)
 
     def _imports(self) -> list[str]:
-        return list_paths(self.spark, f"{self._homes[0]}.parquet")
+        return find_imports(self.spark, self._homes[0])
 
     def _scan(self, paths: Sequence[str], base: str, extra: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(self.spec.ddl).option("basePath", base)
@@ -254,6 +255,13 @@ class Table:
         return rows.where(_among(self.spec.partition, dates))
 
 
+def _within_budget(costs: Mapping[date, int], budget: int) -> tuple[list[date], list[date]]:
+    """The cheapest dates whose costs together stay within a budget, and the rest."""
+    dates = sorted(costs, key=lambda day: (costs[day], day))
+    affordable = bisect_right(list(accumulate(costs[day] for day in dates)), budget)
+    return dates[:affordable], dates[affordable:]
+
+
 def _among(column: str, dates: Collection[date]) -> str:
     """SQL for whether a column is one of some dates."""
     listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))

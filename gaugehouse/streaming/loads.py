@@ -45,8 +45,7 @@ def ingest_stream(
     without a mark starts. Progress is saved under `name`, so every source needs a name of its own.
     """
 
-    def load(batch: DataFrame, label: str) -> None:
-        collections = materialize(parse_observations(spread(batch)))
+    def load(collections: DataFrame, label: str) -> None:
         due, _ = concurrently(
             warehouse.spark,
             lambda: materialize(_due_in_succession(collections, warehouse.read(STATIONS), as_of)),
@@ -55,7 +54,7 @@ def ingest_stream(
         warehouse.table(FACTS).append_missing(due, label)
         advance_marks(warehouse, due, label)
 
-    return for_each_batch(responses, warehouse, name, load)
+    return for_each_batch(responses, warehouse, name, load, lambda batch: parse_observations(spread(batch)))
 
 
 def _due_in_succession(collections: DataFrame, stations: DataFrame, as_of: datetime) -> DataFrame:
@@ -75,9 +74,8 @@ def _due_in_succession(collections: DataFrame, stations: DataFrame, as_of: datet
 def station_upsert_stream(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Upsert station documents that come in any order. An older document never overwrites a newer one."""
 
-    def load(batch: DataFrame, label: str) -> None:
+    def load(documents: DataFrame, label: str) -> None:
         table = warehouse.table(NEWEST_DOCUMENTS)
-        documents = materialize(parse_stations(spread(batch)))
         contenders = table.read().unionByName(valid_stations(documents))
         newest, _ = concurrently(
             warehouse.spark,
@@ -86,7 +84,7 @@ def station_upsert_stream(warehouse: Warehouse, responses: DataFrame) -> DataStr
         )
         upsert_stations(warehouse, newest.join(documents, "response_id", "left_semi"), label)
 
-    return for_each_batch(responses, warehouse, "station_upsert", load)
+    return for_each_batch(responses, warehouse, "station_upsert", load, lambda batch: parse_stations(spread(batch)))
 
 
 def ingest_forever(

@@ -12,10 +12,9 @@ from gaugehouse.clock import DEFAULT_AS_OF, in_utc
 from gaugehouse.plans.ingest.live import poll, service_at
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, requested_ids
 from gaugehouse.schemas import MARK, STATIONS, TableSpec
-from gaugehouse.session import temporary_results
 from gaugehouse.sources.service import ServiceUnavailableError
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import batch_label, catch_up, progress_folder, run_every
+from gaugehouse.streaming.runner import catch_up, for_each_batch, run_every
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +44,12 @@ def polling_stream(
     the service is down, polls are skipped; the marks make the next one catch up.
     """
 
-    @temporary_results(warehouse.spark)
-    def on_tick(tick: DataFrame, number: int) -> None:
-        now, label = in_utc(clock(number)), batch_label(tick, "poll", number)
+    def on_tick(tick: DataFrame, label: str) -> None:
+        now = in_utc(clock(tick.first().value))
         try:
             service = service_at(warehouse, base_url, now)
         except ServiceUnavailableError as outage:
-            log.warning("Skipping poll %d: %s", number, outage)
+            log.warning("Skipping the poll of %s: %s", now, outage)
             return
         ids = requested_ids(warehouse, station_ids)
         outcomes = poll(warehouse, ids, service, base_url or DEFAULT_BASE_URL, now, label)
@@ -59,7 +57,7 @@ def polling_stream(
         warehouse.table(POLL_LOG).append(with_marks.withColumn("polled_at", F.lit(now)), label)
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return ticks.writeStream.foreachBatch(on_tick).option("checkpointLocation", progress_folder(warehouse, "poll"))
+    return for_each_batch(ticks, warehouse, "poll", on_tick)
 
 
 def poll_forever(

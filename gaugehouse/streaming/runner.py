@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugehouse.schemas import TableSpec
-from gaugehouse.session import materialize, temporary_results
+from gaugehouse.session import hadoop_path, materialize, temporary_results
 from gaugehouse.sources.warehouse import Warehouse
 
 # How many parts a stored feed is replayed in by default. The job is stopped and started again between them.
@@ -32,13 +32,20 @@ DEFAULT_SLICES = 2
 # order within this time.
 REDELIVERY_HORIZON = "1 day"
 
-# That many rows do not fit the heap, where Spark keeps state by default. These apply unless the session sets them.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# Settings for streams, which apply unless the session has its own. A day of rows does not fit the heap, where Spark
+# keeps state by default.
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, the default way of saving progress starts several shell commands for every file that it renames.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+_UNLOAD_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 
 class Feed(NamedTuple):
@@ -64,9 +71,6 @@ def without_redeliveries(stream: DataFrame, arrival: str, *identity: str) -> Dat
     On a stream, Spark sends all copies of a row to one task as they are. So they are thinned out where they are
     read, in case a faulty sender floods the feed with one row.
     """
-    settings = stream.sparkSession.conf
-    for name, value in _STATE_SETTINGS.items():
-        settings.set(name, settings.get(name, value))
     thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
     return thinned.withWatermark(arrival, REDELIVERY_HORIZON).dropDuplicates([*identity, arrival])
 
@@ -78,41 +82,55 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[DataFrame, str], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
     """A writer that calls `handle` with each non-empty micro-batch and the label for its writes.
 
-    The batch is computed once and handed over to the warehouse's session, because a stream's own session runs
-    without adaptive execution and so could not split skewed joins.
+    The batch goes through `prepare`, is stored once, and is handed over to the warehouse's session, because a
+    stream's own session may run without adaptive execution and so could not split skewed joins.
     """
+    spark, progress = warehouse.spark, f"{warehouse.output_dir}/progress/{name}"
+    file_system, _ = hadoop_path(spark, progress)
+    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if file_system.getScheme() == "file" else {})
+    for setting, value in defaults.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with temporary_results(warehouse.spark):
-            rows = materialize(batch, warehouse.spark)
+        with temporary_results(spark):
+            rows = materialize(prepare(batch), spark)
             if not rows.isEmpty():
-                handle(rows, batch_label(batch, name, number))
+                handle(rows, _batch_label(spark, name, number))
 
-    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress_folder(warehouse, name))
+    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress)
 
 
-def batch_label(batch: DataFrame, name: str, number: int) -> str:
-    """The label for the writes of a micro-batch, the same whenever that batch is run.
+def _batch_label(spark: SparkSession, name: str, number: int) -> str:
+    """The label for the writes of the current micro-batch, the same whenever that batch is run.
 
     A job that has lost its saved progress counts from zero again. It also gets a new query id, which keeps its
     batches from being taken for ones that have been written already.
     """
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
     return f"{name}_{query_id[:8]}-{number}"
 
 
-def progress_folder(warehouse: Warehouse, name: str) -> str:
-    """Where the job of a given name keeps its offsets and state between starts."""
-    return f"{warehouse.output_dir}/progress/{name}"
-
-
 def catch_up(writer: DataStreamWriter) -> None:
-    """Run a job from its saved progress over all input that is there now, then stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    """Run a job from its saved progress over all input that is there now, then stop it.
+
+    Its state is closed as soon as it is saved. Otherwise executors would keep it open for batches that never come.
+    """
+    settings = SparkSession.active().conf
+    before = settings.get(_UNLOAD_STATE)
+    settings.set(_UNLOAD_STATE, "true")
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        settings.set(_UNLOAD_STATE, before)
+    query.awaitTermination()
 
 
 def run_every(writer: DataStreamWriter, interval: timedelta) -> None:

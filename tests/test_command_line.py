@@ -44,6 +44,13 @@ def test_job_parameters_are_options_and_a_condition_sets_the_exit_status(spark,
     assert rows(spark.read.csv(f"{data_dir}/result", header=True), "station_id", "freshness") == [("A", "overdue")]
 
 
+def test_a_query_of_ones_own_sees_the_tables_and_the_clock(spark, data_dir, capsys):
+    query = """SELECT concat_ws(' ', station_name, temperature, (SELECT count(*) FROM rejected_station_responses))
+               FROM fact_observation JOIN dim_station USING (station_sk) WHERE observation_timestamp < :as_of"""
+    main(["run_sql", data_dir, "--query", query])
+    assert "Alpha 7.50 0" in capsys.readouterr().out
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -1,6 +1,7 @@
 """Fetching and polling, with stand-ins for the network. All addresses and replies are made up."""
 
 import io
+import shutil
 import time
 from datetime import datetime, timedelta
 from urllib.error import HTTPError
@@ -8,15 +9,35 @@ from urllib.parse import parse_qs, urlparse
 
 import pytest
 
+from gaugehouse.catalog import statement
 from gaugehouse.plans.ingest.live import fetch_and_report, poll
 from gaugehouse.plans.ingest.planning import FAILED_CALLS, FETCHED_CALLS, fetch_with_retry, requested_ids
-from gaugehouse.schemas import FACTS, INSTANT, MARK, OBSERVATION_RESPONSES, SERVICE_REPLIES, STATION_REQUESTS, STATIONS
+from gaugehouse.schemas import (
+    FACTS,
+    INSTANT,
+    MARK,
+    OBSERVATION_RESPONSES,
+    SERVICE_REPLIES,
+    STATION_REQUESTS,
+    STATION_RESPONSES,
+    STATIONS,
+)
 from gaugehouse.sources import service
 from gaugehouse.sources.service import HttpService, Reply, RetryPolicy, Transport, fetch, send_with_retry
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.polling import polling_stream, stream_poll_service
 from gaugehouse.streaming.runner import catch_up
-from tests.support import at, collection_body, feature, rows, run, station_body, write_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    collection_body,
+    feature,
+    rows,
+    run,
+    sql_result,
+    station_body,
+    write_table,
+)
 
 
 @pytest.mark.parametrize(
@@ -135,6 +156,21 @@ def test_a_whole_run_from_nothing_but_the_service(recording):
     ]
 
 
+def test_a_fetching_run_equals_a_load_of_what_it_landed(spark, awkward_dir, tmp_path):
+    for spec in (STATIONS, FACTS, STATION_REQUESTS, SERVICE_REPLIES):
+        shutil.copy(f"{awkward_dir}/{spec.name}.parquet", tmp_path)
+    warehouse = Warehouse(spark, tmp_path)
+    reported = run(fetch_and_report, warehouse).toArrow()
+    landed = {spec: rows(warehouse.read(spec)) for spec in (STATION_RESPONSES, OBSERVATION_RESPONSES)}
+    for spec, responses in landed.items():
+        write_table(tmp_path, spec, responses)
+
+    assert_same_rows(reported, sql_result(statement("ingest_and_report"), tmp_path))
+    assert set(rows(reported, "status")) == {("ok",), ("station_failed",), ("observations_failed",)}
+    answers = set(rows(sql_result(statement("partitioned_fetch"), tmp_path), "requested_id", "body"))
+    assert {(row[1], row[3]) for responses in landed.values() for row in responses} <= answers
+
+
 def test_polling_continues_across_restarts(recording):
     log = run(stream_poll_service, recording, interval=timedelta(hours=12))
     assert rows(log.where("requested_id = 'A'"), "polled_at", "loaded_rows", MARK) == [
