@@ -19,6 +19,7 @@ _HELP = {
     "output_dir": "where changes go; DATA_DIR to change the tables in place (default: a trial run on a copy)",
     "station_ids": "may be repeated (default: the table of requests)",
     "as_of": "the clock, in ISO 8601 (default: now)",
+    "fetched_since": "leave out the observation responses that were fetched before this instant",
     "base_url": "the address of the station service",
     "database_url": "the JDBC address of the database",
     "landing_dir": "the folder in which responses appear",

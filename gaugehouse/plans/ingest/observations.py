@@ -50,9 +50,9 @@ class Load:
     appended: DataFrame
 
 
-def landed_observations(warehouse: Warehouse) -> DataFrame:
-    """All landed observation responses, parsed."""
-    return parse_observations(warehouse.read_responses(OBSERVATION_RESPONSES))
+def landed_observations(warehouse: Warehouse, fetched_since: datetime | None = None) -> DataFrame:
+    """The landed observation responses, parsed."""
+    return parse_observations(warehouse.read_responses(OBSERVATION_RESPONSES, fetched_since))
 
 
 def own_keys(stations: DataFrame) -> DataFrame:
@@ -100,9 +100,10 @@ def advance_marks(warehouse: Warehouse, readings: DataFrame, label: str = "") ->
     return table.overwrite(raise_marks(table.read(), readings), label and f"{label}_marks")
 
 
-def append_landed_readings(warehouse: Warehouse, as_of: datetime) -> Load:
-    """`append_readings` for all landed responses, each going to the station with the requested id."""
-    return append_readings(warehouse, landed_observations(warehouse), own_keys(warehouse.read(STATIONS)), as_of)
+def append_landed_readings(warehouse: Warehouse, as_of: datetime, fetched_since: datetime | None = None) -> Load:
+    """`append_readings` for the landed responses, each going to the station with the requested id."""
+    collections = landed_observations(warehouse, fetched_since)
+    return append_readings(warehouse, collections, own_keys(warehouse.read(STATIONS)), as_of)
 
 
 def stored_extents(warehouse: Warehouse) -> DataFrame:
@@ -120,14 +121,20 @@ def stored_extents(warehouse: Warehouse) -> DataFrame:
 
 
 def load_observations(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    fetched_since: datetime | None = None,
 ) -> DataFrame:
     """Append each station's landed readings since its mark, advance the marks, and return the appended facts.
 
-    A response with any fault loads nothing. A second run appends nothing.
+    A response with any fault loads nothing. A second run appends nothing. A routine run can give `fetched_since`,
+    so that the responses which earlier runs have seen are not parsed again.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    load = append_landed_readings(warehouse, as_of)
+    load = append_landed_readings(warehouse, as_of, fetched_since)
     advance_marks(warehouse, load.due)
     return load.appended.select(*READING_COLUMNS)
 

@@ -78,18 +78,20 @@ def ingest_and_report(
     output_dir: str | None = None,
     station_ids: StationIds = None,
     as_of: datetime = DEFAULT_AS_OF,
+    fetched_since: datetime | None = None,
 ) -> DataFrame:
     """The main job: load every requested station and its new readings from landed responses, then report on it.
 
     An id whose latest station response is missing or faulty is `station_failed`, and one whose latest observation
     response is faulty is `observations_failed`. The others are `ok` and get both insights, even if nothing was new.
+    With `fetched_since`, earlier observation responses are not read.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     outcomes = ingest(
         warehouse,
         requested_ids(warehouse, station_ids),
         warehouse.read(STATION_RESPONSES),
-        lambda keys: warehouse.read_responses(OBSERVATION_RESPONSES),
+        lambda keys: warehouse.read_responses(OBSERVATION_RESPONSES, fetched_since),
         as_of,
     )
     return with_insights(warehouse, outcomes, station_ids, as_of)

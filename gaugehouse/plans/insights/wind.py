@@ -12,6 +12,7 @@ from gaugehouse.operators.series import Series
 from gaugehouse.plans.ingest.planning import StationIds
 from gaugehouse.plans.insights.selection import Selection, named, select_stations
 from gaugehouse.schemas import FACTS, INSTANT, STATIONS
+from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
 
 
@@ -34,7 +35,8 @@ def largest_steps(readings: DataFrame) -> DataFrame:
 
 def selected_largest_steps(selection: Selection, as_of: datetime) -> DataFrame:
     """`largest_steps` over the trailing days, for the selected stations and possibly others."""
-    return largest_steps(narrowed(trailing_days(selection.facts, as_of), selection.stations, "station_sk"))
+    keys = materialize(selection.stations.select("station_sk"))
+    return largest_steps(narrowed(trailing_days(selection.facts, as_of), keys, "station_sk"))
 
 
 def max_wind_speed_change(

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.catalog import tables
 from gaugehouse.functions.numbers import exact_sum
 from gaugehouse.schemas import DATE, FACTS, INSTANT, MEASUREMENTS, TableSpec
 from gaugehouse.session import list_paths
@@ -77,6 +78,27 @@ def compact_facts(
     return daily_inventory(facts)
 
 
+def compact_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name: str,
+    output_dir: str | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Compact any table by its name, such as one that a stream keeps appending to, and list its files afterwards."""
+    table = Warehouse(spark, data_dir, output_dir).table(tables()[name])
+
+    def files() -> DataFrame:
+        return table.read(with_files=True).groupBy("file_path", "file_size").agg(F.count("*").alias("table_rows"))
+
+    if table.spec.partition:
+        compact(table, target_file_bytes)
+    elif size := files().agg(F.sum("file_size")).first()[0]:
+        table.overwrite(table.read().repartition(math.ceil(size / target_file_bytes)))
+    return files()
+
+
 def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the folders, of all tables, that later writes have replaced.
 

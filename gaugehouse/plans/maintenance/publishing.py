@@ -53,7 +53,8 @@ EXPORT = TableSpec(
 def export_observations(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write all readings with their station's attributes, one folder per UTC date, and return what was written.
 
-    A finished export replaces the one before it as a whole.
+    A finished export replaces the one before it as a whole. The log names its folder, which is plain Parquet that
+    any tool can read.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     return warehouse.table(EXPORT).overwrite(warehouse.read(FACTS).join(warehouse.read(STATIONS), "station_sk"))

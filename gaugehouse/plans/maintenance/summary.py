@@ -10,7 +10,6 @@ from gaugehouse.operators.constraints import of_known_stations
 from gaugehouse.plans.maintenance.staged import first_arrivals
 from gaugehouse.schemas import DATE, FACTS, INSTANT, MEASUREMENT_TYPE, READING_COLUMNS, STAGED, STATIONS, TableSpec
 from gaugehouse.session import concurrently, materialize
-from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
 
 _FIGURES = ("min_temperature", "max_temperature", "avg_temperature", "max_wind_speed")
@@ -44,12 +43,6 @@ def _summarise(stored: DataFrame, new: DataFrame, facts_commit: int) -> DataFram
     )
 
 
-def _dates_loaded_since(summary: Table, facts: Table) -> set[date]:
-    """The dates to which facts have been written since the summary last took them into account."""
-    seen = summary.read().agg(F.max("facts_commit")).first()[0] or 0
-    return {day for commit in facts.commits() if commit.number > seen for day in facts.date_folders(commit)}
-
-
 def refresh_daily_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Bring the daily summary up to date with stored facts and new staged readings, creating it if it is absent.
 
@@ -59,11 +52,11 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str, *, output_dir: str
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     facts, summary = warehouse.table(FACTS), warehouse.table(DAILY_SUMMARY)
-    facts_commit = max((commit.number for commit in facts.commits()), default=0)
+    facts_commit = facts.last_commit()
 
     def stale_dates() -> set[date]:
         if summary.exists():
-            return _dates_loaded_since(summary, facts)
+            return facts.dates_written_after(summary.read().agg(F.max("facts_commit")).first()[0] or 0)
         summary.overwrite(_summarise(facts.read(), facts.empty(), facts_commit))
         return set()
 

@@ -13,7 +13,11 @@ QUANTILE_SKETCH_SIZE = 2_000
 # 2^14 HyperLogLog registers give a standard error below one percent in some 16 KB.
 SKETCH_BITS = 14
 
-STATION_SKETCHES = TableSpec("daily_station_sketches", {DATE: "date", "readings": "bigint", "stations": "binary"})
+STATION_SKETCHES = TableSpec(
+    "daily_station_sketches",
+    # `facts_commit` is the number of the last write to the fact table that a row takes into account.
+    {DATE: "date", "readings": "bigint", "stations": "binary", "facts_commit": "int"},
+)
 
 
 def _spread(values: Column) -> Column:
@@ -49,12 +53,7 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str, *, output_dir:
 
     One sketch per day is stored, and the weekly counts come from their unions without a second look at the facts.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    days = warehouse.table(STATION_SKETCHES).overwrite(
-        warehouse.read(FACTS)
-        .groupBy(DATE)
-        .agg(F.count("*").alias("readings"), F.hll_sketch_agg("station_sk", SKETCH_BITS).alias("stations"))
-    )
+    days = _refresh_station_sketches(Warehouse(spark, data_dir, output_dir))
     return (
         days.withColumn("age", F.expr("explode(sequence(0, 6))"))
         .groupBy(F.date_add(DATE, "age").alias(DATE))
@@ -67,6 +66,22 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str, *, output_dir:
     )
 
 
+def _refresh_station_sketches(warehouse: Warehouse) -> DataFrame:
+    """Store and return one sketch per date. After the first time, only the dates that have changed are read."""
+    facts, sketches = warehouse.table(FACTS), warehouse.table(STATION_SKETCHES)
+    facts_commit = facts.last_commit()
+    kept, to_sketch = sketches.read(), facts.read()
+    if sketches.exists():
+        changed = facts.dates_written_after(kept.agg(F.max("facts_commit")).first()[0] or 0)
+        kept, to_sketch = kept.where(~F.col(DATE).isin(changed)), facts.read(changed)
+    fresh = to_sketch.groupBy(DATE).agg(
+        F.count("*").alias("readings"),
+        F.hll_sketch_agg("station_sk", SKETCH_BITS).alias("stations"),
+        F.lit(facts_commit).alias("facts_commit"),
+    )
+    return sketches.overwrite(kept.unionByName(fresh))
+
+
 def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's median and 95th percentile response time per hour and resource, beside retries and timeouts."""
     replies = Warehouse(spark, data_dir).read(SERVICE_REPLIES)

@@ -67,7 +67,7 @@ def truncated_response_audit(spark: SparkSession, data_dir: str, *, as_of: datet
     )
 
 
-def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_schema_drift(spark: SparkSession, data_dir: str, *, fetched_since: datetime | None = None) -> DataFrame:
     """Profile the members and JSON types that readings really carry, to notice changes before they break a load."""
 
     def members_of(feature: Column) -> Column:
@@ -75,7 +75,7 @@ def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.transform(entries, lambda e: F.struct(e.key.alias("field"), json_type(e.value).alias("json_type")))
 
     return (
-        with_features(Warehouse(spark, data_dir).read_responses(OBSERVATION_RESPONSES))
+        with_features(Warehouse(spark, data_dir).read_responses(OBSERVATION_RESPONSES, fetched_since))
         .select(*RESPONSE_ENVELOPE, F.flatten(F.transform("features", members_of)).alias("members"))
         .transform(distinct_responses)
         .select("requested_id", "fetched_at", F.inline("members"))

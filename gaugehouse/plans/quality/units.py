@@ -1,5 +1,6 @@
 """The units in which the service sends its values. A load takes them for granted and converts nothing."""
 
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,14 +58,14 @@ def readings_as_sent(responses: DataFrame) -> DataFrame:
     )
 
 
-def unit_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_code_audit(spark: SparkSession, data_dir: str, *, fetched_since: datetime | None = None) -> DataFrame:
     """Count each requested id's accepted values by the unit they came in, and say whether it is the assumed one."""
     sent = [
         F.col(name).withField("assumed", F.lit(ASSUMED_UNITS[name])).alias(source)
         for name, source in MEASUREMENT_MEMBERS.items()
     ]
     return (
-        readings_as_sent(Warehouse(spark, data_dir).read_responses(OBSERVATION_RESPONSES))
+        readings_as_sent(Warehouse(spark, data_dir).read_responses(OBSERVATION_RESPONSES, fetched_since))
         .unpivot("requested_id", sent, "measurement", "sent")
         .where("sent.value IS NOT NULL")
         .groupBy("requested_id", "measurement", "sent.unit_code", "sent.assumed")
@@ -74,13 +75,15 @@ def unit_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def readings_in_standard_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_in_standard_units(
+    spark: SparkSession, data_dir: str, *, fetched_since: datetime | None = None
+) -> DataFrame:
     """Every accepted landed reading in Celsius, km/h and percent, whatever units it was sent in.
 
     A value without a unit is taken as it is, and one in an unknown unit becomes null. `foreign_units` marks the
     readings that a load stores wrongly; staged, they can be put right by `merge_corrections`.
     """
-    readings = readings_as_sent(Warehouse(spark, data_dir).read_responses(OBSERVATION_RESPONSES))
+    readings = readings_as_sent(Warehouse(spark, data_dir).read_responses(OBSERVATION_RESPONSES, fetched_since))
     foreign = F.greatest(*(F.col(name)["value"].isNotNull() & ~_is_as_assumed(name) for name in MEASUREMENTS))
     return readings.withColumns({name: _converted(name) for name in MEASUREMENTS} | {"foreign_units": foreign})
 

@@ -96,7 +96,10 @@ class Table:
             parts.append(imported.where(f"NOT {_among(self.spec.partition, layout.replaced)}"))
         for home, folders in groupby(layout.current, lambda folder: folder.rpartition("/commit=")[0]):
             parts.append(self._scan(list(folders), home, extra))
-        rows = reduce(DataFrame.union, parts) if parts else self.empty()
+        if not parts:
+            no_files = ["'' AS file_path", "0L AS file_size"] if with_files else []
+            return self.empty().selectExpr("*", *no_files)
+        rows = reduce(DataFrame.union, parts)
         return rows if dates is None else self._only(rows, dates)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
@@ -135,6 +138,14 @@ class Table:
         folders = list_paths(self.spark, f"{commit.path}/*=*")
         return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
 
+    def last_commit(self) -> int:
+        """The number of the newest finished write, or 0."""
+        return max((commit.number for commit in self.commits()), default=0)
+
+    def dates_written_after(self, number: int) -> set[date]:
+        """The dates that the writes after a given one have added to or replaced."""
+        return {day for commit in self.commits() if commit.number > number for day in self.date_folders(commit)}
+
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced, which no new read will use."""
         return self._layout(self.commits()).superseded

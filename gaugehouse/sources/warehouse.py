@@ -1,9 +1,12 @@
 """The set of tables that a job works on."""
 
+from datetime import datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugehouse.clock import in_utc
 from gaugehouse.schemas import FACTS, STATIONS, TableSpec
 from gaugehouse.session import configure, scratch_folder, spread
 from gaugehouse.sources.table import Table
@@ -38,9 +41,12 @@ class Warehouse:
         """The current rows of a table."""
         return self._table(spec, self._output_dir or self.data_dir).read()
 
-    def read_responses(self, spec: TableSpec) -> DataFrame:
-        """Landed responses, divided so that parsing them keeps all cores busy."""
-        return spread(self.read(spec))
+    def read_responses(self, spec: TableSpec, fetched_since: datetime | None = None) -> DataFrame:
+        """The landed responses, or those from a fetch time on, divided so that parsing them keeps all cores busy."""
+        responses = self.read(spec)
+        if fetched_since:
+            responses = responses.where(F.col("fetched_at") >= in_utc(fetched_since))
+        return spread(responses)
 
     def create_star_schema(self) -> None:
         """Create the dimension and the fact table where they are absent."""

@@ -172,7 +172,8 @@ def unanswered_request_stream(
 
     A stream-stream join would pair each request for a busy station with every response in reach, and hold back
     the last requests until its watermark passed them. Instead both streams form one series per id, in which a
-    request looks ahead to the next response. A flag is withdrawn if the answer comes in a later batch.
+    request looks ahead to the next response. Each batch matches again only the requests that it could answer,
+    so a flag is withdrawn if the answer comes later.
     """
     asked = requests.select("request_id", clean_id("raw_id").alias("requested_id"), F.expr("requested_at AS event_at"))
     answers = responses.selectExpr("bigint(NULL) AS request_id", "requested_id", "fetched_at AS event_at")
@@ -181,30 +182,33 @@ def unanswered_request_stream(
         times, outcomes = warehouse.table(RESPONSE_TIMES), warehouse.table(REQUEST_OUTCOMES)
         times.append(batch.where("request_id IS NULL").distinct(), label)
 
-        reaches_back = F.when(F.isnull("request_id"), F.col("event_at") - patience).otherwise(F.col("event_at"))
-        affected = F.explode(F.sequence(F.to_date(reaches_back), F.to_date("event_at"))).alias("event_at")
-        dates = outcomes.dates_of(batch.select(affected))
-        answer_dates = {day + timedelta(days=ahead) for day in dates for ahead in range(patience.days + 2)}
-
-        events = (
-            outcomes.read(dates)
-            .select(*batch.columns)
-            .union(batch.where("request_id IS NOT NULL"))
-            .distinct()
-            .unionByName(times.read(answer_dates).drop("event_date"), allowMissingColumns=True)
-            .withColumn("is_response", F.isnull("request_id"))
+        first, last = batch.agg(F.unix_micros(F.min("event_at") - patience), F.unix_micros(F.max("event_at"))).first()
+        start, end = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+        in_reach = F.col("event_at").between(start, end)
+        stored = outcomes.read().where(F.col("event_date").between(F.to_date(start), F.to_date(end)))
+        open_requests = stored.where(in_reach).select(*batch.columns).union(batch.where("request_id IS NOT NULL"))
+        candidates = times.read().where(
+            F.col("event_date").between(F.to_date(start), F.to_date(end + patience))
+            & F.col("event_at").between(start, end + patience)
         )
-        matched = (
-            Series.of(events, "requested_id", ("event_at", "is_response", "request_id"))
-            .with_running("min", {"next_at": F.expr("IF(is_response, event_at, NULL)")}, backwards=True)
-            .rows.where("NOT is_response")
-            .withColumn("answered_at", F.when(F.col("next_at") - F.col("event_at") <= patience, F.col("next_at")))
-        )
-        outcomes.replace_dates(matched.withColumn("reschedule", F.isnull("answered_at")), label)
+        matched = _first_answers(open_requests.distinct(), candidates.drop("event_date"), patience)
+        outcomes.replace_dates(stored.where(~in_reach).drop("event_date").unionByName(matched), label)
 
     return for_each_batch(asked.dropna().union(answers), warehouse, "unanswered_requests", match)
 
 
+def _first_answers(requests: DataFrame, responses: DataFrame, patience: timedelta) -> DataFrame:
+    """The requests with `answered_at`, the first response for their id within `patience`, and `reschedule`."""
+    events = requests.unionByName(responses, allowMissingColumns=True).withColumn("is_response", F.isnull("request_id"))
+    answered_at = F.when(F.col("next_at") - F.col("event_at") <= patience, F.col("next_at"))
+    return (
+        Series.of(events, "requested_id", ("event_at", "is_response", "request_id"))
+        .with_running("min", {"next_at": F.when(F.col("is_response"), F.col("event_at"))}, backwards=True)
+        .rows.where("NOT is_response")
+        .select(*requests.columns, answered_at.alias("answered_at"), answered_at.isNull().alias("reschedule"))
+    )
+
+
 def stream_reporting_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, slices: int = DEFAULT_SLICES
 ) -> DataFrame:

@@ -66,6 +66,12 @@ def test_observation_load_continues_a_second_after_the_mark_and_repairs_a_laggin
     assert rows(warehouse.read(OBSERVATION_WARNINGS)) == [("B", "relativeHumidity", 1)]
 
 
+def test_a_routine_load_leaves_earlier_responses_unread(warehouse):
+    appended = run(load_observations, warehouse, fetched_since=at("01-30 13:00"))
+    assert rows(appended, *FACT_KEY) == [(1, at("01-30 12:00:01"))]
+    assert rows(warehouse.read(REJECTED_OBSERVATIONS)) == []
+
+
 def test_strict_runs_stay_stuck_behind_a_lagging_mark(warehouse):
     outcomes = rows(run(replay_successive_runs, warehouse), "response_id", "outcome", "loaded_rows")
     assert outcomes == [(0, "loaded", 1), (1, "rejected", 0), (2, "duplicate", 0)]

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from gaugehouse.plans.maintenance.compaction import compact_facts
+from gaugehouse.plans.maintenance.compaction import compact_facts, compact_table
 from gaugehouse.plans.maintenance.dimension import REFUSED_UPDATES, keyed_update, rebuild_marks
 from gaugehouse.plans.maintenance.publishing import EXPORT, export_observations, import_from_database, publish
 from gaugehouse.plans.maintenance.staged import (
@@ -133,6 +133,15 @@ def test_compaction_keeps_all_rows_in_few_ordered_files(spark, tmp_path):
     assert len(facts.commits()) == 4
 
 
+def test_a_table_without_dates_is_compacted_whole(warehouse):
+    assert rows(run(compact_table, warehouse, name=UNUSABLE_READINGS.name)) == []
+    staged = warehouse.table(STAGED)
+    staged.append(staged.read())
+    before = rows(staged.read())
+    assert rows(run(compact_table, warehouse, name=STAGED.name), "table_rows") == [(20,)]
+    assert rows(staged.read()) == before
+
+
 def test_publishing_upserts_stations_and_enforces_the_constraints(spark, warehouse):
     stations, facts = warehouse.read(STATIONS), warehouse.read(FACTS).drop(DATE)
     with in_process_database(spark) as database:

@@ -14,6 +14,7 @@ from gaugehouse.plans.models.climates import FEATURES, cluster_station_climates
 from gaugehouse.plans.models.cycles import fit_daily_temperature_cycle
 from gaugehouse.plans.models.predictions import MODEL_ERRORS, forecast_next_day_temperature, impute_missing_humidity
 from gaugehouse.plans.models.sketches import (
+    STATION_SKETCHES,
     approx_fetch_latency,
     approx_measurement_quantiles,
     approx_reporting_stations,
@@ -68,6 +69,16 @@ def test_reporting_stations(spark, data_dir):
         assert row[2:] == pytest.approx((len(stations), len(week)), rel=0.05, abs=2)
 
 
+def test_only_the_dates_that_have_changed_are_sketched_again(spark, tmp_path):
+    write_table(tmp_path, FACTS, [(1, "01-01"), (1, "01-02")])
+    write_table(tmp_path / "more", FACTS, [(2, "01-02"), (3, "01-03")])
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    assert rows(run(approx_reporting_stations, warehouse)) == rows(run(approx_reporting_stations, warehouse))
+    warehouse.table(FACTS).append(Warehouse(spark, tmp_path / "more").read(FACTS))
+    assert [row[1:] for row in rows(run(approx_reporting_stations, warehouse))] == [(1, 1, 1), (2, 2, 2), (1, 1, 3)]
+    assert rows(warehouse.read(STATION_SKETCHES), "facts_commit") == [(0,), (1,), (1,)]
+
+
 def test_cycle_fit_equals_least_squares(spark, data_dir):
     series = statement("well_spread_temperature_series")
     found = rows(fit_daily_temperature_cycle(spark, data_dir))

@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from gaugehouse.catalog import equivalent_sql, jobs
 from gaugehouse.plans.ingest.stations import REJECTED_STATIONS, load_stations, station_violations
-from gaugehouse.schemas import FACTS, MARK, OBSERVATION_RESPONSES, STATION_RESPONSES, STATIONS
+from gaugehouse.schemas import FACTS, MARK, OBSERVATION_RESPONSES, STATION_REQUESTS, STATION_RESPONSES, STATIONS
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.loads import ingest_forever, station_upsert_stream, stream_station_upsert
+from gaugehouse.streaming.monitoring import REQUEST_OUTCOMES, unanswered_request_stream
 from gaugehouse.streaming.runner import catch_up, read_feed
 from tests.support import (
     assert_same_rows,
@@ -113,3 +114,20 @@ def test_a_job_that_has_lost_its_progress_still_writes(spark, tmp_path):
         job = station_upsert_stream(warehouse, read_feed(spark, STATION_RESPONSES, f"{tmp_path}/landing"))
         catch_up(job.option("checkpointLocation", f"{tmp_path}/progress_{number}"))
     assert rows(warehouse.read(STATIONS), "station_id") == [("A",), ("B",)]
+
+
+@pytest.mark.parametrize("order", ["requests_first", "responses_first"])
+def test_a_request_finds_its_answer_across_midnight_whichever_feed_is_ahead(spark, tmp_path, order):
+    deliveries = [
+        (STATION_REQUESTS, [(1, "A", "01-29 23:45"), (2, "A", "01-29 23:44:59.999999"), (3, "A", "01-29 08:00")]),
+        (OBSERVATION_RESPONSES, [(1, "A", "01-30 00:15")]),
+    ]
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    folders = {spec: tmp_path / "landing" / spec.name for spec, _ in deliveries}
+    for folder in folders.values():
+        folder.mkdir(parents=True)
+    for spec, records in deliveries if order == "requests_first" else reversed(deliveries):
+        write_table(folders[spec], spec, records)
+        catch_up(unanswered_request_stream(warehouse, *(read_feed(spark, s, str(f)) for s, f in folders.items())))
+    outcomes = rows(warehouse.read(REQUEST_OUTCOMES), "request_id", "answered_at")
+    assert outcomes == [(1, at("01-30 00:15")), (2, None), (3, None)]
