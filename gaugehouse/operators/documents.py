@@ -1,4 +1,4 @@
-"""Parsing and validation of the service's JSON documents.
+"""What the parsers of the service's two kinds of JSON document have in common.
 
 A fault is a value in a `reason` column, never an exception, so one bad document cannot stop a job and the
 optimizer cannot prune a check away. Bodies are parsed where they are read; only the compact result is shuffled,
@@ -14,36 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.json import is_mistyped, member, parse_declared, parse_object
-from gaugehouse.functions.numbers import to_measurement
-from gaugehouse.functions.times import parse_instant
-from gaugehouse.schemas import (
-    COORDINATE_TYPE,
-    INSTANT,
-    MAX_ID_LENGTH,
-    MAX_TEXT_LENGTH,
-    RESPONSE_ENVELOPE,
-    STATION_ATTRIBUTES,
-)
-
-# The member of `properties` that feeds each stored column.
-STATION_MEMBERS = {"station_id": "stationIdentifier", "station_name": "name", "station_timezone": "timeZone"}
-MEASUREMENT_MEMBERS = {"temperature": "temperature", "wind_speed": "windSpeed", "humidity": "relativeHumidity"}
-INSTANT_MEMBER = "timestamp"
-
-# The part of a collection of readings that is loaded. All other members are skipped unread.
-_MEASURED = ", ".join(f"{name}: struct<value: double>" for name in MEASUREMENT_MEMBERS.values())
-COLLECTION_SCHEMA = f"features: array<struct<properties: struct<{INSTANT_MEMBER}: string, {_MEASURED}>>>"
-
-# The places of the two coordinates in `geometry.coordinates`.
-COORDINATE_PLACES = {"longitude": 0, "latitude": 1}
-
-# The smallest magnitude that rounds to more than a measurement column can hold.
-MEASUREMENT_OVERFLOW = 999.995
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
+from gaugehouse.functions.json import parse_object
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -62,181 +33,12 @@ def with_document(responses: DataFrame) -> DataFrame:
     return responses.withColumn("document", document())
 
 
-def with_features(responses: DataFrame) -> DataFrame:
-    """Add `document` and the elements of its `features`, which is null unless that member is an array."""
-    return with_document(responses).withColumn("features", member("document", ".features", "array<variant>"))
-
-
-def parse_stations(responses: DataFrame) -> DataFrame:
-    """One typed row per distinct station response.
-
-    `reason` is the first fault that keeps the document from being stored, or null. `body` is kept only for
-    faulty documents. `has_coordinates` says whether there were at least two of them.
-    """
-    typed = with_document(responses).withColumns(_station_members()).withColumns(_station_values())
-    kept = [*RESPONSE_ENVELOPE, "station_id", *STATION_ATTRIBUTES, "has_coordinates", "reason"]
-    return distinct_responses(typed.selectExpr(*kept, "IF(reason IS NULL, NULL, body) AS body"))
-
-
-@cache
-def _station_members() -> dict[str, Column]:
-    """The members of a station's `document` that are stored, each as a variant under the name of its column."""
-    coordinates = member("document", ".geometry.coordinates")
-    has_coordinates = member(coordinates, "[1]").isNotNull()
-    return {
-        "coordinates": coordinates,
-        "has_coordinates": has_coordinates,
-        **{name: member("document", f".properties.{source}") for name, source in STATION_MEMBERS.items()},
-        **{name: F.when(has_coordinates, member(coordinates, f"[{at}]")) for name, at in COORDINATE_PLACES.items()},
-    }
-
-
-@cache
-def _station_values() -> dict[str, Column]:
-    """Those members in the types of their columns, and the first fault among them as `reason`."""
-    text = {name: F.col(name).cast("string") for name in STATION_MEMBERS}
-    degrees = {name: F.col(name).try_cast("double") for name in COORDINATE_PLACES}
-    rounded = {name: value.try_cast(COORDINATE_TYPE) for name, value in degrees.items()}
-    expected_types = dict.fromkeys(text, "string") | dict.fromkeys(degrees, "number") | {"coordinates": "array"}
-    limits = dict.fromkeys(text, MAX_TEXT_LENGTH) | {"station_id": MAX_ID_LENGTH}
-    reason = (
-        F.when(F.isnull("document"), "malformed")
-        .when(F.coalesce(text["station_id"], F.lit("")) == "", "missing_id")
-        .when(_any(is_mistyped(F.col(name), expected) for name, expected in expected_types.items()), "wrong_type")
-        .when(_any(F.length(text[name]) > limit for name, limit in limits.items()), "too_long")
-        .when(_any(degrees[name].isNotNull() & rounded[name].isNull() for name in degrees), "overflow")
-    )
-    return text | rounded | {"reason": reason}
-
-
-def valid_stations(documents: DataFrame) -> DataFrame:
-    """The parsed station documents that can be stored."""
-    return documents.where("reason IS NULL").select(*RESPONSE_ENVELOPE, "station_id", *STATION_ATTRIBUTES)
-
-
-def station_warnings(documents: DataFrame) -> DataFrame:
-    """How often each requested id's valid documents lack an optional field."""
-    lacking = {
-        "name_or_timezone": "coalesce(station_name, '') = '' OR coalesce(station_timezone, '') = ''",
-        "coordinates": "NOT has_coordinates",
-    }
-    return _count_warnings(documents.where("reason IS NULL"), lacking)
-
-
-def parse_observations(responses: DataFrame) -> DataFrame:
-    """One row per distinct observation response, with `readings`, `faults` and `accepted` added.
-
-    `readings` holds its sound elements, typed and rounded, and `faults` the position and reason of the others
-    (position -1 for a malformed body). A response is `accepted` if it has no fault; `body` is kept only otherwise.
-
-    Nearly all bodies pass when read with the declared schema. Only the rest is inspected element by element.
-    """
-    declared = responses.withColumn("declared", _declared_readings())
-    passed = declared.withColumn("passed", _all_distinct(F.col(f"declared.{INSTANT}")))
-    inspected = _with_inspection(passed.withColumn("body", F.expr("IF(passed, NULL, body)")))
-    return distinct_responses(
-        inspected.selectExpr(
-            *(name for name in responses.columns if name != "body"),
-            "IF(size(faults) = 0, NULL, body) AS body",
-            "IF(passed, declared, salvaged) AS readings",
-            "faults",
-            "size(faults) = 0 AS accepted",
-        )
-    )
-
-
-def _reading(position: Column, stamp: Column, values: dict[str, Column]) -> Column:
-    """One element of `readings`: its instant, its position in the response, and its rounded measurements."""
-    rounded = [to_measurement(value).alias(name) for name, value in values.items()]
-    return F.struct(parse_instant(stamp).alias(INSTANT), position.alias("position"), *rounded)
-
-
-def _overflows(values: dict[str, Column]) -> Column:
-    """Whether any of the values is too large to store. Never null."""
-    return F.greatest(F.lit(0.0), *map(F.abs, values.values())) >= MEASUREMENT_OVERFLOW
-
-
-def _all_distinct(instants: Column) -> Column:
-    """Whether an array holds no null and no value twice."""
-    return F.size(F.array_distinct(F.array_compact(instants))) == F.array_size(instants)
-
-
-@cache
-def _declared_readings() -> Column:
-    """The elements of a `body` that fits the declared schema, as readings. A faulty one is left without an instant."""
-
-    def typed(feature: Column, position: Column) -> Column:
-        properties = feature["properties"]
-        values = {name: properties[source]["value"] for name, source in MEASUREMENT_MEMBERS.items()}
-        return _reading(position, F.when(~_overflows(values), properties[INSTANT_MEMBER]), values)
-
-    return F.transform(parse_declared(F.col("body"), COLLECTION_SCHEMA)["features"], typed)
-
-
-def _with_inspection(screened: DataFrame) -> DataFrame:
-    """Add the `faults` of the bodies that have not `passed`, and the readings that can be `salvaged` from them."""
-    # Sorting puts the faultless elements first, by instant and position, so a repeat follows its original.
-    repeats = f"get(elements, i - 1).reading.{INSTANT} = e.reading.{INSTANT}"
-    verdict = f"struct(e.reading, coalesce(e.reason, IF({repeats}, 'repeated_instant', NULL)) AS reason)"
-    faults = """CASE WHEN passed THEN array()
-                     WHEN malformed THEN array(struct(-1 AS position, 'malformed' AS reason))
-                     ELSE transform(filter(verdicts, e -> e.reason IS NOT NULL),
-                                    e -> struct(e.reading.position AS position, e.reason AS reason)) END"""
-    return (
-        with_features(screened)
-        .withColumns(_inspected_collection())
-        .selectExpr("*", f"transform(elements, (e, i) -> {verdict}) AS verdicts")
-        .selectExpr("*", "filter(verdicts, e -> e.reason IS NULL).reading AS salvaged", f"{faults} AS faults")
-    )
-
-
-@cache
-def _inspected_collection() -> dict[str, Column]:
-    """Whether a `document` is `malformed` as a whole, and its `features` as inspected, sorted `elements`."""
-    no_array = F.isnull("features") & is_mistyped(member("document", ".features"), "array")
-    return {
-        "malformed": F.isnull("document") | no_array,
-        "elements": F.coalesce(F.sort_array(F.transform("features", _inspect_element)), F.array()),
-    }
-
-
-def _inspect_element(feature: Column, position: Column) -> Column:
-    """The first fault of an element as `reason`, and as much of its `reading` as can be made out."""
-    stamp = member(feature, f".properties.{INSTANT_MEMBER}", "string")
-    paths = {name: f".properties.{source}" for name, source in MEASUREMENT_MEMBERS.items()}
-    values = {name: member(feature, f"{path}.value", "double") for name, path in paths.items()}
-    members = F.array_size(F.map_keys(member(feature, ".properties", "map<string,variant>")))
-    not_a_number = _any(
-        is_mistyped(member(feature, path), "object") | is_mistyped(member(feature, f"{path}.value"), "number")
-        for path in paths.values()
-    )
-    reason = (
-        F.when(F.zeroifnull(members) == 0, "no_properties")
-        .when(F.coalesce(stamp, F.lit("")) == "", "no_timestamp")
-        .when(parse_instant(stamp).isNull(), "bad_timestamp")
-        .when(not_a_number, "not_a_number")
-        .when(_overflows(values), "overflow")
-    )
-    return F.struct(reason.alias("reason"), _reading(position, stamp, values).alias("reading"))
-
-
-def sound_readings(collections: DataFrame) -> DataFrame:
-    """One row per sound reading of parsed observation responses, beside the other columns of its response."""
-    return collections.select("*", F.inline("readings")).drop("readings", "faults", "body")
-
-
-def accepted_readings(collections: DataFrame) -> DataFrame:
-    """The readings of the responses that have no fault at all: the only ones that are ever loaded."""
-    return sound_readings(collections.where("accepted"))
-
-
-def observation_warnings(collections: DataFrame) -> DataFrame:
-    """How often each requested id's accepted readings lack a measurement."""
-    lacking = {source: f"{name} IS NULL" for name, source in MEASUREMENT_MEMBERS.items()}
-    return _count_warnings(accepted_readings(collections), lacking)
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions)
 
 
-def _count_warnings(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
+def count_warnings(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
     """How many rows of each requested id meet each named SQL condition, where any do."""
     counts = [F.count_if(F.expr(condition)).alias(warning) for warning, condition in conditions.items()]
     by_id = rows.groupBy("requested_id").agg(*counts)

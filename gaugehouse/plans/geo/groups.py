@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.components import connected_components
-from gaugehouse.operators.documents import valid_stations
 from gaugehouse.operators.merge import latest
 from gaugehouse.operators.spatial import placed, proximity_graph
+from gaugehouse.operators.station_documents import valid_stations
 from gaugehouse.plans.ingest.stations import landed_stations
 from gaugehouse.schemas import RESPONSE_ORDER, STATIONS
 from gaugehouse.session import materialize

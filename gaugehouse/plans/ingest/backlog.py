@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import LOOKBACK
-from gaugehouse.operators.documents import accepted_readings
+from gaugehouse.operators.observation_documents import accepted_readings
 from gaugehouse.operators.succession import follow_marks
 from gaugehouse.plans.ingest.observations import (
     advance_marks,

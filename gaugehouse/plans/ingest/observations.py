@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
-from gaugehouse.operators.documents import accepted_readings, observation_warnings, parse_observations, sound_readings
 from gaugehouse.operators.marks import raise_marks, window_start
 from gaugehouse.operators.merge import earliest
+from gaugehouse.operators.observation_documents import (
+    accepted_readings,
+    observation_warnings,
+    parse_observations,
+    sound_readings,
+)
 from gaugehouse.operators.periods import during
 from gaugehouse.schemas import (
     FACT_KEY,

@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.clock import DEFAULT_AS_OF, previous_week
-from gaugehouse.operators.documents import parse_observations
 from gaugehouse.operators.merge import latest
 from gaugehouse.operators.narrowing import narrowed
+from gaugehouse.operators.observation_documents import parse_observations
 from gaugehouse.operators.periods import during
 from gaugehouse.plans.ingest.observations import (
     advance_marks,

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.documents import parse_stations, station_warnings, valid_stations
 from gaugehouse.operators.merge import differs, fill_keys, latest, upsert
+from gaugehouse.operators.station_documents import parse_stations, station_warnings, valid_stations
 from gaugehouse.plans.ingest.planning import StationIds, requested_ids
 from gaugehouse.schemas import (
     MARK,

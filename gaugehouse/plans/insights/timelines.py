@@ -64,7 +64,8 @@ def hourly_temperature_series(
     """
     series = Series.of(measured(Warehouse(spark, data_dir).read(FACTS), "temperature"))
     pairs = series.with_neighbours({"previous_at": INSTANT, "previous": "temperature"}).rows
-    hour, now = micros(timedelta(hours=1)), F.unix_micros(INSTANT)
+    hour = micros(timedelta(hours=1))
+    now = F.unix_micros(INSTANT)
     gap = micros_between("previous_at", INSTANT)
     covered_from = F.when(gap <= micros(max_gap), F.unix_micros("previous_at") + 1).otherwise(now)
     before, after = F.col("previous").cast("double"), F.col("temperature").cast("double")

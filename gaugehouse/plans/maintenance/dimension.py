@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.constraints import TEXT_RULES, first_broken
-from gaugehouse.operators.documents import valid_stations
 from gaugehouse.operators.merge import apply_updates, differs, latest
 from gaugehouse.operators.series import Series
+from gaugehouse.operators.station_documents import valid_stations
 from gaugehouse.plans.ingest.observations import stored_extents
 from gaugehouse.plans.ingest.stations import landed_stations
 from gaugehouse.schemas import (

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gaugehouse.clock import DEFAULT_AS_OF, in_utc
 from gaugehouse.functions.text import observations_address, range_query
 from gaugehouse.functions.times import format_instant
-from gaugehouse.operators.documents import sound_readings
 from gaugehouse.operators.merge import earliest
+from gaugehouse.operators.observation_documents import sound_readings
 from gaugehouse.operators.periods import during
 from gaugehouse.operators.ranges import merge_ranges
 from gaugehouse.plans.ingest.observations import in_window, landed_observations, own_keys

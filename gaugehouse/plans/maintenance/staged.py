@@ -118,7 +118,8 @@ def merge_corrections(
     """
     if set(conflict_columns) != set(FACTS.key):
         raise ValueError(f"The conflict columns must be a unique key of the fact table, such as {FACTS.key}.")
-    warehouse, key = Warehouse(spark, data_dir, output_dir), list(conflict_columns)
+    key = list(conflict_columns)
+    warehouse = Warehouse(spark, data_dir, output_dir)
     facts, staged = warehouse.table(FACTS), warehouse.read(STAGED)
     last_arrivals = of_known_stations(latest(within_domains(staged), key, STAGED_ORDER), warehouse.read(STATIONS))
     merged = upsert(facts.read_beside(staged).drop(DATE), last_arrivals, key, update_columns)

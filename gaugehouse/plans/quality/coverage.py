@@ -22,7 +22,8 @@ def station_freshness(
     silent_after: timedelta = timedelta(hours=168),
 ) -> DataFrame:
     """Class every station as current, overdue, silent or never seen by its newest fact, beside its last poll."""
-    warehouse, clock = Warehouse(spark, data_dir), in_utc(as_of)
+    warehouse = Warehouse(spark, data_dir)
+    clock = in_utc(as_of)
     newest = during(warehouse.read(FACTS), end=clock).groupBy("station_sk").agg(F.max(INSTANT).alias("newest_fact_at"))
     polls = (
         warehouse.read(OBSERVATION_RESPONSES)

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF, in_utc
 from gaugehouse.functions.json import as_text, json_type, member
-from gaugehouse.operators.documents import (
+from gaugehouse.operators.documents import distinct_responses, document
+from gaugehouse.operators.marks import window_start
+from gaugehouse.operators.merge import differs
+from gaugehouse.operators.observation_documents import (
     INSTANT_MEMBER,
     MEASUREMENT_MEMBERS,
-    distinct_responses,
-    document,
     observation_warnings,
     parse_observations,
     sound_readings,
-    station_warnings,
     with_features,
 )
-from gaugehouse.operators.marks import window_start
-from gaugehouse.operators.merge import differs
+from gaugehouse.operators.station_documents import station_warnings
 from gaugehouse.plans.ingest.observations import landed_observations, own_keys
 from gaugehouse.plans.ingest.stations import landed_stations
 from gaugehouse.schemas import (

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.json import as_text, member
 from gaugehouse.functions.numbers import to_measurement
 from gaugehouse.functions.times import parse_instant
-from gaugehouse.operators.documents import INSTANT_MEMBER, MEASUREMENT_MEMBERS, document, parse_observations
+from gaugehouse.operators.documents import document
+from gaugehouse.operators.observation_documents import INSTANT_MEMBER, MEASUREMENT_MEMBERS, parse_observations
 from gaugehouse.schemas import INSTANT, MEASUREMENTS, OBSERVATION_RESPONSES
 from gaugehouse.sources.warehouse import Warehouse
 

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.json import as_text, json_type, member
 from gaugehouse.functions.numbers import to_measurement
 from gaugehouse.functions.times import parse_instant
-from gaugehouse.operators.documents import (
+from gaugehouse.operators.documents import distinct_responses, with_document
+from gaugehouse.operators.observation_documents import (
     INSTANT_MEMBER,
     MEASUREMENT_MEMBERS,
-    STATION_MEMBERS,
     accepted_readings,
-    distinct_responses,
-    valid_stations,
-    with_document,
     with_features,
 )
+from gaugehouse.operators.station_documents import STATION_MEMBERS, valid_stations
 from gaugehouse.plans.ingest.observations import landed_observations
 from gaugehouse.plans.ingest.stations import landed_stations
 from gaugehouse.schemas import INSTANT, MEASUREMENTS, OBSERVATION_RESPONSES, RESPONSE_ENVELOPE, STATION_RESPONSES

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugehouse.clock import DEFAULT_AS_OF, lookback_start
-from gaugehouse.operators.documents import accepted_readings, parse_observations, parse_stations, valid_stations
 from gaugehouse.operators.merge import latest
+from gaugehouse.operators.observation_documents import accepted_readings, parse_observations
+from gaugehouse.operators.station_documents import parse_stations, valid_stations
 from gaugehouse.operators.succession import follow_marks
 from gaugehouse.plans.ingest.observations import advance_marks, own_keys, report_rejected_observations
 from gaugehouse.plans.ingest.stations import report_rejected_stations, upsert_stations

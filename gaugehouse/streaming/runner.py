@@ -93,7 +93,8 @@ def for_each_batch(
     The batch goes through `prepare`, is stored once, and is handed over to the warehouse's session, because a
     stream's own session may run without adaptive execution and so could not split skewed joins.
     """
-    spark, progress = warehouse.spark, f"{warehouse.output_dir}/progress/{name}"
+    spark = warehouse.spark
+    progress = f"{warehouse.output_dir}/progress/{name}"
     file_system, _ = hadoop_path(spark, progress)
     defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if file_system.getScheme() == "file" else {})
     for setting, value in defaults.items():

@@ -12,7 +12,8 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from gaugehouse.operators.documents import parse_observations, parse_stations, sound_readings, valid_stations
+from gaugehouse.operators.observation_documents import parse_observations, sound_readings
+from gaugehouse.operators.station_documents import parse_stations, valid_stations
 from gaugehouse.schemas import INSTANT, MEASUREMENTS
 from tests.support import at, rows
 

@@ -14,8 +14,8 @@ from gaugehouse.schemas import FACTS, MARK, OBSERVATION_RESPONSES, STATION_REQUE
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.loads import ingest_forever, station_upsert_stream, stream_station_upsert
-from gaugehouse.streaming.monitoring import REQUEST_OUTCOMES, unanswered_request_stream
 from gaugehouse.streaming.runner import catch_up, read_feed
+from gaugehouse.streaming.unanswered import REQUEST_OUTCOMES, unanswered_request_stream
 from tests.support import (
     assert_same_rows,
     at,
