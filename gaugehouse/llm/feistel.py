@@ -1,4 +1,7 @@
-"""A keyed permutation of the numbers below any bound: a Feistel network with cycle walking (Black and Rogaway, 2002)."""
+"""A keyed permutation of the numbers below any bound: a Feistel network with cycle walking.
+
+The construction is that of Black and Rogaway, "Ciphers with Arbitrary Finite Domains" (2002).
+"""
 
 from collections.abc import Callable
 from hashlib import blake2b
