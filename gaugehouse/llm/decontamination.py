@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.frames import id_and_text, keeps_only_its_result, store
+from gaugehouse.llm.frames import id_and_text, keeps_only_its_result, store, without_documents
 from gaugehouse.llm.phrase_index import build_index, document_lengths, find_phrases, terms_of
 
 WINDOW_WORDS = 10
@@ -45,8 +45,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
-    contaminated = store(find_contamination(docs, benchmark, window, slop).where("n_hit > 0").select("doc_id"))
-    return docs.join(contaminated, docs["doc_id"] == contaminated["doc_id"], "left_anti")
+    return without_documents(docs, find_contamination(docs, benchmark, window, slop).where("n_hit > 0"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:

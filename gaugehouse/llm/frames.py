@@ -41,6 +41,14 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> pa.Table:
     return rows.where(lot <= share).orderBy(lot, *rows.columns).limit(limit).toArrow()
 
 
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose `doc_id` is not in `unwanted`.
+
+    The ids grow with the corpus, so they are never broadcast. Each partition hashes its own, and sorts no texts.
+    """
+    return docs.join(unwanted.hint("shuffle_hash"), docs["doc_id"] == unwanted["doc_id"], "left_anti")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, read them from there, and free the shuffle files that led to them."""
     settings = rows.sparkSession.conf

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import binary_column, bounds_of, ranges, run_bounds, sums
 from gaugehouse.llm.candidate_links import connect_similar
-from gaugehouse.llm.frames import id_and_text, keeps_only_its_result, store
+from gaugehouse.llm.frames import id_and_text, keeps_only_its_result, store, without_documents
 from gaugehouse.llm.tally import DOCUMENT_COUNT, Fingerprints, Shared, tally_fingerprints
 from gaugehouse.llm.weighted_minhash import TOLERANCE, Sampler
 from gaugehouse.llm.words import rabin_karp, split_words
@@ -64,8 +64,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows, with all their columns, that have the lowest id of their class in `near_duplicate_classes`."""
-    duplicates = _duplicates(id_and_text(docs), likeness)
-    return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "left_anti")
+    return without_documents(docs, _duplicates(id_and_text(docs), likeness))
 
 
 @keeps_only_its_result
