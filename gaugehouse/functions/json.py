@@ -5,6 +5,7 @@ the type that the sender wrote for every value, and so can also say what is wron
 """
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 # By default Spark also takes single quotes and NaN, which are not JSON, and turns a mistyped member into null.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_misfit"}
 
-_END_MARKER = "_end_of_text"
+# The names in the envelope around a text. They are drawn anew in every process, so no sender can supply them.
+_VALUES, _END_MARKER = (f"_{token_hex(12)}" for _ in range(2))
 
 
 def parse_declared(text: Column, members: str) -> Column:
@@ -33,14 +35,15 @@ def _sole_value(text: Column, sql_type: str, is_marker: Callable[[Column], Colum
     """The value in a text, provided that nothing follows it.
 
     Spark's parser stops after the first value and would overlook the rest. So the text is parsed as the first
-    element of an array, and must be followed directly by a marker.
+    of exactly two elements of an array, the second being a marker.
     """
-    enveloped = F.concat(F.lit('{"_values": ['), text, F.lit(f', {{"{_END_MARKER}": true}}]}}'))
-    parsed = F.from_json(enveloped, f"_values array<{sql_type}>, _misfit string", _STRICT)
+    enveloped = F.concat(F.lit(f'{{"{_VALUES}": ['), text, F.lit(f', {{"{_END_MARKER}": true}}]}}'))
+    parsed = F.from_json(enveloped, f"{_VALUES} array<{sql_type}>, _misfit string", _STRICT)
 
     def content(envelope: Column) -> Column:
-        values = envelope["_values"]
-        return F.when(envelope["_misfit"].isNull() & is_marker(F.get(values, 1)), values[0])
+        values = envelope[_VALUES]
+        is_alone = (F.array_size(values) == 2) & is_marker(F.get(values, 1))
+        return F.when(envelope["_misfit"].isNull() & is_alone, values[0])
 
     # A lambda's argument is evaluated once, however often it is used.
     return F.transform(F.array(parsed), content)[0]

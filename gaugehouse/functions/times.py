@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Spark's own cast also takes bare dates, one-digit fields and zone names, none of which is a full instant.
 _ISO_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?\z"
 
+# IANA names that Java leaves out, each with another name for the same rules.
+_SAME_RULES = {"ROC": "Asia/Taipei"}
+
 
 def parse_instant(text: Column) -> Column:
     """The instant that ISO 8601 text names, in UTC or at an offset of up to 18 hours. Null for any other text."""
@@ -42,7 +45,13 @@ def _zone_names() -> str:
     return ", ".join(f"'{name}'" for name in sorted(available_timezones() | {"UTC"}))
 
 
+def zone_rules(zone: str) -> Column:
+    """The name under which Spark knows the rules of a zone column."""
+    cases = " ".join(f"WHEN '{name}' THEN '{known}'" for name, known in _SAME_RULES.items())
+    return F.expr(f"CASE {zone} {cases} ELSE {zone} END")
+
+
 def zone_or_utc(zone: str) -> Column:
     """A zone column where it is exactly an IANA name whose rules Spark knows, else 'UTC'."""
-    has_rules = f"try_make_timestamp(2000, 1, 1, 0, 0, 0, {zone}) IS NOT NULL"
-    return F.expr(f"IF({zone} IN ({_zone_names()}) AND {has_rules}, {zone}, 'UTC')")
+    has_rules = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), zone_rules(zone)).isNotNull()
+    return F.when(F.expr(f"{zone} IN ({_zone_names()})") & has_rules, F.col(zone)).otherwise("UTC")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
 from gaugehouse.functions.numbers import exact_sum, rounded_mean, rounded_ratio
-from gaugehouse.functions.times import zone_or_utc
+from gaugehouse.functions.times import zone_or_utc, zone_rules
 from gaugehouse.operators.periods import last_week, trailing_days
 from gaugehouse.plans.insights.temperature import week_averages
 from gaugehouse.plans.insights.wind import largest_steps
@@ -19,7 +19,7 @@ def local_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes and averages per station and calendar day in its own zone, or in UTC if it has no valid one."""
     warehouse = Warehouse(spark, data_dir)
     zones = warehouse.read(STATIONS).withColumn("zone_used", zone_or_utc("station_timezone"))
-    local_date = F.to_date(F.from_utc_timestamp(INSTANT, F.col("zone_used"))).alias("local_date")
+    local_date = F.to_date(F.from_utc_timestamp(INSTANT, zone_rules("zone_used"))).alias("local_date")
     return (
         warehouse.read(FACTS)
         .join(zones, "station_sk")
