@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.session import materialize
+
+# A selection settles this many bits of its values in each pass.
+DIGIT_BITS = 5
+
 
 def values_at_ranks(rows: DataFrame, key: Sequence[str], value: str, weight: Column, **ranks: str) -> DataFrame:
     """Per key, the number of values as `total`, and the value at each rank in ascending order, counted from 1.
@@ -21,3 +26,37 @@ def values_at_ranks(rows: DataFrame, key: Sequence[str], value: str, weight: Col
     )
     picks = [F.expr(f"min(IF(reached >= {rank}, {value}, NULL)) AS {name}") for name, rank in ranks.items()]
     return ranked.groupBy(*key).agg(F.max("total").alias("total"), *picks)
+
+
+def select_in_unions(unions: DataFrame, parts: DataFrame, key: Sequence[str], **ranks: str) -> DataFrame:
+    """Like `values_at_ranks` for integers, where each key's values are those of several parts that other keys share.
+
+    `unions` has a row for each key and `part` of it, and `parts` has `part`, `value` and `weight`. A key never meets
+    the values themselves. Each pass counts every part's values by their next digit, and follows only the digit
+    that holds the wanted rank, so a key costs one row per part, rank and pass. A rank beyond an end gives that end.
+    """
+    lowest, highest = parts.selectExpr("zeroifnull(min(value))", "zeroifnull(max(value))").first()
+    digits = range(1 << DIGIT_BITS)
+    first_rank = "CASE name " + " ".join(f"WHEN '{name}' THEN {rank}" for name, rank in ranks.items()) + " END"
+    searches = unions.select(*key).distinct().withColumn("name", F.explode(F.lit(list(ranks))))
+    searches = searches.selectExpr("*", "0L AS prefix", "bigint(NULL) AS total", "bigint(NULL) AS rank")
+    for shift in reversed(range(0, max((highest - lowest).bit_length(), 1), DIGIT_BITS)):
+        leading = F.shiftright(F.col("value").cast("long") - lowest, shift)
+        counted = parts.withColumn("digit", leading % len(digits)).groupBy(
+            "part", F.shiftright(leading, DIGIT_BITS).alias("prefix")
+        )
+        counts = materialize(counted.agg(*(F.expr(f"sum(IF(digit <= {d}, weight, 0)) AS up_to_{d}") for d in digits)))
+        searches = materialize(
+            searches.join(unions, list(key))
+            .join(counts, ["part", "prefix"])
+            .groupBy(searches.columns)
+            .agg(F.expr(f"array({', '.join(f'sum(up_to_{d})' for d in digits)}) AS up_to"))
+            .withColumn("total", F.expr("coalesce(total, array_max(up_to))"))
+            .withColumn("rank", F.expr(f"coalesce(rank, greatest(least({first_rank}, total), 1))"))
+            .withColumn("passed", F.expr("filter(up_to, reached -> reached < rank)"))
+            .withColumn("prefix", F.expr(f"prefix * {len(digits)} + size(passed)"))
+            .withColumn("rank", F.expr("rank - zeroifnull(array_max(passed))"))
+            .select(searches.columns)
+        )
+    picks = [F.expr(f"max(IF(name = '{name}', prefix + {lowest}, NULL)) AS {name}") for name in ranks]
+    return searches.groupBy(*key).agg(F.max("total").alias("total"), *picks)

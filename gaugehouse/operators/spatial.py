@@ -6,7 +6,7 @@ opened only where that leaves the answer in doubt.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,9 @@ PARENT = [f"parent_{axis}" for axis in AXES]
 # One cell with edges of 2^24 metres holds the whole globe.
 TOP_LEVEL = 24
 
+# A point whose neighbours lie within 2^3 metres is in a crowd, where any number may tie in whole metres.
+CROWD_LEVEL = 3
+
 # An opened cell is cut into this many parts along each axis. A power of two keeps the grids exactly nested.
 REFINEMENT = 4
 
@@ -44,32 +47,43 @@ def nearest(points: DataFrame, key: str, count: int) -> DataFrame:
     Distances are whole metres, and ties go to the lower key. The points are counted in grids of every size. Any
     cell that holds enough of them bounds how far its points need to look, and each then searches the grid whose
     cells match its tightest bound. Only points in sparse surroundings use a coarse grid, and a cell has room for
-    just a few of those around it, so the work stays linear however the points cluster.
+    just a few of those around it, so the work stays linear however the points cluster. Where points are so close
+    that rounding makes them tie, `_shortlists_in_crowds` takes over.
     """
     # Of the points at one position, only those with the lowest keys can be anybody's nearest.
-    candidates = _first_rows(points.select(key, *AXES), AXES, [key], count + 1)
-    size = "pow(2, level)"
-    pyramid = candidates.withColumn("level", F.expr(f"explode(sequence(0, {TOP_LEVEL}))")).withColumns(_cell(size))
+    candidates = _first_rows(points.select(F.col(key).alias("neighbour"), *AXES), AXES, ["neighbour"], count + 1)
+    candidates, size = materialize(candidates.drop("place")), "pow(2, level)"
+
+    def in_grids(levels: Iterable[int]) -> DataFrame:
+        listed = F.lit(list(levels)).cast("array<int>")
+        return candidates.withColumn("level", F.explode(listed)).withColumns(_cell(size))
+
+    pyramid = in_grids(range(TOP_LEVEL + 1))
     boxes = pyramid.groupBy("level", *CELL).agg(F.count("*").alias("entries"), *_box())
     enough = materialize(boxes.where(f"entries > {count} OR level = {TOP_LEVEL}"))
-    searches = (
+    searches = materialize(
         pyramid.join(enough, ["level", *CELL])
         .groupBy(*AXES)
         # The extra metre takes in the points that tie once distances are rounded.
         .agg((F.min(length(_TO_FAR_SIDE)) + 1).alias("reach"))
         .withColumn("level", F.expr(f"int(least(ceil(log2(reach)), {TOP_LEVEL}))"))
     )
+    levels = {row.level for row in searches.select("level").distinct().collect()}
+    open_levels = sorted(level for level in levels if level > CROWD_LEVEL)
     found = (
-        _cells_around(_spread_out(searches), "reach", size, CELL)
-        .join(_as_other(pyramid.drop("place"), keep=["level", *CELL]), ["level", *CELL])
+        _cells_around(_spread_out(searches.where(f"level > {CROWD_LEVEL}")), "reach", size, CELL)
+        .join(_as_other(in_grids(open_levels), keep=["level", *CELL, "neighbour"]), ["level", *CELL])
         .where(chord() <= F.col("reach"))
-        .select(*AXES, F.col(f"other_{key}").alias("neighbour"), arc_metres(chord()).alias("distance_m"))
+        .select(*AXES, "neighbour", arc_metres(chord()).alias("distance_m"))
     )
     shortlists = (
         _first_rows(found, AXES, ["distance_m", "neighbour"], count + 1)
         .groupBy(*AXES)
         .agg(F.expr("sort_array(collect_list(struct(distance_m, neighbour))) AS shortlist"))
     )
+    if len(open_levels) < len(levels):
+        in_crowds = _shortlists_in_crowds(searches.where(f"level <= {CROWD_LEVEL}"), candidates, count + 1)
+        shortlists = reduce(DataFrame.union, in_crowds, shortlists)
     return (
         points.join(materialize(shortlists), list(AXES))
         .selectExpr(key, f"posexplode(slice(filter(shortlist, entry -> entry.neighbour <> {key}), 1, {count}))")
@@ -77,37 +91,83 @@ def nearest(points: DataFrame, key: str, count: int) -> DataFrame:
     )
 
 
-def values_within(points: DataFrame, value: str, distance_m: int) -> DataFrame:
-    """For each position, the values of all points within a distance, its own included: x, y, z, value, `weight`.
+def _shortlists_in_crowds(searches: DataFrame, candidates: DataFrame, wanted: int) -> Iterator[DataFrame]:
+    """The `wanted` best candidates by distance and key for each position, from ever finer grids.
 
-    A row stands for `weight` points, and a value may come in several rows. A crowded cell that lies wholly
-    within reach contributes one row per distinct value, not one per point.
+    A cell offers only its lowest keys. Any other point in it is no nearer than its box and has a higher key than
+    those, so the cell is opened only if such a point could still get onto the shortlist.
+    """
+    size = 2.0**CROWD_LEVEL / REFINEMENT
+    visits = _cells_around(searches, "reach", f"{size * REFINEMENT}D", PARENT).select(*AXES, "reach", *PARENT)
+    standings = searches.select(*AXES, F.array().alias("shortlist"))
+    while True:
+        gridded = _with_parent(candidates.select("neighbour", *AXES).withColumns(_cell(f"{size}D")))
+        candidates = materialize(gridded.join(materialize(visits.select(PARENT).distinct()), PARENT, "left_semi"))
+        offers = _offers(visits, candidates, wanted).groupBy(*AXES, "reach")
+        offers = offers.agg(F.flatten(F.collect_list("offers")).alias("offers"), F.collect_list("rest").alias("rests"))
+        best = f"slice(array_distinct(sort_array(concat(shortlist, offers))), 1, {wanted})"
+        in_doubt = f"filter(rests, rest -> (rest.bound >= get(shortlist, {wanted - 1})) IS NOT TRUE).cell"
+        standings = standings.join(offers, list(AXES), "left").withColumn("offers", F.expr("nvl(offers, array())"))
+        standings = standings.withColumn("shortlist", F.expr(best)).withColumn("open", F.expr(in_doubt))
+        standings = materialize(standings.select(*AXES, "reach", "shortlist", "open"))
+        yield standings.where("open IS NULL OR size(open) = 0").select(*AXES, "shortlist")
+        visits = standings.selectExpr(*AXES, "reach", f"inline(open) AS ({', '.join(PARENT)})")
+        if visits.isEmpty():
+            return
+        standings, size = standings.where("size(open) > 0").select(*AXES, "shortlist"), size / REFINEMENT
+
+
+def _offers(visits: DataFrame, gridded: DataFrame, wanted: int) -> DataFrame:
+    """One row per search and cell in reach: the cell's `offers`, and a lower bound for the `rest` of it, if any."""
+    delegates = _first_rows(gridded, CELL, ["neighbour"], wanted).groupBy(CELL)
+    delegates = delegates.agg(F.collect_list(F.struct("neighbour", *AXES)).alias("delegates"))
+    boxes = gridded.groupBy(*PARENT, *CELL).agg(F.count("*").alias("entries"), *_box())
+    boxes = materialize(boxes.join(delegates, CELL))
+
+    def entry(chord_m: Column, neighbour: Column) -> Column:
+        return F.struct(arc_metres(chord_m).alias("distance_m"), neighbour.alias("neighbour"))
+
+    def offer(point: Column) -> Column:
+        return entry(F.sqrt(sum(F.pow(F.col(axis) - point[axis], 2) for axis in AXES)), point["neighbour"])
+
+    bound = entry(length(_TO_NEAR_SIDE), F.array_max("delegates.neighbour"))
+    rest = F.when(F.col("entries") > wanted, F.struct(bound.alias("bound"), F.struct(*CELL).alias("cell")))
+    met = _spread_out(visits).join(boxes, PARENT).where(length(_TO_NEAR_SIDE) <= F.col("reach"))
+    return met.select(*AXES, "reach", F.transform("delegates", offer).alias("offers"), rest.alias("rest"))
+
+
+def values_within(points: DataFrame, value: Column, distance_m: int) -> tuple[DataFrame, DataFrame]:
+    """For each position, the values of all points within a distance, its own included, as a union of parts.
+
+    Returns the unions (x, y, z, `part`) and the parts (`part`, `value`, and a number of points as `weight`). A cell
+    that lies wholly within reach is one part, which all positions around it share. The points of the small cells
+    on the rim are compared one by one, and make up a part of the position's own.
     """
     reach = chord_limit(distance_m)
-    entries = points.groupBy(*AXES, value).agg(F.count("*").alias("weight"))
-    size = reach / 2
-    searches = _cells_around(points.select(*AXES).distinct(), f"{reach}D", f"{size * REFINEMENT}D", PARENT)
-    parts = []
+    entries = points.groupBy(*AXES, value.alias("value")).agg(F.count("*").alias("weight"))
+    size, positions = reach / 2, points.select(*AXES).distinct()
+    searches = _cells_around(positions, f"{reach}D", f"{size * REFINEMENT}D", PARENT)
+    own_part = F.array(*AXES).alias("part")
+    unions, parts = [positions.select(*AXES, own_part)], []
     while True:
         gridded = entries.withColumns(_cell(f"{size}D"))
         boxes = materialize(_with_parent(gridded.groupBy(CELL).agg(F.count("*").alias("entries"), *_box())))
         treatment = (
-            F.when(F.col("entries") <= LEAF_ENTRIES, "compare")
-            .when(length(_TO_FAR_SIDE) < reach, "take")
+            F.when(length(_TO_FAR_SIDE) < reach, "take")
+            .when(F.col("entries") <= LEAF_ENTRIES, "compare")
             .otherwise("open")
         )
         met = searches.join(boxes, PARENT).where(length(_TO_NEAR_SIDE) < reach)
-        met = met.select(*AXES, *CELL, treatment.alias("treatment"))
-        crowded = not boxes.where(F.col("entries") > LEAF_ENTRIES).isEmpty()
-        if crowded:
-            met = materialize(met)
-            histograms = materialize(gridded.groupBy(*CELL, value).agg(F.sum("weight").alias("weight")))
-            parts.append(_spread_out(met.where("treatment = 'take'")).join(histograms, CELL))
-        leaves = _as_other(gridded, keep=[*CELL, value, "weight"])
-        parts.append(met.where("treatment = 'compare'").join(leaves, CELL).where(chord() < reach))
+        met = materialize(met.select(*AXES, *CELL, treatment.alias("treatment")))
+        shared_part = F.array(F.lit(size), *CELL).alias("part")
+        unions.append(met.where("treatment = 'take'").select(*AXES, shared_part))
+        parts.append(gridded.select(shared_part, "value", "weight"))
+        leaves = _as_other(gridded, keep=[*CELL, "value", "weight"])
+        compared = met.where("treatment = 'compare'").join(leaves, CELL).where(chord() < reach)
+        parts.append(compared.select(own_part, "value", "weight"))
         searches = met.where("treatment = 'open'").select(*AXES, *CELL).toDF(*AXES, *PARENT)
-        if not crowded or searches.isEmpty():
-            return reduce(DataFrame.union, (part.select(*AXES, value, "weight") for part in parts))
+        if searches.isEmpty():
+            return materialize(reduce(DataFrame.union, unions)), materialize(reduce(DataFrame.union, parts))
         size /= REFINEMENT
 
 

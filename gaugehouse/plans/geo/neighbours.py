@@ -13,7 +13,7 @@ from gaugehouse.clock import DEFAULT_AS_OF
 from gaugehouse.functions.numbers import unrounded_mean, weighted_mean
 from gaugehouse.functions.sphere import AXES, EARTH_RADIUS_M, arc_metres, chord, position
 from gaugehouse.operators.periods import measured
-from gaugehouse.operators.ranks import values_at_ranks
+from gaugehouse.operators.ranks import select_in_unions
 from gaugehouse.operators.spatial import nearest, placed, values_within
 from gaugehouse.plans.insights.temperature import week_averages
 from gaugehouse.schemas import DATE, FACTS, INSTANT, STATIONS
@@ -57,16 +57,10 @@ def neighbour_temperature_check(
     """
     stations = materialize(_placed_averages(Warehouse(spark, data_dir), as_of))
     lower, upper = "total div 2", "(total + 1) div 2"
-    middles = values_at_ranks(
-        values_within(stations, "avg_temperature", distance_m),
-        AXES,
-        "avg_temperature",
-        F.col("weight"),
-        lower=lower,
-        after_lower=f"{lower} + 1",
-        upper=upper,
-        after_upper=f"{upper} + 1",
-    )
+    ranks = {"lower": lower, "after_lower": f"{lower} + 1", "upper": upper, "after_upper": f"{upper} + 1"}
+    in_hundredths = values_within(stations, F.expr("int(avg_temperature * 100)"), distance_m)
+    in_degrees = {name: F.expr(f"CAST({name} AS decimal(5,0)) * 0.01") for name in ranks}
+    middles = select_in_unions(*in_hundredths, AXES, **ranks).withColumns(in_degrees)
     without_own = " + ".join(f"IF({rank} < avg_temperature, {rank}, after_{rank})" for rank in ("lower", "upper"))
     median = f"IF(total > {min_neighbours}, CAST(({without_own}) / 2 AS decimal(6,3)), NULL)"
     return (

@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugehouse.catalog import equivalent_sql, jobs
-from gaugehouse.operators.spatial import placed, values_within
+from gaugehouse.operators import spatial
+from gaugehouse.operators.spatial import nearest, placed, values_within
 from gaugehouse.schemas import FACTS, STATIONS
 from tests.support import assert_same_rows, sql_result, write_table
 
@@ -20,6 +22,8 @@ def crowded_dir(tmp_path_factory):
     places = [
         *cloud(300, 0, 0, 0),
         *cloud(60, 10, 10, 0.00003),
+        *cloud(200, 11, 10, 0.000008),
+        *cloud(200, 12, 10, 0.0001),
         # Two tight sites about 5 km apart, and a third about 50 km from the first.
         *cloud(150, 40, 20, 0.0005),
         *cloud(150, 40.0454, 20, 0.0005),
@@ -30,7 +34,8 @@ def crowded_dir(tmp_path_factory):
     rng.shuffle(places)
     folder = tmp_path_factory.mktemp("crowded")
     write_table(folder, STATIONS, [(key, f"S{key}", None, None, *place) for key, place in enumerate(places)])
-    write_table(folder, FACTS, [(key, "01-25", rng.randrange(150) / 10) for key in range(len(places))])
+    temperatures = (rng.randrange(-150, 150) / rng.choice([1, 100]) for _ in places)
+    write_table(folder, FACTS, [(key, "01-25", temperature) for key, temperature in enumerate(temperatures)])
     return folder
 
 
@@ -47,10 +52,18 @@ def test_two_stations_on_opposite_sides_of_the_globe_find_each_other(spark, tmp_
     assert sorted(found.collect()) == [(1, 1, 2, 20_015_087), (2, 1, 1, 20_015_087)]
 
 
-def test_a_dense_site_is_not_expanded_into_pairs(spark):
-    count = 3_000
-    stations = spark.range(count).selectExpr("45 + id / 1e6 AS latitude", "7 AS longitude", "id % 5 AS value")
-    found = values_within(placed(stations), "value", 50_000)
-    produced, represented = found.selectExpr("count(*)", "sum(weight)").first()
-    assert represented == count * count
-    assert produced < 20 * count
+@pytest.mark.parametrize("count", [3_000, 6_000])
+def test_a_dense_site_with_all_distinct_values_is_not_expanded_into_pairs(spark, count):
+    stations = spark.range(count).selectExpr("id", "45 + rand(1) / 4 AS latitude", "7 + rand(2) / 3 AS longitude")
+    unions, parts = values_within(placed(stations), F.col("id"), 50_000)
+    assert unions.join(parts.groupBy("part").sum("weight"), "part").agg(F.sum("sum(weight)")).first()[0] == count**2
+    assert unions.count() + parts.count() < 30 * count
+
+
+@pytest.mark.parametrize("count", [3_000, 6_000])
+def test_stations_under_a_metre_apart_are_not_expanded_into_pairs(spark, monkeypatch, count):
+    offers, joined = spatial._offers, []
+    monkeypatch.setattr(spatial, "_offers", lambda *arguments: joined.append(offers(*arguments)) or joined[-1])
+    stations = spark.range(count).selectExpr("id", "45 + rand(1) / 1e5 AS latitude", "7 + rand(2) / 1e5 AS longitude")
+    assert nearest(placed(stations), "id", 3).where("distance_m = 0").count() == 3 * count
+    assert 0 < sum(rows.count() for rows in joined) < 60 * count
