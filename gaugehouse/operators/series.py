@@ -23,9 +23,6 @@ SEGMENT = "_segment"
 MAX_ROWS_SETTING = "spark.gaugehouse.series.maxRows"
 DEFAULT_MAX_ROWS = 100_000
 
-# Only the longest series are cut, which bounds the list of their keys. Any other holds under 0.1% of the rows.
-MAX_LONG_SERIES = 1_000
-
 # Segments are dealt to the shuffle partitions by hash, and several for each evens out the luck of the draw.
 SEGMENTS_PER_PARTITION = 6
 
@@ -43,7 +40,7 @@ class Series:
     segmented: DataFrame
     key: str
     order: tuple[str, ...]
-    long_keys: tuple
+    is_cut: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: str = "station_sk", order: Sequence[str] = (INSTANT,)) -> "Series":
@@ -55,14 +52,16 @@ class Series:
         """
         spark = rows.sparkSession
         limit = int(spark.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        sizes = dict(rows.groupBy(key).count().where(f"count > {limit}").orderBy(F.desc("count")).take(MAX_LONG_SERIES))
+        long = rows.groupBy(key).count().where(f"count > {limit}")
         whole = rows.withColumn(SEGMENT, F.lit(None).cast("int"))
-        if not sizes:
-            return cls(whole, key, tuple(order), ())
-        is_long = F.col(key).isin(*sizes)
-        segments = SEGMENTS_PER_PARTITION * min(shuffle_partitions(spark), math.ceil(sum(sizes.values()) / limit))
-        cut = rows.where(is_long).repartitionByRange(segments, key, *order).withColumn(SEGMENT, F.spark_partition_id())
-        return cls(whole.where(~is_long).union(materialize(cut)), key, tuple(order), tuple(sizes))
+        if long.isEmpty():
+            return cls(whole, key, tuple(order), False)
+        long = materialize(long.toDF("_long_key", "count"))
+        is_long = F.col(key) == F.col("_long_key")
+        parts = min(shuffle_partitions(spark), math.ceil(long.agg(F.sum("count")).first()[0] / limit))
+        cut = rows.join(long, is_long, "left_semi").repartitionByRange(SEGMENTS_PER_PARTITION * parts, key, *order)
+        cut = materialize(cut.withColumn(SEGMENT, F.spark_partition_id()))
+        return cls(whole.join(long, is_long, "left_anti").union(cut), key, tuple(order), True)
 
     @property
     def rows(self) -> DataFrame:
@@ -89,7 +88,7 @@ class Series:
         wanted = [(name, source, F.lag, F.max_by) for name, source in (previous or {}).items()]
         wanted += [(name, source, F.lead, F.min_by) for name, source in (following or {}).items()]
         own = {name: shift(source).over(inside) for name, source, shift, _ in wanted}
-        if not self.long_keys:
+        if not self.is_cut:
             return replace(self, segmented=self.segmented.withColumns(own))
         at_border = {f"_border_{name}": shift(self.order[0]).over(inside).isNull() for name, _, shift, _ in wanted}
         stitched = self._stitch(
@@ -111,7 +110,7 @@ class Series:
         inside = inside.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         across = across.rowsBetween(Window.unboundedPreceding, -1)
         own = {name: function(value).over(inside) for name, value in values.items()}
-        if not self.long_keys:
+        if not self.is_cut:
             return replace(self, segmented=self.segmented.withColumns(own))
         stitched = self._stitch(
             own,
@@ -123,15 +122,15 @@ class Series:
     def with_lower_median(self, name: str, value: str) -> "Series":
         """Add to every row the lower median of an integer column over its whole series, ignoring nulls.
 
-        For the series that were cut it comes from a histogram, of which one row per series is broadcast.
+        For the series that were cut it comes from a histogram.
         """
         whole = Window.partitionBy(*self._partition)
         own = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})").over(whole).cast("bigint")
         rows = self.segmented.withColumn(name, own)
-        if self.long_keys:
+        if self.is_cut:
             values = self.long_rows().where(F.isnotnull(value))
             medians = values_at_ranks(values, [self.key], value, F.lit(1), _median="(total + 1) div 2")
-            rows = rows.join(F.broadcast(medians.drop("total")), self.key, "left")
+            rows = rows.join(materialize(medians.drop("total")), self.key, "left")
             rows = rows.withColumn(name, F.coalesce("_median", name)).drop("_median")
         return replace(self, segmented=rows)
 
@@ -141,7 +140,7 @@ class Series:
 
     @property
     def _partition(self) -> list[str]:
-        return [self.key, SEGMENT] if self.long_keys else [self.key]
+        return [self.key, SEGMENT] if self.is_cut else [self.key]
 
     def _windows(self, backwards: bool = False) -> tuple[WindowSpec, WindowSpec]:
         """The order of the rows in a segment, and of the segments in a series."""
@@ -156,13 +155,13 @@ class Series:
     ) -> DataFrame:
         """Combine what each row sees in its own segment with what is carried over from the others.
 
-        What is broadcast has one row per segment: a few for each shuffle partition, however many rows there are.
+        The join is on the columns that the window has partitioned the rows by, so it shuffles them no further.
         """
         names = {name: f"_carried_{name}" for name in carried}
         borders = self.long_rows().groupBy(self.key, SEGMENT).agg(*(carried[n].alias(names[n]) for n in names))
         return (
             self.segmented.withColumns(own)
-            .join(F.broadcast(borders), [self.key, SEGMENT], "left")
+            .join(borders, [self.key, SEGMENT], "left")
             .withColumns({name: combine(name, F.col(names[name])) for name in names})
             .drop(*names.values())
         )

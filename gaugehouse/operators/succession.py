@@ -9,11 +9,15 @@ A busy station's backlog is too long for one task, so it is cut into segments an
 1. Every segment is condensed into *shortcuts*, moves that lead from each mark with which it might begin straight
    to the mark with which it then ends. Playing only the shortcuts gives the true first mark of every segment.
 2. All segments are played side by side from those marks.
+
+Usually only a few shortcuts can apply, and one task plays them. If a station has too many for that, neighbouring
+segments are combined in pairs, then pairs of pairs and so on, and the marks are handed back down that tree.
 """
 
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 from operator import neg
 
 import pyarrow as pa
@@ -23,6 +27,9 @@ from pyspark.sql import functions as F
 from gaugehouse.clock import MARK_STEP, micros
 from gaugehouse.operators.series import SEGMENT, Series
 from gaugehouse.schemas import MARK, RESPONSE_ORDER
+from gaugehouse.session import materialize
+
+MAX_SHORTCUTS_IN_SEQUENCE = 1_000_000
 
 _SEGMENT_KEY = ["station_sk", SEGMENT]
 _MOVE = {"_above": "bigint", "_up_to": "bigint", "_opens": "boolean", "_target": "bigint"}
@@ -30,6 +37,7 @@ _SHORTCUT = {"station_sk": "bigint", SEGMENT: "int", "_turn": "int", **_MOVE}
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}
 
 _BEFORE_ALL_TIME = -(2**62)
+_NO_MARK = _BEFORE_ALL_TIME - 1
 
 
 def follow_marks(runs: DataFrame) -> DataFrame:
@@ -51,9 +59,8 @@ def follow_marks(runs: DataFrame) -> DataFrame:
     )
     series = Series.of(moves, order=RESPONSE_ORDER)
     moves = series.segmented
-    if series.long_keys:
-        # One row per segment, of which there are a few for each shuffle partition.
-        entries = F.broadcast(_entry_marks(series.long_rows()))
+    if series.is_cut:
+        entries = materialize(_entry_marks(series.long_rows()))
         moves = moves.join(entries, _SEGMENT_KEY, "left").withColumn("_entry", F.coalesce("_reached", "_entry"))
     return _play(moves, _SEGMENT_KEY, RESPONSE_ORDER).selectExpr(
         *runs.columns,
@@ -62,6 +69,26 @@ def follow_marks(runs: DataFrame) -> DataFrame:
     )
 
 
+def follow_unblocked_marks(runs: DataFrame, first_start: datetime) -> DataFrame:
+    """`response_id`, `station_sk` and `window_start` of the runs that load, where none is blocked and all start alike.
+
+    The mark is then less than a second behind the newest reading so far, and only a run with a newer one can move
+    it. So a running maximum settles a station, unless two such runs lie under a second apart and need the fold.
+    """
+    step = f"INTERVAL {micros(MARK_STEP)} MICROSECONDS"
+    runs = runs.withColumns({"first_start": F.lit(first_start), "blocked_at": F.lit(None).cast("timestamp")})
+    in_reach = materialize(runs.where(f"newest_at >= coalesce({MARK} + {step}, first_start)"))
+    so_far = Series.of(in_reach, order=RESPONSE_ORDER).with_running("max", {"_newest": "newest_at"}, inclusive=False)
+    advances = materialize(so_far.rows.where("_newest IS NULL OR newest_at > _newest"))
+    hurried = advances.where(f"newest_at < _newest + {step}").select("station_sk")
+    played = advances.withColumn("window_start", F.expr(f"coalesce(greatest({MARK}, _newest) + {step}, first_start)"))
+    if not hurried.isEmpty():
+        hurried = materialize(hurried.distinct())
+        folded = follow_marks(advances.join(hurried, "station_sk", "left_semi")).drop("mark_after")
+        played = played.join(hurried, "station_sk", "left_anti").unionByName(folded)
+    return played.where("newest_at >= window_start").select("response_id", "station_sk", "window_start")
+
+
 def _entry_marks(moves: DataFrame) -> DataFrame:
     """The mark that has been `_reached` when each segment begins."""
     # That mark is no later than the newest earlier reading, and has passed the range of every earlier move that
@@ -74,17 +101,67 @@ def _entry_marks(moves: DataFrame) -> DataFrame:
         F.greatest(F.lit(_BEFORE_ALL_TIME), stored - 1, F.max(F.max(passed)).over(earlier)).alias("floor"),
         F.greatest(stored, F.max(F.max("_target")).over(earlier)).alias("ceiling"),
     )
-    shortcuts = (
+    shortcuts = materialize(
         moves.select(*_SEGMENT_KEY, *RESPONSE_ORDER, *_MOVE)
         .groupBy(_SEGMENT_KEY)
         .applyInArrow(_condense, ", ".join(f"{name} {sql_type}" for name, sql_type in _SHORTCUT.items()))
-        .join(F.broadcast(bounds), _SEGMENT_KEY)
+        .join(bounds, _SEGMENT_KEY)
         .where("_above = _up_to OR (_up_to > floor AND _above < ceiling)")
     )
+    if not shortcuts.groupBy("station_sk").count().where(F.col("count") > MAX_SHORTCUTS_IN_SEQUENCE).isEmpty():
+        return _entry_marks_by_pairs(shortcuts)
     played = _play(shortcuts, ["station_sk"], [SEGMENT, "_turn"])
     return played.groupBy(_SEGMENT_KEY).agg(F.min_by("_before", "_turn").alias("_reached"))
 
 
+def _entry_marks_by_pairs(shortcuts: DataFrame) -> DataFrame:
+    """`_entry_marks` in a number of distributed steps that is the logarithm of the number of segments.
+
+    A node of the tree is a step function: the marks from `_from` up to its next row become `_final`, or stay as they
+    are where that is null. Having no mark is taken as a mark below all others.
+    """
+    ranges = shortcuts.where("_above < _up_to OR _opens").selectExpr(
+        "station_sk",
+        f"{SEGMENT} AS _node",
+        f"inline(array(struct(IF(_opens, {_NO_MARK}, _above + 1) AS _from, _target AS _final),"
+        f" struct(IF(_opens, {_NO_MARK}, _up_to) + 1 AS _from, bigint(NULL) AS _final)))",
+    )
+    levels = [materialize(ranges.groupBy("station_sk", "_node", "_from").agg(F.max("_final").alias("_final")))]
+    for _ in range(1, shortcuts.agg(F.max(SEGMENT)).first()[0].bit_length()):
+        levels.append(materialize(_combine_pairs(levels[-1])))
+
+    entries = shortcuts.selectExpr("station_sk", "0 AS _node", f"coalesce(_entry, {_NO_MARK}) AS _mark").distinct()
+    for height, steps in reversed(list(enumerate(levels))):
+        firsts = entries.withColumn("_node", 2 * F.col("_node"))
+        seconds = firsts.join(steps, ["station_sk", "_node"], "left").groupBy("station_sk", F.expr("_node + 1"))
+        left_behind = F.expr("coalesce(max_by(_final, IF(_from <= _mark, _from, NULL)), max(_mark))")
+        both = firsts.union(seconds.agg(left_behind))
+        # Only the nodes that hold a segment of the station are followed further down.
+        occupied = shortcuts.selectExpr("station_sk", f"shiftright({SEGMENT}, {height}) AS _node").distinct()
+        entries = materialize(both.join(occupied, ["station_sk", "_node"], "left_semi"))
+    return entries.selectExpr("station_sk", f"_node AS {SEGMENT}", f"nullif(_mark, {_NO_MARK}) AS _reached")
+
+
+def _combine_pairs(steps: DataFrame) -> DataFrame:
+    """For the nodes 2n and 2n + 1, the function of node n: the first and then the second."""
+    sides = steps.selectExpr(
+        "struct(station_sk, shiftright(_node, 1) AS _node) AS _pair", "_from", "_node % 2 = 0 AS _is_first", "_final"
+    )
+    step = F.struct("_from", "_final")
+    in_force = {"_first": F.when(F.col("_is_first"), step), "_second": F.when(~F.col("_is_first"), step)}
+
+    # Each result of the first function is sorted in among the steps of the second, to see where that leads it.
+    placed = sides.withColumn("_at", F.expr("IF(_is_first, coalesce(_final, _from), _from)"))
+    looked_up = Series.of(placed, "_pair", ["_at", "_is_first", "_from"]).with_running("max", in_force).rows
+    onward = F.expr("IF(_is_first AND _final IS NOT NULL, coalesce(_second._final, _final), _final)")
+    followed = materialize(looked_up.select("_pair", "_from", "_is_first", onward.alias("_final")))
+
+    # Where the first function leaves a mark alone, the second decides.
+    overlaid = Series.of(followed, "_pair", ["_from", "_is_first"]).with_running("max", in_force).rows
+    final = F.expr("max_by(coalesce(_first._final, _second._final), _is_first) AS _final")
+    return overlaid.select("*", "_pair.*").groupBy("station_sk", "_node", "_from").agg(final)
+
+
 def _condense(key: tuple[pa.Scalar, ...], segment: pa.Table) -> pa.Table:
     """The shortcuts of one segment, ordered so that none can apply to the result of another.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugehouse.operators import components, succession
 from gaugehouse.operators.merge import apply_updates, fill_keys, upsert
 from gaugehouse.operators.series import MAX_ROWS_SETTING, SEGMENT, Series
-from gaugehouse.operators.succession import follow_marks
+from gaugehouse.operators.succession import follow_marks, follow_unblocked_marks
 from gaugehouse.schemas import INSTANT, MARK
 from tests.support import assert_same_rows, at, rows
 
@@ -35,7 +35,7 @@ def readings(spark):
 
 def test_cut_series_give_the_results_of_a_plain_window(readings, cut_series):
     series = Series.of(readings)
-    assert series.long_keys == (1,)
+    assert rows(series.long_rows().select("station_sk").distinct()) == [(1,)]
     found = (
         series.with_neighbours({"before": "value"}, {"after": "value"})
         .with_running("sum", {"total": "value"})
@@ -86,9 +86,16 @@ def test_marks_follow_the_runs_one_by_one(spark, setting, limit):
     assert rows(follow_marks(runs), "response_id", "window_start", "mark_after") == expected
 
 
-def test_marks_follow_runs_that_are_empty_blocked_and_out_of_order(spark, setting):
+@pytest.mark.parametrize("in_pairs", [False, True])
+def test_marks_follow_runs_that_are_empty_blocked_and_out_of_order(spark, setting, monkeypatch, in_pairs):
     setting(MAX_ROWS_SETTING, 10)
     setting("spark.sql.shuffle.partitions", 32)
+    if in_pairs:
+        by_pairs = succession._entry_marks_by_pairs
+        monkeypatch.setattr(succession, "MAX_SHORTCUTS_IN_SEQUENCE", 0)
+        monkeypatch.setattr(
+            succession, "_entry_marks_by_pairs", lambda rows: setting(MAX_ROWS_SETTING, 1000) or by_pairs(rows)
+        )
     rng, origin = random.Random(8), at("01-30")
     records, expected = [], []
     for station in range(30):
@@ -108,6 +115,30 @@ def test_marks_follow_runs_that_are_empty_blocked_and_out_of_order(spark, settin
     assert rows(follow_marks(runs), "response_id", "window_start", "mark_after") == expected
 
 
+def test_unblocked_runs_need_the_fold_only_where_readings_are_under_a_second_apart(spark, monkeypatch):
+    rng, origin = random.Random(3), at("01-30")
+    records, expected = [], []
+    for station in range(8):
+        mark = stored_mark = [None, origin + 9 * SECOND][station % 2]
+        for turn in range(50):
+            newest = origin + (turn + rng.randrange(-5, 5)) * SECOND * (0.7 if station < 2 else 1)
+            start = mark + SECOND if mark else origin
+            if newest >= start:
+                expected.append((len(records), station, start))
+                mark = newest
+            records.append((station, origin, len(records), stored_mark, None, newest, None))
+    folded = []
+    monkeypatch.setattr(succession, "follow_marks", lambda runs: folded.append(runs) or follow_marks(runs))
+    assert rows(follow_unblocked_marks(spark.createDataFrame(records, RUN_COLUMNS), origin)) == expected
+    assert set(rows(folded[0], "station_sk")) == {(0,), (1,)}
+
+
+def test_every_long_series_is_cut_however_many_there_are(spark, setting):
+    setting(MAX_ROWS_SETTING, 2)
+    many = spark.range(4500).selectExpr("id % 1500 AS station_sk", f"timestamp_seconds(id) AS {INSTANT}")
+    assert Series.of(many).long_rows().count() == 4500
+
+
 def test_only_a_small_share_of_a_fast_backlog_is_played_in_sequence(spark, setting, monkeypatch):
     play, in_sequence = succession._play, []
 
