@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.numbers import unrounded_mean
 from gaugehouse.operators.periods import measured
+from gaugehouse.operators.series import Series
 from gaugehouse.operators.spatial import nearest, placed
 from gaugehouse.schemas import DATE, FACTS, INSTANT, STATIONS
 from gaugehouse.session import concurrently, materialize
@@ -25,7 +26,6 @@ MIN_READINGS = 4
 MIN_HOURS = 12
 
 MIN_NEIGHBOURS = 2
-MAX_SCORE = 100
 
 
 def sensor_anomaly_scores(
@@ -39,7 +39,8 @@ def sensor_anomaly_scores(
     - `shift`: the day's mean stands unusually to the neighbours' (weather moves them all, a fault moves one);
     - `bias`: the station stands far from its neighbours on most days, as with a wrong unit;
     - `level`: the mean is unusual for the station and there are no neighbours to ask;
-    - `spiky` or `flat`: the day's range is unusually wide or narrow for the station.
+    - `spiky` or `flat`: the day's range is unusually wide or narrow for the station. A value that never changes
+      counts the more, the longer it lasts and the more the station's temperature usually moves.
     """
     warehouse = Warehouse(spark, data_dir)
     days, nearby = concurrently(
@@ -56,12 +57,14 @@ def sensor_anomaly_scores(
     compared = days.join(around, ["station_sk", DATE], "left").withColumn(
         "offset", F.expr("mean_temperature - neighbour_temperature")
     )
+    # If each hour repeats the value only by a chance that falls with the usual range, this many deviations are as rare.
+    stuck = "IF(log_range = 0, sqrt(2 * hours * (1 + usual_log_range)), 0)"
     signals = f"""array(
         struct(IF(is_full, abs(offset_score), NULL) AS score, 'shift' AS signal),
         struct(abs(usual_offset) / {BIAS_SIGMA} AS score, 'bias' AS signal),
         struct(IF(is_full AND offset IS NULL, abs(mean_temperature_score), NULL) AS score, 'level' AS signal),
         struct(log_range_score AS score, 'spiky' AS signal),
-        struct(IF(is_full, IF(log_range = 0, {MAX_SCORE}, -log_range_score), NULL) AS score, 'flat' AS signal),
+        struct(IF(is_full, {stuck} - log_range_score, NULL) AS score, 'flat' AS signal),
         struct(0D AS score, 'none' AS signal))"""
     scored = materialize(
         _with_robust_scores(compared)
@@ -72,7 +75,7 @@ def sensor_anomaly_scores(
             "readings",
             "mean_temperature",
             "neighbour_temperature",
-            f"round(least(strongest.score, {MAX_SCORE}), 2) AS anomaly_score",
+            "round(strongest.score, 4) AS anomaly_score",
             "strongest.signal",
         )
     )
@@ -87,6 +90,7 @@ def _station_days(facts: DataFrame) -> DataFrame:
         .groupBy("station_sk", F.to_date(INSTANT).alias(DATE))
         .agg(
             F.count("*").alias("readings"),
+            F.expr(f"(unix_seconds(max({INSTANT})) - unix_seconds(min({INSTANT}))) / 3600 AS hours"),
             F.expr(is_full).alias("is_full"),
             unrounded_mean("temperature").alias("mean_temperature"),
             F.expr("log1p(max(temperature) - min(temperature)) AS log_range"),
@@ -110,8 +114,8 @@ def _with_robust_scores(days: DataFrame) -> DataFrame:
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Add the rank from the highest score down. Only the at most 10,001 possible scores are sorted and broadcast."""
-    higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum(F.count("*")).over(higher), F.lit(0)) + 1
-    ranks = scored.groupBy("anomaly_score").agg(rank.alias("anomaly_rank"))
-    return scored.join(F.broadcast(ranks), "anomaly_score").select(*scored.columns, "anomaly_rank")
+    """Add the rank from the highest score down. Many distinct scores are cut into ranges, each with its offset."""
+    counts = scored.groupBy("anomaly_score").count().selectExpr("*", "0 AS everything", "-anomaly_score AS lowness")
+    higher = Series.of(counts, "everything", ["lowness"]).with_running("sum", {"higher": "count"}, inclusive=False)
+    ranks = materialize(higher.rows.selectExpr("anomaly_score", "zeroifnull(higher) + 1 AS anomaly_rank"))
+    return scored.join(ranks, "anomaly_score").select(*scored.columns, "anomaly_rank")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,11 @@ from gaugehouse.sources.warehouse import Warehouse
 FEATURES = ("mean_temperature", "sd_temperature", "mean_wind_speed", "mean_humidity")
 
 STATIONS_PER_TASK = 250_000
-MAX_ITERATIONS = 300
 MAX_STARTS = 10
 
+# A fit that has not settled within one of these numbers of iterations is given the next, and fails after the last.
+ITERATION_BUDGETS = (300, 3_000)
+
 # Centres that move less than this many standard deviations in an iteration have settled.
 TOLERANCE = 0.005
 
@@ -65,9 +67,18 @@ def _k_means(points: DataFrame, clusters: int, tasks: int) -> DataFrame:
     points = points.withColumn("point", array_to_vector("point"))
     # The first centres are drawn task by task, so the same seed gives the same clusters only on the same layout.
     laid_out = points.repartition(tasks, "station_sk").sortWithinPartitions("station_sk")
-    k_means = KMeans(featuresCol="point", predictionCol="cluster_id", k=clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    k_means = KMeans(featuresCol="point", predictionCol="cluster_id", k=clusters, tol=TOLERANCE)
     for seed in range(MAX_STARTS):
-        model = k_means.setSeed(seed).fit(laid_out)
+        model = _settled(k_means.setSeed(seed), laid_out)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points)
     raise RuntimeError(f"None of {MAX_STARTS} starts of k-means filled all {clusters} clusters.")
+
+
+def _settled(k_means: KMeans, points: DataFrame) -> KMeansModel:
+    """A fit that has ended because its centres stopped moving."""
+    for budget in ITERATION_BUDGETS:
+        model = k_means.setMaxIter(budget).fit(points)
+        if model.summary.numIter < budget:
+            return model
+    raise RuntimeError(f"The centres of k-means have not settled after {ITERATION_BUDGETS[-1]} iterations.")

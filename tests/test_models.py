@@ -175,6 +175,25 @@ def test_planted_faults_rank_first_and_a_cold_snap_is_no_fault(spark, tmp_path):
     assert all(row.anomaly_rank == 1 + sum(o.anomaly_score > row.anomaly_score for o in scores) for row in scores)
 
 
+def test_scores_have_no_ceiling_and_a_longer_standstill_ranks_higher(spark, tmp_path, cut_series):
+    def temperature(day: int, hour: int) -> float:
+        return {3: 900 + hour / 4, 4: 500 + hour / 4, 5: 10, 6: 10}.get(day, 10 + hour / 4 + day / 100)
+
+    write_table(tmp_path, STATIONS, [(1, "A")])
+    hours = [(day, hour) for day in range(1, 31) for hour in range(13 if day == 6 else 24)]
+    write_table(tmp_path, FACTS, [(1, f"01-{day:02} {hour:02}:00", temperature(day, hour)) for day, hour in hours])
+    ranked = rows(sensor_anomaly_scores(spark, tmp_path), "anomaly_rank", "observation_date", "anomaly_score")
+    assert [(rank, day.day) for rank, day, _ in ranked[:4]] == [(1, 3), (2, 4), (3, 5), (4, 6)]
+    assert ranked[1][2] > 100
+    assert all(rank == 1 + sum(other > score for *_, other in ranked) for rank, _, score in ranked)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr("gaugehouse.plans.models.climates.ITERATION_BUDGETS", (1, 2))
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_station_climates(spark, medium_dir)
+
+
 def test_stand_ins_beat_the_station_mean_on_days_that_are_held_out(spark, medium_dir, tmp_path):
     held_out = "day(observation_timestamp) % 7 = station_sk % 7"
     write_table(tmp_path, STATIONS, rows(sql_result("FROM dim_station", medium_dir)))
