@@ -8,9 +8,7 @@ from datetime import datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugehouse.functions.numbers import exact_sum
 from gaugehouse.operators.constraints import STATION_RULES, first_broken
 from gaugehouse.operators.periods import during
 from gaugehouse.plans.ingest.observations import stored_extents
@@ -91,17 +89,8 @@ def publish(
 
 def published_stations(database: Database) -> DataFrame:
     """Each station in the database with control totals of its facts there."""
-    totals = (
-        database.facts()
-        .groupBy("station_sk")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.max(INSTANT).alias("newest_fact_at"),
-            exact_sum("temperature").cast("decimal(20,2)").alias("temperature_sum"),
-        )
-    )
     stations = database.stations().select("station_sk", "station_id", "station_name", MARK)
-    return stations.join(totals, "station_sk", "left").fillna(0, "fact_rows")
+    return stations.join(database.fact_totals(), "station_sk", "left").fillna(0, "fact_rows")
 
 
 def publish_to_database(
@@ -112,6 +101,7 @@ def publish_to_database(
     properties: Mapping[str, str] | None = None,
     since: datetime | None = None,
     passes: int = 2,
+    connections: int = 8,
 ) -> DataFrame:
     """Publish the star schema to a database with its constraints, and return control totals read from there.
 
@@ -121,7 +111,8 @@ def publish_to_database(
     """
     warehouse = Warehouse(spark, data_dir)
     url = database_url or spark.conf.get(DATABASE_URL_SETTING, None)
-    with nullcontext(Database(spark, url, properties)) if url else in_process_database(spark) as database:
+    target = nullcontext(Database(spark, url, properties, connections)) if url else in_process_database(spark)
+    with target as database:
         for _ in range(passes):
             publish(warehouse.read(STATIONS), warehouse.read(FACTS), database, since)
         return materialize(published_stations(database))
