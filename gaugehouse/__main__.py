@@ -43,12 +43,14 @@ def setting(text: str) -> tuple[str, str]:
 # How a job's parameter is read, by its declared type. Parameters of other types can be given only from Python.
 _READERS = {
     int: int,
+    int | None: int,
     float: float,
     str: str,
     str | None: str,
     datetime: datetime.fromisoformat,
     datetime | None: datetime.fromisoformat,
     timedelta: duration,
+    timedelta | None: duration,
 }
 
 

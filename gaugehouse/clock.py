@@ -2,8 +2,8 @@
 
 from datetime import UTC, datetime, timedelta
 
-# Jobs never read the wall clock themselves, so a run can be repeated. This is the clock of a job that is
-# given none; the command line passes the current time instead.
+# The clock of a job on stored tables that is given none, so that its run can be repeated. Jobs on a live source take
+# the current time instead, and so does the command line.
 DEFAULT_AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 
 # How far back a station's first load and the wind insight reach.

@@ -39,7 +39,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def count_warnings(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
-    """How many rows of each requested id meet each named SQL condition, where any do."""
-    counts = [F.count_if(F.expr(condition)).alias(warning) for warning, condition in conditions.items()]
+    """How often each requested id gets each warning, where at all. A row's SQL gives a condition or a count."""
+    counts = [F.expr(f"sum(bigint({condition})) AS {warning}") for warning, condition in conditions.items()]
     by_id = rows.groupBy("requested_id").agg(*counts)
     return by_id.unpivot("requested_id", list(conditions), "warning", "occurrences").where("occurrences > 0")

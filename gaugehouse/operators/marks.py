@@ -23,7 +23,18 @@ def window_start(as_of: datetime) -> Column:
     return F.coalesce(after_mark(), F.lit(lookback_start(as_of)))
 
 
+def newest_instants(readings: DataFrame) -> DataFrame:
+    """The key of each station's newest reading."""
+    return readings.groupBy("station_sk").agg(F.max(INSTANT).alias(INSTANT))
+
+
 def raise_marks(stations: DataFrame, readings: DataFrame) -> DataFrame:
     """The stations with each mark moved up to the newest of their readings. No mark goes back."""
-    newest = readings.groupBy("station_sk").agg(F.max(INSTANT).alias("_newest"))
+    newest = newest_instants(readings).withColumnRenamed(INSTANT, "_newest")
     return stations.join(newest, "station_sk", "left").withColumn(MARK, F.greatest(MARK, "_newest")).drop("_newest")
+
+
+def raised_stations(stations: DataFrame, readings: DataFrame) -> DataFrame:
+    """Only those rows of `raise_marks` that it changes."""
+    behind = stations.join(newest_instants(readings), "station_sk").where(f"{MARK} IS NULL OR {MARK} < {INSTANT}")
+    return behind.withColumn(MARK, F.col(INSTANT)).drop(INSTANT)

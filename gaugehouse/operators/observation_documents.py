@@ -4,12 +4,13 @@
                                   "windSpeed": {"value": 14}, "relativeHumidity": {"value": null}}}]}
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.json import is_mistyped, member, parse_declared
+from gaugehouse.functions.json import as_text, is_mistyped, member, parse_declared
 from gaugehouse.functions.numbers import to_measurement
 from gaugehouse.functions.times import parse_instant
 from gaugehouse.operators.documents import any_of, count_warnings, distinct_responses, with_document
@@ -19,33 +20,33 @@ from gaugehouse.schemas import INSTANT
 MEASUREMENT_MEMBERS = {"temperature": "temperature", "wind_speed": "windSpeed", "humidity": "relativeHumidity"}
 INSTANT_MEMBER = "timestamp"
 
-# The part of a collection of readings that is loaded. All other members are skipped unread.
-_MEASURED = ", ".join(f"{name}: struct<value: double>" for name in MEASUREMENT_MEMBERS.values())
-COLLECTION_SCHEMA = f"features: array<struct<properties: struct<{INSTANT_MEMBER}: string, {_MEASURED}>>>"
-
 # The smallest magnitude that rounds to more than a measurement column can hold.
 MEASUREMENT_OVERFLOW = 999.995
 
 
-def parse_observations(responses: DataFrame) -> DataFrame:
-    """One row per distinct observation response, with `readings`, `faults` and `accepted` added.
+def parse_observations(responses: DataFrame, as_sent: bool = False) -> DataFrame:
+    """`inspect_observations`, with one row per distinct response."""
+    return distinct_responses(inspect_observations(responses, as_sent))
+
+
+def inspect_observations(responses: DataFrame, as_sent: bool = False) -> DataFrame:
+    """Add `readings`, `faults` and `accepted` to observation responses, without a shuffle. Repeated rows stay.
 
     `readings` holds its sound elements, typed and rounded, and `faults` the position and reason of the others
     (position -1 for a malformed body). A response is `accepted` if it has no fault; `body` is kept only otherwise.
+    With `as_sent`, a reading also has `sent`: the unrounded `value` and the `unit_code` of each measurement.
 
     Nearly all bodies pass when read with the declared schema. Only the rest is inspected element by element.
     """
-    declared = responses.withColumn("declared", _declared_readings())
+    declared = responses.withColumn("declared", _declared_readings(as_sent))
     passed = declared.withColumn("passed", _all_distinct(F.col(f"declared.{INSTANT}")))
-    inspected = _with_inspection(passed.withColumn("body", F.expr("IF(passed, NULL, body)")))
-    return distinct_responses(
-        inspected.selectExpr(
-            *(name for name in responses.columns if name != "body"),
-            "IF(size(faults) = 0, NULL, body) AS body",
-            "IF(passed, declared, salvaged) AS readings",
-            "faults",
-            "size(faults) = 0 AS accepted",
-        )
+    inspected = _with_inspection(passed.withColumn("body", F.expr("IF(passed, NULL, body)")), as_sent)
+    return inspected.selectExpr(
+        *(name for name in responses.columns if name != "body"),
+        "IF(size(faults) = 0, NULL, body) AS body",
+        "IF(passed, declared, salvaged) AS readings",
+        "faults",
+        "size(faults) = 0 AS accepted",
     )
 
 
@@ -60,9 +61,10 @@ def accepted_readings(collections: DataFrame) -> DataFrame:
 
 
 def observation_warnings(collections: DataFrame) -> DataFrame:
-    """How often each requested id's accepted readings lack a measurement."""
-    lacking = {source: f"{name} IS NULL" for name, source in MEASUREMENT_MEMBERS.items()}
-    return count_warnings(accepted_readings(collections), lacking)
+    """How often each requested id's accepted readings lack a measurement. A repeated response counts once."""
+    lacking = [f"size(filter(readings.{name}, v -> v IS NULL)) AS {name}" for name in MEASUREMENT_MEMBERS]
+    per_response = collections.where("accepted").selectExpr("response_id", "requested_id", *lacking).distinct()
+    return count_warnings(per_response, {source: name for name, source in MEASUREMENT_MEMBERS.items()})
 
 
 def with_features(responses: DataFrame) -> DataFrame:
@@ -71,15 +73,22 @@ def with_features(responses: DataFrame) -> DataFrame:
 
 
 @cache
-def _declared_readings() -> Column:
-    """The elements of a `body` that fits the declared schema, as readings. A faulty one is left without an instant."""
+def _declared_readings(as_sent: bool) -> Column:
+    """The elements of a `body` that fits the declared schema, as readings. A faulty one is left without an instant.
+
+    All members that the schema does not name are skipped unread.
+    """
+    measurement = "struct<value: double, unitCode: variant>" if as_sent else "struct<value: double>"
+    measured = ", ".join(f"{source}: {measurement}" for source in MEASUREMENT_MEMBERS.values())
+    schema = f"features: array<struct<properties: struct<{INSTANT_MEMBER}: string, {measured}>>>"
 
     def typed(feature: Column, position: Column) -> Column:
         properties = feature["properties"]
         values = {name: properties[source]["value"] for name, source in MEASUREMENT_MEMBERS.items()}
-        return _reading(position, F.when(~_overflows(values), properties[INSTANT_MEMBER]), values)
+        reading = _reading(position, F.when(~_overflows(values), properties[INSTANT_MEMBER]), values)
+        return _with_sent(reading, values, lambda source: properties[source]["unitCode"]) if as_sent else reading
 
-    return F.transform(parse_declared(F.col("body"), COLLECTION_SCHEMA)["features"], typed)
+    return F.transform(parse_declared(F.col("body"), schema)["features"], typed)
 
 
 def _all_distinct(instants: Column) -> Column:
@@ -87,7 +96,7 @@ def _all_distinct(instants: Column) -> Column:
     return F.size(F.array_distinct(F.array_compact(instants))) == F.array_size(instants)
 
 
-def _with_inspection(screened: DataFrame) -> DataFrame:
+def _with_inspection(screened: DataFrame, as_sent: bool) -> DataFrame:
     """Add the `faults` of the bodies that have not `passed`, and the readings that can be `salvaged` from them."""
     # Sorting puts the faultless elements first, by instant and position, so a repeat follows its original.
     repeats = f"get(elements, i - 1).reading.{INSTANT} = e.reading.{INSTANT}"
@@ -98,23 +107,21 @@ def _with_inspection(screened: DataFrame) -> DataFrame:
                                     e -> struct(e.reading.position AS position, e.reason AS reason)) END"""
     return (
         with_features(screened)
-        .withColumns(_inspected_collection())
+        .withColumns(_inspected_collection(as_sent))
         .selectExpr("*", f"transform(elements, (e, i) -> {verdict}) AS verdicts")
         .selectExpr("*", "filter(verdicts, e -> e.reason IS NULL).reading AS salvaged", f"{faults} AS faults")
     )
 
 
 @cache
-def _inspected_collection() -> dict[str, Column]:
+def _inspected_collection(as_sent: bool) -> dict[str, Column]:
     """Whether a `document` is `malformed` as a whole, and its `features` as inspected, sorted `elements`."""
     no_array = F.isnull("features") & is_mistyped(member("document", ".features"), "array")
-    return {
-        "malformed": F.isnull("document") | no_array,
-        "elements": F.coalesce(F.sort_array(F.transform("features", _inspect_element)), F.array()),
-    }
+    elements = F.transform("features", lambda feature, position: _inspect_element(feature, position, as_sent))
+    return {"malformed": F.isnull("document") | no_array, "elements": F.coalesce(F.sort_array(elements), F.array())}
 
 
-def _inspect_element(feature: Column, position: Column) -> Column:
+def _inspect_element(feature: Column, position: Column, as_sent: bool) -> Column:
     """The first fault of an element as `reason`, and as much of its `reading` as can be made out."""
     stamp = member(feature, f".properties.{INSTANT_MEMBER}", "string")
     paths = {name: f".properties.{source}" for name, source in MEASUREMENT_MEMBERS.items()}
@@ -131,7 +138,10 @@ def _inspect_element(feature: Column, position: Column) -> Column:
         .when(not_a_number, "not_a_number")
         .when(_overflows(values), "overflow")
     )
-    return F.struct(reason.alias("reason"), _reading(position, stamp, values).alias("reading"))
+    reading = _reading(position, stamp, values)
+    if as_sent:
+        reading = _with_sent(reading, values, lambda source: member(feature, f".properties.{source}.unitCode"))
+    return F.struct(reason.alias("reason"), reading.alias("reading"))
 
 
 def _reading(position: Column, stamp: Column, values: dict[str, Column]) -> Column:
@@ -140,6 +150,13 @@ def _reading(position: Column, stamp: Column, values: dict[str, Column]) -> Colu
     return F.struct(parse_instant(stamp).alias(INSTANT), position.alias("position"), *rounded)
 
 
+def _with_sent(reading: Column, values: dict[str, Column], unit_of: Callable[[str], Column]) -> Column:
+    """Add each measurement as it was `sent`. Its unit code is empty unless a string came as such."""
+    codes = {name: F.coalesce(as_text(unit_of(source)), F.lit("")) for name, source in MEASUREMENT_MEMBERS.items()}
+    sent = (F.struct(values[name].alias("value"), code.alias("unit_code")).alias(name) for name, code in codes.items())
+    return reading.withField("sent", F.struct(*sent))
+
+
 def _overflows(values: dict[str, Column]) -> Column:
     """Whether any of the values is too large to store. Never null."""
     return F.greatest(F.lit(0.0), *map(F.abs, values.values())) >= MEASUREMENT_OVERFLOW

@@ -21,14 +21,19 @@ COORDINATE_PLACES = {"longitude": 0, "latitude": 1}
 
 
 def parse_stations(responses: DataFrame) -> DataFrame:
-    """One typed row per distinct station response.
+    """`inspect_stations`, with one row per distinct response."""
+    return distinct_responses(inspect_stations(responses))
+
+
+def inspect_stations(responses: DataFrame) -> DataFrame:
+    """One typed row per station response, without a shuffle.
 
     `reason` is the first fault that keeps the document from being stored, or null. `body` is kept only for
     faulty documents. `has_coordinates` says whether there were at least two of them.
     """
     typed = with_document(responses).withColumns(_station_members()).withColumns(_station_values())
     kept = [*RESPONSE_ENVELOPE, "station_id", *STATION_ATTRIBUTES, "has_coordinates", "reason"]
-    return distinct_responses(typed.selectExpr(*kept, "IF(reason IS NULL, NULL, body) AS body"))
+    return typed.selectExpr(*kept, "IF(reason IS NULL, NULL, body) AS body")
 
 
 def valid_stations(documents: DataFrame) -> DataFrame:

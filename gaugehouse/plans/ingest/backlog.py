@@ -7,10 +7,11 @@ from gaugehouse.clock import LOOKBACK
 from gaugehouse.operators.observation_documents import accepted_readings
 from gaugehouse.operators.succession import follow_marks
 from gaugehouse.plans.ingest.observations import (
-    advance_marks,
     landed_observations,
+    marks_to_follow,
     own_keys,
     report_rejected_observations,
+    settle_pending_marks,
 )
 from gaugehouse.schemas import FACT_KEY, FACTS, INSTANT, MARK, RESPONSE_ORDER, STATIONS
 from gaugehouse.session import concurrently, materialize
@@ -25,6 +26,7 @@ def replay_successive_runs(spark: SparkSession, data_dir: str, *, output_dir: st
     behind its facts stays stuck on `duplicate`, which is what this report brings to light.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
+    settle_pending_marks(warehouse)
     facts = warehouse.table(FACTS)
     collections = materialize(landed_observations(warehouse).join(own_keys(warehouse.read(STATIONS)), "requested_id"))
     readings = accepted_readings(collections).where(f"{INSTANT} <= fetched_at")
@@ -51,7 +53,9 @@ def replay_successive_runs(spark: SparkSession, data_dir: str, *, output_dir: st
 
     windows = played.where("outcome = 'loaded'").select("response_id", "window_start")
     loaded = readings.join(windows, "response_id").where(f"{INSTANT} >= window_start")
-    advance_marks(warehouse, facts.append(loaded))
+    reached = played.where("outcome = 'loaded'").selectExpr("station_sk", f"mark_after AS {INSTANT}")
+    with marks_to_follow(warehouse, reached):
+        facts.append(loaded)
     return played.join(loaded.groupBy("response_id").count(), "response_id", "left").selectExpr(
         "response_id", "station_sk", "window_start", "outcome", "coalesce(count, 0) AS loaded_rows", "mark_after"
     )

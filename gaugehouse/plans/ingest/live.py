@@ -1,6 +1,6 @@
 """A run that fetches its own input from the service instead of finding it landed."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,57 +8,101 @@ from pyspark.sql import functions as F
 from gaugehouse.clock import DEFAULT_AS_OF, in_utc
 from gaugehouse.functions.text import observations_address, range_query, station_address
 from gaugehouse.operators.merge import fill_keys, latest
+from gaugehouse.operators.station_documents import parse_stations
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, land_calls, requested_ids, with_time_range
 from gaugehouse.plans.ingest.runs import ingest, with_insights
-from gaugehouse.schemas import OBSERVATION_RESPONSES, SERVICE_REPLIES, STATION_RESPONSES, TableSpec
-from gaugehouse.sources.service import HttpService, RecordedService, Service
+from gaugehouse.schemas import (
+    OBSERVATION_RESPONSES,
+    SERVICE_EXCHANGES,
+    SERVICE_REPLIES,
+    STATION_RESPONSES,
+    STATIONS,
+    TableSpec,
+)
+from gaugehouse.sources.service import FAILED_TRY_COLUMNS, HttpService, RecordedService, Service
 from gaugehouse.sources.warehouse import Warehouse
 
+FAILED_TRIES = TableSpec(
+    "failed_tries",
+    {"requested_id": "string", "resource": "string", **FAILED_TRY_COLUMNS, "recovered": "boolean", "run": "int"},
+)
+
 # A call's id is the second of its poll followed by this many bits that number the calls of that poll.
 _CALL_NUMBER_BITS = 31
 
 
-def service_at(warehouse: Warehouse, base_url: str | None, as_of: datetime) -> Service:
-    """The live service if there is an address, else a replay of each endpoint's last call before the clock."""
+def clock_for(base_url: str | None, as_of: datetime | None) -> datetime:
+    """The given clock, or else the current time for a live service and the fixed default for a recording."""
+    return in_utc(as_of or (datetime.now(UTC) if base_url else DEFAULT_AS_OF))
+
+
+def service_at(warehouse: Warehouse, base_url: str | None) -> Service:
+    """The live service if there is an address, else the recorded exchanges, which answer by address and range."""
     if base_url:
         live = HttpService.from_settings(warehouse.spark)
         live.check_available(base_url)
         return live
+    exchanges = warehouse.read(SERVICE_EXCHANGES).withColumn("call", F.array("url", "range_start", "range_end"))
+    return RecordedService(exchanges, key="call", order="exchange_id")
+
+
+def replies_until(warehouse: Warehouse, as_of: datetime) -> Service:
+    """A replay of each endpoint's last recorded call before the clock, whatever range is asked for."""
     replies = warehouse.read(SERVICE_REPLIES)
     begun = replies.where(F.col("sent_at") <= in_utc(as_of)).select("endpoint", "sent_at", "call_id")
     last_calls = latest(begun, ["endpoint"], ["sent_at", "call_id"])
     return RecordedService(replies.join(last_calls, ["endpoint", "call_id"], "left_semi"), key="endpoint")
 
 
+def addressed(address: Column, with_range: bool = False) -> list[Column]:
+    """The columns by which a call is answered: its whole `url`, and as `call` its address and any range apart."""
+    bounds = [F.col(name) if with_range else F.lit(None).cast("string") for name in ("range_start", "range_end")]
+    url = F.concat(address, range_query(*bounds)) if with_range else address
+    return [url.alias("url"), F.array(address, *bounds).alias("call")]
+
+
+class Caller:
+    """Makes the two kinds of call of one run, each once, and returns what came back as responses.
+
+    A call that fails all its tries gives a response without a body. Runs must be at least a second apart. With a
+    `label`, a repeated run sends nothing that has already been answered.
+    """
+
+    def __init__(self, warehouse: Warehouse, service: Service, base_url: str, as_of: datetime, label: str = ""):
+        self.warehouse, self.service, self.base_url, self.label = warehouse, service, base_url, label
+        self.as_of = in_utc(as_of)
+
+    def stations(self, ids: DataFrame) -> DataFrame:
+        """The document of each `requested_id`."""
+        return self._call(STATION_RESPONSES, ids, station_address("requested_id"), with_range=False)
+
+    def observations(self, marks: DataFrame) -> DataFrame:
+        """The readings of each `requested_id` since its mark."""
+        wanted = with_time_range(marks, self.as_of)
+        return self._call(OBSERVATION_RESPONSES, wanted, observations_address("requested_id"), with_range=True)
+
+    def _call(self, kind: TableSpec, wanted: DataFrame, endpoint: Column, with_range: bool) -> DataFrame:
+        address = addressed(F.concat(F.lit(self.base_url.rstrip("/")), endpoint), with_range)
+        calls = wanted.select(F.expr("bigint(NULL) AS call_id"), "requested_id", endpoint.alias("endpoint"), *address)
+        ids_above = int(self.as_of.timestamp()) << _CALL_NUMBER_BITS | with_range << (_CALL_NUMBER_BITS - 1)
+        calls = fill_keys(calls, "call_id", "requested_id", ids_above)
+        answered = land_calls(self.warehouse, calls, self.service, label=self.label and f"{self.label}_{kind.name}")
+        return answered.withColumns({"response_id": F.col("call_id"), "fetched_at": F.lit(self.as_of)})
+
+
 def poll(
     warehouse: Warehouse, ids: DataFrame, service: Service, base_url: str, as_of: datetime, label: str = ""
 ) -> DataFrame:
     """Fetch, land and load the document and the new readings of every id. Returns the outcomes of `ingest`.
 
-    A call that fails all its tries lands without a body, and so fails its station like any unreadable response.
-    Polls must be at least a second apart. With a `label`, a repeated poll sends nothing that has already landed.
+    A call that fails all its tries fails its station like any unreadable response.
     """
-    first_id = int(in_utc(as_of).timestamp()) << _CALL_NUMBER_BITS
-
-    def land(spec: TableSpec, wanted: DataFrame, endpoint: Column, query: Column, ids_above: int) -> DataFrame:
-        calls = wanted.select(
-            F.lit(None).cast("bigint").alias("call_id"),
-            "requested_id",
-            endpoint.alias("endpoint"),
-            F.concat(F.lit(base_url.rstrip("/")), endpoint, query).alias("url"),
-        )
-        calls = fill_keys(calls, "call_id", "requested_id", ids_above)
-        answered = land_calls(warehouse, calls, service, label=label and f"{label}_{spec.name}")
-        responses = answered.withColumns({"response_id": F.col("call_id"), "fetched_at": F.lit(in_utc(as_of))})
-        return warehouse.table(spec).append(responses, label)
+    caller = Caller(warehouse, service, base_url, as_of, label)
 
     def land_observations(keys: DataFrame) -> DataFrame:
-        query = range_query("range_start", "range_end")
-        upper_half = first_id + (1 << (_CALL_NUMBER_BITS - 1))
-        endpoint = observations_address("requested_id")
-        return land(OBSERVATION_RESPONSES, with_time_range(keys, as_of), endpoint, query, upper_half)
+        return warehouse.table(OBSERVATION_RESPONSES).append(caller.observations(keys), label)
 
-    documents = land(STATION_RESPONSES, ids, station_address("requested_id"), F.lit(""), first_id)
+    documents = warehouse.table(STATION_RESPONSES).append(caller.stations(ids), label)
     return ingest(warehouse, ids, documents, land_observations, as_of, label)
 
 
@@ -68,15 +112,42 @@ def fetch_and_report(
     *,
     output_dir: str | None = None,
     station_ids: StationIds = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     base_url: str | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """Fetch each requested station and its new readings from the service at `base_url`, load them, and report.
 
-    If the service is down, the job fails before it writes anything. Without an address the recorded replies
-    answer, as a rehearsal that needs no network.
+    The clock then defaults to now, and if the service is down the job fails before it writes anything. Without an
+    address the recorded exchanges answer, or a given `service`, as a rehearsal that needs no network.
     """
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    ids = requested_ids(warehouse, station_ids)
-    outcomes = poll(warehouse, ids, service_at(warehouse, base_url, as_of), base_url or DEFAULT_BASE_URL, as_of)
+    warehouse, as_of = Warehouse(spark, data_dir, output_dir), clock_for(base_url, as_of)
+    ids, service = requested_ids(warehouse, station_ids), service or service_at(warehouse, base_url)
+    outcomes = poll(warehouse, ids, service, base_url or DEFAULT_BASE_URL, as_of)
     return with_insights(warehouse, outcomes, station_ids, as_of)
+
+
+def fetch_failure_causes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    station_ids: StationIds = None,
+    as_of: datetime | None = None,
+    base_url: str | None = None,
+) -> DataFrame:
+    """Make the calls of `fetch_and_report` without loading anything, and say why each failed try failed.
+
+    The cause is `http`, `timeout`, `dns`, `tls`, `connection` or `unknown`, and a try is `recovered` if a later one
+    of its call succeeded. The table `failed_tries` keeps the tries of all runs, with their error messages.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    service = service_at(warehouse, base_url)
+    caller = Caller(warehouse, service, base_url or DEFAULT_BASE_URL, clock_for(base_url, as_of))
+    first = caller.stations(requested_ids(warehouse, station_ids))
+    # Readings are asked for under the requested id, but from the mark of the station that its document names.
+    named = parse_stations(first).where("reason IS NULL").select("requested_id", "station_id")
+    second = caller.observations(named.join(warehouse.read(STATIONS), "station_id", "left"))
+    calls = first.withColumn("resource", F.lit("station")).union(second.withColumn("resource", F.lit("observations")))
+    tries = calls.select("requested_id", "resource", F.inline("failed_tries"), F.col("succeeded").alias("recovered"))
+    return warehouse.table(FAILED_TRIES).append_run(tries).drop("message", "run")

@@ -4,6 +4,8 @@ Facts are written first and marks second. Facts that are already stored are skip
 mark, so a load that stopped between the two writes is repaired by simply running it again.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
-from gaugehouse.operators.marks import raise_marks, window_start
+from gaugehouse.operators.documents import distinct_responses
+from gaugehouse.operators.marks import newest_instants, raise_marks, raised_stations, window_start
 from gaugehouse.operators.merge import earliest
 from gaugehouse.operators.observation_documents import (
     accepted_readings,
+    inspect_observations,
     observation_warnings,
     parse_observations,
     sound_readings,
@@ -44,11 +48,12 @@ REJECTED_OBSERVATIONS = TableSpec(
     warning="Observation responses were rejected",
 )
 OBSERVATION_WARNINGS = TableSpec("observation_warnings", WARNING_COLUMNS, warning="Readings lack measurements")
+PENDING_MARKS = TableSpec("pending_marks", {"station_sk": "bigint", INSTANT: "timestamp"})
 
 
 @dataclass(frozen=True)
 class Load:
-    """What a load found: the parsed `collections`, the readings that were `due`, and those it `appended`."""
+    """What a load found: the parsed `collections`, the readings `due`, each with `is_new`, and those it `appended`."""
 
     collections: DataFrame
     due: DataFrame
@@ -71,15 +76,15 @@ def in_window(collections: DataFrame, keys: DataFrame, as_of: datetime) -> DataF
     return during(readings, end=as_of).where(F.col(INSTANT) >= window_start(as_of))
 
 
-def due_readings(collections: DataFrame, keys: DataFrame, as_of: datetime) -> DataFrame:
-    """The in-window readings, one per station and instant. Where responses overlap, the earliest wins."""
-    readings = in_window(collections, keys, as_of).select(*READING_COLUMNS, *RESPONSE_ENVELOPE)
-    return earliest(readings, FACT_KEY, RESPONSE_ORDER).drop(*RESPONSE_ORDER)
+def _earliest_per_key(readings: DataFrame) -> DataFrame:
+    """One reading per station and instant. Where responses overlap, the earliest wins."""
+    versions = readings.select(*READING_COLUMNS, *RESPONSE_ENVELOPE)
+    return earliest(versions, FACT_KEY, RESPONSE_ORDER).drop(*RESPONSE_ORDER)
 
 
 def report_rejected_observations(warehouse: Warehouse, collections: DataFrame, label: str = "") -> None:
     """Set the faulty responses aside, each once, with their bodies and all their faults."""
-    warehouse.table(REJECTED_OBSERVATIONS).append_missing(collections.where("NOT accepted"), label)
+    warehouse.table(REJECTED_OBSERVATIONS).append_missing(distinct_responses(collections.where("NOT accepted")), label)
 
 
 def append_readings(
@@ -87,27 +92,58 @@ def append_readings(
 ) -> Load:
     """The first half of a load: report the faults and warnings of parsed responses, and append the new facts.
 
-    `keys` gives the `station_sk` and mark for each `requested_id`. Other responses load nothing.
+    `keys` gives the `station_sk` and mark for each `requested_id`. Other responses load nothing. Responses may be
+    repeated, because choosing one reading per key removes the copies anyway.
     """
-    collections = materialize(collections)
+    collections, facts = materialize(collections), warehouse.table(FACTS)
+
+    def find_due() -> DataFrame:
+        readings = in_window(collections, keys, as_of)
+        stored = facts.read_beside(readings).select(*FACT_KEY, F.lit(False).alias("is_new"))
+        if (own := facts.written_under(label)) is not None:
+            # A batch that is run again reports as new what it appended the first time.
+            stored = stored.join(own, list(FACT_KEY), "left_anti")
+        return materialize(_earliest_per_key(readings).join(stored, list(FACT_KEY), "left").fillna(True, "is_new"))
+
     due, _, _ = concurrently(
         warehouse.spark,
-        lambda: materialize(due_readings(collections, keys, as_of)),
+        find_due,
         lambda: report_rejected_observations(warehouse, collections, label),
-        lambda: warehouse.table(OBSERVATION_WARNINGS).overwrite(observation_warnings(collections), label),
+        lambda: warehouse.table(OBSERVATION_WARNINGS).append_run(observation_warnings(collections), label),
     )
-    return Load(collections, due, warehouse.table(FACTS).append_missing(due, label))
+    return Load(collections, due, facts.append(due.where("is_new"), label))
 
 
-def advance_marks(warehouse: Warehouse, readings: DataFrame, label: str = "") -> DataFrame:
-    """The second half of a load: write the dimension with its marks raised to the newest of the readings."""
+def advance_marks(warehouse: Warehouse, readings: DataFrame, label: str = "") -> None:
+    """The second half of a load: raise the marks to the newest of the readings. Only those that move are written."""
     table = warehouse.table(STATIONS)
-    return table.overwrite(raise_marks(table.read(), readings), label and f"{label}_marks")
+    table.amend(raised_stations(table.read(), readings), label and f"{label}_marks")
+
+
+@contextmanager
+def marks_to_follow(warehouse: Warehouse, readings: DataFrame) -> Iterator[None]:
+    """Raise the marks to `readings` once the block has stored them, for a job whose rerun would not find them again.
+
+    The marks are noted down first, so that `settle_pending_marks` can finish the work after a stop.
+    """
+    pending = warehouse.table(PENDING_MARKS)
+    noted = pending.overwrite(newest_instants(readings))
+    yield
+    advance_marks(warehouse, noted)
+    pending.overwrite(pending.empty())
+
+
+def settle_pending_marks(warehouse: Warehouse) -> None:
+    """Raise the marks that a stopped job has noted down, as far as it came to store their facts."""
+    pending = warehouse.table(PENDING_MARKS)
+    if pending.exists() and not (noted := pending.read()).isEmpty():
+        advance_marks(warehouse, noted.join(warehouse.table(FACTS).read_beside(noted), list(FACT_KEY), "left_semi"))
+        pending.overwrite(pending.empty())
 
 
 def append_landed_readings(warehouse: Warehouse, as_of: datetime, fetched_since: datetime | None = None) -> Load:
     """`append_readings` for the landed responses, each going to the station with the requested id."""
-    collections = landed_observations(warehouse, fetched_since)
+    collections = inspect_observations(warehouse.read_responses(OBSERVATION_RESPONSES, fetched_since))
     return append_readings(warehouse, collections, own_keys(warehouse.read(STATIONS)), as_of)
 
 

@@ -12,7 +12,7 @@ from gaugehouse.functions.text import clean_id, observations_address, station_ad
 from gaugehouse.functions.times import format_instant
 from gaugehouse.operators.marks import window_start
 from gaugehouse.schemas import MARK, SERVICE_REPLIES, STATION_REQUESTS, STATIONS, TableSpec
-from gaugehouse.sources.service import OUTCOME_COLUMNS, RecordedService, RetryPolicy, Service, fetch
+from gaugehouse.sources.service import FAILED_TRIES_TYPE, OUTCOME_COLUMNS, RecordedService, RetryPolicy, Service, fetch
 from gaugehouse.sources.warehouse import Warehouse
 
 DEFAULT_BASE_URL = "https://stations.example/"
@@ -21,9 +21,11 @@ DEFAULT_BASE_URL = "https://stations.example/"
 StationIds = str | Sequence[str] | DataFrame | None
 
 _CALL = {"call_id": "bigint", "requested_id": "string", "url": "string"}
-FETCHED_CALLS = TableSpec("fetched_calls", {**_CALL, **OUTCOME_COLUMNS})
+FETCHED_CALLS = TableSpec("fetched_calls", {**_CALL, **OUTCOME_COLUMNS, "failed_tries": FAILED_TRIES_TYPE})
 FAILED_CALLS = TableSpec(
-    "failed_calls", {**_CALL, "attempts": "int", "http_status": "int"}, warning="Requests failed on every try"
+    "failed_calls",
+    {**_CALL, "attempts": "int", "http_status": "int", "cause": "string", "message": "string"},
+    warning="Requests failed on every try",
 )
 
 
@@ -71,9 +73,16 @@ def plan_requests(
 def land_calls(
     warehouse: Warehouse, calls: DataFrame, service: Service, policy: RetryPolicy = RetryPolicy(), label: str = ""
 ) -> DataFrame:
-    """Send calls once, store and return their outcomes, and list those that never succeeded in a table."""
-    landed = warehouse.table(FETCHED_CALLS).append(fetch(calls, service, policy), label)
-    warehouse.table(FAILED_CALLS).append(landed.where("NOT succeeded"), label)
+    """Send calls once, and `record_calls`."""
+    return record_calls(warehouse, fetch(calls, service, policy), label)
+
+
+def record_calls(warehouse: Warehouse, answered: DataFrame, label: str = "") -> DataFrame:
+    """Store and return the outcomes of calls, and list those that never succeeded, with the cause of their last try."""
+    landed = warehouse.table(FETCHED_CALLS).append(answered, label)
+    last_try = F.element_at("failed_tries", -1)
+    failed = landed.where("NOT succeeded").withColumns({"cause": last_try["cause"], "message": last_try["message"]})
+    warehouse.table(FAILED_CALLS).append(failed, label)
     return landed
 
 

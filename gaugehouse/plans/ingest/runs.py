@@ -4,12 +4,12 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugehouse.clock import DEFAULT_AS_OF, previous_week
+from gaugehouse.clock import DEFAULT_AS_OF
 from gaugehouse.operators.merge import latest
 from gaugehouse.operators.narrowing import narrowed
-from gaugehouse.operators.observation_documents import parse_observations
-from gaugehouse.operators.periods import during
+from gaugehouse.operators.observation_documents import inspect_observations
 from gaugehouse.plans.ingest.observations import (
     advance_marks,
     append_readings,
@@ -21,7 +21,7 @@ from gaugehouse.plans.ingest.planning import StationIds, requested_ids
 from gaugehouse.plans.ingest.stations import landed_stations, latest_documents, resolve_ids, store_stations
 from gaugehouse.plans.insights.report import both_insights
 from gaugehouse.plans.insights.selection import select_stations
-from gaugehouse.schemas import FACT_KEY, FACTS, MARK, OBSERVATION_RESPONSES, RESPONSE_ORDER, STATION_RESPONSES
+from gaugehouse.schemas import MARK, OBSERVATION_RESPONSES, RESPONSE_ORDER, STATION_RESPONSES
 from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -34,25 +34,27 @@ def ingest(
     as_of: datetime,
     label: str = "",
 ) -> DataFrame:
-    """Load the requested stations and their new readings. Returns `status`, `station_id` and `loaded_rows` per id.
+    """Load the requested stations and their new readings. Returns each id's outcome.
 
+    That is its `status`, `station_id` and `loaded_rows`, and as `reported_sk` the key that its insights go by.
     `observation_responses` is called once the stations are stored, with the `requested_id` and mark of those that
     succeeded, because the range to fetch depends on the mark. One station's failure does not affect the others.
     """
     warehouse.create_star_schema()
     documents = materialize(latest_documents(station_responses, ids))
-    reported_facts = during(warehouse.read(FACTS), start=previous_week(as_of)[0])
-    stations = store_stations(warehouse, documents, label, keys_in_use=reported_facts)
-    resolved = materialize(resolve_ids(ids, documents, stations))
+    stations = store_stations(warehouse, documents.where("response_id IS NOT NULL"), label)
+    # Insights go by the requested id itself, even where its document names another station.
+    namesakes = stations.selectExpr("station_id AS requested_id", "station_sk AS reported_sk")
+    resolved = materialize(resolve_ids(documents, stations).join(namesakes, "requested_id", "left"))
 
     keys = resolved.where("station_sk IS NOT NULL")
     # The join that may need a shuffle comes after the parsing, so that it moves readings and not raw bodies.
     responses = narrowed(observation_responses(keys), keys, "requested_id")
-    collections = parse_observations(responses).join(keys, "requested_id", "left_semi")
+    collections = inspect_observations(responses).join(keys, "requested_id", "left_semi")
     load = append_readings(warehouse, collections, keys, as_of, label)
     advance_marks(warehouse, load.due, label)
 
-    loaded = load.due.join(load.appended, list(FACT_KEY), "left_semi").groupBy("requested_id").count()
+    loaded = load.due.where("is_new").groupBy("requested_id").count()
     verdicts = load.collections.select("requested_id", *RESPONSE_ORDER, "accepted")
     status = """CASE WHEN station_sk IS NULL THEN 'station_failed'
                      WHEN NOT accepted THEN 'observations_failed'
@@ -60,15 +62,17 @@ def ingest(
     return (
         resolved.join(loaded, "requested_id", "left")
         .join(latest(verdicts, ["requested_id"], RESPONSE_ORDER), "requested_id", "left")
-        .selectExpr("requested_id", f"{status} AS status", "station_id", "coalesce(count, 0) AS loaded_rows")
+        .withColumns({"status": F.expr(status), "loaded_rows": F.zeroifnull("count")})
+        .select("requested_id", "status", "station_id", "loaded_rows", "reported_sk")
     )
 
 
 def with_insights(warehouse: Warehouse, outcomes: DataFrame, station_ids: StationIds, as_of: datetime) -> DataFrame:
     """Add both insights, from the tables as now stored, to the outcomes of the ids that loaded without a fault."""
-    insights = both_insights(select_stations(warehouse, station_ids), as_of)
+    reported = outcomes.withColumnRenamed("reported_sk", "station_sk")
+    insights = both_insights(reported, select_stations(warehouse, station_ids).facts, as_of)
     values = [f"IF(status = 'ok', {name}, NULL) AS {name}" for name in ("avg_temperature", "max_wind_speed_change")]
-    return outcomes.join(insights, "requested_id", "left").selectExpr(*outcomes.columns, *values)
+    return insights.selectExpr("requested_id", "status", "station_id", "loaded_rows", *values)
 
 
 def ingest_and_report(

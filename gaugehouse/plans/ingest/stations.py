@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.merge import differs, fill_keys, latest, upsert
-from gaugehouse.operators.station_documents import parse_stations, station_warnings, valid_stations
+from gaugehouse.operators.station_documents import inspect_stations, parse_stations, station_warnings, valid_stations
 from gaugehouse.plans.ingest.planning import StationIds, requested_ids
 from gaugehouse.schemas import (
+    FACTS,
     MARK,
     RESPONSE_ENVELOPE,
     RESPONSE_ORDER,
@@ -34,8 +35,8 @@ def landed_stations(warehouse: Warehouse) -> DataFrame:
 
 
 def latest_documents(responses: DataFrame, ids: DataFrame) -> DataFrame:
-    """The latest response of each requested id, valid or not, parsed. Earlier ones are not even parsed."""
-    return parse_stations(latest(responses, ["requested_id"], RESPONSE_ORDER).join(ids, "requested_id", "left_semi"))
+    """Each requested id with its latest response, valid or not, parsed, or with nulls. Earlier ones are not parsed."""
+    return ids.join(inspect_stations(latest(responses, ["requested_id"], RESPONSE_ORDER)), "requested_id", "left")
 
 
 def current_attributes(documents: DataFrame) -> DataFrame:
@@ -48,54 +49,43 @@ def report_rejected_stations(warehouse: Warehouse, documents: DataFrame, label:
     warehouse.table(REJECTED_STATIONS).append_missing(documents.where("reason IS NOT NULL"), label)
 
 
-def upsert_stations(
-    warehouse: Warehouse, attributes: DataFrame, label: str = "", keys_in_use: DataFrame | None = None
-) -> DataFrame:
+def upsert_stations(warehouse: Warehouse, attributes: DataFrame, label: str = "") -> DataFrame:
     """Write the dimension with one row of attributes per station merged in, and return it with `is_new`.
 
-    Stored stations keep their key and mark. New ones get a key above all stored keys, and above any in
-    `keys_in_use`, so that they cannot inherit rows which have lost their station.
+    Stored stations keep their key and mark. New ones get a key above all that any station or any fact has, so that
+    they cannot inherit facts which have lost their station.
     """
-    table = warehouse.table(STATIONS)
-    stored = table.read()
-    highest = _highest_key(stored, at_least=0)
-    if keys_in_use is not None:
-        highest = _highest_key(keys_in_use, at_least=highest)
-    merged = upsert(stored, attributes, ["station_id"], list(STATION_ATTRIBUTES))
+    table, facts = warehouse.table(STATIONS), warehouse.table(FACTS)
+    merged = upsert(table.read(), attributes, ["station_id"], list(STATION_ATTRIBUTES))
+    highest, newcomers = merged.selectExpr("greatest(max(station_sk), 0)", "count_if(station_sk IS NULL)").first()
+    if newcomers and facts.exists():
+        # The filter lets the scan skip, by their statistics, all row groups that hold no higher key.
+        highest = facts.read().where(F.col("station_sk") > highest).agg(F.max("station_sk")).first()[0] or highest
     written = table.overwrite(fill_keys(merged, "station_sk", "station_id", above=highest), label)
     return written.withColumn("is_new", F.col("station_sk") > highest)
 
 
-def _highest_key(rows: DataFrame, at_least: int) -> int:
-    # The filter lets the scan skip, by their statistics, all row groups that hold no higher key.
-    return rows.where(F.col("station_sk") > at_least).agg(F.max("station_sk")).first()[0] or at_least
-
-
-def store_stations(
-    warehouse: Warehouse, documents: DataFrame, label: str = "", keys_in_use: DataFrame | None = None
-) -> DataFrame:
+def store_stations(warehouse: Warehouse, documents: DataFrame, label: str = "") -> DataFrame:
     """Report the faults and warnings of parsed documents, upsert the valid ones, and return the dimension."""
     dimension, _, _ = concurrently(
         warehouse.spark,
-        lambda: upsert_stations(warehouse, current_attributes(documents), label, keys_in_use),
+        lambda: upsert_stations(warehouse, current_attributes(documents), label),
         lambda: report_rejected_stations(warehouse, documents, label),
-        lambda: warehouse.table(STATION_WARNINGS).overwrite(station_warnings(documents), label),
+        lambda: warehouse.table(STATION_WARNINGS).append_run(station_warnings(documents), label),
     )
     return dimension
 
 
-def resolve_ids(ids: DataFrame, documents: DataFrame, stations: DataFrame) -> DataFrame:
-    """The station, key and mark that each requested id leads to by way of its one document."""
+def resolve_ids(documents: DataFrame, stations: DataFrame) -> DataFrame:
+    """The station, key and mark that each requested id leads to, given its row of `latest_documents`."""
     resolution = """CASE WHEN response_id IS NULL THEN 'no_document'
                          WHEN reason IS NOT NULL THEN 'invalid_document'
                          WHEN station_id = requested_id THEN 'same_id'
                          ELSE 'other_id' END"""
-    return (
-        ids.join(documents, "requested_id", "left")
-        .selectExpr("requested_id", f"{resolution} AS resolution", "IF(reason IS NULL, station_id, NULL) AS station_id")
-        .join(stations, "station_id", "left")
-        .select("requested_id", "resolution", "station_id", "station_sk", MARK)
+    named = documents.selectExpr(
+        "requested_id", f"{resolution} AS resolution", "IF(reason IS NULL, station_id, NULL) AS station_id"
     )
+    return named.join(stations, "station_id", "left").select(*named.columns, "station_sk", MARK)
 
 
 def load_stations(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -131,7 +121,7 @@ def station_key_lookup(spark: SparkSession, data_dir: str, *, station_ids: Stati
     """
     warehouse = Warehouse(spark, data_dir)
     ids = requested_ids(warehouse, station_ids)
-    return resolve_ids(ids, latest_documents(warehouse.read(STATION_RESPONSES), ids), warehouse.read(STATIONS))
+    return resolve_ids(latest_documents(warehouse.read(STATION_RESPONSES), ids), warehouse.read(STATIONS))
 
 
 def station_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:

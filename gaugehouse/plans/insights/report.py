@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
+from gaugehouse.operators.narrowing import narrowed
+from gaugehouse.operators.periods import trailing_days
 from gaugehouse.plans.ingest.planning import StationIds
 from gaugehouse.plans.ingest.stations import station_key_lookup
-from gaugehouse.plans.insights.selection import Selection, select_stations
+from gaugehouse.plans.insights.selection import select_stations
 from gaugehouse.plans.insights.temperature import week_averages
-from gaugehouse.plans.insights.wind import selected_largest_steps
+from gaugehouse.plans.insights.wind import largest_steps
 from gaugehouse.schemas import FACTS, STATIONS, TableSpec
 from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
@@ -28,15 +30,14 @@ REPORT = TableSpec(
 )
 
 
-def both_insights(selection: Selection, as_of: datetime) -> DataFrame:
-    """One row per selected station: `requested_id`, `station_name`, and each insight with a `has_` flag.
+def both_insights(stations: DataFrame, facts: DataFrame, as_of: datetime) -> DataFrame:
+    """Add to rows that have a `station_sk` each insight, with a `has_` flag.
 
     The flag is needed because a week whose readings all lack a temperature is a finding with a null value.
     """
-    averages = week_averages(selection.facts, as_of).withColumn("has_avg_temperature", F.lit(True))
-    steps = selected_largest_steps(selection, as_of).withColumn("has_max_wind_speed_change", F.lit(True))
-    stations = selection.stations.selectExpr("station_sk", "station_id AS requested_id", "station_name")
-    return stations.join(averages, "station_sk", "left").join(steps, "station_sk", "left").drop("station_sk")
+    averages = week_averages(facts, as_of).withColumn("has_avg_temperature", F.lit(True))
+    steps = largest_steps(trailing_days(facts, as_of)).withColumn("has_max_wind_speed_change", F.lit(True))
+    return stations.join(averages, "station_sk", "left").join(steps, "station_sk", "left")
 
 
 def _line(insight: str) -> Column:
@@ -59,7 +60,8 @@ def insight_report(
     """Write one readable line per requested id and insight, or a warning where there is none. Nothing is loaded."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     selection = select_stations(warehouse, station_ids)
-    figures = selection.ids.join(both_insights(selection, as_of), "requested_id", "left")
+    requested = selection.ids.join(warehouse.read(STATIONS), F.expr("requested_id = station_id"), "left")
+    figures = both_insights(requested, selection.facts, as_of)
     return warehouse.table(REPORT).overwrite(figures.select("requested_id", F.inline(F.array(*map(_line, CAPTIONS)))))
 
 
@@ -72,10 +74,8 @@ def insights_under_any_id(
     find nothing. Here an id stands for the identifier in its latest document, or for itself without a valid one.
     """
     lookup = station_key_lookup(spark, data_dir, station_ids=station_ids)
-    resolved = materialize(lookup.select("requested_id", F.coalesce("station_id", "requested_id").alias("station_id")))
     warehouse = Warehouse(spark, data_dir)
-    stations = warehouse.read(STATIONS).join(resolved.select("station_id").distinct(), "station_id", "left_semi")
-    insights = both_insights(Selection(resolved, stations, warehouse.read(FACTS)), as_of)
-    return resolved.join(insights.withColumnRenamed("requested_id", "station_id"), "station_id", "left").select(
-        "requested_id", "station_id", "station_name", *CAPTIONS
-    )
+    resolved = lookup.select("requested_id", F.coalesce("station_id", "requested_id").alias("station_id"))
+    stations = materialize(resolved.join(warehouse.read(STATIONS), "station_id", "left"))
+    insights = both_insights(stations, narrowed(warehouse.read(FACTS), stations, "station_sk"), as_of)
+    return insights.select("requested_id", "station_id", "station_name", *CAPTIONS)

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.narrowing import narrowed
 from gaugehouse.plans.ingest.planning import StationIds, requested_ids
 from gaugehouse.schemas import FACTS, STATIONS
 from gaugehouse.sources.warehouse import Warehouse
@@ -22,13 +23,18 @@ class Selection(NamedTuple):
 
 
 def select_stations(warehouse: Warehouse, station_ids: StationIds) -> Selection:
-    """Select stations by id. Fact files are ordered by station, so a short list skips nearly all row groups."""
+    """Select stations by id. Fact files are ordered by station, so a short list skips nearly all row groups.
+
+    The table of requests covers most stations, so for it the facts are left whole and only the results are joined.
+    """
     ids = requested_ids(warehouse, station_ids)
     stations = warehouse.read(STATIONS).join(ids, F.expr("station_id = requested_id"), "left_semi")
     facts = warehouse.read(FACTS)
     if isinstance(station_ids, str) or (isinstance(station_ids, list | tuple) and len(station_ids) <= MAX_PUSHED_KEYS):
         keys = [row.station_sk for row in stations.select("station_sk").collect()]
         facts = facts.where(F.col("station_sk").isin(keys))
+    elif station_ids is not None:
+        facts = narrowed(facts, stations, "station_sk")
     return Selection(ids, stations, facts)
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF, LOOKBACK
-from gaugehouse.operators.narrowing import narrowed
 from gaugehouse.operators.periods import measured, trailing_days
 from gaugehouse.operators.series import Series
 from gaugehouse.plans.ingest.planning import StationIds
-from gaugehouse.plans.insights.selection import Selection, named, select_stations
+from gaugehouse.plans.insights.selection import named, select_stations
 from gaugehouse.schemas import FACTS, INSTANT, STATIONS
-from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
 
 
@@ -33,18 +31,12 @@ def largest_steps(readings: DataFrame) -> DataFrame:
     return wind_steps(readings).groupBy("station_sk").agg(F.max("change").alias("max_wind_speed_change"))
 
 
-def selected_largest_steps(selection: Selection, as_of: datetime) -> DataFrame:
-    """`largest_steps` over the trailing days, for the selected stations and possibly others."""
-    keys = materialize(selection.stations.select("station_sk"))
-    return largest_steps(narrowed(trailing_days(selection.facts, as_of), keys, "station_sk"))
-
-
 def max_wind_speed_change(
     spark: SparkSession, data_dir: str, *, station_ids: StationIds = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """The requested stations' largest signed wind step of the last seven days: 50, 10, 25.5 gives 15.5."""
     selection = select_stations(Warehouse(spark, data_dir), station_ids)
-    return named(selected_largest_steps(selection, as_of), selection.stations, "station_name")
+    return named(largest_steps(trailing_days(selection.facts, as_of)), selection.stations, "station_name")
 
 
 def max_wind_speed_change_all(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -29,7 +29,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         # An imported file can hold many dates, which share its size.
         .withColumn("size", F.expr("file_size * (count / sum(count) OVER (PARTITION BY file_path))"))
         .withColumn("folder", F.regexp_extract("file_path", f"(.*/{table.spec.partition}=[^/]*)/", 1))
-        .groupBy(table.spec.partition)
+        .groupBy(F.unix_date(table.spec.partition))
         .agg(
             F.expr("min(folder) < max(folder) OR min(folder) = '' AS fragmented"),
             F.sum("size").alias("size"),

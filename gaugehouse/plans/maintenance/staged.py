@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.clock import DEFAULT_AS_OF
-from gaugehouse.operators.constraints import of_known_stations, unusable, within_domains
+from gaugehouse.operators.constraints import READING_RULES, first_broken, of_known_stations, unusable, within_domains
 from gaugehouse.operators.marks import window_start
 from gaugehouse.operators.merge import earliest, latest, upsert
-from gaugehouse.plans.ingest.observations import advance_marks
+from gaugehouse.plans.ingest.observations import marks_to_follow, settle_pending_marks
 from gaugehouse.schemas import (
     DATE,
     FACT_KEY,
@@ -28,6 +28,7 @@ from gaugehouse.schemas import (
     TableSpec,
 )
 from gaugehouse.session import concurrently, materialize
+from gaugehouse.sources.table import among_days
 from gaugehouse.sources.warehouse import Warehouse
 
 UNUSABLE_READINGS = TableSpec(
@@ -63,26 +64,32 @@ def append_station_batches(
     the station's whole batch. Refusals go to the table `refused_batches`. Marks play no part.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    facts, staged = warehouse.table(FACTS), warehouse.read(STAGED)
-    faults = _batch_faults(staged, warehouse.read(STATIONS), facts.read_beside(staged))
+    facts = warehouse.table(FACTS)
+    # The feed is read once. A key that can be appended has a single record, so the minima are that record's values.
+    per_key = materialize(
+        warehouse.read(STAGED)
+        .groupBy(*FACT_KEY, first_broken(READING_RULES).alias("broken_rule"))
+        .agg(F.count_distinct("staged_id").alias("records"), *(F.min(name).alias(name) for name in MEASUREMENTS))
+    )
+    faults = _batch_faults(per_key, warehouse.read(STATIONS), facts.read_beside(per_key))
     refused = warehouse.table(REFUSED_BATCHES).overwrite(faults)
-    accepted = staged.where("station_sk IS NOT NULL").distinct().join(refused, "station_sk", "left_anti")
+    accepted = per_key.where("broken_rule IS NULL").join(refused, "station_sk", "left_anti")
     return facts.append(accepted).select(*returning)
 
 
-def _batch_faults(staged: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
+def _batch_faults(per_key: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
     """For each station key and reason, the number of staged rows that break a constraint."""
-    already_stored = stored.select(*FACT_KEY, F.lit("unique:already_stored").alias("reason"))
-    clashes = (
-        staged.dropna(subset=list(FACT_KEY))
-        .groupBy(*FACT_KEY)
-        .agg(F.count_distinct("staged_id").alias("rows"))
-        .join(already_stored, list(FACT_KEY), "left")
-        .selectExpr("station_sk", "coalesce(reason, IF(rows > 1, 'unique:staged_twice', NULL)) AS reason", "rows")
-        .where("reason IS NOT NULL")
+    reasons = f"""array(
+        coalesce(broken_rule, IF(is_known, NULL, 'foreign_key:station_sk')),
+        CASE WHEN is_stored THEN 'unique:already_stored'
+             WHEN records > 1 AND station_sk IS NOT NULL AND {INSTANT} IS NOT NULL THEN 'unique:staged_twice' END)"""
+    return (
+        per_key.join(stored.select(*FACT_KEY, F.lit(True).alias("is_stored")), list(FACT_KEY), "left")
+        .join(stations.select("station_sk", F.lit(True).alias("is_known")), "station_sk", "left")
+        .selectExpr("station_sk", "records", f"explode(array_compact({reasons})) AS reason")
+        .groupBy("station_sk", "reason")
+        .agg(F.sum("records").alias("staged_rows"))
     )
-    faults = clashes.unionByName(unusable(staged, stations).selectExpr("station_sk", "reason", "1 AS rows"))
-    return faults.groupBy("station_sk", "reason").agg(F.sum("rows").alias("staged_rows"))
 
 
 def backfill_late_readings(
@@ -120,6 +127,7 @@ def merge_corrections(
         raise ValueError(f"The conflict columns must be a unique key of the fact table, such as {FACTS.key}.")
     key = list(conflict_columns)
     warehouse = Warehouse(spark, data_dir, output_dir)
+    settle_pending_marks(warehouse)
     facts, staged = warehouse.table(FACTS), warehouse.read(STAGED)
     last_arrivals = of_known_stations(latest(within_domains(staged), key, STAGED_ORDER), warehouse.read(STATIONS))
     merged = upsert(facts.read_beside(staged).drop(DATE), last_arrivals, key, update_columns)
@@ -128,10 +136,10 @@ def merge_corrections(
     )
 
     dates = facts.dates_of(changes)
-    untouched = facts.read().where(~F.col(DATE).isin(dates))
+    untouched = facts.read().where(f"NOT {among_days(DATE, dates)}")
     kept = facts.read(dates).join(changes, key, "left_anti")
-    rewritten = facts.replace_dates(kept.drop(DATE).unionByName(changes.drop("action")))
-    advance_marks(warehouse, changes.where("action = 'inserted'"))
+    with marks_to_follow(warehouse, changes.where("action = 'inserted'")):
+        rewritten = facts.replace_dates(kept.drop(DATE).unionByName(changes.drop("action")))
     return (
         rewritten.join(changes.select(*key, "action"), key, "left")
         .unionByName(untouched, allowMissingColumns=True)

@@ -1,7 +1,5 @@
 """A stored summary per station and UTC day, kept current date by date."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +52,7 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str, *, output_dir: str
     facts, summary = warehouse.table(FACTS), warehouse.table(DAILY_SUMMARY)
     facts_commit = facts.last_commit()
 
-    def stale_dates() -> set[date]:
+    def stale_dates() -> set[int]:
         if summary.exists():
             return facts.dates_written_after(summary.read().agg(F.max("facts_commit")).first()[0] or 0)
         summary.overwrite(_summarise(facts.read(), facts.empty(), facts_commit))

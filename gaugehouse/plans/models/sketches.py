@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.text import resource_of
 from gaugehouse.schemas import DATE, FACTS, MEASUREMENTS, SERVICE_REPLIES, TableSpec
+from gaugehouse.sources.table import among_days
 from gaugehouse.sources.warehouse import Warehouse
 
 # The size of a KLL quantile sketch. At this size a rank is off by about one part in a thousand.
@@ -73,7 +74,7 @@ def _refresh_station_sketches(warehouse: Warehouse) -> DataFrame:
     kept, to_sketch = sketches.read(), facts.read()
     if sketches.exists():
         changed = facts.dates_written_after(kept.agg(F.max("facts_commit")).first()[0] or 0)
-        kept, to_sketch = kept.where(~F.col(DATE).isin(changed)), facts.read(changed)
+        kept, to_sketch = kept.where(f"NOT {among_days(DATE, changed)}"), facts.read(changed)
     fresh = to_sketch.groupBy(DATE).agg(
         F.count("*").alias("readings"),
         F.hll_sketch_agg("station_sk", SKETCH_BITS).alias("stations"),

@@ -6,11 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.json import as_text, member
 from gaugehouse.functions.numbers import to_measurement
-from gaugehouse.functions.times import parse_instant
-from gaugehouse.operators.documents import document
-from gaugehouse.operators.observation_documents import INSTANT_MEMBER, MEASUREMENT_MEMBERS, parse_observations
+from gaugehouse.operators.observation_documents import MEASUREMENT_MEMBERS, accepted_readings, parse_observations
 from gaugehouse.schemas import INSTANT, MEASUREMENTS, OBSERVATION_RESPONSES
 from gaugehouse.sources.warehouse import Warehouse
 
@@ -38,25 +35,8 @@ def readings_as_sent(responses: DataFrame) -> DataFrame:
 
     The code is empty where none was sent.
     """
-    measured = ", ".join(f"{name}: struct<value: double, unitCode: variant>" for name in MEASUREMENT_MEMBERS.values())
-    elements = f"array<struct<properties: struct<{INSTANT_MEMBER}: string, {measured}>>>"
-
-    def described(sent: Column) -> Column:
-        unit_code = F.coalesce(as_text(sent["unitCode"]), F.lit(""))
-        return F.struct(sent["value"].alias("value"), unit_code.alias("unit_code"))
-
-    return (
-        parse_observations(responses.withColumn("sent", member(document(), ".features", elements)["properties"]))
-        .where("accepted")
-        .select("response_id", "requested_id", F.posexplode("sent").alias("position", "properties"))
-        .select(
-            "response_id",
-            "position",
-            "requested_id",
-            parse_instant(F.col("properties")[INSTANT_MEMBER]).alias(INSTANT),
-            *(described(F.col("properties")[source]).alias(name) for name, source in MEASUREMENT_MEMBERS.items()),
-        )
-    )
+    readings = accepted_readings(parse_observations(responses, as_sent=True))
+    return readings.select("response_id", "position", "requested_id", INSTANT, "sent.*")
 
 
 def unit_code_audit(spark: SparkSession, data_dir: str, *, fetched_since: datetime | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugehouse.clock import DEFAULT_AS_OF, in_utc, lookback_start
 from gaugehouse.functions.text import clean_id, observations_address, station_address
 from gaugehouse.operators.marks import after_mark, window_start
-from gaugehouse.plans.ingest.live import service_at
+from gaugehouse.plans.ingest.live import replies_until
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, plan_requests, requested_ids, with_time_range
 from gaugehouse.schemas import MARK, STATION_REQUESTS, STATIONS
 from gaugehouse.session import materialize
@@ -53,4 +53,4 @@ def partitioned_fetch(
     warehouse = Warehouse(spark, data_dir)
     endpoints = F.explode(F.array(station_address("requested_id"), observations_address("requested_id")))
     calls = requested_ids(warehouse, station_ids).withColumn("endpoint", endpoints)
-    return materialize(fetch(calls, service_at(warehouse, None, as_of)))
+    return materialize(fetch(calls, replies_until(warehouse, as_of)).drop("failed_tries"))

@@ -50,7 +50,7 @@ STATION_ATTRIBUTES = {
     "longitude": COORDINATE_TYPE,
 }
 RESPONSE_ENVELOPE = {"response_id": "bigint", "requested_id": "string", "fetched_at": "timestamp"}
-WARNING_COLUMNS = {"requested_id": "string", "warning": "string", "occurrences": "bigint"}
+WARNING_COLUMNS = {"run": "int", "requested_id": "string", "warning": "string", "occurrences": "bigint"}
 
 # The order in which the rows of each feed arrived.
 RESPONSE_ORDER = ("fetched_at", "response_id")
@@ -124,3 +124,18 @@ SERVICE_REPLIES = TableSpec(
     key=("call_id", "attempt"),
     must_exist=True,
 )
+SERVICE_EXCHANGES = TableSpec(
+    "service_exchanges",
+    {
+        "exchange_id": "bigint",
+        "url": "string",
+        "range_start": "string",
+        "range_end": "string",
+        "attempt": "int",
+        "http_status": "int",
+        "error": "string",
+        "body": "string",
+    },
+    key=("exchange_id",),
+    must_exist=True,
+)

@@ -1,5 +1,6 @@
 """Session settings and the shared folder for intermediate results."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -85,7 +86,12 @@ def hadoop_path(spark: SparkSession, location: str):
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a pattern with `*`, on any file system that Spark can read."""
     file_system, path = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    if not (found := file_system.globStatus(path)):
+        return []
+    # One string for all of them, because every call to the JVM takes longer than listing a path does.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return re.split(f",(?={re.escape(listed.partition(':')[0])}:/)", listed)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

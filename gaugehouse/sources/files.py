@@ -1,5 +1,8 @@
 """Files that others hand over, such as `station_requests.csv`: one file or one folder per table and format."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.schemas import TableSpec
@@ -26,9 +29,16 @@ def find_imports(spark: SparkSession, stem: str) -> list[str]:
     return list_paths(spark, f"{stem}.{{{','.join(READER_OPTIONS)}}}")
 
 
-def read_import(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
-    """An imported file or folder with the table's declared columns, less a date that is derived from another."""
+def read_import(spark: SparkSession, spec: TableSpec, path: str, files: Sequence[str] = ()) -> DataFrame:
+    """An imported file or folder, or only some `files` in it, with the table's columns less a derived date."""
     file_format = path.rpartition(".")[2]
     derived = spec.partition if spec.dated_by else None
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in spec.columns.items() if name != derived)
-    return spark.read.load(path, file_format, schema, **READER_OPTIONS[file_format])
+    options = READER_OPTIONS[file_format] | ({"basePath": path} if files else {})
+    return spark.read.load(list(files) or path, file_format, schema, **options)
+
+
+def imported_files(path: str, rows: DataFrame) -> dict[str, str]:
+    """The files that the import at `path` had when it was read, by names that stay the same if the table is moved."""
+    own_name = path[path.rindex("/") :]
+    return {file[f"{file}/".rindex(f"{own_name}/") :]: file for file in map(unquote, rows.inputFiles())}

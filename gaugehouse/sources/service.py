@@ -9,20 +9,15 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from http.client import HTTPException
 from typing import NamedTuple, Protocol
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gaugehouse import __version__
-
-# The statuses that fail a try. All of them are retried, 404 included.
-FAILURE_STATUSES = range(400, 600)
+from gaugehouse.sources.http import HttpClient, Reply
 
 # The session settings for the live service, and their defaults.
 TIMEOUT_SETTING = "spark.gaugehouse.service.timeoutSeconds"
@@ -36,6 +31,9 @@ CONNECTIONS_PER_TASK = 8
 # Responses are far larger than requests, so a task hands them back in batches of at most this many.
 RESPONSES_PER_BATCH = 256
 
+# So much of an error document is kept as the message of a failed try.
+MAX_MESSAGE_LENGTH = 1000
+
 OUTCOME_COLUMNS = {
     "attempts": "int",
     "wait_seconds": "int",
@@ -43,33 +41,29 @@ OUTCOME_COLUMNS = {
     "http_status": "int",
     "body": "string",
 }
-_ARROW_TYPES = {"int": pa.int32(), "boolean": pa.bool_(), "string": pa.string()}
+FAILED_TRY_COLUMNS = {
+    "attempt": "int",
+    "http_status": "int",
+    "cause": "string",
+    "retry_in_seconds": "int",
+    "message": "string",
+}
+FAILED_TRIES_TYPE = f"array<struct<{', '.join(map(' '.join, FAILED_TRY_COLUMNS.items()))}>>"
 
 
 class ServiceUnavailableError(RuntimeError):
     """The service does not answer at its base address."""
 
 
-class Reply(NamedTuple):
-    """The answer to one try. The status is None if no answer came."""
-
-    status: int | None = None
-    body: str | None = None
-
-    @property
-    def succeeded(self) -> bool:
-        """Whether an answer came that needs no further try."""
-        return self.status is not None and self.status not in FAILURE_STATUSES
-
-
 class Outcome(NamedTuple):
-    """What became of a request after all its tries, in the order of `OUTCOME_COLUMNS`."""
+    """What became of a request after all its tries, in the order of `OUTCOME_COLUMNS`, and each try that failed."""
 
     attempts: int
     wait_seconds: int
     succeeded: bool
     http_status: int | None
     body: str | None
+    failed_tries: list[tuple]
 
 
 @dataclass(frozen=True)
@@ -107,8 +101,7 @@ class HttpService:
 
     def __init__(self, timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS, connections: int = DEFAULT_CONNECTIONS):
         self.tasks = math.ceil(connections / CONNECTIONS_PER_TASK)
-        send = partial(_http_get, timeout_seconds=timeout_seconds)
-        self.transport = Transport(send, time.sleep, threads=connections // self.tasks)
+        self.transport = Transport(HttpClient(timeout_seconds), time.sleep, threads=connections // self.tasks)
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "HttpService":
@@ -121,7 +114,8 @@ class HttpService:
         """Raise unless the base address answers, so that an outage does not cost every station all its tries."""
         outcome = send_with_retry({"url": base_url}, self.transport, policy)
         if not outcome.succeeded:
-            raise ServiceUnavailableError(f"{base_url} is not available (last status: {outcome.http_status}).")
+            _, status, cause, _, message = outcome.failed_tries[-1]
+            raise ServiceUnavailableError(f"{base_url} is not available ({cause}: {status or message}).")
 
     def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Deal the requests evenly to a fixed number of tasks, which is what bounds the connections."""
@@ -131,59 +125,53 @@ class HttpService:
 class RecordedService:
     """A table of recorded replies standing in for the service, for replays and rehearsals. Nobody waits.
 
-    Try n of a request gets the reply that has the request's value of `key` and `attempt` n. Replies reach the
-    executors by a join, so the recording can be of any size.
+    Try n of a request gets the reply that has the request's value of `key` and `attempt` n; of several, the first by
+    `order`. Replies reach the executors by a join, so the recording can be of any size.
     """
 
-    def __init__(self, replies: DataFrame, key: str = "call_id"):
-        self.replies = replies
+    def __init__(self, replies: DataFrame, key: str = "call_id", order: str = "attempt"):
+        self.replies = replies if "error" in replies.columns else replies.selectExpr("*", "string(NULL) AS error")
         self.key = key
+        self.order = order
         self.transport = Transport(_recorded_reply, lambda seconds: None)
 
     def prepare(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Give each request the array `recorded`, with one place for the reply to each of its tries."""
-        tries = range(1, policy.attempts + 1)
-        slots = ", ".join(f"first(IF(attempt = {n}, struct(http_status, body), NULL), true)" for n in tries)
+        slot = f"min_by(struct(http_status, body, error), IF(attempt = {{}}, {self.order}, NULL))"
+        slots = ", ".join(map(slot.format, range(1, policy.attempts + 1)))
         recorded = self.replies.where(F.col("attempt").between(1, policy.attempts)).groupBy(self.key)
         return requests.join(recorded.agg(F.expr(f"array({slots}) AS recorded")), self.key, "left")
 
 
-def _http_get(request: dict, attempt: int, timeout_seconds: float) -> Reply:
-    """One GET of the request's `url`. A timeout or a broken connection gives a reply without a status."""
-    address = quote(request["url"], safe="%/:?&=[]")
-    headers = {"User-Agent": f"gaugehouse/{__version__}"}
-    try:
-        with urlopen(Request(address, headers=headers), timeout=timeout_seconds) as answer:
-            return Reply(answer.status, answer.read().decode("utf-8-sig", errors="replace"))
-    except HTTPError as refusal:
-        return Reply(refusal.code)
-    except (OSError, HTTPException):
-        return Reply()
-
-
 def _recorded_reply(request: dict, attempt: int) -> Reply:
     recorded = request["recorded"] and request["recorded"][attempt - 1]
-    return Reply(recorded["http_status"], recorded["body"]) if recorded else Reply()
+    return Reply(*recorded.values(), message=recorded["error"]) if recorded else Reply()
 
 
 def send_with_retry(request: dict, transport: Transport, policy: RetryPolicy) -> Outcome:
     """Try one request until it succeeds or the tries run out."""
-    waits = policy.waits()
-    for attempt, seconds in enumerate(waits, start=1):
+    waits, failed_tries = policy.waits(), []
+    for attempt, (seconds, next_wait) in enumerate(zip(waits, [*waits[1:], None]), start=1):
         if seconds:
             transport.wait(seconds)
         reply = transport.send(request, attempt)
         if reply.succeeded:
             break
+        message = reply.body[:MAX_MESSAGE_LENGTH] if reply.body else reply.message
+        failed_tries.append((attempt, reply.status, reply.cause, next_wait, message))
     body = reply.body if reply.succeeded else None
-    return Outcome(attempt, sum(waits[:attempt]), reply.succeeded, reply.status, body)
+    return Outcome(attempt, sum(waits[:attempt]), reply.succeeded, reply.status, body, failed_tries)
 
 
 def fetch(requests: DataFrame, service: Service, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
-    """The requests with `OUTCOME_COLUMNS` added. Bodies are not inspected, so a broken one causes no retry.
+    """The requests with `OUTCOME_COLUMNS` added, and with `failed_tries`, an array of `FAILED_TRY_COLUMNS`.
 
-    Every action on the result sends the requests again. Write it once and use what was written.
+    Bodies are not inspected, so a broken one causes no retry. Every action on the result sends the requests again.
+    Write it once and use what was written.
     """
+    types = OUTCOME_COLUMNS | {"failed_tries": FAILED_TRIES_TYPE}
+    added = StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, sql_type in types.items()))
+    added_fields = to_arrow_schema(added)
     send = partial(send_with_retry, transport=service.transport, policy=policy)
     threads, kept = service.transport.threads, requests.columns
 
@@ -193,12 +181,11 @@ def fetch(requests: DataFrame, service: Service, policy: RetryPolicy = RetryPoli
             for batch in _in_slices(batches, RESPONSES_PER_BATCH):
                 outcomes = send_each(send, batch.to_pylist())
                 answered = batch.select(kept)
-                for (name, sql_type), values in zip(OUTCOME_COLUMNS.items(), zip(*outcomes)):
-                    answered = answered.append_column(name, pa.array(values, _ARROW_TYPES[sql_type]))
+                for field, values in zip(added_fields, zip(*outcomes)):
+                    answered = answered.append_column(field, pa.array(values, field.type))
                 yield answered
 
-    columns = ", ".join(f"{name} {sql_type}" for name, sql_type in [*requests.dtypes, *OUTCOME_COLUMNS.items()])
-    return service.prepare(requests, policy).mapInArrow(send_all, columns)
+    return service.prepare(requests, policy).mapInArrow(send_all, StructType([*requests.schema.toNullable(), *added]))
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

@@ -1,57 +1,37 @@
-"""Parquet tables whose writes are all or nothing.
+"""Parquet tables whose writes are all or nothing, by way of the folders that `gaugehouse.sources.commits` describes.
 
-Plain Parquet has no transactions, and overwriting a folder destroys it before the new rows are safe. So Spark
-writes each change to a folder of its own, which counts only once a marker has been put there:
-
-    dim_station.parquet                                     rows imported from elsewhere, if any
-    dim_station/commit=000001.overwrite..1f0c9a2e/          replaces everything before it
-    fact_observation/commit=000001.append..77b0c1d4/observation_date=2024-01-30/
-    fact_observation/commit=000002.replace..0be3a6f1/...    replaces the dates that it holds
-
-Nothing is changed or deleted afterwards, so a DataFrame stays a snapshot and a job can rewrite its own input.
+Nothing is changed or deleted once it is written, so a DataFrame stays a snapshot and a job can rewrite its own input.
 A table has one writer at a time. That is not enforced by a lock, but a writer that finds itself overtaken fails.
+
+Dates are given and returned as day numbers, because a sound reading may lie outside the years that Python knows.
 """
 
 import logging
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from datetime import UTC, date, datetime, time
 from functools import reduce
 from itertools import accumulate, groupby
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.operators.merge import latest
 from gaugehouse.schemas import TableSpec
-from gaugehouse.session import hadoop_path, list_paths, materialize
-from gaugehouse.sources.files import find_imports, read_import
+from gaugehouse.session import list_paths, materialize
+from gaugehouse.sources.commits import REWRITES, Commit, History, Remainder, day_of, mark_finished
+from gaugehouse.sources.files import find_imports, imported_files, read_import
 
 log = logging.getLogger(__name__)
 
-COMMIT_MARKER = "_COMMITTED"
-
 # At most this many spans of time, of some 40 bytes each, are broadcast to narrow a search for stored keys.
 MAX_BROADCAST_SPANS = 500_000
 
+# Every read applies the amendments since the last overwrite, so after this many the table is written whole again.
+MAX_AMENDMENTS = 16
 
-class Commit(NamedTuple):
-    """One finished write. `label` names the unit of work that made it, such as a micro-batch, or is empty."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-
-
-class Layout(NamedTuple):
-    """Where a table's rows lie now: in the `current` folders, and in the `imports` but for the `replaced` dates."""
-
-    current: list[str]
-    superseded: list[str]
-    imports: list[str]
-    replaced: set[date]
+SECONDS_PER_DAY = 86_400
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -70,36 +50,34 @@ class Table:
         self.spec = spec
         self._homes = [f"{root}/{spec.name}" for root in roots]
         self.location = self._homes[-1]
-        self._commits_when_read: list[Commit] | None = None
+        self._history_when_read: History | None = None
+        self._imports_when_read: dict[str, DataFrame] | None = None
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        return sorted({commit for home in self._homes for commit in self._commits_in(home)})
+        return self._history().finished()
 
     def exists(self) -> bool:
         """Whether the table has been imported or written to, even if with no rows."""
-        return bool(self._imports() or self.commits())
+        return bool(find_imports(self.spark, self._homes[0]) or self.last_commit())
 
-    def read(self, dates: Collection[date] | None = None, *, with_files: bool = False) -> DataFrame:
+    def read(self, dates: Collection[int] | None = None, *, with_files: bool = False) -> DataFrame:
         """The current rows, or those of some dates. `with_files` adds the path and size of each row's file."""
-        commits = self.commits()
-        if self._commits_when_read is None:
-            self._commits_when_read = commits
-        layout = self._layout(commits)
-        if self.spec.must_exist and not layout.imports and not commits:
+        history, self._imports_when_read = self._history(), self._imports()
+        self._history_when_read = self._history_when_read or history
+        if self.spec.must_exist and not self._imports_when_read and not history.recent:
             raise FileNotFoundError(f"There is no table at {self._homes[0]}")
 
         extra = ["_metadata.file_path", "_metadata.file_size"] if with_files else []
-        parts = []
-        for path in layout.imports:
-            imported = self._shaped(read_import(self.spark, self.spec, path), extra)
-            parts.append(imported.where(f"NOT {_among(self.spec.partition, layout.replaced)}"))
-        for home, folders in groupby(layout.current, lambda folder: folder.rpartition("/commit=")[0]):
-            parts.append(self._scan(list(folders), home, extra))
-        if not parts:
-            no_files = ["'' AS file_path", "0L AS file_size"] if with_files else []
-            return self.empty().selectExpr("*", *no_files)
-        rows = reduce(DataFrame.union, parts)
+        remainder = history.remainder()
+        parts = list(self._imported_rows(remainder, extra))
+        wanted = {None, *(dates or ())}
+        folders = [folder for folder in _folders(history, remainder) if dates is None or day_of(folder) in wanted]
+        for home, in_home in groupby(folders, lambda folder: folder.rpartition("/commit=")[0]):
+            parts.append(self._scan(list(in_home), home, extra))
+        no_files = ["'' AS file_path", "0L AS file_size"] if with_files else []
+        rows = reduce(DataFrame.union, parts) if parts else self.empty().selectExpr("*", *no_files)
+        rows = self._amended(rows, [commit for commit in history.recent if commit.kind == "amend"], extra)
         return rows if dates is None else self._only(rows, dates)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
@@ -117,38 +95,45 @@ class Table:
             .groupBy(F.col(owner).alias("_owner"), F.to_date(instant).alias("_day"))
             .agg(F.min(instant).alias("_first"), F.max(instant).alias("_last"))
         )
-        sparse, crowded = _within_budget(dict(spans.groupBy("_day").count().collect()), MAX_BROADCAST_SPANS)
-        listed = F.broadcast(spans.where(_among("_day", sparse)))
+        costs = dict(spans.groupBy(F.unix_date("_day")).count().collect())
+        sparse, crowded = _within_budget(costs, MAX_BROADCAST_SPANS)
+        listed = F.broadcast(spans.where(among_days("_day", sparse)))
         in_span = F.expr(f"{owner} = _owner AND {self.spec.partition} = _day AND {instant} BETWEEN _first AND _last")
         narrowed = self.read(sparse).join(listed, in_span, "left_semi")
         return narrowed.union(self.read(crowded)) if crowded else narrowed
 
     def written_by(self, job: str) -> DataFrame:
         """The rows of the writes made here under labels that consist of `job`, an underscore and a batch."""
-        paths = [commit.path for commit in self._commits_in(self.location) if commit.label.rpartition("_")[0] == job]
+        own = History(self.spark, [self.location]).finished()
+        paths = [commit.path for commit in own if commit.label.rpartition("_")[0] == job]
         return self._scan(paths, self.location) if paths else self.empty()
 
-    def dates_of(self, rows: DataFrame) -> list[date]:
-        """The partitions that rows belong in. The calendar bounds their number, not the data."""
-        day = F.to_date(self.spec.dated_by or self.spec.partition)
-        return [row[0] for row in rows.select(day).distinct().collect() if row[0]]
+    def written_under(self, label: str) -> DataFrame | None:
+        """The rows of the write that has a label, if there is one."""
+        earlier = self._history().finished(label=label) if label else []
+        return self._scan([earlier[0].path], earlier[0].path) if earlier else None
 
-    def date_folders(self, commit: Commit) -> dict[date, str]:
-        """The folder of each date that a commit wrote."""
-        folders = list_paths(self.spark, f"{commit.path}/*=*")
-        return {date.fromisoformat(folder.rpartition("=")[2]): folder for folder in folders}
+    def dates_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that rows belong in. The calendar bounds their number, not the data."""
+        day = F.unix_date(F.to_date(self.spec.dated_by or self.spec.partition))
+        return [row.day for row in rows.select(day.alias("day")).dropna().distinct().collect()]
 
     def last_commit(self) -> int:
         """The number of the newest finished write, or 0."""
-        return max((commit.number for commit in self.commits()), default=0)
+        return self._history().last_number
 
-    def dates_written_after(self, number: int) -> set[date]:
+    def dates_written_after(self, number: int) -> set[int]:
         """The dates that the writes after a given one have added to or replaced."""
-        return {day for commit in self.commits() if commit.number > number for day in self.date_folders(commit)}
+        return set(map(day_of, self._by_day([commit.path for commit in self._history().finished(after=number)])))
 
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced, which no new read will use."""
-        return self._layout(self.commits()).superseded
+        history = self._history()
+        live, spent = set(history.remainder().folders), []
+        for commit in sorted(set(history.finished()) - set(history.recent)):
+            days = set(self._by_day([commit.path]))
+            spent += sorted(days - live) if days & live else [commit.path]
+        return spent
 
     def empty(self) -> DataFrame:
         """No rows, in the table's columns."""
@@ -168,41 +153,59 @@ class Table:
         """Append the rows whose key is not stored yet. `rows` must not hold a key twice."""
         return self.append(self.missing(rows), label)
 
+    def append_run(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add the findings of one run to those of the earlier ones, with the next number in the column `run`."""
+        return self.append(rows.withColumn("run", F.lit(self.last_commit() + 1)), label)
+
     def missing(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """The rows whose key is not stored. `source`, if given, has all their keys and is cheaper to compute."""
         return rows.join(self.read_beside(rows if source is None else source), list(self.spec.key), "left_anti")
 
+    def amend(self, rows: DataFrame, label: str = "") -> None:
+        """Let rows take the place of those with their keys, in a table without dates, and write only them."""
+        if sum(commit.kind == "amend" for commit in self._history().recent) < MAX_AMENDMENTS:
+            self._write("amend", rows, label)
+        else:
+            self.overwrite(self.read().join(rows, list(self.spec.key), "left_anti").unionByName(rows), label)
+
     def overwrite(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make `rows` the whole content of the table."""
+        """Make `rows` the whole content of the table. Imported files that land after its last read still count."""
         return self._write("overwrite", rows, label)
 
-    def replace_dates(self, rows: DataFrame, label: str = "", *, rebalance: bool = True) -> DataFrame:
-        """Make `rows` the whole content of the dates that they fall on.
+    def replace_dates(
+        self, rows: DataFrame, label: str = "", *, rebalance: bool = True, emptied: Collection[int] = ()
+    ) -> DataFrame:
+        """Make `rows` the whole content of the dates that they fall on, and of any further `emptied` ones.
 
         Without `rebalance`, the files follow the partitions that the rows come in.
         """
-        return self._write("replace", rows, label, rebalance)
+        return self._write("replace", rows, label, rebalance, emptied)
 
-    def _write(self, kind: str, rows: DataFrame, label: str, rebalance: bool = True) -> DataFrame:
+    def _write(
+        self, kind: str, rows: DataFrame, label: str, rebalance: bool = True, emptied: Collection[int] = ()
+    ) -> DataFrame:
         """Write rows to the folder of the next commit, and mark it unless another writer has come between."""
-        commits = self.commits() if self._commits_when_read is None else self._commits_when_read
-        self._commits_when_read = None
-        for commit in commits:
-            if label and commit.label == label:
-                return self._scan([commit.path], commit.path)
-
-        number = commits[-1].number + 1 if commits else 1
-        path = f"{self.location}/commit={number:06d}.{kind}.{label}.{uuid4().hex[:8]}"
+        history, imports = self._history_when_read or self._history(), self._imports_when_read
+        self._history_when_read = self._imports_when_read = None
+        if (earlier := self.written_under(label)) is not None:
+            return earlier
+
+        path = f"{self.location}/commit={history.last_number + 1:06d}.{kind}.{label}.{uuid4().hex[:8]}"
+        if kind in REWRITES and imports is None:
+            imports = self._imports()
         self._write_files(rows, path, rebalance)
-        if any(commit.number >= number for commit in self.commits()):
+        remainder = Remainder()
+        if kind in REWRITES:
+            days = {*emptied, *map(day_of, self._by_day([path]))} if kind == "replace" else None
+            remainder = self._remainder_after(history, imports, days)
+        if self.last_commit() != history.last_number:
             raise ConcurrentWriteError(f"{self.location} has been changed by another writer.")
-        file_system, marker = hadoop_path(self.spark, f"{path}/{COMMIT_MARKER}")
-        file_system.create(marker).close()
+        mark_finished(self.spark, path, remainder)
 
         written = self._scan([path], path)
         if log.isEnabledFor(logging.INFO):
             log.info("Wrote %d rows to %s", written.count(), path)
-        if self.spec.warning and not written.isEmpty():
+        if self.spec.warning and log.isEnabledFor(logging.WARNING) and not written.isEmpty():
             log.warning("%s: see %s", self.spec.warning, path)
         return written
 
@@ -216,34 +219,46 @@ class Table:
             rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(partition).parquet(path)
 
-    def _commits_in(self, home: str) -> Iterator[Commit]:
-        for marker in list_paths(self.spark, f"{home}/commit=*/{COMMIT_MARKER}"):
-            path = marker.removesuffix(f"/{COMMIT_MARKER}")
-            number, kind, label, _ = path.rpartition("commit=")[2].split(".")
-            yield Commit(int(number), kind, label, path)
-
-    def _layout(self, commits: Sequence[Commit]) -> Layout:
-        """Sort the folders into current and superseded ones, going from the newest write to the oldest."""
-        current, superseded, replaced, overwritten = [], [], set(), False
-        for commit in reversed(commits):
-            if overwritten:
-                superseded.append(commit.path)
-            elif replaced or commit.kind == "replace":
-                folders = self.date_folders(commit)
-                current += [folders[day] for day in sorted(folders.keys() - replaced)]
-                outdated = [folders[day] for day in sorted(folders.keys() & replaced)]
-                # An overwrite is still needed when all its rows are gone, because it hides what came before it.
-                is_spent = replaced and len(outdated) == len(folders) and commit.kind != "overwrite"
-                superseded += [commit.path] if is_spent else outdated
-                if commit.kind == "replace":
-                    replaced.update(folders)
-            else:
-                current.append(commit.path)
-            overwritten |= commit.kind == "overwrite"
-        return Layout(current, superseded, [] if overwritten else self._imports(), replaced)
-
-    def _imports(self) -> list[str]:
-        return find_imports(self.spark, self._homes[0])
+    def _remainder_after(self, history: History, imports: Mapping[str, DataFrame], days: set[int] | None) -> Remainder:
+        """What is left when some days, or with None all rows, have been written anew."""
+        files = sorted(name for path, rows in imports.items() for name in imported_files(path, rows))
+        if days is None:
+            return Remainder([], [(files, None)])
+        before = history.remainder()
+        kept = [folder for folder in self._by_day(_folders(history, before)) if day_of(folder) not in days]
+        same = [entry for entry in before.taken_in if entry[0] == files and entry[1] is not None]
+        others = [entry for entry in before.taken_in if entry not in same]
+        return Remainder(kept, [*others, (files, sorted(days.union(*(earlier for _, earlier in same))))])
+
+    def _by_day(self, folders: Sequence[str]) -> Iterator[str]:
+        for folder in folders:
+            yield from list_paths(self.spark, f"{folder}/*=*") if day_of(folder) is None else [folder]
+
+    def _history(self) -> History:
+        return History(self.spark, self._homes)
+
+    def _imports(self) -> dict[str, DataFrame]:
+        return {path: read_import(self.spark, self.spec, path) for path in find_imports(self.spark, self._homes[0])}
+
+    def _imported_rows(self, remainder: Remainder, extra: Sequence[str]) -> Iterator[DataFrame]:
+        """The imported rows that no rewrite has taken in."""
+        for path, whole in self._imports_when_read.items():
+            if not remainder.taken_in:
+                yield self._shaped(whole, extra)
+                continue
+            files, alike = imported_files(path, whole), defaultdict(list)
+            for name, days in remainder.replaced_days(files).items():
+                alike[days].append(files[name])
+            for days, some in alike.items():
+                rows = whole if len(some) == len(files) else read_import(self.spark, self.spec, path, some)
+                yield self._shaped(rows, extra).where(f"NOT {among_days(self.spec.partition, days)}")
+
+    def _amended(self, rows: DataFrame, amendments: Sequence[Commit], extra: Sequence[str]) -> DataFrame:
+        if not amendments:
+            return rows
+        versions = [self._scan([path], path, [*extra, f"{number} AS _version"]) for number, _, _, path in amendments]
+        newest = latest(reduce(DataFrame.union, versions), self.spec.key, ["_version"]) if versions[1:] else versions[0]
+        return rows.join(newest, list(self.spec.key), "left_anti").unionByName(newest.drop("_version"))
 
     def _scan(self, paths: Sequence[str], base: str, extra: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(self.spec.ddl).option("basePath", base)
@@ -255,25 +270,28 @@ class Table:
         casts = [f"CAST({sources.get(name, name)} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         return rows.selectExpr(*casts, *extra)
 
-    def _only(self, rows: DataFrame, dates: Collection[date]) -> DataFrame:
+    def _only(self, rows: DataFrame, dates: Collection[int]) -> DataFrame:
         """The rows of some dates, by filters that reach the scan."""
-        if not dates:
-            return self.empty()
-        if self.spec.dated_by:
+        if dates and self.spec.dated_by:
             # Imported files have no date folders, but their row groups can be skipped by time.
-            first, last = datetime.combine(min(dates), time.min, UTC), datetime.combine(max(dates), time.max, UTC)
-            rows = rows.where(f"{self.spec.dated_by} BETWEEN TIMESTAMP '{first}' AND TIMESTAMP '{last}'")
-        return rows.where(_among(self.spec.partition, dates))
+            first, end = (f"timestamp_seconds({day * SECONDS_PER_DAY})" for day in (min(dates), max(dates) + 1))
+            rows = rows.where(f"{self.spec.dated_by} >= {first} AND {self.spec.dated_by} < {end}")
+        return rows.where(among_days(self.spec.partition, dates))
+
+
+def among_days(column: str, days: Collection[int]) -> str:
+    """SQL for whether a date column is one of some day numbers."""
+    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return f"{column} IN ({listed})" if days else "false"
 
 
-def _within_budget(costs: Mapping[date, int], budget: int) -> tuple[list[date], list[date]]:
+def _folders(history: History, remainder: Remainder) -> list[str]:
+    """The folders that hold the table's rows, before any amendment."""
+    return [*remainder.folders, *(commit.path for commit in history.recent if commit.kind != "amend")]
+
+
+def _within_budget(costs: Mapping[int, int], budget: int) -> tuple[list[int], list[int]]:
     """The cheapest dates whose costs together stay within a budget, and the rest."""
     dates = sorted(costs, key=lambda day: (costs[day], day))
     affordable = bisect_right(list(accumulate(costs[day] for day in dates)), budget)
     return dates[:affordable], dates[affordable:]
-
-
-def _among(column: str, dates: Collection[date]) -> str:
-    """SQL for whether a column is one of some dates."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
-    return f"{column} IN ({listed})" if dates else "false"

@@ -11,13 +11,14 @@ from gaugehouse.operators.series import Series
 from gaugehouse.schemas import FACT_KEY, INSTANT, MARK, STAGED_ORDER, STATIONS, TableSpec
 from gaugehouse.session import materialize
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import DEFAULT_SLICES, for_each_batch, replay
-from gaugehouse.streaming.staged_feed import STAGED_FEED, distinct_arrivals
+from gaugehouse.streaming.runner import DEFAULT_SLICES, first_deliveries, for_each_batch, replay
+from gaugehouse.streaming.staged_feed import STAGED_FEED, delivered_arrivals, keyed_arrivals
 
 LATE_ARRIVALS = TableSpec(
     "late_arrivals",
     {"staged_id": "bigint", "station_sk": "bigint", INSTANT: "timestamp", "mark_at_arrival": "timestamp"},
 )
+JUDGED_ARRIVALS = delivered_arrivals("judged_arrivals")
 NEWEST_ARRIVALS = TableSpec("newest_arrivals", {"station_sk": "bigint", INSTANT: "timestamp"})
 
 
@@ -25,13 +26,14 @@ def late_arrival_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWr
     """Flag the readings that arrive behind their own station's progress, and that a load by marks would lose.
 
     Progress is the latest of the stored mark and all instants that arrived earlier. The dimension is not changed.
+    A row that is delivered out of its order is held against all that was delivered before it.
     """
 
     def flag(batch: DataFrame, label: str) -> None:
         newest = warehouse.table(NEWEST_ARRIVALS)
         before = newest.read()
         marks = materialize(raise_marks(warehouse.read(STATIONS).select("station_sk", MARK), before))
-        arrivals = batch.where(F.isnotnull(INSTANT))
+        arrivals = first_deliveries(warehouse, JUDGED_ARRIVALS, batch.where(F.isnotnull(INSTANT)), label)
         late = (
             Series.of(arrivals, order=STAGED_ORDER)
             .with_running("max", {"newest_earlier": INSTANT}, inclusive=False)
@@ -43,7 +45,7 @@ def late_arrival_stream(warehouse: Warehouse, staged: DataFrame) -> DataStreamWr
         seen = before.union(arrivals.select(*FACT_KEY))
         newest.overwrite(seen.groupBy("station_sk").agg(F.max(INSTANT).alias(INSTANT)), label)
 
-    return for_each_batch(distinct_arrivals(staged), warehouse, "late_arrivals", flag)
+    return for_each_batch(keyed_arrivals(staged), warehouse, "late_arrivals", flag)
 
 
 def stream_late_arrivals(

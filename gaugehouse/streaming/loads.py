@@ -1,6 +1,6 @@
 """The two loads, run continuously on responses as they land."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from gaugehouse.clock import DEFAULT_AS_OF, lookback_start
 from gaugehouse.operators.merge import latest
 from gaugehouse.operators.observation_documents import accepted_readings, parse_observations
 from gaugehouse.operators.station_documents import parse_stations, valid_stations
-from gaugehouse.operators.succession import follow_marks
+from gaugehouse.operators.succession import follow_unblocked_marks
 from gaugehouse.plans.ingest.observations import advance_marks, own_keys, report_rejected_observations
 from gaugehouse.plans.ingest.stations import report_rejected_stations, upsert_stations
 from gaugehouse.schemas import (
@@ -64,10 +64,9 @@ def _due_in_succession(collections: DataFrame, stations: DataFrame, as_of: datet
         collections.where("accepted")
         .select("requested_id", *RESPONSE_ORDER, F.array_max(f"readings.{INSTANT}").alias("newest_at"))
         .join(own_keys(stations), "requested_id")
-        .withColumns({"first_start": F.lit(lookback_start(as_of)), "blocked_at": F.lit(None).cast("timestamp")})
         .drop("requested_id")
     )
-    windows = follow_marks(materialize(runs)).select("response_id", "station_sk", "window_start")
+    windows = follow_unblocked_marks(runs, lookback_start(as_of))
     readings = accepted_readings(collections.join(windows, "response_id"))
     return readings.where(f"{INSTANT} >= window_start").select(*READING_COLUMNS)
 
@@ -94,16 +93,18 @@ def ingest_forever(
     *,
     landing_dir: str,
     output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     interval: timedelta = timedelta(minutes=1),
+    max_batch_bytes: int = 16 << 30,
 ) -> DataFrame:
     """Load observation responses as their Parquet files appear in `landing_dir`, until the query is stopped.
 
-    Returns the dimension with the marks that have been reached by then.
+    A backlog is taken in batches of `max_batch_bytes`, in the order in which its files landed. The clock defaults to
+    the time at which the job starts. Returns the dimension with the marks that have been reached.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    responses = read_feed(spark, OBSERVATION_RESPONSES, landing_dir)
-    run_every(ingest_stream(warehouse, responses, as_of, name="landing"), interval)
+    responses = read_feed(spark, OBSERVATION_RESPONSES, landing_dir, max_batch_bytes)
+    run_every(ingest_stream(warehouse, responses, as_of or datetime.now(UTC), name="landing"), interval)
     return warehouse.read(STATIONS)
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugehouse.functions.text import resource_of
-from gaugehouse.operators.merge import upsert
 from gaugehouse.schemas import SERVICE_REPLIES, TableSpec
-from gaugehouse.sources.service import FAILURE_STATUSES
+from gaugehouse.sources.http import FAILURE_STATUSES
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import DEFAULT_SLICES, Feed, for_each_batch, replay, without_redeliveries
+from gaugehouse.streaming.runner import DEFAULT_SLICES, Feed, first_deliveries, for_each_batch, replay
 
 FAILURE_WINDOWS = TableSpec(
     "fetch_failure_windows",
@@ -27,6 +26,17 @@ FAILURE_WINDOWS = TableSpec(
     dated_by="window_start",
     key=("window_start", "resource"),
 )
+COUNTED_TRIES = TableSpec(
+    "fetch_failure_tries",
+    {
+        "resource": "string",
+        **{name: SERVICE_REPLIES.columns[name] for name in ("sent_at", "call_id", "attempt", "http_status")},
+        "sent_date": "date",
+    },
+    partition="sent_date",
+    dated_by="sent_at",
+    key=("resource", "sent_at", "call_id", "attempt"),
+)
 
 
 def failure_alert_stream(
@@ -34,23 +44,24 @@ def failure_alert_stream(
 ) -> DataStreamWriter:
     """Count tries and failures per resource in sliding windows, with an alert where more than half failed.
 
-    Windows are written whenever they change, so an outage shows while it lasts.
+    Windows are written whenever they change, so an outage shows while it lasts. A try counts however late it comes.
     """
     failed = F.isnull("http_status") | F.col("http_status").between(FAILURE_STATUSES[0], FAILURE_STATUSES[-1])
     tries = replies.select("sent_at", "call_id", "attempt", resource_of("endpoint").alias("resource"), "http_status")
-    windows = (
-        without_redeliveries(tries, "sent_at", "call_id", "attempt")
-        .groupBy(F.window("sent_at", length, step), "resource")
-        .agg(F.count("*").alias("tries"), F.count_if(failed).alias("failures"))
-        .selectExpr("window.start AS window_start", "resource", "tries", "failures", "2 * failures > tries AS alert")
-    )
 
-    def update(changed: DataFrame, label: str) -> None:
+    def add(batch: DataFrame, label: str) -> None:
+        added = (
+            first_deliveries(warehouse, COUNTED_TRIES, batch, label)
+            .groupBy(F.window("sent_at", length, step), "resource")
+            .agg(F.count("*").alias("tries"), F.count_if(failed).alias("failures"))
+            .selectExpr("window.start AS window_start", "resource", "tries", "failures")
+        )
         table = warehouse.table(FAILURE_WINDOWS)
-        stored = table.read(table.dates_of(changed))
-        table.replace_dates(upsert(stored, changed, FAILURE_WINDOWS.key, ["tries", "failures", "alert"]), label)
+        windows = table.read(table.dates_of(added)).select(added.columns).union(added).groupBy(*FAILURE_WINDOWS.key)
+        totals = windows.agg(F.sum("tries").alias("tries"), F.sum("failures").alias("failures"))
+        table.replace_dates(totals.withColumn("alert", F.expr("2 * failures > tries")), label)
 
-    return for_each_batch(windows, warehouse, "failure_alerts", update).outputMode("update")
+    return for_each_batch(tries, warehouse, "failure_alerts", add)
 
 
 def stream_fetch_failure_alerts(

@@ -1,15 +1,14 @@
 """Polling the service again and again, every station from its own mark."""
 
 import logging
-from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugehouse.clock import DEFAULT_AS_OF, in_utc
-from gaugehouse.plans.ingest.live import poll, service_at
+from gaugehouse.plans.ingest.live import clock_for, poll, replies_until, service_at
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, requested_ids
 from gaugehouse.schemas import MARK, STATIONS, TableSpec
 from gaugehouse.sources.service import ServiceUnavailableError
@@ -18,6 +17,10 @@ from gaugehouse.streaming.runner import catch_up, for_each_batch, run_every
 
 log = logging.getLogger(__name__)
 
+LIVE_INTERVAL = timedelta(minutes=15)
+REHEARSAL_INTERVAL = timedelta(hours=12)
+REHEARSAL_POLLS = 2
+
 POLL_LOG = TableSpec(
     "poll_log",
     {
@@ -32,22 +35,19 @@ POLL_LOG = TableSpec(
 
 
 def polling_stream(
-    warehouse: Warehouse,
-    base_url: str | None,
-    station_ids: StationIds = None,
-    clock: Callable[[int], datetime] = lambda number: datetime.now(UTC),
+    warehouse: Warehouse, base_url: str | None, station_ids: StationIds = None, as_of: datetime | None = None
 ) -> DataStreamWriter:
     """Fetch, land and load all requested stations once per trigger, and log each one's outcome and new mark.
 
-    The stream's source is only a tick; `clock` gives the time of the poll with a given number. The requested ids
-    are read anew for every poll, and a poll that is repeated after a failure sends nothing that has landed. While
-    the service is down, polls are skipped; the marks make the next one catch up.
+    The stream's source is only a tick. The clock, unless `as_of` fixes it, and the requested ids are read anew for
+    every poll, and a poll that is repeated after a failure sends nothing that has landed. While the service is
+    down, polls are skipped; the marks make the next one catch up.
     """
 
     def on_tick(tick: DataFrame, label: str) -> None:
-        now = in_utc(clock(tick.first().value))
+        now = clock_for(base_url, as_of)
         try:
-            service = service_at(warehouse, base_url, now)
+            service = service_at(warehouse, base_url) if base_url else replies_until(warehouse, now)
         except ServiceUnavailableError as outage:
             log.warning("Skipping the poll of %s: %s", now, outage)
             return
@@ -60,38 +60,33 @@ def polling_stream(
     return for_each_batch(ticks, warehouse, "poll", on_tick)
 
 
-def poll_forever(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    base_url: str,
-    output_dir: str | None = None,
-    station_ids: StationIds = None,
-    interval: timedelta = timedelta(minutes=15),
-) -> DataFrame:
-    """Poll the live service at a fixed interval until the query is stopped, then return the log of all polls."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    run_every(polling_stream(warehouse, base_url, station_ids), interval)
-    return warehouse.read(POLL_LOG)
-
-
 def stream_poll_service(
     spark: SparkSession,
     data_dir: str,
     *,
+    base_url: str | None = None,
     output_dir: str | None = None,
     station_ids: StationIds = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    polls: int = 2,
-    interval: timedelta = timedelta(hours=12),
+    polls: int | None = None,
+    interval: timedelta | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Poll the recorded service for all requested stations a number of times, and return the log of the polls.
+    """Poll the service at `base_url` for all requested stations until stopped, then return the log of all polls.
 
-    This is `poll_forever` as a rehearsal that ends, with a restart between polls. They are `interval` apart on a
-    clock of their own, and the last one is at `as_of`.
+    Each poll takes the current time as its clock. They are `interval` apart, by default 15 minutes, and `polls` ends
+    the job after so many. Without an address the recorded replies answer, in a rehearsal on a clock of its own:
+    by default two polls 12 hours apart, the last at `as_of`, less any that the log has already passed.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    first = as_of - (polls - 1) * interval
-    for _ in range(polls):
-        catch_up(polling_stream(warehouse, None, station_ids, lambda number: first + number * interval))
+    if not base_url:
+        for still_to_come in reversed(range(REHEARSAL_POLLS if polls is None else polls)):
+            moment = clock_for(None, as_of) - still_to_come * (interval or REHEARSAL_INTERVAL)
+            if warehouse.read(POLL_LOG).where(F.col("polled_at") >= moment).isEmpty():
+                catch_up(polling_stream(warehouse, None, station_ids, moment))
+    elif polls is None:
+        run_every(polling_stream(warehouse, base_url, station_ids), interval or LIVE_INTERVAL)
+    else:
+        for number in range(polls):
+            time.sleep((interval or LIVE_INTERVAL).total_seconds() if number else 0)
+            catch_up(polling_stream(warehouse, base_url, station_ids))
     return warehouse.read(POLL_LOG)

@@ -10,13 +10,14 @@ Progress is saved under the warehouse's output folder. Every write of a micro-ba
 a batch that Spark runs again after a failure repeats only the writes that had not finished.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,27 +26,17 @@ from gaugehouse.schemas import TableSpec
 from gaugehouse.session import hadoop_path, materialize, temporary_results
 from gaugehouse.sources.warehouse import Warehouse
 
-# How many parts a stored feed is replayed in by default. The job is stopped and started again between them.
+# A stored feed is replayed in at least this many parts by default, and in so many more that none has over this many
+# rows. The job is stopped and started again between them.
 DEFAULT_SLICES = 2
+MAX_SLICE_ROWS = 50_000_000
 
-# How long a feed's rows are remembered in order to drop repeated deliveries. A feed must keep to its arrival
-# order within this time.
-REDELIVERY_HORIZON = "1 day"
-
-# Settings for streams, which apply unless the session has its own. A day of rows does not fit the heap, where Spark
-# keeps state by default.
-_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
-_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # On a local disk, the default way of saving progress starts several shell commands for every file that it renames.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_UNLOAD_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 
 class Feed(NamedTuple):
@@ -60,25 +51,23 @@ class Feed(NamedTuple):
         return Feed(replace(self.spec, columns=kept), self.arrival)
 
 
-def read_feed(spark: SparkSession, spec: TableSpec, folder: str) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream with the declared schema."""
-    return spark.readStream.schema(spec.ddl).option("recursiveFileLookup", "true").parquet(folder)
-
+def read_feed(spark: SparkSession, spec: TableSpec, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder, as a stream with the declared schema.
 
-def without_redeliveries(stream: DataFrame, arrival: str, *identity: str) -> DataFrame:
-    """Drop exact copies. A copy has its original's arrival time, so a watermark on that time bounds the state.
-
-    On a stream, Spark sends all copies of a row to one task as they are. So they are thinned out where they are
-    read, in case a faulty sender floods the feed with one row.
+    With `max_batch_bytes`, a backlog is taken in batches of that size, oldest files first.
     """
-    thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
-    return thinned.withWatermark(arrival, REDELIVERY_HORIZON).dropDuplicates([*identity, arrival])
+    reader = spark.readStream.schema(spec.ddl).option("recursiveFileLookup", "true")
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
 
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+def first_deliveries(warehouse: Warehouse, delivered: TableSpec, batch: DataFrame, label: str) -> DataFrame:
+    """Record and return the rows of a batch that have not been delivered before.
+
+    A watermark would bound this memory only by dropping the rows that come too late for it. So it is a table in
+    folders by date of arrival, which a copy shares with its original, and a batch reads only the part that it touches.
+    """
+    table = warehouse.table(delivered)
+    return table.append(table.missing(batch.distinct(), source=batch), label)
 
 
 def for_each_batch(
@@ -96,9 +85,9 @@ def for_each_batch(
     spark = warehouse.spark
     progress = f"{warehouse.output_dir}/progress/{name}"
     file_system, _ = hadoop_path(spark, progress)
-    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if file_system.getScheme() == "file" else {})
-    for setting, value in defaults.items():
-        spark.conf.set(setting, spark.conf.get(setting, value))
+    if file_system.getScheme() == "file":
+        for setting, value in _LOCAL_DISK_DEFAULTS.items():
+            spark.conf.set(setting, spark.conf.get(setting, value))
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with temporary_results(spark):
@@ -120,18 +109,8 @@ def _batch_label(spark: SparkSession, name: str, number: int) -> str:
 
 
 def catch_up(writer: DataStreamWriter) -> None:
-    """Run a job from its saved progress over all input that is there now, then stop it.
-
-    Its state is closed as soon as it is saved. Otherwise executors would keep it open for batches that never come.
-    """
-    settings = SparkSession.active().conf
-    before = settings.get(_UNLOAD_STATE)
-    settings.set(_UNLOAD_STATE, "true")
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        settings.set(_UNLOAD_STATE, before)
-    query.awaitTermination()
+    """Run a job from its saved progress over all input that is there now, then stop it."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def run_every(writer: DataStreamWriter, interval: timedelta) -> None:
@@ -142,25 +121,27 @@ def run_every(writer: DataStreamWriter, interval: timedelta) -> None:
 def replay(
     warehouse: Warehouse, name: str, feeds: Sequence[Feed], job: Callable[..., DataStreamWriter], slices: int
 ) -> None:
-    """Deliver stored feeds to a job's inbox in `slices` parts, in arrival order, letting it catch up after each.
+    """Deliver stored feeds to a job's inbox in `slices` parts or more, in arrival order, and let it catch up on each.
 
     `job` takes one stream per feed. A second replay into the same output folder delivers only what is new.
     """
     inboxes, waiting = [], []
-    for spec, arrival in feeds:
+    for spec, _ in feeds:
         inboxes.append(warehouse.table(TableSpec(f"inbox/{name}/{spec.name}", spec.columns)))
-        undelivered = warehouse.read(spec).join(inboxes[-1].read(), list(spec.key), "left_anti")
-        waiting.append(undelivered.withColumn("_arrival", F.unix_micros(arrival)))
-
-    for part in _cut(reduce(DataFrame.union, (rows.select("_arrival") for rows in waiting)), slices):
-        for rows, inbox in zip(waiting, inboxes):
-            inbox.append(rows.where(part))
+        waiting.append(warehouse.read(spec).join(inboxes[-1].read(), list(spec.key), "left_anti"))
+
+    arrivals = (rows.select(F.unix_micros(feed.arrival).alias("arrival")) for rows, feed in zip(waiting, feeds))
+    for after, until in pairwise([None, *_cuts(reduce(DataFrame.union, arrivals), slices), None]):
+        for rows, inbox, feed in zip(waiting, inboxes, feeds):
+            for bound, comparison in ((after, ">"), (until, "<=")):
+                rows = rows if bound is None else rows.where(f"{feed.arrival} {comparison} timestamp_micros({bound})")
+            inbox.append(rows)
         catch_up(job(*(read_feed(warehouse.spark, inbox.spec, inbox.location) for inbox in inboxes)))
 
 
-def _cut(arrivals: DataFrame, slices: int) -> list[str]:
-    """Conditions that divide rows into about equal, consecutive parts without separating simultaneous ones."""
+def _cuts(arrivals: DataFrame, slices: int) -> list[int]:
+    """The instants that divide rows into about equal, consecutive parts without separating simultaneous ones."""
+    slices = max(slices, math.ceil(arrivals.count() / MAX_SLICE_ROWS))
     shares = [number / slices for number in range(1, slices)]
-    quantiles = arrivals.agg(F.percentile_approx("_arrival", shares, 1000)).first()[0] if shares else None
-    bounds = [-(2**63), *sorted(set(quantiles or ())), 2**63 - 1]
-    return [f"_arrival > {after} AND _arrival <= {until}" for after, until in zip(bounds, bounds[1:])]
+    quantiles = arrivals.agg(F.percentile_approx("arrival", shares, 1000 + 10 * slices)).first()[0] if shares else None
+    return sorted(set(quantiles or ()))

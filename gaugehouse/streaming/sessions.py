@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gaugehouse.clock import micros
 from gaugehouse.schemas import TableSpec
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import DEFAULT_SLICES, for_each_batch, replay
-from gaugehouse.streaming.staged_feed import STAGED_FEED, distinct_arrivals
+from gaugehouse.streaming.runner import DEFAULT_SLICES, first_deliveries, for_each_batch, replay
+from gaugehouse.streaming.staged_feed import STAGED_FEED, delivered_arrivals, keyed_arrivals
 
 _SESSION = {
     "station_sk": "bigint",
@@ -19,8 +19,10 @@ _SESSION = {
     "last_received_at": "timestamp",
     "staged_rows": "bigint",
 }
-PAST_SESSIONS = TableSpec("past_reporting_sessions", _SESSION)
-LATEST_SESSIONS = TableSpec("latest_reporting_sessions", _SESSION)
+SESSIONS = TableSpec(
+    "reporting_sessions", {**_SESSION, "last_date": "date"}, partition="last_date", dated_by="last_received_at"
+)
+COUNTED_ARRIVALS = delivered_arrivals("reporting_session_arrivals")
 
 
 def reporting_session_stream(
@@ -30,33 +32,38 @@ def reporting_session_stream(
 
     Spark's session windows show a session only once it has closed, and gather a station's rows in one task. Here
     rows are first reduced to one span per station and pause-long stretch of time, and the spans are joined to the
-    station's latest session, the only one that can still grow.
+    stored sessions that end late enough to touch them. Rows may be delivered in any order.
     """
 
     def extend(batch: DataFrame, label: str) -> None:
-        spans = batch.groupBy("station_sk", F.floor(F.unix_micros("received_at") / micros(max_pause))).agg(
+        arrivals = first_deliveries(warehouse, COUNTED_ARRIVALS, batch, label)
+        spans = arrivals.groupBy("station_sk", F.floor(F.unix_micros("received_at") / micros(max_pause))).agg(
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
             F.count("*").alias("staged_rows"),
         )
-        in_order = Window.partitionBy("station_sk").orderBy("first_received_at")
-        pause = F.col("first_received_at") - F.lag("last_received_at").over(in_order)
-        sessions = (
-            warehouse.read(LATEST_SESSIONS)
-            .union(spans.select(*_SESSION))
-            .withColumn("session", F.count_if(pause > max_pause).over(in_order))
-            .groupBy("station_sk", "session")
-            .agg(
-                F.min("first_received_at").alias("first_received_at"),
-                F.max("last_received_at").alias("last_received_at"),
-                F.sum("staged_rows").alias("staged_rows"),
-            )
-            .withColumn("is_latest", F.lead("session").over(in_order).isNull())
-        )
-        warehouse.table(PAST_SESSIONS).append(sessions.where("NOT is_latest"), label)
-        warehouse.table(LATEST_SESSIONS).overwrite(sessions.where("is_latest"), label)
+        table = warehouse.table(SESSIONS)
+        first_day = batch.agg(F.unix_date(F.to_date(F.min("received_at") - max_pause))).first()[0]
+        in_reach = table.read().where(f"last_date >= date_from_unix_date({first_day})")
+        sessions = _joined(in_reach.select(*_SESSION).union(spans.select(*_SESSION)), max_pause)
+        table.replace_dates(sessions, label, emptied=table.dates_of(in_reach))
+
+    return for_each_batch(keyed_arrivals(staged), warehouse, "reporting_sessions", extend)
 
-    return for_each_batch(distinct_arrivals(staged), warehouse, "reporting_sessions", extend)
+
+def _joined(spans: DataFrame, max_pause: timedelta) -> DataFrame:
+    """Merge the spans of a station that overlap or lie at most `max_pause` apart. The calendar bounds their number."""
+    in_order = Window.partitionBy("station_sk").orderBy("first_received_at")
+    reached = F.max("last_received_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("session", F.count_if(F.col("first_received_at") - reached > max_pause).over(in_order))
+        .groupBy("station_sk", "session")
+        .agg(
+            F.min("first_received_at").alias("first_received_at"),
+            F.max("last_received_at").alias("last_received_at"),
+            F.sum("staged_rows").alias("staged_rows"),
+        )
+    )
 
 
 def stream_reporting_sessions(
@@ -68,4 +75,4 @@ def stream_reporting_sessions(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     replay(warehouse, "reporting_sessions", [STAGED_FEED], partial(reporting_session_stream, warehouse), slices)
-    return warehouse.read(PAST_SESSIONS).union(warehouse.read(LATEST_SESSIONS))
+    return warehouse.read(SESSIONS).select(*_SESSION)

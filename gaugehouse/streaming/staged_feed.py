@@ -1,8 +1,7 @@
 """The feed of staged readings, and the two senses in which its streams drop repeats.
 
-A repeated delivery follows its original closely, so Spark's state store and a watermark can catch it. But another
-reading for the same station and instant may come at any later time. No watermark can bound that memory, so it is a
-table in date folders, of which a batch reads only the part that it touches.
+A row may be delivered again, and another reading may come for the same station and instant. Either can happen at any
+later time, so both memories are tables in date folders, of which a batch reads only the part that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +9,20 @@ from pyspark.sql import DataFrame
 from gaugehouse.plans.maintenance.staged import first_arrivals
 from gaugehouse.schemas import FACT_KEY, STAGED, STAGED_ORDER, TableSpec
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.runner import Feed, without_redeliveries
+from gaugehouse.streaming.runner import Feed
 
 STAGED_FEED = Feed(STAGED, "received_at")
 
 
-def distinct_arrivals(staged: DataFrame) -> DataFrame:
-    """The keys and arrival order of the staged readings that name a station, each delivery once."""
-    keyed = staged.where("station_sk IS NOT NULL").select(*FACT_KEY, *STAGED_ORDER)
-    return without_redeliveries(keyed, *STAGED_ORDER)
+def keyed_arrivals(staged: DataFrame) -> DataFrame:
+    """The keys and arrival order of the staged readings that name a station."""
+    return staged.where("station_sk IS NOT NULL").select(*FACT_KEY, *STAGED_ORDER)
+
+
+def delivered_arrivals(name: str) -> TableSpec:
+    """The table in which one job remembers the rows of `keyed_arrivals` that it has been given."""
+    columns = {column: STAGED.columns[column] for column in (*FACT_KEY, *STAGED_ORDER)} | {"received_date": "date"}
+    return TableSpec(name, columns, "received_date", dated_by="received_at", key=("station_sk", *STAGED_ORDER))
 
 
 def count_in(warehouse: Warehouse, counted: TableSpec, batch: DataFrame, label: str) -> DataFrame:

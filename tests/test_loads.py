@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from gaugehouse.catalog import jobs
 from gaugehouse.catalog import equivalent_sql
 from gaugehouse.plans.ingest.backlog import replay_successive_runs
 from gaugehouse.plans.ingest.observations import OBSERVATION_WARNINGS, REJECTED_OBSERVATIONS, load_observations
@@ -52,7 +53,7 @@ def test_station_load_overwrites_with_null_keeps_keys_and_can_be_repeated(wareho
     run(load_stations, warehouse)
     assert rows(warehouse.read(STATIONS)) == rows(first.drop("is_new"))
     assert rows(warehouse.read(REJECTED_STATIONS), "response_id", "reason", "body") == [(3, "malformed", "<html>")]
-    assert rows(warehouse.read(STATION_WARNINGS)) == [("A", "name_or_timezone", 1)]
+    assert rows(warehouse.read(STATION_WARNINGS)) == [(number, "A", "name_or_timezone", 1) for number in (1, 2)]
 
 
 def test_observation_load_continues_a_second_after_the_mark_and_repairs_a_lagging_one(warehouse):
@@ -63,7 +64,7 @@ def test_observation_load_continues_a_second_after_the_mark_and_repairs_a_laggin
     assert rows(warehouse.read(REJECTED_OBSERVATIONS), "response_id", "faults") == [
         (1, [{"position": 1, "reason": "no_properties"}])
     ]
-    assert rows(warehouse.read(OBSERVATION_WARNINGS)) == [("B", "relativeHumidity", 1)]
+    assert rows(warehouse.read(OBSERVATION_WARNINGS)) == [(number, "B", "relativeHumidity", 1) for number in (1, 2)]
 
 
 def test_a_routine_load_leaves_earlier_responses_unread(warehouse):
@@ -107,3 +108,10 @@ def test_station_load_on_awkward_tables(spark, awkward_dir):
     assert {row[1]: (None if row[-1] else row[0], *row[1:-1]) for row in loaded} == stored | upserted
     assert len({row[0] for row in loaded}) == len(loaded)
     assert rows(surrogate_keys(spark, awkward_dir)) == sorted((row[1], row[0]) for row in loaded if row[-1])
+
+
+@pytest.mark.parametrize("name", ["load_stations", "stream_station_upsert"])
+def test_a_new_station_gets_no_key_that_any_fact_has(warehouse, name):
+    write_table(warehouse.data_dir, FACTS, [(key, "01-10") for key in range(3000)])
+    run(jobs()[name], warehouse)
+    assert dict(rows(warehouse.read(STATIONS), "station_id", "station_sk"))["N"] >= 3000

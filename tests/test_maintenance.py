@@ -20,11 +20,18 @@ from gaugehouse.plans.maintenance.staged import (
 )
 from gaugehouse.plans.maintenance.summary import DAILY_SUMMARY, refresh_daily_summary
 from gaugehouse.schemas import DATE, FACT_KEY, FACTS, MARK, STAGED, STATION_UPDATES, STATIONS
+from gaugehouse.sources import database as database_module
+from gaugehouse.sources.commits import day_number
 from gaugehouse.sources.database import in_process_database
+from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, rows, run, write_table
 
 
+def january(*days: int) -> set[int]:
+    return {day_number(date(2024, 1, day)) for day in days}
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     write_table(tmp_path, STATIONS, [(1, "A", "Alpha", None, None, None, "01-20"), (2, "B", ""), (3, "C")])
@@ -64,12 +71,22 @@ def test_corrections_rewrite_only_their_dates_and_never_lower_a_mark(warehouse):
     facts = warehouse.table(FACTS)
     merged = run(merge_corrections, warehouse, update_columns=["temperature"])
     assert (1, at("01-20"), 9, 2, None, "updated") in rows(merged)
-    assert sorted(day.day for day in facts.date_folders(facts.commits()[0])) == [15, 20, 30]
+    assert facts.dates_written_after(0) == january(15, 20, 30)
     assert rows(warehouse.read(STATIONS), "station_sk", MARK) == [(1, at("01-20")), (2, at("01-30")), (3, None)]
     assert set(rows(run(merge_corrections, warehouse, update_columns=["temperature"]), "action")) == {("kept",)}
     assert_same_rows(facts.read().drop(DATE), merged.drop("action"))
 
 
+@pytest.mark.parametrize(("stops_in", "mark"), [("amend", at("01-30")), ("replace_dates", None)])
+def test_the_run_after_a_stop_raises_the_marks_of_the_facts_that_were_stored(warehouse, monkeypatch, stops_in, mark):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, stops_in, lambda *arguments: 1 / 0)
+        run(merge_corrections, warehouse)
+    write_table(warehouse.data_dir, STAGED, [])
+    run(merge_corrections, warehouse)
+    assert rows(warehouse.read(STATIONS), "station_sk", MARK) == [(1, at("01-20")), (2, mark), (3, None)]
+
+
 def test_updates_are_written_and_refusals_reported(warehouse):
     updates = [(1, 1, "01-30", ["station_name"], None), (2, 2, "01-30", ["station_name", MARK], "x" * 501)]
     write_table(warehouse.data_dir, STATION_UPDATES, updates)
@@ -86,7 +103,7 @@ def test_rebuilt_marks_are_all_ok_the_next_time(warehouse):
 def test_summary_refreshes_only_changed_dates_and_counts_nothing_twice(warehouse):
     summary = warehouse.table(DAILY_SUMMARY)
     first = rows(run(refresh_daily_summary, warehouse))
-    assert set(summary.date_folders(summary.commits()[-1])) == {date(2024, 1, 15), date(2024, 1, 30)}
+    assert summary.dates_written_after(summary.last_commit() - 1) == january(15, 30)
     assert rows(run(refresh_daily_summary, warehouse)) == first
 
     run(merge_corrections, warehouse)
@@ -99,7 +116,7 @@ def test_a_second_export_replaces_the_first(warehouse):
     run(export_observations, warehouse)
     export = warehouse.table(EXPORT)
     assert rows(export.read()) == first
-    assert len(export.date_folders(export.commits()[-1])) == 3
+    assert len(export.dates_written_after(export.last_commit() - 1)) == 3
 
 
 def test_compaction_cuts_a_large_date_into_files_that_do_not_overlap(spark, tmp_path):
@@ -109,7 +126,7 @@ def test_compaction_cuts_a_large_date_into_files_that_do_not_overlap(spark, tmp_
     inventory = rows(run(compact_facts, warehouse, target_file_bytes=40_000), DATE, "fact_rows", "data_files")
     assert [row[1] for row in inventory] == [20_000, 1]
     assert inventory[0][2] > inventory[1][2] == 1
-    by_file = warehouse.table(FACTS).read([date(2024, 1, 1)], with_files=True).groupBy("file_path")
+    by_file = warehouse.table(FACTS).read(january(1), with_files=True).groupBy("file_path")
     extents = sorted(row[1:] for row in by_file.agg(F.min(F.struct(*FACT_KEY)), F.max(F.struct(*FACT_KEY))).collect())
     assert all(before[1] < after[0] for before, after in zip(extents, extents[1:]))
 
@@ -173,6 +190,17 @@ def test_publishing_survives_a_task_that_commits_and_is_then_run_again(spark, wa
         assert_same_rows(database.facts(), facts)
 
 
+def test_many_facts_are_inserted_in_waves_of_small_transactions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(database_module, "ROWS_PER_TRANSACTION", 25)
+    write_table(warehouse.data_dir, FACTS, [(1, at("01-01") + timedelta(minutes=n), n) for n in range(300)])
+    with in_process_database(spark) as database:
+        write, sizes = database._write, []
+        monkeypatch.setattr(database, "_write", lambda part, *to: sizes.append(part.count()) or write(part, *to))
+        publish(warehouse.read(STATIONS), warehouse.read(FACTS), database)
+        assert len(sizes[1:]) == 3 and max(sizes) < 150
+        assert rows(database.fact_totals()) == [(1, 300, at("01-01 04:59"), sum(range(300)))]
+
+
 def test_publishing_can_be_limited_to_recent_facts(spark, warehouse):
     with in_process_database(spark) as database:
         for since, published in (("01-20", 1), ("01-10", 2)):

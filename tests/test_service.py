@@ -1,16 +1,18 @@
 """Fetching and polling, with stand-ins for the network. All addresses and replies are made up."""
 
-import io
 import shutil
+import socket
+import ssl
 import time
-from datetime import datetime, timedelta
-from urllib.error import HTTPError
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
+from unittest.mock import Mock
 from urllib.parse import parse_qs, urlparse
 
 import pytest
 
 from gaugehouse.catalog import statement
-from gaugehouse.plans.ingest.live import fetch_and_report, poll
+from gaugehouse.plans.ingest.live import fetch_and_report, poll, replies_until
 from gaugehouse.plans.ingest.planning import FAILED_CALLS, FETCHED_CALLS, fetch_with_retry, requested_ids
 from gaugehouse.schemas import (
     FACTS,
@@ -22,10 +24,11 @@ from gaugehouse.schemas import (
     STATION_RESPONSES,
     STATIONS,
 )
-from gaugehouse.sources import service
-from gaugehouse.sources.service import HttpService, Reply, RetryPolicy, Transport, fetch, send_with_retry
+from gaugehouse.sources import http, service
+from gaugehouse.sources.http import Reply
+from gaugehouse.sources.service import HttpService, RetryPolicy, Transport, fetch, send_with_retry
 from gaugehouse.sources.warehouse import Warehouse
-from gaugehouse.streaming.polling import polling_stream, stream_poll_service
+from gaugehouse.streaming.polling import POLL_LOG, polling_stream, stream_poll_service
 from gaugehouse.streaming.runner import catch_up
 from tests.support import (
     assert_same_rows,
@@ -51,26 +54,47 @@ from tests.support import (
 def test_retries_wait_one_second_and_then_two(statuses, outcome, waits):
     waited = []
     transport = Transport(lambda request, attempt: Reply(statuses[attempt - 1], "body"), waited.append)
-    assert send_with_retry({}, transport, RetryPolicy()) == outcome
+    assert send_with_retry({}, transport, RetryPolicy())[:5] == outcome
     assert waited == waits
 
 
-def test_http_errors_and_timeouts_become_replies(monkeypatch):
-    answer = io.BytesIO("Zürich".encode())
-    answer.status = 200
-    script, seen = [TimeoutError(), HTTPError("", 429, "", None, None), answer], []
+def scripted_connections(monkeypatch, script: list) -> list[Mock]:
+    """Let connections give the scripted errors and (status, body, location) in turn. Returns those that are opened."""
+    opened = []
 
-    def urlopen(request, timeout):
-        seen.append((request.full_url, timeout))
+    def respond() -> Mock:
         if isinstance(step := script.pop(0), Exception):
             raise step
-        return step
+        return Mock(status=step[0], reason=None, read=step[1].encode, getheader=lambda name: step[2])
 
-    monkeypatch.setattr(service, "urlopen", urlopen)
+    def connect(address, timeout_seconds) -> Mock:
+        opened.append(Mock(getresponse=respond, target=(address.netloc, timeout_seconds)))
+        return opened[-1]
+
+    monkeypatch.setattr(http, "connect", connect)
+    return opened
+
+
+def test_every_kind_of_failure_becomes_a_reply_with_its_cause(monkeypatch):
+    errors = [TimeoutError("slow"), socket.gaierror(), ssl.SSLCertVerificationError(), ConnectionRefusedError()]
+    scripted_connections(monkeypatch, [*errors, (429, "", None)])
+    replies = [HttpService().transport.send({"url": "https://stations.example/"}, 1) for _ in range(5)]
+    assert [reply.cause for reply in replies] == ["timeout", "dns", "tls", "connection", "http"]
+    assert replies[0].message == "TimeoutError: slow" and not any(reply.succeeded for reply in replies)
+
+
+def test_only_web_addresses_are_followed():
+    assert "no web address" in HttpService().transport.send({"url": "file:///made/up"}, 1).message
+
+
+def test_a_connection_is_kept_across_requests_and_redirects_until_the_other_side_closes_it(monkeypatch):
+    script = [(301, "", "/stations/B"), (200, "Zürich", None), ConnectionResetError(), (200, "again", None)]
+    opened, send = scripted_connections(monkeypatch, script), HttpService().transport.send
     request = {"url": "https://stations.example/stations/A B?start=00%3A00"}
-    replies = [HttpService().transport.send(request, attempt) for attempt in (1, 2, 3)]
-    assert replies == [Reply(), Reply(429), Reply(200, "Zürich")]
-    assert set(seen) == {("https://stations.example/stations/A%20B?start=00%3A00", 30)}
+    assert [send(request, 1), send(request, 1)] == [Reply(200, "Zürich"), Reply(200, "again")]
+    assert [connection.target for connection in opened] == [("stations.example", 30)] * 2
+    asked = [call.args[1] for call in opened[0].request.call_args_list]
+    assert asked == ["/stations/A%20B?start=00%3A00", "/stations/B", "/stations/A%20B?start=00%3A00"]
 
 
 def test_requests_overlap_but_never_exceed_the_set_number_of_connections(spark, setting):
@@ -111,7 +135,7 @@ def test_each_poll_asks_from_the_mark_and_a_repeated_poll_sends_nothing(spark, t
     ids, clocks = requested_ids(warehouse, ["A", "B"]), [at("01-30"), at("01-30 06:00:00.25")]
     for number in (0, 1, 1):
         outcomes = poll(warehouse, ids, stand_in(log), "https://stations.example/", clocks[number], f"poll_{number}")
-        assert rows(outcomes) == [("A", "ok", "A", 1), ("B", "station_failed", None, 0)]
+        assert rows(outcomes.drop("reported_sk")) == [("A", "ok", "A", 1), ("B", "station_failed", None, 0)]
 
     addresses = log.read_text().split()
     assert addresses.count("https://stations.example/stations/B") == 2 * 3
@@ -150,7 +174,7 @@ def test_responses_land_once_however_often_they_are_read(spark, tmp_path):
 
 
 def test_a_whole_run_from_nothing_but_the_service(recording):
-    assert rows(run(fetch_and_report, recording)) == [
+    assert rows(run(fetch_and_report, recording, service=replies_until(recording, at("01-31")))) == [
         ("A", "ok", "A", 2, None, 6),
         ("B", "station_failed", None, 0, None, None),
     ]
@@ -160,7 +184,7 @@ def test_a_fetching_run_equals_a_load_of_what_it_landed(spark, awkward_dir, tmp_
     for spec in (STATIONS, FACTS, STATION_REQUESTS, SERVICE_REPLIES):
         shutil.copy(f"{awkward_dir}/{spec.name}.parquet", tmp_path)
     warehouse = Warehouse(spark, tmp_path)
-    reported = run(fetch_and_report, warehouse).toArrow()
+    reported = run(fetch_and_report, warehouse, service=replies_until(warehouse, at("01-31"))).toArrow()
     landed = {spec: rows(warehouse.read(spec)) for spec in (STATION_RESPONSES, OBSERVATION_RESPONSES)}
     for spec, responses in landed.items():
         write_table(tmp_path, spec, responses)
@@ -178,6 +202,27 @@ def test_polling_continues_across_restarts(recording):
         (at("01-31"), 1, at("01-30 21:00")),
     ]
     assert recording.read(OBSERVATION_RESPONSES).count() == 2
+    assert_same_rows(run(stream_poll_service, recording), log)
+
+
+def test_a_live_service_is_polled_by_the_real_clock_until_the_job_is_stopped(spark, tmp_path, monkeypatch):
+    live, started = stand_in(tmp_path / "addresses.log"), datetime.now(UTC)
+    live.check_available = lambda base_url: None
+    monkeypatch.setattr(HttpService, "from_settings", lambda spark: live)
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    with ThreadPoolExecutor(1) as pool:
+        options = {"base_url": "https://live.example", "station_ids": "A", "interval": timedelta(seconds=1)}
+        job = pool.submit(run, stream_poll_service, warehouse, **options)
+        try:
+            while warehouse.table(POLL_LOG).last_commit() < 3:
+                assert not job.done() and datetime.now(UTC) < started + timedelta(minutes=5)
+                time.sleep(0.05)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    polls = rows(job.result(), "polled_at", "loaded_rows", MARK)
+    assert len(polls) >= 3 and all(started < clock == mark and loaded == 1 for clock, loaded, mark in polls)
+    assert {urlparse(url).netloc for url in (tmp_path / "addresses.log").read_text().split()} == {"live.example"}
 
 
 def test_an_outage_fails_a_run_and_skips_a_poll_before_anything_is_written(spark, tmp_path, monkeypatch):

@@ -1,20 +1,32 @@
 """Streaming results depend neither on batch boundaries nor on failures between writes."""
 
+import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugehouse.catalog import equivalent_sql, jobs
 from gaugehouse.plans.ingest.stations import REJECTED_STATIONS, load_stations, station_violations
-from gaugehouse.schemas import FACTS, MARK, OBSERVATION_RESPONSES, STATION_REQUESTS, STATION_RESPONSES, STATIONS
+from gaugehouse.schemas import (
+    FACTS,
+    MARK,
+    OBSERVATION_RESPONSES,
+    SERVICE_REPLIES,
+    STAGED,
+    STATION_REQUESTS,
+    STATION_RESPONSES,
+    STATIONS,
+)
 from gaugehouse.sources.table import Table
 from gaugehouse.sources.warehouse import Warehouse
 from gaugehouse.streaming.loads import ingest_forever, station_upsert_stream, stream_station_upsert
-from gaugehouse.streaming.runner import catch_up, read_feed
+from gaugehouse.streaming.runner import catch_up, for_each_batch, read_feed
 from gaugehouse.streaming.unanswered import REQUEST_OUTCOMES, unanswered_request_stream
 from tests.support import (
     assert_same_rows,
@@ -34,7 +46,7 @@ FAILS_AFTER = {
     "stream_deduplicate_readings": "clean_readings",
     "stream_weekly_temperature": "weekly_temperature_readings",
     "stream_max_wind_speed_change": "wind_change_days",
-    "stream_reporting_sessions": "past_reporting_sessions",
+    "stream_reporting_sessions": "reporting_session_arrivals",
     "stream_late_arrivals": "newest_arrivals",
     "stream_fetch_failure_alerts": "fetch_failure_windows",
     "stream_unanswered_requests": "response_times",
@@ -58,6 +70,32 @@ def test_a_job_that_fails_midway_continues_to_the_same_result(spark, awkward_dir
     assert_same_rows(run(jobs()[name], warehouse, slices=1), sql_result(equivalent_sql()[name], awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_reporting_sessions", "stream_late_arrivals", "stream_fetch_failure_alerts"])
+def test_a_row_counts_once_however_old_it_is_and_however_late_it_comes(spark, tmp_path, name):
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    in_order = [(1, epoch), (2, at("01-10 20:00")), (3, at("01-11 10:00")), (4, at("01-20"))]
+    # Row 5 joins the sessions of rows 2 and 3, across midnight and with exactly the longest pause on either side.
+    much_later = [(1, epoch), (5, at("01-11 03:00")), (6, at("01-19 16:59:59.999999"))]
+    write_table(tmp_path, STATIONS, [(1, "A", None, None, None, None, "01-30")])
+    warehouse, spec = Warehouse(spark, tmp_path), SERVICE_REPLIES if "fetch" in name else STAGED
+    for delivered in (in_order, in_order + much_later):
+        write_table(tmp_path, STAGED, [(number, 1, "01-01", 0, 0, 0, time) for number, time in delivered])
+        write_table(tmp_path, SERVICE_REPLIES, [(number, 1, "/stations/A", time, 500, 1) for number, time in delivered])
+        result = run(jobs()[name], warehouse, slices=1)
+        assert_same_rows(result, sql_result(equivalent_sql()[name], tmp_path))
+        [inbox] = Path(warehouse.output_dir).glob(f"inbox/*/{spec.name}")
+        shutil.copy(tmp_path / f"{spec.name}.parquet", inbox / "sent_again.parquet")
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size_oldest_first(spark, tmp_path):
+    for number, name in enumerate("cab"):
+        write_table(tmp_path / "landing" / name, STATION_REQUESTS, [(number, name, "01-30")])
+        os.utime(tmp_path / "landing" / name / f"{STATION_REQUESTS.name}.parquet", (number, number))
+    batches, feed = [], read_feed(spark, STATION_REQUESTS, f"{tmp_path}/landing", max_batch_bytes=1)
+    catch_up(for_each_batch(feed, Warehouse(spark, tmp_path), "job", lambda batch, _: batches.append(rows(batch))))
+    assert [[name for _, name, _ in batch] for batch in batches] == [["c"], ["a"], ["b"]]
+
+
 def test_the_station_stream_ends_like_the_batch_load(spark, awkward_dir):
     warehouse = Warehouse(spark, awkward_dir)
     streamed, loaded = run(stream_station_upsert, warehouse, slices=3), load_stations(spark, awkward_dir)
@@ -81,28 +119,28 @@ def test_an_older_document_that_arrives_later_changes_nothing(spark, tmp_path):
     assert seen == [(key, "Newer"), (key, "Newer"), (key, None)]
 
 
-def test_the_endless_load_takes_up_files_as_they_land(spark, tmp_path):
+def test_the_endless_load_takes_up_files_as_they_land_by_the_real_clock(spark, tmp_path):
     write_table(tmp_path, STATIONS, [(1, "A")])
     write_table(tmp_path, FACTS, [])
     (tmp_path / "landing").mkdir()
-    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    warehouse, now = Warehouse(spark, tmp_path, tmp_path), datetime.now(UTC)
     with ThreadPoolExecutor(1) as pool:
         options = {"landing_dir": f"{tmp_path}/landing", "interval": timedelta(seconds=1)}
         job = pool.submit(run, ingest_forever, warehouse, **options)
         try:
-            for number, instant in enumerate(["01-30 01:00", "01-30 02:00"]):
-                response = (number, "A", at(instant), collection_body(feature(instant, 1)))
+            for number, instant in enumerate([now - timedelta(days=6), now]):
+                response = (number, "A", now, collection_body(feature(instant, 1), feature(now - timedelta(days=8))))
                 landed = spark.createDataFrame([response], OBSERVATION_RESPONSES.ddl)
                 landed.write.parquet(f"{tmp_path}/landing/{number}")
                 deadline = time.monotonic() + 120
-                while rows(warehouse.read(STATIONS), MARK) != [(at(instant),)]:
+                while rows(warehouse.read(STATIONS), MARK) != [(instant,)]:
                     assert not job.done() and time.monotonic() < deadline
                     time.sleep(0.2)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert rows(job.result(), MARK) == [(at("01-30 02:00"),)]
+    assert rows(job.result(), MARK) == [(now,)]
     assert warehouse.read(FACTS).count() == 2
 
 

@@ -1,7 +1,6 @@
 """All-or-nothing writes to Parquet tables, and the shared folder for intermediate results."""
 
 import shutil
-from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,10 +8,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from gaugehouse.plans.maintenance.compaction import superseded_folders
-from gaugehouse.schemas import FACTS, STATIONS
+from gaugehouse.plans.maintenance.compaction import compact_facts, compact_table, superseded_folders
+from gaugehouse.schemas import FACTS, OBSERVATION_RESPONSES, STATIONS
 from gaugehouse.session import concurrently, materialize, temporary_results
 from gaugehouse.sources import table as table_module
+from gaugehouse.sources.commits import History, day_number
 from gaugehouse.sources.table import ConcurrentWriteError
 from gaugehouse.sources.warehouse import Warehouse
 from tests.support import at, rows, write_table
@@ -39,7 +39,7 @@ def test_appends_replacements_and_overwrites_apply_in_order(spark, table):
     table.replace_dates(facts_of(spark, (5, "01-02")))
     table.append(facts_of(spark, (6, "01-02")))
     assert keys(table.read()) == [1, 4, 5, 6]
-    assert keys(table.read([date(2024, 1, 1), date(2024, 1, 3)])) == [1, 4]
+    assert keys(table.read([day_number("2024-01-01"), day_number("2024-01-03")])) == [1, 4]
     table.overwrite(table.read().where("station_sk > 4"))
     assert keys(table.read()) == [5, 6]
     assert keys(snapshot) == [1, 2]
@@ -122,3 +122,39 @@ def test_only_results_made_inside_a_block_are_discarded(spark):
         discarded = concurrently(spark, first_file, first_file)
     assert kept.exists() and kept.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not any(path.exists() for path in discarded)
+
+
+def test_files_that_land_after_a_compaction_are_read(spark, tmp_path):
+    folder = tmp_path / "a folder"
+    warehouse = Warehouse(spark, folder, folder)
+    for number in (1, 2, 3):
+        response = spark.createDataFrame([(number, "A", at("01-30"), "{}")], OBSERVATION_RESPONSES.ddl)
+        response.write.mode("append").parquet(f"{folder}/{OBSERVATION_RESPONSES.name}.parquet")
+        fact = facts_of(spark, (number, "01-02")).select(*FACTS.key)
+        fact.write.mode("append").parquet(f"{folder}/{FACTS.name}.parquet")
+        landed = [row[0] for row in rows(warehouse.read(OBSERVATION_RESPONSES))]
+        assert landed == keys(warehouse.read(FACTS)) == list(range(1, number + 1))
+        compact_table(spark, folder, name=OBSERVATION_RESPONSES.name, output_dir=folder)
+        compact_facts(spark, folder, output_dir=folder)
+
+
+def test_a_read_opens_no_commit_from_before_the_last_rewrite(spark, table, monkeypatch):
+    for key in range(3, 9):
+        table.append(facts_of(spark, (key, f"01-0{key}")))
+    table.replace_dates(facts_of(spark, (9, "01-08")))
+    is_finished, opened = History._is_finished, []
+    monkeypatch.setattr(History, "_is_finished", lambda *call: opened.append(call[1].kind) or is_finished(*call))
+    one_day = table.read([day_number("2024-01-04")])
+    assert opened == ["replace"] and keys(one_day) == [4]
+    assert sum("commit=" in file for file in one_day.inputFiles()) == 2
+
+
+def test_amendments_write_only_their_rows_until_they_are_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_AMENDMENTS", 2)
+    write_table(tmp_path, STATIONS, [(1, "A", "old"), (2, "B", "old")])
+    stations = Warehouse(spark, tmp_path, tmp_path).table(STATIONS)
+    for name in ("second", "first", "third"):
+        stations.amend(stations.read().where("station_sk = 2").withColumn("station_name", F.lit(name)))
+        assert rows(stations.read(), "station_sk", "station_name") == [(1, "old"), (2, name)]
+    written = [(commit.kind, spark.read.parquet(commit.path).count()) for commit in stations.commits()]
+    assert written == [("amend", 1), ("amend", 1), ("overwrite", 2)]
