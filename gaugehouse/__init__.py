@@ -1,3 +1,3 @@
 """A Spark warehouse for measuring stations and the readings they report."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

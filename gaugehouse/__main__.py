@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from gaugehouse.catalog import jobs
@@ -75,10 +75,10 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     common.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugehouse", description="Load, check and report on station readings.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -93,13 +93,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, print or save its result, and return the exit status."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> int:
+    """Run one of the `offered` jobs, by default the warehouse's, print or save its result, and return the status."""
+    offered = offered or jobs()
+    arguments = _parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(arguments.log_level)
 
-    job = jobs()[arguments.job]
+    job = offered[arguments.job]
     parameters = inspect.signature(job).parameters
     options = {name: value for name, value in vars(arguments).items() if name in parameters and value is not None}
     if "as_of" in parameters:
