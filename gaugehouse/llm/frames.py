@@ -5,7 +5,7 @@ from contextvars import copy_context
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.session import configure, materialize, temporary_results
@@ -18,10 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def readable_text() -> Column:
+    """The column `text`, with the replacement character for any bytes that are not UTF-8, as crawled text may hold."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column of the input can clash with an operator's own."""
     configure(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), readable_text())
 
 
 def in_repeatable_order(docs: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from gaugehouse.session import configure
 
 ENTRIES_PER_CELL = 32
 MAX_CENTROIDS = 1024
+MAX_SAMPLE_COMPONENTS = 4 << 20
 # A task reranks a block of entries for a lane of queries. Each has about this many components.
 GROUP_COMPONENTS = 2 << 20
 QUERIES_AT_ONCE = 256
@@ -54,7 +55,8 @@ def build_index(vectors: DataFrame, max_sample: int = 32_768) -> VectorIndex:
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         raise ValueError("There is no vector to index.")
-    sample = _matrix(bounded_sample(vectors, "vec_id", max_sample)["vector"], max(dimensions, 2))
+    sample_size = min(max_sample, MAX_SAMPLE_COMPONENTS // dimensions + 1)
+    sample = _matrix(bounded_sample(vectors, "vec_id", sample_size)["vector"], max(dimensions, 2))
     codebooks = Codebooks.fit(sample, min(isqrt(count // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS))
 
     @F.arrow_udf("long")

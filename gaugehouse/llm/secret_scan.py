@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import flat_values, list_column, struct_column, text_function
 from gaugehouse.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf, viterbi
-from gaugehouse.llm.frames import bounded_sample, id_and_text
+from gaugehouse.llm.frames import bounded_sample, id_and_text, readable_text
 from gaugehouse.llm.secret_examples import Example, plant
 from gaugehouse.llm.secret_features import TABLE_SIZE, find_tokens, token_features
 from gaugehouse.session import configure
@@ -38,7 +38,7 @@ MAX_EXAMPLE_CHARS = 4000
 
 def fit_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS) -> Crf:
     """Learn from a bounded sample of texts with known secrets: `text`, and `spans` with `start` and `end`."""
-    examples = labelled.select("text", "spans").where(F.length("text") <= max_chars)
+    examples = labelled.select(readable_text(), "spans").where(F.length("text") <= max_chars)
     rows = bounded_sample(examples, "text", max_examples).to_pylist()
     return _fit([(row["text"], [(span["start"], span["end"]) for span in row["spans"] or ()]) for row in rows])
 
@@ -68,7 +68,7 @@ def redact_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
 def _findings(docs: DataFrame, tagger: Crf) -> Column:
     configure(docs.sparkSession)
-    return text_function(partial(_scan, tagger), f"spans {SPANS}, redacted string")(F.col("text").cast("string"))
+    return text_function(partial(_scan, tagger), f"spans {SPANS}, redacted string")(readable_text())
 
 
 def _scan(tagger: Crf, texts: pa.Array) -> pa.Array:

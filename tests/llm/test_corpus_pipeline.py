@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -31,6 +32,8 @@ def test_each_stage_takes_effect_and_clean_and_odd_rows_come_through(spark, fold
     copies = [(8, prose(1, 300), "xx"), (8, prose(1, 300), "xx"), (9, prose(1, 295), "xx")]
     leak, secret = (10, f"{prose(5, 200)} {ITEM}", "xx"), (11, f'{prose(6, 99)} token = "{"3f9a" * 10}"', "xx")
     docs = corpus(spark, [*clean, *unclear, *copies, leak, secret])
+    # Deliberate damage: the text with the secret ends in a byte that is not UTF-8.
+    docs = docs.withColumn("text", F.expr("IF(doc_id = 11, concat(text, string(X'FF')), text)"))
     for (_, stage), dropped in zip(corpus_pipeline.STAGES[:-1], [{5, 6, 7}, {8, 9}, {10}, set()], strict=True):
         kept = store(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
@@ -41,7 +44,7 @@ def test_each_stage_takes_effect_and_clean_and_odd_rows_come_through(spark, fold
     tokenizer, ids = Tokenizer.from_str(read_vocabulary()), defaultdict(list)
     for doc_id, _, piece in rows(corpus_pipeline.packing(spark, docs, folder), "doc_id", "start", "ids"):
         ids[doc_id] += np.frombuffer(piece, TOKEN).tolist()
-    expected = {doc_id: text for doc_id, text, _ in clean} | {11: f'{prose(6, 99)} token = "[SECRET]"'}
+    expected = {doc_id: text for doc_id, text, _ in clean} | {11: f'{prose(6, 99)} token = "[SECRET]"\ufffd'}
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 
