@@ -36,7 +36,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     if window < 1:
         raise ValueError("A window holds at least one word.")
     texts = id_and_text(docs)
-    intervals = _removal_intervals(texts, window)
+    # The intervals grow with the corpus, so they are never broadcast. Each partition hashes its own.
+    intervals = _removal_intervals(texts, window).hint("shuffle_hash")
     marked = texts.withColumn("text_hash", F.xxhash64("text")).join(intervals, ["doc_id", "text_hash"], "left")
     return marked.selectExpr("doc_id", "text", "coalesce(removed, array()) AS removed").mapInArrow(
         _cut, f"doc_id long, n_words long, n_removed long, removed {INTERVALS}, kept_text string"
