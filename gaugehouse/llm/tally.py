@@ -11,6 +11,9 @@ many times larger than the texts, so they travel in parcels, at about ten bytes
 A bucket hears of a fingerprint once per shard, however many documents hold it, and a shard hears only of its own
 fingerprints. So no group swells with a popular passage. The buckets grow in number with the corpus, and two
 fingerprints are confused only if both their bucket and their 64 bits agree: about one in 10**13, at any size.
+
+Parcels get smaller as buckets get more, down to one fingerprint each at a few terabytes. Their size grows with the
+square of `spark.gaugehouse.tally.bucketBytes`, so raise that as far as a task's memory, some twenty times it, allows.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,8 +30,9 @@ from gaugehouse.llm.arrays import binary_column, flat_values, owners, portions,
 from gaugehouse.llm.frames import in_repeatable_order, store
 from gaugehouse.session import shuffle_partitions
 
-SHARD_TEXT_BYTES = 4 << 20
-BUCKET_TEXT_BYTES = 8 << 20
+# The session setting for the amount of text whose fingerprints make one bucket, and its default. A shard has half.
+BUCKET_BYTES_SETTING = "spark.gaugehouse.tally.bucketBytes"
+DEFAULT_BUCKET_BYTES = 8 << 20
 MIN_BUCKETS_PER_PARTITION = 4
 
 # A place is an occurrence's number within its shard. Each shard also sends one row to itself, under a negative
@@ -84,11 +88,12 @@ def tally_fingerprints(
     """The rows of `schema` that `conclude` makes of every shard. Documents without an id take no part."""
     docs = docs.where("doc_id IS NOT NULL")
     text_bytes = docs.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0]
-    buckets = max(MIN_BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession), text_bytes // BUCKET_TEXT_BYTES)
+    bucket_bytes = int(docs.sparkSession.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+    buckets = max(MIN_BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession), text_bytes // bucket_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for portion in portions(batch["text"], SHARD_TEXT_BYTES):
+            for portion in portions(batch["text"], bucket_bytes // 2):
                 yield from _tally_shard(batch[portion], fingerprint(batch["text"][portion]), statistic, buckets)
 
     def answer(parcels: pa.Table) -> pa.Table:

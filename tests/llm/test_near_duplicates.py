@@ -41,8 +41,8 @@ def test_samples_agree_as_often_as_the_sets_are_similar(size):
     assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.05)
 
 
-def test_borderline_families_in_small_blocks_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(tally, "SHARD_TEXT_BYTES", 20_000)
+def test_borderline_families_in_small_blocks_match_brute_force(spark, monkeypatch, setting):
+    setting(tally.BUCKET_BYTES_SETTING, 40_000)
     monkeypatch.setattr(candidate_links, "BLOCK_SHINGLES", 1500)
     random, texts = Random(3), [prose(n, 30) for n in range(30)]
     for size in (2, 2, 3, 10, 40, 120):

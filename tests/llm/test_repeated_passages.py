@@ -27,8 +27,8 @@ def cleaned(spark, docs: list[tuple], window: int) -> Counter:
     return Counter(rows(result, "doc_id", "n_words", "n_removed", "kept_text"))
 
 
-def test_a_corpus_full_of_repeats_and_odd_rows_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(tally, "SHARD_TEXT_BYTES", 500)
+def test_a_corpus_full_of_repeats_and_odd_rows_matches_brute_force(spark, setting):
+    setting(tally.BUCKET_BYTES_SETTING, 300)
     random = Random(1)
     docs = [(random.randint(-(2**63), 2**63 - 1), " ".join(random.choices("abcd", k=n % 60))) for n in range(200)]
     docs += [docs[50], docs[50], (docs[51][0], docs[52][1]), (None, docs[53][1]), (1, None), (2, ""), (3, " \n\t")]
