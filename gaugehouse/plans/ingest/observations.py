@@ -41,10 +41,18 @@ from gaugehouse.schemas import (
 from gaugehouse.session import concurrently, materialize
 from gaugehouse.sources.warehouse import Warehouse
 
+# A copy of a response has its original's fetch time, so a batch searches only its own dates for earlier deliveries.
 REJECTED_OBSERVATIONS = TableSpec(
     "rejected_observation_responses",
-    {**RESPONSE_ENVELOPE, "faults": "array<struct<position: int, reason: string>>", "body": "string"},
-    key=("response_id",),
+    {
+        **RESPONSE_ENVELOPE,
+        "faults": "array<struct<position: int, reason: string>>",
+        "body": "string",
+        "fetched_date": "date",
+    },
+    partition="fetched_date",
+    dated_by="fetched_at",
+    key=("requested_id", "response_id"),
     warning="Observation responses were rejected",
 )
 OBSERVATION_WARNINGS = TableSpec("observation_warnings", WARNING_COLUMNS, warning="Readings lack measurements")

@@ -1,9 +1,8 @@
 """A load that follows every further page, so that no mark moves past readings which were never fetched."""
 
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,23 +84,21 @@ def _follow(first_calls: DataFrame, service: Service, as_of: datetime) -> Iterat
                       WHEN NOT accepted THEN 'rejected'
                       WHEN next_url IS NULL THEN 'complete'
                       WHEN array_contains(followed, next_url) THEN 'loop' END"""
-    calls = first_calls.withColumn("followed", F.array().cast("array<string>"))
-    for page in count(1):
-        answered = fetch(calls, service).withColumns(
-            {
-                "page": F.lit(page),
-                "response_id": F.xxhash64(F.lit(as_of), "requested_id", F.lit(page)),
-                # A load prefers the response that was fetched first, so each page counts as a moment later.
-                "fetched_at": F.lit(as_of + timedelta(microseconds=page - 1)),
-                "whole_body": F.col("body"),
-                "next_url": member(document(), ".pagination.next"),
-            }
-        )
-        answered = answered.withColumn("next_url", F.nullif(as_text(F.col("next_url")), F.lit("")))
+    about_page = {
+        "response_id": F.xxhash64(F.lit(as_of), "requested_id", "page"),
+        # A load prefers the response that was fetched first, so each page counts as a moment later.
+        "fetched_at": F.timestamp_add("MICROSECOND", F.col("page") - 1, F.lit(as_of)),
+        "whole_body": F.col("body"),
+        "next_url": member(document(), ".pagination.next"),
+    }
+    next_url = F.nullif(as_text(F.col("next_url")), F.lit(""))
+    calls = first_calls.selectExpr("*", "1 AS page", "CAST(array() AS array<string>) AS followed")
+    while True:
+        answered = fetch(calls, service).withColumns(about_page).withColumn("next_url", next_url)
         pages = materialize(inspect_observations(answered).withColumn("outcome", F.expr(outcome)))
         yield pages
         onward = pages.where("outcome IS NULL")
         if onward.isEmpty():
             return
         followed = F.array_append("followed", F.col("next_url")).alias("followed")
-        calls = onward.select("requested_id", *addressed(F.col("next_url")), followed)
+        calls = onward.select("requested_id", *addressed(F.col("next_url")), F.expr("page + 1 AS page"), followed)

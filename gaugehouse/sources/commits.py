@@ -9,8 +9,8 @@ writes each change to a folder of its own, which counts only once a marker has b
     fact_observation/commit=000001.append..77b0c1d4/observation_date=2024-01-30/
     fact_observation/commit=000002.replace..0be3a6f1/...    replaces some dates
 
-The marker of a rewrite, which is an overwrite or a replacement, lists what is left of the time before it. A read
-starts from the latest such list and opens no older commit.
+The marker of a rewrite, which is an overwrite or a replacement, lists what is left of the time before it. So does
+that of a `recap`, an append that follows many others. A read starts from the latest list and opens no older commit.
 """
 
 import json
@@ -25,6 +25,7 @@ from gaugehouse.session import hadoop_path, list_paths
 
 COMMIT_MARKER = "_COMMITTED"
 REWRITES = ("overwrite", "replace")
+_WITH_LIST = (*REWRITES, "recap")
 
 
 class Commit(NamedTuple):
@@ -58,7 +59,7 @@ class Remainder(NamedTuple):
 
 
 class History:
-    """The writes in a table's homes at one moment. Only those since the last rewrite, `recent`, are looked into."""
+    """The writes in a table's homes at one moment. Only those from the last list on, `recent`, are looked into."""
 
     def __init__(self, spark: SparkSession, homes: Sequence[str]):
         self.spark = spark
@@ -66,7 +67,7 @@ class History:
         self.recent: list[Commit] = []
         for commit in filter(self._is_finished, reversed(self._begun)):
             self.recent.insert(0, commit)
-            if commit.kind in REWRITES:
+            if commit.kind in _WITH_LIST:
                 break
 
     @property
@@ -81,7 +82,7 @@ class History:
 
     def remainder(self) -> Remainder:
         """What is left of the time before the recent writes."""
-        if not self.recent or self.recent[0].kind not in REWRITES:
+        if not self.recent or self.recent[0].kind not in _WITH_LIST:
             return Remainder()
         file_system, marker = hadoop_path(self.spark, f"{self.recent[0].path}/{COMMIT_MARKER}")
         with closing(file_system.open(marker)) as stream:

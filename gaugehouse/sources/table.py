@@ -31,6 +31,9 @@ MAX_BROADCAST_SPANS = 500_000
 # Every read applies the amendments since the last overwrite, so after this many the table is written whole again.
 MAX_AMENDMENTS = 16
 
+# After this many writes, the next append lists all date folders, so that a read of some dates can skip the others.
+MAX_UNLISTED_WRITES = 16
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -147,7 +150,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add rows as they are."""
-        return self._write("append", rows, label)
+        is_due = self.spec.partition and len(self._history().recent) >= MAX_UNLISTED_WRITES
+        return self._write("recap" if is_due else "append", rows, label)
 
     def append_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Append the rows whose key is not stored yet. `rows` must not hold a key twice."""
@@ -198,6 +202,9 @@ class Table:
         if kind in REWRITES:
             days = {*emptied, *map(day_of, self._by_day([path]))} if kind == "replace" else None
             remainder = self._remainder_after(history, imports, days)
+        elif kind == "recap":
+            before = history.remainder()
+            remainder = before._replace(folders=list(self._by_day(_folders(history, before))))
         if self.last_commit() != history.last_number:
             raise ConcurrentWriteError(f"{self.location} has been changed by another writer.")
         mark_finished(self.spark, path, remainder)

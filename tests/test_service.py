@@ -83,8 +83,9 @@ def test_every_kind_of_failure_becomes_a_reply_with_its_cause(monkeypatch):
     assert replies[0].message == "TimeoutError: slow" and not any(reply.succeeded for reply in replies)
 
 
-def test_only_web_addresses_are_followed():
-    assert "no web address" in HttpService().transport.send({"url": "file:///made/up"}, 1).message
+def test_executors_follow_only_web_addresses(spark):
+    answered = fetch(spark.sql("SELECT 'file:///made/up' AS url"), HttpService(), RetryPolicy(attempts=1))
+    assert "no web address" in answered.first().failed_tries[0].message
 
 
 def test_a_connection_is_kept_across_requests_and_redirects_until_the_other_side_closes_it(monkeypatch):

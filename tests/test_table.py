@@ -149,6 +149,14 @@ def test_a_read_opens_no_commit_from_before_the_last_rewrite(spark, table, monke
     assert sum("commit=" in file for file in one_day.inputFiles()) == 2
 
 
+def test_without_any_rewrite_a_read_still_opens_only_the_last_few_commits(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UNLISTED_WRITES", 3)
+    for key in range(3, 11):
+        table.append(facts_of(spark, (key, f"01-{key:02}")))
+    assert sum("commit=" in file for file in table.read([day_number("2024-01-04")]).inputFiles()) == 1 + 2
+    assert keys(table.read()) == list(range(1, 11)) and table.superseded() == []
+
+
 def test_amendments_write_only_their_rows_until_they_are_folded_in(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_AMENDMENTS", 2)
     write_table(tmp_path, STATIONS, [(1, "A", "old"), (2, "B", "old")])
