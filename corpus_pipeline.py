@@ -32,8 +32,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a placeholder for each secret. `n_chars` is counted anew, and is null for a null text."""
-    return redact_secrets(docs, bootstrap_tagger(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with a placeholder for each secret. Rows without one, null texts too, stay as they are."""
+    return redact_secrets(docs, bootstrap_tagger(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,8 +62,13 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
-    """All rows and columns, with a placeholder in `text` for every secret that `scan_secrets` finds."""
-    return docs.withColumn("text", F.coalesce(_findings(docs, tagger)["redacted"], "text"))
+    """All rows and columns, with a placeholder in `text` for every secret that `scan_secrets` finds.
+
+    If there is a column `n_chars`, it is counted anew for the texts that change.
+    """
+    redacted = _findings(docs, tagger)["redacted"]
+    changes = {"text": redacted, "n_chars": F.length(redacted)}
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items() if name in docs.columns})
 
 
 def _findings(docs: DataFrame, tagger: Crf) -> Column:
