@@ -4,7 +4,7 @@ import json
 import os
 import re
 import string
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,10 @@ TOKEN = np.dtype("<u4")
 
 # An encoder remembers this many fragments. Beyond that it keeps the older half, which holds the frequent ones.
 MAX_REMEMBERED = 1_000_000
-FRAGMENTS_PER_CALL = 5000
+FRAGMENTS_AT_ONCE = 5000
+
+# A fragment that the byte-level pattern is sure to leave whole: Latin letters, after at most one space.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -46,6 +49,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = plain_text
         settings = json.loads(vocabulary)
         self._splits = _sure_splits() if _splits_by_pattern(settings) else None
+        self._symbols = _byte_symbols()
         self._added_tokens = "|".join(re.escape(token["content"]) for token in settings["added_tokens"])
         self._fragments = self._ids = pa.array([], pa.binary())
 
@@ -55,8 +59,8 @@ class Encoder:
         cuts = self._cuts(texts, data, bounds)
         known = len(self._fragments)
         coded = pa.concat_arrays([self._fragments, binary_column(data, cuts)]).dictionary_encode()
-        news = range(known, len(coded.dictionary), FRAGMENTS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *(self._ask(coded.dictionary.slice(at, FRAGMENTS_PER_CALL)) for at in news)])
+        news = range(known, len(coded.dictionary), FRAGMENTS_AT_ONCE)
+        ids = pa.concat_arrays([self._ids, *(self._ask(coded.dictionary.slice(at, FRAGMENTS_AT_ONCE)) for at in news)])
         if self._splits is not None:
             kept = MAX_REMEMBERED if len(ids) <= MAX_REMEMBERED else MAX_REMEMBERED // 2
             self._fragments, self._ids = coded.dictionary[:kept], ids[:kept]
@@ -75,7 +79,14 @@ class Encoder:
 
     def _ask(self, fragments: pa.Array) -> pa.Array:
         strings = [fragment.decode(errors="replace") for fragment in fragments.to_numpy(zero_copy_only=False)]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        merge, symbols, added = self._tokenizer.model.tokenize, self._symbols, re.compile(self._added_tokens or "(?!)")
+        # A plain word needs none of the tokenizer's steps but the merging, which takes a third of the time.
+        ids = [
+            [token.id for token in merge(text.encode().decode("latin-1").translate(symbols))]
+            if self._splits is not None and PLAIN_WORD.fullmatch(text) and not added.search(text)
+            else self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in strings
+        ]
         return binary_column(np.fromiter(chain.from_iterable(ids), TOKEN), bounds_of(list(map(len, ids))))
 
 
@@ -85,6 +96,12 @@ def _splits_by_pattern(settings: dict) -> bool:
     return is_byte_level and not splitter["add_prefix_space"] and not settings["normalizer"]
 
 
+def _byte_symbols() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else the next from 256."""
+    spare = map(chr, count(256))
+    return "".join(own if own.isprintable() and own != " " else next(spare) for own in map(chr, range(256)))
+
+
 def _sure_splits() -> np.ndarray:
     """For each pair of bytes, whether the byte-level pattern always splits between them.
 
