@@ -10,6 +10,9 @@ from gaugehouse.session import materialize
 # A selection settles this many bits of its values in each pass.
 DIGIT_BITS = 5
 
+# If no part has more rows than this, giving each key its values is less work than the passes would be.
+SMALL_PART = 128
+
 
 def values_at_ranks(rows: DataFrame, key: Sequence[str], value: str, weight: Column, **ranks: str) -> DataFrame:
     """Per key, the number of values as `total`, and the value at each rank in ascending order, counted from 1.
@@ -32,10 +35,13 @@ def select_in_unions(unions: DataFrame, parts: DataFrame, key: Sequence[str], **
     """Like `values_at_ranks` for integers, where each key's values are those of several parts that other keys share.
 
     `unions` has a row for each key and `part` of it, and `parts` has `part`, `value` and `weight`. A key never meets
-    the values themselves. Each pass counts every part's values by their next digit, and follows only the digit
-    that holds the wanted rank, so a key costs one row per part, rank and pass. A rank beyond an end gives that end.
+    the values of a large part. Each pass counts every part's values by their next digit, and follows only the digit
+    that holds the wanted rank, so a key costs one row per part, rank and pass. Ranks must lie from 1 to `total`.
     """
-    lowest, highest = parts.selectExpr("zeroifnull(min(value))", "zeroifnull(max(value))").first()
+    extents = parts.groupBy("part").agg(F.min("value").alias("low"), F.max("value").alias("high"), F.expr("count(*) n"))
+    lowest, highest, largest = extents.selectExpr("min(low)", "max(high)", "zeroifnull(max(n))").first()
+    if largest <= SMALL_PART:
+        return values_at_ranks(unions.join(parts, "part"), key, "value", F.col("weight"), **ranks)
     digits = range(1 << DIGIT_BITS)
     first_rank = "CASE name " + " ".join(f"WHEN '{name}' THEN {rank}" for name, rank in ranks.items()) + " END"
     searches = unions.select(*key).distinct().withColumn("name", F.explode(F.lit(list(ranks))))

@@ -62,7 +62,7 @@ def neighbour_temperature_check(
     in_degrees = {name: F.expr(f"CAST({name} AS decimal(5,0)) * 0.01") for name in ranks}
     middles = select_in_unions(*in_hundredths, AXES, **ranks).withColumns(in_degrees)
     without_own = " + ".join(f"IF({rank} < avg_temperature, {rank}, after_{rank})" for rank in ("lower", "upper"))
-    median = f"IF(total > {min_neighbours}, CAST(({without_own}) / 2 AS decimal(6,3)), NULL)"
+    median = f"IF(total > {max(min_neighbours, 1)}, CAST(({without_own}) / 2 AS decimal(6,3)), NULL)"
     return (
         stations.join(materialize(middles), list(AXES))
         .selectExpr("station_sk", "avg_temperature", "total - 1 AS neighbours", f"{median} AS neighbour_median")

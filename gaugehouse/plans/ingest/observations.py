@@ -78,9 +78,18 @@ def own_keys(stations: DataFrame) -> DataFrame:
     return stations.select(F.col("station_id").alias("requested_id"), "station_sk", MARK)
 
 
+def with_keys(collections: DataFrame, keys: DataFrame, how: str = "left") -> DataFrame:
+    """Parsed responses with the `station_sk` and the mark that `keys` gives for their `requested_id`."""
+    return collections.join(keys.select("requested_id", "station_sk", MARK), "requested_id", how)
+
+
 def in_window(collections: DataFrame, keys: DataFrame, as_of: datetime) -> DataFrame:
     """The accepted readings that lie between their station's window start and the clock, both included."""
-    readings = accepted_readings(collections.join(keys.select("requested_id", "station_sk", MARK), "requested_id"))
+    return _in_window(with_keys(collections, keys, "inner"), as_of)
+
+
+def _in_window(keyed: DataFrame, as_of: datetime) -> DataFrame:
+    readings = accepted_readings(keyed.where("station_sk IS NOT NULL"))
     return during(readings, end=as_of).where(F.col(INSTANT) >= window_start(as_of))
 
 
@@ -92,21 +101,20 @@ def _earliest_per_key(readings: DataFrame) -> DataFrame:
 
 def report_rejected_observations(warehouse: Warehouse, collections: DataFrame, label: str = "") -> None:
     """Set the faulty responses aside, each once, with their bodies and all their faults."""
-    warehouse.table(REJECTED_OBSERVATIONS).append_missing(distinct_responses(collections.where("NOT accepted")), label)
+    table, rejected = warehouse.table(REJECTED_OBSERVATIONS), collections.where("NOT accepted")
+    table.append(table.missing(distinct_responses(rejected), source=rejected), label, rebalance=False)
 
 
-def append_readings(
-    warehouse: Warehouse, collections: DataFrame, keys: DataFrame, as_of: datetime, label: str = ""
-) -> Load:
+def append_readings(warehouse: Warehouse, keyed: DataFrame, as_of: datetime, label: str = "") -> Load:
     """The first half of a load: report the faults and warnings of parsed responses, and append the new facts.
 
-    `keys` gives the `station_sk` and mark for each `requested_id`. Other responses load nothing. Responses may be
-    repeated, because choosing one reading per key removes the copies anyway.
+    The responses come from `with_keys`, and those without a station load nothing. They may be repeated, because
+    choosing one reading per key removes the copies anyway.
     """
-    collections, facts = materialize(collections), warehouse.table(FACTS)
+    collections, facts = materialize(keyed), warehouse.table(FACTS)
 
     def find_due() -> DataFrame:
-        readings = in_window(collections, keys, as_of)
+        readings = _in_window(collections, as_of)
         stored = facts.read_beside(readings).select(*FACT_KEY, F.lit(False).alias("is_new"))
         if (own := facts.written_under(label)) is not None:
             # A batch that is run again reports as new what it appended the first time.
@@ -152,7 +160,7 @@ def settle_pending_marks(warehouse: Warehouse) -> None:
 def append_landed_readings(warehouse: Warehouse, as_of: datetime, fetched_since: datetime | None = None) -> Load:
     """`append_readings` for the landed responses, each going to the station with the requested id."""
     collections = inspect_observations(warehouse.read_responses(OBSERVATION_RESPONSES, fetched_since))
-    return append_readings(warehouse, collections, own_keys(warehouse.read(STATIONS)), as_of)
+    return append_readings(warehouse, with_keys(collections, own_keys(warehouse.read(STATIONS))), as_of)
 
 
 def stored_extents(warehouse: Warehouse) -> DataFrame:

@@ -13,7 +13,7 @@ from gaugehouse.functions.text import observations_address
 from gaugehouse.operators.documents import document
 from gaugehouse.operators.observation_documents import inspect_observations
 from gaugehouse.plans.ingest.live import addressed, clock_for, service_at
-from gaugehouse.plans.ingest.observations import advance_marks, append_readings, own_keys
+from gaugehouse.plans.ingest.observations import advance_marks, append_readings, own_keys, with_keys
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, record_calls, requested_ids, with_time_range
 from gaugehouse.schemas import INSTANT, MARK, RESPONSE_ENVELOPE, STATIONS, TableSpec
 from gaugehouse.session import materialize
@@ -58,7 +58,7 @@ def load_all_pages(
     warehouse.table(UNFINISHED_CHAINS).append_run(chains.where("outcome <> 'complete'"))
 
     collections = pages.select(*RESPONSE_ENVELOPE, "body", "readings", "faults", "accepted")
-    load = append_readings(warehouse, collections, chains.where("outcome = 'complete'"), as_of)
+    load = append_readings(warehouse, with_keys(collections, chains.where("outcome = 'complete'")), as_of)
     advance_marks(warehouse, load.due)
     totals = load.due.groupBy("requested_id").agg(
         F.count_if("is_new").alias("loaded_rows"),

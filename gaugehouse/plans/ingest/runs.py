@@ -16,6 +16,7 @@ from gaugehouse.plans.ingest.observations import (
     landed_observations,
     own_keys,
     stored_extents,
+    with_keys,
 )
 from gaugehouse.plans.ingest.planning import StationIds, requested_ids
 from gaugehouse.plans.ingest.stations import landed_stations, latest_documents, resolve_ids, store_stations
@@ -50,8 +51,7 @@ def ingest(
     keys = resolved.where("station_sk IS NOT NULL")
     # The join that may need a shuffle comes after the parsing, so that it moves readings and not raw bodies.
     responses = narrowed(observation_responses(keys), keys, "requested_id")
-    collections = inspect_observations(responses).join(keys, "requested_id", "left_semi")
-    load = append_readings(warehouse, collections, keys, as_of, label)
+    load = append_readings(warehouse, with_keys(inspect_observations(responses), keys, "inner"), as_of, label)
     advance_marks(warehouse, load.due, label)
 
     loaded = load.due.where("is_new").groupBy("requested_id").count()
@@ -112,7 +112,7 @@ def first_load(
     warehouse = Warehouse(spark, landing.output_dir, landing.output_dir)
     warehouse.create_star_schema()
     stations = store_stations(warehouse, materialize(landed_stations(landing)))
-    load = append_readings(warehouse, landed_observations(landing), own_keys(stations), as_of)
+    load = append_readings(warehouse, with_keys(landed_observations(landing), own_keys(stations)), as_of)
     advance_marks(warehouse, load.due)
     return stored_extents(warehouse).select(
         "station_id", "station_sk", "station_name", "fact_rows", "first_observation_at", MARK

@@ -148,10 +148,10 @@ class Table:
         if not self.exists():
             self.overwrite(self.empty())
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows as they are."""
+    def append(self, rows: DataFrame, label: str = "", *, rebalance: bool = True) -> DataFrame:
+        """Add rows as they are. Without `rebalance`, the files follow the partitions that the rows come in."""
         is_due = self.spec.partition and len(self._history().recent) >= MAX_UNLISTED_WRITES
-        return self._write("recap" if is_due else "append", rows, label)
+        return self._write("recap" if is_due else "append", rows, label, rebalance)
 
     def append_missing(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Append the rows whose key is not stored yet. `rows` must not hold a key twice."""
@@ -179,10 +179,7 @@ class Table:
     def replace_dates(
         self, rows: DataFrame, label: str = "", *, rebalance: bool = True, emptied: Collection[int] = ()
     ) -> DataFrame:
-        """Make `rows` the whole content of the dates that they fall on, and of any further `emptied` ones.
-
-        Without `rebalance`, the files follow the partitions that the rows come in.
-        """
+        """Make `rows` the whole content of the dates that they fall on, and of any further `emptied` ones."""
         return self._write("replace", rows, label, rebalance, emptied)
 
     def _write(
@@ -212,7 +209,7 @@ class Table:
         written = self._scan([path], path)
         if log.isEnabledFor(logging.INFO):
             log.info("Wrote %d rows to %s", written.count(), path)
-        if self.spec.warning and log.isEnabledFor(logging.WARNING) and not written.isEmpty():
+        if self.spec.warning and log.isEnabledFor(logging.WARNING) and written.inputFiles() and not written.isEmpty():
             log.warning("%s: see %s", self.spec.warning, path)
         return written
 
