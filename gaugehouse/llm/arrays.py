@@ -4,6 +4,7 @@ Ragged data is held as one flat array and its `bounds`: item i is `flat[bounds[i
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -81,11 +82,20 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]
     return (slice(start, end) for start, end in pairwise(run_bounds(starts // max_bytes).tolist()))
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give what a block has freed back to the system, because an idle worker would hold it through later stages."""
+    yield
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function that hands whole texts to `compute`, a portion at a time."""
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[portion]) for portion in portions(texts)])
+        with returning_memory():
+            return pa.concat_arrays([compute(texts[portion]) for portion in portions(texts)])
 
     return apply

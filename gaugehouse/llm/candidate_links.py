@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.llm.arrays import returning_memory
 from gaugehouse.llm.frames import store
 from gaugehouse.llm.weighted_minhash import required_overlap, verified_links
 from gaugehouse.operators.components import connected_components
@@ -101,8 +102,9 @@ def _in_blocks(documents: DataFrame, *family: str) -> DataFrame:
 
 def _meet(visits: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     def link(present: pa.Table) -> pa.Table:
-        typical_first = present.sort_by([("rarity", "ascending"), ("doc_id", "ascending")])
-        links = np.array(list(verified_links(typical_first, threshold)), np.int64).reshape(-1, 2)
+        typical_first = [("rarity", "ascending"), ("doc_id", "ascending")]
+        with returning_memory():
+            links = np.array(list(verified_links(present.sort_by(typical_first), threshold)), np.int64).reshape(-1, 2)
         return pa.table({"one": links[:, 0], "other": links[:, 1]})
 
     return visits.join(sets, "doc_id").groupBy("meeting").applyInArrow(link, "one long, other long")

@@ -12,10 +12,20 @@ from gaugehouse.session import configure, materialize, temporary_results
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Spark's own limit of 64 MB for a batch on its way to Python is held several times over, outside the JVM's heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4 << 20
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings, and a size of batch that suits long texts unless the session has its own."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    return configure(spark)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` of a folder."""
-    return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return prepare(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
 def readable_text() -> Column:
@@ -25,7 +35,7 @@ def readable_text() -> Column:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column of the input can clash with an operator's own."""
-    configure(docs.sparkSession)
+    prepare(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), readable_text())
 
 

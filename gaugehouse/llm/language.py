@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import portions, struct_column, sums, text_function
-from gaugehouse.llm.frames import store
+from gaugehouse.llm.frames import prepare, store
 from gaugehouse.llm.ppm import MAX_ORDER, ContextTree, byte_grams
-from gaugehouse.session import configure, temporary_results
+from gaugehouse.session import temporary_results
 
 UNDETERMINED = "und"
 
@@ -34,7 +34,7 @@ def learn_languages(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
-    spark = configure(labelled.sparkSession)
+    spark = prepare(labelled.sparkSession)
     examples = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
     partial_counts = examples.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
     with temporary_results(spark):
@@ -95,7 +95,7 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    configure(docs.sparkSession)
+    prepare(docs.sparkSession)
     predict = text_function(partial(_predict, model), "lang_pred string, score double, bits_per_byte double")
     return predict(F.col("text").cast("string"))
 

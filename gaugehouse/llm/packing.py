@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.arrays import binary_column, bounds_of, flat_values, portions
+from gaugehouse.llm.arrays import binary_column, bounds_of, flat_values, portions, returning_memory
 from gaugehouse.llm.frames import in_repeatable_order
 from gaugehouse.llm.tokens import TOKEN, Encoder, read_vocabulary
 
@@ -112,12 +112,13 @@ def _pack(vocabulary: str, layout: Layout, batches: Iterator[pa.RecordBatch]) ->
 
 def _pools(encoder: Encoder, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     pool, tokens = [], 0
-    for docs in (batch[portion] for batch in batches for portion in portions(batch["text"], layout.pool_tokens)):
+    for docs in (batch[portion] for batch in batches for portion in portions(batch["text"], layout.pool_tokens // 2)):
         ids = encoder.encode(docs["text"])
         pool.append(docs.select(["doc_id", "row_id"]).append_column("ids", ids))
         tokens += ids.total_values_length // TOKEN.itemsize + len(ids)
         if tokens >= layout.pool_tokens:
-            yield pa.Table.from_batches(pool)
-            pool, tokens = [], 0
+            with returning_memory():
+                yield pa.Table.from_batches(pool)
+                pool, tokens = [], 0
     if pool:
         yield pa.Table.from_batches(pool)

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import flat_values, list_column, struct_column, text_function
 from gaugehouse.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf, viterbi
-from gaugehouse.llm.frames import bounded_sample, id_and_text, readable_text
+from gaugehouse.llm.frames import bounded_sample, id_and_text, prepare, readable_text
 from gaugehouse.llm.secret_examples import Example, plant
 from gaugehouse.llm.secret_features import TABLE_SIZE, find_tokens, token_features
-from gaugehouse.session import configure
 
 # For each kind, a pattern whose group is the secret, and the length below which a match is dropped.
 PATTERNS = {
@@ -72,7 +71,7 @@ def redact_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
 
 def _findings(docs: DataFrame, tagger: Crf) -> Column:
-    configure(docs.sparkSession)
+    prepare(docs.sparkSession)
     return text_function(partial(_scan, tagger), f"spans {SPANS}, redacted string")(readable_text())
 
 

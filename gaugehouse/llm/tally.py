@@ -14,6 +14,7 @@ fingerprints are confused only if both their bucket and their 64 bits agree: abo
 
 Parcels get smaller as buckets get more, down to one fingerprint each at a few terabytes. Their size grows with the
 square of `spark.gaugehouse.tally.bucketBytes`, so raise that as far as a task's memory, some twenty times it, allows.
+A shard is cut from one Arrow batch, so raise Spark's limits for those with it.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from gaugehouse.llm import varints
-from gaugehouse.llm.arrays import binary_column, flat_values, owners, portions, run_bounds
+from gaugehouse.llm.arrays import binary_column, flat_values, owners, portions, returning_memory, run_bounds
 from gaugehouse.llm.frames import in_repeatable_order, store
 from gaugehouse.session import shuffle_partitions
 
@@ -100,7 +101,8 @@ def tally_fingerprints(
         return parcels if parcels["roster"][0].is_valid else _tally_bucket(parcels, statistic)
 
     def receive(parcels: pa.Table) -> pa.Table:
-        return conclude(_shared_occurrences(parcels, statistic))
+        with returning_memory():
+            return conclude(_shared_occurrences(parcels, statistic))
 
     sent = in_repeatable_order(docs).mapInArrow(send, PARCEL)
     answers = store(sent.groupBy("bucket").applyInArrow(answer, PARCEL))
