@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gaugehouse.__main__ import main
+from gaugehouse.llm.__main__ import QUERIES
 from gaugehouse.llm.frames import store
 from gaugehouse.llm.tokens import TOKEN, read_vocabulary
 from tests.llm.corpus import documents, prose
@@ -51,3 +53,10 @@ def test_each_stage_takes_effect_and_clean_and_odd_rows_come_through(spark, fold
 def test_an_empty_table_passes_through_all_stages(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, folder):
+    corpus(spark, [(1, "two words")]).write.parquet(f"{folder}/documents.parquet")
+    arguments = ["packed_pieces", folder, "--save", f"{folder}/pieces", "--log-level", "WARNING"]
+    assert main(arguments, QUERIES) == 0
+    assert rows(spark.read.parquet(f"{folder}/pieces"), "doc_id", "doc_tokens") == [(1, 3)]
