@@ -76,7 +76,9 @@ def _duplicates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     # Of equal sets only one is sampled and compared.
     distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in SET_COLUMNS))
     signed = store(distinct.mapInArrow(partial(_sign, likeness), f"digest binary, {WEIGHTED_SET}, buckets array<long>"))
-    copies = sets.join(signed.selectExpr("digest", "doc_id AS original"), "digest").select("doc_id", "original")
+    # This join is stored on its own, because only then can Spark split the partition of a text with very many copies.
+    copies = sets.join(signed.selectExpr("digest", "doc_id AS original"), "digest").where("doc_id <> original")
+    copies = store(copies.select("doc_id", "original"))
     return connect_similar(signed.drop("digest"), copies, likeness.threshold).toDF("doc_id", "class_id")
 
 
