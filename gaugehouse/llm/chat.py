@@ -61,7 +61,7 @@ def format_conversations(
     flattener: Flattener = Flattener(),
     turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
-    """Format messages (`conv_id`, `turn`, `role`, `parts`), with one shuffle.
+    """Format messages (`conv_id`, `turn`, `role`, `parts`), with one shuffle of their texts.
 
     There is one row per conversation and `segment`, which is `turns_per_segment` turn numbers, so an endless
     conversation is spread over many tasks. Its segments, in order, add up to its whole text. The other columns:
@@ -70,14 +70,17 @@ def format_conversations(
     - `loss_spans`: `start` and excluded `end`, in code points, of what the trained role says in each of its turns.
     - `attachments`: `turn`, `kind`, `uri` and `tokens` for each placeholder, in their order.
     - `n_turns`, and `n_tokens`: the expanded size of all parts, plus four tokens per turn for markers and role.
+    - `is_whole`: whether this is the conversation's only segment, so that a reader need not gather others.
 
     A null role or text is empty, and a null part or list of parts is nothing. Messages without a turn number come
     last, in the null segment. Those with equal numbers, repeated rows too, all stay, ordered by role and content.
     Null ids are one conversation. Other columns are ignored, and an empty table gives an empty result.
     """
-    turns = _rendered_turns(messages, template, flattener).withColumn(
-        "segment", F.expr(f"turn div {turns_per_segment}")
-    )
+    if turns_per_segment < 1:
+        raise ValueError("A segment holds at least one turn.")
+    messages = messages.withColumn("segment", F.expr(f"bigint(turn) div {turns_per_segment}"))
+    # The notices travel with the turns, as rows without content. A join would shuffle the texts a second time.
+    turns = _rendered_turns(messages, template, flattener).unionByName(_cut_notices(messages), allowMissingColumns=True)
     in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "content", "attachments")
     text = F.concat(F.lit(template.opening), "role", F.lit(template.divider), "content", F.lit(template.closing))
     reached = F.sum(F.length(text)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -87,9 +90,10 @@ def format_conversations(
         "end", text.alias("text"), F.when(F.col("role") == template.trained_role, span).alias("loss"), "attachments"
     )
     segments = placed.groupBy("conv_id", "segment").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"),
-        F.count("*").alias("n_turns"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("content"), turn))).alias("turns"),
+        F.count("content").alias("n_turns"),
         F.sum(F.col("tokens") + 4).alias("n_tokens"),
+        F.every(F.isnotnull("content")).alias("is_whole"),
     )
     return segments.select(
         "conv_id",
@@ -99,6 +103,7 @@ def format_conversations(
         F.flatten("turns.attachments").alias("attachments"),
         "n_turns",
         "n_tokens",
+        "is_whole",
     )
 
 
@@ -124,37 +129,54 @@ def digest_conversations(segments: DataFrame, template: Template = Template()) -
     """Read formatted conversations back, and give digests by which they can be held against their source.
 
     Per `conv_id`: `n_turns`; `turns_sha256` of each role and text, each followed by a line break; `loss_chars` and
-    `loss_sha256` of all text under the loss mask; and `formatted_chars`. Segments are parsed where they lie, but
-    SHA-256 cannot be computed in parts, so a conversation's texts meet in one task for that last step.
+    `loss_sha256` of all text under the loss mask; and `formatted_chars`. A conversation of one segment is digested
+    where it lies. SHA-256 cannot be computed in parts, so the texts of a longer one meet in one task for that step.
     """
-    formatted = F.col("formatted")
+    formatted, is_whole = F.col("formatted"), F.col("is_whole")
+
+    def digest_if(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
     parsed = segments.select(
         "conv_id",
         "segment",
+        "is_whole",
         parse_turns(formatted, template).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_spans"), template), "").alias("loss"),
         F.length(formatted).alias("chars"),
     )
-    lines = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS lines")
-    whole = parsed.groupBy("conv_id").agg(
+    lines = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
+    texts = digest_if(is_whole, lines).alias("lines"), digest_if(is_whole, F.col("loss")).alias("loss")
+    gathered = parsed.groupBy("conv_id", "is_whole").agg(
         F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
         F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", lines, "loss"))).alias("segments"),
+        F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", *texts))).alias("segments"),
     )
-    loss = F.array_join("segments.loss", "")
-    return whole.select(
+    return gathered.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("segments.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        digest_if(~is_whole, F.array_join("segments.lines", "")).alias("turns_sha256"),
+        "loss_chars",
+        digest_if(~is_whole, F.array_join("segments.loss", "")).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _cut_notices(messages: DataFrame) -> DataFrame:
+    """`conv_id` and `segment` for each segment of the conversations that have several. No text is read for this."""
+    segments = messages.select("conv_id", "segment").distinct()
+    cut = messages.groupBy(F.col("conv_id").alias("cut_id")).agg(
+        F.expr("min(segment) < max(segment) OR count(segment) BETWEEN 1 AND count(*) - 1 AS is_cut")
+    )
+    return segments.join(cut.where("is_cut").hint("shuffle_hash"), F.expr("conv_id <=> cut_id"), "left_semi")
+
+
 def _rendered_turns(messages: DataFrame, template: Template, flattener: Flattener) -> DataFrame:
     parts = F.transform(F.array_compact(F.coalesce("parts", F.array())), lambda part: flattener.visit(part))
-    flat = messages.select("conv_id", F.col("turn").cast("long"), F.col("role").cast("string"), parts.alias("parts"))
+    flat = messages.select(
+        "conv_id", "segment", F.col("turn").cast("long"), F.col("role").cast("string"), parts.alias("parts")
+    )
 
     def written(part: Column) -> Column:
         return F.coalesce(template.escape(part["text"]), F.format_string(template.placeholder, part["kind"]))
@@ -164,6 +186,7 @@ def _rendered_turns(messages: DataFrame, template: Template, flattener: Flattene
 
     return flat.select(
         "conv_id",
+        "segment",
         "turn",
         template.escape(F.coalesce("role", F.lit(""))).alias("role"),
         F.array_join(F.transform("parts", written), "\n").alias("content"),

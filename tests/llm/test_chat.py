@@ -81,6 +81,15 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
     assert max(sizes) == 128 and sum(sizes) == 10_000
 
 
+def test_a_segment_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 127], 2: [127, 128], 3: [None, None], 4: [0, None], 5: [500], None: [0, 128]}
+    messages = [(conv_id, turn, "assistant", "a") for conv_id, own in numbers.items() for turn in own]
+    segments = rows(format_conversations(text_messages(turns(spark, messages))), "conv_id", "is_whole", "n_turns")
+    assert [row for row in segments if row[1]] == [(1, True, 2), (3, True, 2), (5, True, 1)]
+    assert [row for row in segments if not row[1]] == [(conv_id, False, 1) for conv_id in (2, 2, 4, 4, None, None)]
+    assert read_back(spark, messages) == {n: digests([("assistant", "a")] * len(own)) for n, own in numbers.items()}
+
+
 def test_a_marker_that_could_not_be_escaped_is_refused():
     with pytest.raises(ValueError, match="control string"):
         Template(closing="END")
