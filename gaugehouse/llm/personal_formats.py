@@ -1,7 +1,7 @@
 """The formats of personal data: how each is found and validated, and how its values are numbered.
 
 Numbering turns a value into one of `size` numbers and back, so that a permutation of numbers becomes one of values
-with the same length, punctuation and validity. Punctuation and letter case do not enter the number.
+with the same spelling and validity. Punctuation and letter case do not enter the number.
 """
 
 import re
@@ -11,12 +11,12 @@ from datetime import date
 from math import prod
 from typing import NamedTuple
 
+from gaugehouse.llm.date_spellings import ANY_DATE, read_date, write_date
+
 LATIN_CAPITALS = "".join(filter(str.isupper, map(chr, range(0xC0, 0x100))))
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, LATIN_CAPITALS.lower(), LATIN_CAPITALS)
 OCTETS_BY_WIDTH = {width: [str(n) for n in range(256) if len(str(n)) == width] for width in (1, 2, 3)}
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-# The order of a date's fields goes by its separator.
-DATE_FIELDS = {"-": ("year", "month", "day"), ".": ("day", "month", "year"), "/": ("month", "day", "year")}
 
 
 class Numbering(NamedTuple):
@@ -74,23 +74,17 @@ def _address_numbering(value: str) -> Numbering:
 
 
 def _date_numbering(value: str) -> Numbering:
-    separator = value.lstrip(string.digits)[0]
-    names = DATE_FIELDS[separator]
+    day, spelling = read_date(value)
 
     def write(number: int) -> str:
-        day = date.fromordinal(FIRST_DAY + number)
-        return separator.join(f"{getattr(day, name):02}" for name in names)
+        return write_date(date.fromordinal(FIRST_DAY + number), spelling)
 
-    day = date(**dict(zip(names, map(int, value.split(separator)))))
     return Numbering(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, write)
 
 
 def _is_date(value: str) -> bool:
-    try:
-        number, size, _ = _date_numbering(value)
-    except ValueError:
-        return False
-    return 0 <= number < size
+    read = read_date(value)
+    return read is not None and FIRST_DAY <= read[0].toordinal() <= LAST_DAY
 
 
 def _passes_luhn(value: str) -> bool:
@@ -124,9 +118,7 @@ FORMATS = {
         r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _passes_luhn, _by_digits
     ),
     "ssn": Format(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _is_social_security_number, _by_digits),
-    "date": Format(
-        r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}", _is_date, _date_numbering
-    ),
+    "date": Format(ANY_DATE, _is_date, _date_numbering),
     "ip": Format(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _is_ip_address, _address_numbering),
     "phone": Format(
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"

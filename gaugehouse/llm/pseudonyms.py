@@ -1,6 +1,7 @@
 """Replacing personal data by pseudonyms of the same format, without a table of values and without a shuffle."""
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from hashlib import blake2b
 
@@ -22,9 +23,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """For each row its `doc_id`, its `text` with pseudonyms, and their `spans`: `kind`, `start` and excluded `end`.
 
     Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses, dates from 1900 to 2099 and the
-    mailboxes of email addresses are replaced if they are valid, each by a valid value of the same length and
-    punctuation. Under one key equal values get equal pseudonyms in every document and every run, and different
-    values never share one. Whoever has the key can undo this, so the result is not anonymous.
+    mailboxes of email addresses are replaced if they are valid, each by a valid value that is spelled alike. Only a
+    date with a month's name or without leading zeros may change its length; spans are those in the new text. Under
+    one key equal values get equal pseudonyms in every document and every run, and values that are spelled alike but
+    differ never share one. Whoever has the key can undo this, so the result is not anonymous.
 
     A null or empty text stays as it is and has no spans. Ids may be null or repeated, other columns are ignored,
     and an empty table gives an empty result.
@@ -33,7 +35,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def reidentify(docs: DataFrame, key: str) -> DataFrame:
-    """The inverse of `pseudonymize` under the same key, with the same columns."""
+    """The inverse of `pseudonymize` under the same key, with the same columns.
+
+    It can fail only for a value right beside other digits, if its pseudonym happens to form a valid value with those.
+    """
     return _rewrite(docs, key, inverse=True)
 
 
@@ -50,17 +55,28 @@ def _rewrite_texts(feistel: Feistel, texts: pa.Array) -> pa.Array:
     candidates, substitute = re.compile(CANDIDATE), lru_cache(maxsize=4096)(partial(_substitute, feistel))
     rewritten, spans = [None] * len(texts), [[] for _ in range(len(texts))]
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
-        text, pieces, done = texts[row].as_py(), [], 0
-        for match in candidates.finditer(text):
-            if FORMATS[match.lastgroup].is_valid(match[0]):
-                pieces += [text[done : match.start()], substitute(match.lastgroup, match[0])]
-                spans[row].append((match.lastgroup, *match.span()))
-                done = match.end()
+        text, pieces, done, written = texts[row].as_py(), [], 0, 0
+        for match in _valid_matches(candidates, text):
+            before, pseudonym = text[done : match.start()], substitute(match.lastgroup, match[0])
+            pieces += [before, pseudonym]
+            done, written = match.end(), written + len(before) + len(pseudonym)
+            spans[row].append((match.lastgroup, written - len(pseudonym), written))
         if pieces:
             rewritten[row] = "".join([*pieces, text[done:]])
     return struct_column(text=pa.array(rewritten, pa.string()), spans=pa.array(spans, pa.list_(SPAN)))
 
 
+def _valid_matches(candidates: re.Pattern, text: str) -> Iterator[re.Match]:
+    """A failed candidate may hide the start of a real value, as a year before a card number does, so it is searched."""
+    position = 0
+    while match := candidates.search(text, position):
+        if FORMATS[match.lastgroup].is_valid(match[0]):
+            yield match
+            position = match.end()
+        else:
+            position = match.start() + 1
+
+
 def _substitute(feistel: Feistel, kind: str, value: str) -> str:
     _, is_valid, numbering = FORMATS[kind]
     number, size, write = numbering(value)

@@ -1,10 +1,12 @@
 """All personal data and keys in this file are made up for the tests."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
 from gaugehouse.llm import queries
+from gaugehouse.llm.date_spellings import SPELLINGS, read_date, write_date
 from gaugehouse.llm.feistel import Feistel
 from gaugehouse.llm.frames import read_table
 from gaugehouse.llm.personal_formats import FORMATS
@@ -61,6 +63,30 @@ def test_equal_values_stay_linked_across_documents_and_spellings_but_not_across_
     assert not set(found.values()) & {text for text, _ in rewritten(spark, list(VALUES), "another key")}
 
 
+def test_dates_keep_their_spelling_stay_apart_and_come_back(spark):
+    days = [date(1999, 12, 1) + timedelta(n) for n in range(200)]
+    values = [text for spelling in SPELLINGS for day in days if (text := write_date(day, spelling))]
+    assert {"31/12/1999", "2/29/2000", "1.5.2000", "03 Jan 2000", "3 May 2000", "March 3, 2000"} <= set(values)
+    hidden = pseudonymize(documents(spark, [(1, " or ".join(values))]), "one key")
+    [(_, text, spans)] = rows(hidden)
+    pseudonyms = [text[span["start"] : span["end"]] for span in spans]
+    assert pseudonyms == text.split(" or ") and len(set(pseudonyms)) == len(values)
+    assert [read_date(value)[1] for value in pseudonyms] == [read_date(value)[1] for value in values]
+    assert rows(reidentify(hidden, "one key"), "text") == [(" or ".join(values),)]
+
+
+def test_a_date_in_words_stays_linked_with_the_same_date_in_digits(spark):
+    found = rewritten(spark, ["1985-03-07", "7 March 1985", "March 7, 1985", "07-Mar-1985", "1985/03/07"])
+    [day] = {read_date(text)[0] for text, _ in found}
+    assert day != date(1985, 3, 7)
+
+
+def test_a_number_before_a_card_does_not_hide_it(spark):
+    [(text, spans)] = rewritten(spark, ["until 2027 4111 1111 1111 1111"])
+    assert spans == [{"kind": "card", "start": 11, "end": 30}]
+    assert text.startswith("until 2027 ") and "4111 1111" not in text
+
+
 def test_invalid_values_and_odd_texts_are_left_alone(spark):
     assert rewritten(spark, [HARMLESS, None, ""]) == [(HARMLESS, []), (None, []), ("", [])]
     assert rewritten(spark, []) == []
