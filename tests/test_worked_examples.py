@@ -5,25 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from gaugehouse.catalog import jobs
 from gaugehouse.schemas import FACTS, OBSERVATION_RESPONSES, STATION_RESPONSES, STATIONS
-from tests.support import at, collection_body, feature, rows, station_body, write_table
+from tests.support import at, collection_body, feature, station_body
 
 HOUR_US = 3_600_000_000
 
 
-@pytest.fixture
-def result(spark, tmp_path):
-    """A function that writes some tables and returns a job's rows on them."""
-
-    def run_on(name: str, tables: dict, *columns: str) -> list[tuple]:
-        for spec, records in tables.items():
-            write_table(tmp_path, spec, records)
-        return rows(jobs()[name](spark, tmp_path), *columns)
-
-    return run_on
-
-
 def test_the_rolling_week_reaches_back_168_hours_to_the_microsecond(result):
     facts = [(1, "01-01", -10), (1, "01-08", -0.01), (1, "01-08 00:00:00.000001", 2.02), (1, "01-09"), (2, "01-09")]
     assert result("rolling_week_temperature", {FACTS: facts}) == [
