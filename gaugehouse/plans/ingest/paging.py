@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.json import as_text, member
 from gaugehouse.functions.numbers import exact_sum
 from gaugehouse.functions.text import observations_address
+from gaugehouse.operators.chains import follow_links
 from gaugehouse.operators.documents import document
 from gaugehouse.operators.observation_documents import inspect_observations
 from gaugehouse.plans.ingest.live import addressed, clock_for, service_at
@@ -17,7 +18,7 @@ from gaugehouse.plans.ingest.observations import advance_marks, append_readings,
 from gaugehouse.plans.ingest.planning import DEFAULT_BASE_URL, StationIds, record_calls, requested_ids, with_time_range
 from gaugehouse.schemas import INSTANT, MARK, RESPONSE_ENVELOPE, STATIONS, TableSpec
 from gaugehouse.session import materialize
-from gaugehouse.sources.service import Service, fetch
+from gaugehouse.sources.service import RecordedService, Service, fetch
 from gaugehouse.sources.warehouse import Warehouse
 
 UNFINISHED_CHAINS = TableSpec(
@@ -76,10 +77,43 @@ def load_all_pages(
 
 
 def _follow(first_calls: DataFrame, service: Service, as_of: datetime) -> Iterator[DataFrame]:
-    """The first page of all chains, then the second of those that go on, and so on. Each is fetched and stored once.
+    """The first page of all chains, and then the further ones. Each is fetched and stored once.
 
-    A chain's last page has its `outcome`. Every chain carries the addresses that it has `followed`, to notice a loop.
+    A live service tells one address at a time, so all chains advance by a page per step. A recording holds all its
+    addresses already, so one more step is enough. A chain's last page has its `outcome`.
     """
+    pages = materialize(_pages(_as_first(first_calls), service, as_of))
+    yield pages
+    if isinstance(service, RecordedService):
+        yield materialize(_pages(_recorded_sequels(pages, service, as_of), service, as_of))
+        return
+    while not (onward := pages.where("outcome IS NULL")).isEmpty():
+        followed = F.array_append("followed", F.col("next_url")).alias("followed")
+        calls = onward.select("requested_id", *addressed(F.col("next_url")), F.expr("page + 1 AS page"), followed)
+        pages = materialize(_pages(calls, service, as_of))
+        yield pages
+
+
+def _recorded_sequels(first_pages: DataFrame, recording: RecordedService, as_of: datetime) -> DataFrame:
+    """Exactly the calls that follow the first pages. A page that fails or is rejected links to no other."""
+    addresses = recording.replies.where("range_start IS NULL AND range_end IS NULL").select("url").distinct()
+    probes = _as_first(addresses.select(F.lit("").alias("requested_id"), *addressed(F.col("url"))))
+    links = materialize(_pages(probes, recording, as_of).select("url", "next_url", "outcome")).where("outcome IS NULL")
+    starts = first_pages.where("outcome IS NULL").select("requested_id", "next_url")
+    return follow_links(starts, links.drop("outcome")).select(
+        F.col("chain").alias("requested_id"),
+        *addressed(F.col("node")),
+        F.expr("position + 2 AS page"),
+        F.expr("array_compact(array(returns_to)) AS followed"),
+    )
+
+
+def _as_first(calls: DataFrame) -> DataFrame:
+    return calls.selectExpr("*", "1 AS page", "CAST(array() AS array<string>) AS followed")
+
+
+def _pages(calls: DataFrame, service: Service, as_of: datetime) -> DataFrame:
+    """Fetch and validate pages. One that points to an address which its chain has `followed` closes a loop."""
     outcome = """CASE WHEN NOT succeeded THEN 'fetch_failed'
                       WHEN NOT accepted THEN 'rejected'
                       WHEN next_url IS NULL THEN 'complete'
@@ -92,13 +126,5 @@ def _follow(first_calls: DataFrame, service: Service, as_of: datetime) -> Iterat
         "next_url": member(document(), ".pagination.next"),
     }
     next_url = F.nullif(as_text(F.col("next_url")), F.lit(""))
-    calls = first_calls.selectExpr("*", "1 AS page", "CAST(array() AS array<string>) AS followed")
-    while True:
-        answered = fetch(calls, service).withColumns(about_page).withColumn("next_url", next_url)
-        pages = materialize(inspect_observations(answered).withColumn("outcome", F.expr(outcome)))
-        yield pages
-        onward = pages.where("outcome IS NULL")
-        if onward.isEmpty():
-            return
-        followed = F.array_append("followed", F.col("next_url")).alias("followed")
-        calls = onward.select("requested_id", *addressed(F.col("next_url")), F.expr("page + 1 AS page"), followed)
+    answered = fetch(calls, service).withColumns(about_page).withColumn("next_url", next_url)
+    return inspect_observations(answered).withColumn("outcome", F.expr(outcome))

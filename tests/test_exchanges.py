@@ -1,10 +1,13 @@
 """Following pages and explaining failures, against recorded exchanges. All addresses and replies are made up."""
 
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
-from gaugehouse.plans.ingest.live import FAILED_TRIES, fetch_and_report, fetch_failure_causes
+from gaugehouse.operators import chains
+from gaugehouse.plans.ingest import paging
+from gaugehouse.plans.ingest.live import FAILED_TRIES, fetch_and_report, fetch_failure_causes, service_at
 from gaugehouse.plans.ingest.paging import UNFINISHED_CHAINS, load_all_pages
 from gaugehouse.plans.ingest.planning import FAILED_CALLS, FETCHED_CALLS
 from gaugehouse.schemas import FACTS, MARK, SERVICE_EXCHANGES, STATION_REQUESTS, STATIONS
@@ -38,7 +41,8 @@ def recorded(spark, tmp_path):
     return warehouse_with
 
 
-def test_only_complete_chains_load_and_move_their_marks(recorded):
+@pytest.mark.parametrize("page_by_page", [False, True])
+def test_only_complete_chains_load_and_move_their_marks(recorded, monkeypatch, page_by_page):
     exchanges = [
         page(readings_of("A", start="2024-01-01T00:00:00+00:00"), None, feature("01-29", 99)),
         page(readings_of("A"), "a2", feature("01-31 00:00:01", 9), feature("01-30", 9), feature("01-29", 2.675)),
@@ -56,6 +60,10 @@ def test_only_complete_chains_load_and_move_their_marks(recorded):
     ]
     stations = [*enumerate("ABCD", start=1), (5, "E", None, None, None, None, "01-28"), (6, "F")]
     warehouse = recorded("ABCDEX", stations, exchanges)
+    if page_by_page:
+        recording = service_at(warehouse, None)
+        opaque = SimpleNamespace(transport=recording.transport, prepare=recording.prepare)
+        monkeypatch.setattr(paging, "service_at", lambda *_: opaque)
     assert rows(run(load_all_pages, warehouse)) == [
         ("A", "complete", 3, 2, Decimal("3.67"), at("01-30")),
         ("B", "fetch_failed", 1, 0, None, None),
@@ -72,6 +80,26 @@ def test_only_complete_chains_load_and_move_their_marks(recorded):
     assert len(landed) == len(set(landed)) == 11
 
 
+def test_a_thousand_recorded_pages_take_few_steps_also_where_chains_merge_or_loop(recorded, monkeypatch):
+    exchanges = [page(plain(f"line{n}"), f"line{n + 1}" if n < 999 else None) for n in range(1000)]
+    exchanges += [page(plain(f"ring{n}"), f"ring{n + 1 if n < 99 else 93}") for n in range(100)]
+    exchanges += [page(plain("self"), "self")]
+    starts = {"A": "line0", "B": "line990", "C": "ring0", "D": "ring95", "E": "self", "F": "nowhere"}
+    exchanges += [page(readings_of(station), start) for station, start in starts.items()]
+    stored, materialize = [], chains.materialize
+    monkeypatch.setattr(chains, "materialize", lambda table: stored.append(table) or materialize(table))
+    outcomes = run(load_all_pages, recorded("ABCDEF", list(enumerate(starts, start=1)), exchanges))
+    assert rows(outcomes, "requested_id", "outcome", "pages") == [
+        ("A", "complete", 1001),
+        ("B", "complete", 11),
+        ("C", "loop", 101),
+        ("D", "loop", 8),
+        ("E", "loop", 2),
+        ("F", "fetch_failed", 1),
+    ]
+    assert len(stored) < 25
+
+
 def test_every_failed_try_of_a_run_is_explained_and_kept(recorded):
     since_mark = readings_of("a", start="2024-01-28T00:00:01+00:00")
     exchanges = [
