@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.frames import id_and_text, keeps_only_its_result, store
+from gaugehouse.llm.sieve import sieved
 from gaugehouse.operators.narrowing import narrowed
 
 # A term is a run of ASCII letters, ASCII digits and characters beyond ASCII.
@@ -57,7 +58,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     for first, last in RANK_STEPS:
         wanted = terms.where(F.col("rank").between(first, last))
-        postings = narrowed(index, candidates.select("doc_id").distinct(), "doc_id")
+        postings = sieved(index, candidates, "doc_id")
         postings = narrowed(postings, wanted.select("term").distinct(), "term")
         probes = candidates.join(wanted.drop("length"), "phrase_id").withColumn("delay", delays)
         probes = probes.withColumn("position", F.expr("start + offset + delay"))
