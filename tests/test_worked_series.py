@@ -28,7 +28,8 @@ def test_a_wind_episode_ends_below_fifty_or_after_more_than_six_hours(result):
 
 def test_the_largest_swing_is_signed_and_the_earliest_of_equals(result):
     facts = winds(1, {"01-23 23:59:59.999999": 200, "01-24": 40, "01-25": None, "01-26": 10, "01-27": 40})
-    facts += winds(2, {"01-30": 5, "02-09": 5}) + winds(3, {"01-23": 1, "01-25": 9}) + winds(9, {"01-25": 1, "01-26": 9})
+    facts += winds(2, {"01-30": 5, "02-09": 5}) + winds(3, {"01-23": 1, "01-25": 9})
+    facts += winds(9, {"01-25": 1, "01-26": 9})
     assert result("largest_wind_swing", {FACTS: facts, STATIONS: enumerate("ABC", start=1)}) == [
         ("A", at("01-24"), at("01-26"), 40, 10, -30),
         ("B", at("01-30"), at("02-09"), 5, 5, 0),
@@ -53,7 +54,8 @@ def test_a_sensor_is_stuck_from_six_readings_and_twelve_hours_on(result):
 
 
 def test_a_spike_is_over_ten_degrees_from_both_neighbours_within_six_hours(result):
-    facts = temperatures(1, {"01-01": 0, "01-01 06:00": 10.01, "01-01 07:00": None, "01-01 12:00": 0, "01-01 13:00": 20})
+    facts = temperatures(1, {"01-01": 0, "01-01 06:00": 10.01, "01-01 07:00": None, "01-01 12:00": 0})
+    facts += temperatures(1, {"01-01 13:00": 20})
     facts += temperatures(2, {"01-01": 0, "01-01 01:00": 10, "01-01 02:00": -5})
     facts += temperatures(3, {"01-01": 0, "01-01 06:00:00.000001": 30, "01-01 07:00": 0})
     facts += temperatures(4, {"01-01": 0, "01-01 01:00": 20, "01-01 02:00": 40})
