@@ -7,87 +7,107 @@ from gaugehouse.llm.frames import id_and_text, keeps_only_its_result, store
 from gaugehouse.llm.sieve import sieved
 from gaugehouse.operators.narrowing import narrowed
 
-# A term is a run of ASCII letters, ASCII digits and characters beyond ASCII.
-TERM = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+# Terms lie between runs of ASCII other than letters and digits. Java looks listed characters up faster than ranges.
+SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# After a phrase's rarest term, the lists of the terms with these ranks are intersected, one range after the other.
-RANK_STEPS = ((2, 2), (3, 2**31 - 1))
+# No word is empty, so this term can mark the position after a text's last word.
+END_OF_TEXT = ""
 
 CANDIDATE = ["phrase_id", "length", "doc_id", "start"]
+POSTING = ["doc_id", "position", "term"]
 
 
-def terms_of(text: Column | str) -> Column:
+def terms_of(text: Column) -> Column:
     """The terms of a text as an array, with A to Z in lower case."""
-    return F.transform(_words(text), _folded)
+    return F.transform(F.array_remove(F.split(text, SEPARATORS), ""), _folded)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """Store one posting per word in the shared folder: `term`, `doc_id` and `position`, counted from 0.
+    """Store the postings in the shared folder: `term`, `doc_id` and `position`, counted from 0.
 
-    The index is divided by document, as the input is. Each task writes its own segment, in which a term's postings
-    lie together, so nothing is shuffled and a frequent term burdens no single task. Rows without an id are left out.
+    There is one for each word, and one of `END_OF_TEXT` for each text. The index is divided by document, as the input
+    is. Each task writes its own segment, in which a term's postings lie together, so nothing is shuffled and a
+    frequent term burdens no single task. Rows without an id or a text are left out.
     """
-    words = id_and_text(docs).dropna().select("doc_id", F.posexplode(_words("text")).alias("position", "word"))
-    postings = words.select(_folded(F.col("word")).alias("term"), "doc_id", "position")
+    # With a separator on both sides, every text splits into an empty piece, its words, and the end marker.
+    pieces = F.split(F.concat(F.lit(" "), "text", F.lit(" ")), SEPARATORS)
+    words = id_and_text(docs).dropna().select("doc_id", F.posexplode(pieces).alias("piece", "word")).where("piece > 0")
+    postings = words.select(_folded(F.col("word")).alias("term"), "doc_id", F.expr("piece - 1 AS position"))
     return store(postings.sortWithinPartitions(F.hash("term")))
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
-    """`doc_id` and `n_words` of the documents that have any."""
-    return index.groupBy("doc_id").agg((F.max("position").cast("long") + 1).alias("n_words"))
+    """`doc_id` and `n_words` of the indexed documents. The scan skips the pages that hold no end marker."""
+    ends = index.where(F.col("term") == END_OF_TEXT)
+    return ends.groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))
 
 
 @keeps_only_its_result
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of the phrases, given as a unique `phrase_id` and an array of `terms`.
+    """Every occurrence of the phrases, given as a unique `phrase_id` and an array of `terms` as `terms_of` makes it.
 
     One row per occurrence: `phrase_id`, `length`, `doc_id`, `start` and `spread`. With `slop`, a phrase also matches
     where each term stands up to that many words after its exact place, and at least one in it; `spread` is the
     largest such delay, so 0 marks an exact match. In such a match one word may stand for two equal terms.
 
-    Only the list of a phrase's rarest term is expanded. The others are probed at the remaining candidates, so a
-    frequent term is never paired with all the phrases that hold it.
+    The lists of a phrase's two rarest terms are intersected first. The others are probed only at the candidates that
+    this leaves, so a frequent term is never paired with all the phrases that hold it.
     """
+    if slop < 0:
+        raise ValueError("The slop cannot be negative.")
     terms = _terms_by_rarity(index, phrases)
-    delays = F.explode(F.sequence(F.lit(0), F.lit(slop)))
+    candidates = store(_candidates(index, terms.where("rank <= 2"), slop))
 
-    rarest = terms.where("rank = 1")
-    hits = narrowed(index, rarest.select("term").distinct(), "term").join(rarest, "term").withColumn("delay", delays)
-    candidates = store(_progress(hits.withColumn("start", F.expr("position - offset - delay"))))
-
-    for first, last in RANK_STEPS:
-        wanted = terms.where(F.col("rank").between(first, last))
-        postings = sieved(index, candidates, "doc_id")
-        postings = narrowed(postings, wanted.select("term").distinct(), "term")
-        probes = candidates.join(wanted.drop("length"), "phrase_id").withColumn("delay", delays)
-        probes = probes.withColumn("position", F.expr("start + offset + delay"))
-        hits = probes.join(postings, ["doc_id", "position", "term"], "left_semi")
-        merged = candidates.unionByName(_progress(hits)).groupBy(*CANDIDATE)
-        merged = merged.agg(F.sum("found").alias("found"), F.min("lead").alias("lead"), F.max("spread").alias("spread"))
-        candidates = store(merged.where(f"found = least(length, {last})"))
-    return candidates.where("lead = 0").select(*CANDIDATE, "spread")
+    postings = narrowed(sieved(index, candidates, "doc_id"), terms.select("term").distinct(), "term")
+    probes = candidates.join(terms.drop("length"), "phrase_id").withColumn("delay", _each_of(0, slop))
+    hits = _among(probes.withColumn("position", F.expr("start + offset + delay")), postings)
+    nearest = hits.groupBy(*CANDIDATE, "offset").agg(F.min("delay").alias("delay"))
+    found = nearest.groupBy(*CANDIDATE).agg(
+        F.count("*").alias("found"), F.min("delay").alias("lead"), F.max("delay").alias("spread")
+    )
+    return found.where("found = length AND lead = 0").select(*CANDIDATE, "spread")
 
 
 def _terms_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each phrase's terms with their `offset` and `rank`, rarest first. A phrase with an unknown term has none."""
     terms = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
-    frequencies = store(narrowed(index, terms.select("term").distinct(), "term").groupBy("term").count())
+    frequencies = store(index.groupBy("term").count())
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = terms.join(frequencies, "term", "left").withColumns(
+    ranked = terms.join(frequencies.hint("merge"), "term", "left").withColumns(
         {"rank": F.row_number().over(by_rarity), "lowest": F.first("count").over(by_rarity)}
     )
     return store(ranked.where("lowest > 0").drop("count", "lowest"))
 
 
-def _progress(hits: DataFrame) -> DataFrame:
-    """One row per candidate and term that was found, with the term's smallest delay as both `lead` and `spread`."""
-    nearest = hits.groupBy(*CANDIDATE, "offset").agg(F.min("delay").alias("delay"))
-    return nearest.selectExpr(*CANDIDATE, "1L AS found", "delay AS lead", "delay AS spread")
+def _candidates(index: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
+    """The places at which the two `rarest` terms of a phrase stand as far apart as they should.
+
+    Overlapping phrases mostly have the same two terms and gap, and each such pair is searched once for all of them.
+    A phrase of one term pairs it with itself.
+    """
+    anchors = rarest.groupBy("phrase_id", "length").agg(
+        F.min_by("term", "rank").alias("anchor"),
+        F.min_by("offset", "rank").alias("offset"),
+        F.max_by("term", "rank").alias("term"),
+        (F.max_by("offset", "rank") - F.min_by("offset", "rank")).alias("gap"),
+    )
+    anchors, pair = store(anchors), ["anchor", "term", "gap"]
+    lists = store(narrowed(index, rarest.select("term").distinct(), "term"))
+    probes = lists.selectExpr("term AS anchor", "doc_id", "position AS anchored_at")
+    probes = probes.join(store(anchors.select(pair).distinct()), "anchor").withColumn("shift", _each_of(-slop, slop))
+    paired = _among(probes.withColumn("position", F.expr("anchored_at + gap + shift")), lists)
+    starts = paired.join(anchors, pair).withColumn("delay", _each_of(0, slop))
+    return starts.withColumn("start", F.expr("anchored_at - offset - delay")).select(CANDIDATE).distinct()
+
+
+def _among(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """The probes that meet a posting. Both sides grow with the corpus, so they are merged and never broadcast."""
+    return probes.join(postings.hint("merge"), POSTING, "left_semi")
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(TERM), 0)
+def _each_of(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
 def _folded(word: Column) -> Column:

@@ -16,13 +16,13 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys = wanted.select(key).distinct()
     bits = min(max(keys.count(), 1) * BITS_PER_KEY, 8 * MAX_BITMAP_BYTES)
-    place = f"pmod(xxhash64({key}), {bits})"
-    row = f"{place} div {64 * WORDS_PER_ROW}"
-    word = f"int({place} div 64 % {WORDS_PER_ROW})"
-    mask = f"shiftleft(1L, int({place} % 64))"
+    place = F.expr(f"pmod(xxhash64({key}), {bits}) AS bitmap_place")
+    row = f"bitmap_place div {64 * WORDS_PER_ROW}"
+    word = f"int(bitmap_place div 64 % {WORDS_PER_ROW})"
+    mask = "shiftleft(1L, int(bitmap_place % 64))"
 
-    marks = keys.selectExpr(f"{row} AS bitmap_row", f"{word} AS word", f"{mask} AS mask")
+    marks = keys.select(place).selectExpr(f"{row} AS bitmap_row", f"{word} AS word", f"{mask} AS mask")
     words = F.array(*(F.expr(f"bit_or(IF(word = {n}, mask, 0L))") for n in range(WORDS_PER_ROW)))
     bitmap = marks.groupBy("bitmap_row").agg(words.alias("bitmap_words"))
     is_marked = F.expr(f"bitmap_row = {row} AND (bitmap_words[{word}] & {mask}) <> 0")
-    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return rows.select("*", place).join(F.broadcast(bitmap), is_marked, "left_semi").drop("bitmap_place")

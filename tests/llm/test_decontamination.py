@@ -1,8 +1,11 @@
+import re
 from random import Random
 
+import pytest
+
 from gaugehouse.llm import queries
 from gaugehouse.llm.decontamination import find_contamination
-from gaugehouse.llm.phrase_index import build_index, find_phrases
+from gaugehouse.llm.phrase_index import END_OF_TEXT, build_index, document_lengths, find_phrases
 from gaugehouse.operators import narrowing
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows, sql_result
@@ -25,16 +28,26 @@ def by_brute_force(docs: list[tuple], phrases: list[list[str]], slop: int):
                     yield phrase_id, len(phrase), doc_id, start, max(delays)
 
 
-def test_exact_and_near_phrases_match_brute_force_without_any_broadcast(spark, monkeypatch, setting):
+@pytest.mark.parametrize("slop", [0, 2])
+def test_exact_and_near_phrases_match_brute_force_without_any_broadcast(spark, monkeypatch, setting, slop):
     monkeypatch.setattr(narrowing, "MAX_BROADCAST_BYTES", -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     random = Random(0)
     docs = [(n, " ".join(random.choices("aaabbcde", k=n))) for n in range(40)]
     phrases = [random.choices("abcdez", k=1 + n % 6) for n in range(30)]
     table = spark.createDataFrame(list(enumerate(phrases)), "phrase_id long, terms array<string>")
-    found = rows(find_phrases(build_index(documents(spark, docs)), table, slop=2))
-    assert found == sorted(by_brute_force(docs, phrases, 2))
-    assert {spread for *_, spread in found} == {0, 1, 2}
+    found = rows(find_phrases(build_index(documents(spark, docs)), table, slop))
+    assert found == sorted(by_brute_force(docs, phrases, slop))
+    assert {spread for *_, spread in found} == set(range(slop + 1))
+
+
+def test_the_index_holds_every_word_at_its_position_and_the_end_of_every_text(spark):
+    texts = ["x".join(map(chr, [*range(300), 0x1F642])), "", " ?! ", "one", "...one, two\n"]
+    index = build_index(documents(spark, list(enumerate(texts))))
+    split = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode()) for text in texts]
+    postings = [(n, *posting) for n, words in enumerate(split) for posting in enumerate([*words, END_OF_TEXT])]
+    assert rows(index, "doc_id", "position", "term") == postings
+    assert rows(document_lengths(index)) == list(enumerate(map(len, split)))
 
 
 def test_windows_cases_and_odd_rows(spark):
