@@ -1,49 +1,70 @@
 """Language identification: a text belongs to the language whose context tree codes it in the fewest bits."""
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextvars import copy_context
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import portions, struct_column, sums, text_function
-from gaugehouse.llm.frames import prepare, store
+from gaugehouse.llm.frames import keeps_only_its_result, prepare, store
 from gaugehouse.llm.ppm import MAX_ORDER, ContextTree, byte_grams
 from gaugehouse.session import temporary_results
 
 UNDETERMINED = "und"
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+
+
+class Branch(NamedTuple):
+    """The `size` grams of a language whose context ends in a byte from `first` to just before `end`."""
+
+    lang: str
+    first: int
+    end: int
+    size: int
 
 
 class LanguageModel(NamedTuple):
-    """One context tree per language, in the order of their names."""
+    """One context tree per language, in the order of their names.
+
+    In a model too large to be held at once, the trees have only the empty context. All its grams then lie in the
+    table `counts`, and each of the `passes` names the branches that are loaded together.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    counts: DataFrame | None = None
+    passes: Sequence[Sequence[Branch]] = ()
 
 
 def learn_languages(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModel:
     """Count the byte contexts of up to `order` bytes in all of `text`, per `lang`.
 
-    The model holds at most `max_grams` grams, shared equally by the languages. A language with more keeps its most
-    frequent ones, and codes the others by escaping. Rows with a null language or without text teach nothing, a
-    repeated row counts each time, and an empty table gives a model without languages.
+    Every count is kept. A model of more than `max_grams` grams stays in the shared folder, and texts are scored in
+    several passes that each load up to that many, or all that one language has after one byte if those are more.
+    Rows with a null language or without text teach nothing, a repeated row counts each time, and an empty table
+    gives a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
     spark = prepare(labelled.sparkSession)
     examples = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
     partial_counts = examples.mapInArrow(partial(_count_grams, order), "lang string, gram long, count long")
+    outside = copy_context()
     with temporary_results(spark):
         counts = store(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-        kept = _most_frequent(counts, max_grams).toArrow()
-    trees = {
-        lang: ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy(), order) for lang, rows in _by_language(kept)
-    }
-    return LanguageModel(order, trees)
+        if order == 0 or counts.count() <= max_grams:
+            return LanguageModel(order, _trees(counts, order))
+        counts = counts.withColumn("previous", F.expr("shiftright(gram, 8) & 255"))
+        counts = outside.run(store, counts.orderBy("lang", "previous"))
+    last_bytes = counts.groupBy("lang", F.expr("gram & 255").alias("gram")).agg(F.sum("count").alias("count"))
+    return LanguageModel(order, _trees(last_bytes, 0), counts, _plan_passes(counts, max_grams))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -53,6 +74,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text that is null or has no letter, and any text under a model without languages, is `und`, with score 0 and
     null bits. Ids may be null or repeated, other columns are ignored, and an empty table gives an empty result.
     """
+    if model.passes:
+        found = _predict_in_passes(docs, model).hint("shuffle_hash")
+        keyed = docs.select("doc_id", _digest(docs["text"]).alias("digest"))
+        return keyed.join(found, "digest", "left").select("doc_id", "prediction.*")
     return docs.select("doc_id", _prediction(docs, model).alias("prediction")).select("doc_id", "prediction.*")
 
 
@@ -67,8 +92,14 @@ def keep_identified(
     """
     if not model.trees:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    prediction = _prediction(docs, model)
-    return docs.where((prediction["score"] >= min_score) & (prediction["bits_per_byte"] <= max_bits_per_byte))
+
+    def is_clear(prediction: Column) -> Column:
+        return (prediction["score"] >= min_score) & (prediction["bits_per_byte"] <= max_bits_per_byte)
+
+    if model.passes:
+        clear = _predict_in_passes(docs, model).where(is_clear(F.col("prediction")))
+        return docs.join(clear.hint("shuffle_hash"), _digest(docs["text"]) == clear["digest"], "left_semi")
+    return docs.where(is_clear(_prediction(docs, model)))
 
 
 def _by_language(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, pa.Table | pa.RecordBatch]]:
@@ -85,32 +116,109 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch(columns)
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Per language, the grams from the lowest power of two on at which they still fit into its share."""
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    graded = counts.withColumn("grade", F.floor(F.log2("count")))
-    reached = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
-    grades = graded.groupBy("lang", "grade").count().withColumn("reached", reached).where(F.col("reached") <= share)
-    return graded.join(store(grades), ["lang", "grade"], "left_semi")
+def _trees(counts: DataFrame, order: int, roots: dict[str, ContextTree] | None = None) -> dict[str, ContextTree]:
+    return {
+        lang: ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy(), order, roots and roots[lang].levels[0])
+        for lang, rows in _by_language(counts.select("lang", "gram", "count").toArrow())
+    }
+
+
+def _plan_passes(counts: DataFrame, max_grams: int) -> list[list[Branch]]:
+    """A language is divided by its own counts alone, so that equal languages add up alike and still tie."""
+    branches = []
+    for lang, rows in _by_language(counts.groupBy("lang", "previous").count().toArrow()):
+        sizes = np.bincount(rows["previous"].to_numpy(), rows["count"].to_numpy(), 256)
+        branches += [Branch(lang, first, end, int(sizes[first:end].sum())) for first, end in _runs(sizes, max_grams)]
+    return [branches[first:end] for first, end in _runs([branch.size for branch in branches], max_grams)]
+
+
+def _runs(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
+    """The bounds of the longest consecutive runs that stay within a limit, or hold just one item that is not empty."""
+    starts, filled = [0], 0
+    for at, size in enumerate(sizes):
+        if filled and size and filled + size > limit:
+            starts.append(at)
+            filled = 0
+        filled += size
+    return pairwise([*starts, len(sizes)])
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256))
+
+
+@keeps_only_its_result
+def _predict_in_passes(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The `digest` and `prediction` of each distinct text. Every pass reads the texts, and stores only their bits."""
+    prepare(docs.sparkSession)
+    passes = (store(_one_pass(docs, model, number)) for number in range(len(model.passes)))
+    bits = F.flatten(F.sort_array(F.collect_set(F.struct("number", "bits")))["bits"])
+    gathered = reduce(DataFrame.union, passes).groupBy("digest", "size", "has_letter").agg(bits.alias("bits"))
+    languages, firsts = list(model.trees), np.array([branch.first for own in model.passes for branch in own])
+
+    @F.arrow_udf(_PREDICTION)
+    def decide(bits: pa.Array, sizes: pa.Array, has_letter: pa.Array) -> pa.Array:
+        by_branch = bits.flatten().to_numpy().reshape(-1, len(firsts)).T
+        return _decide(languages, np.add.reduceat(by_branch, np.flatnonzero(firsts == 0)), sizes.to_numpy(), has_letter)
+
+    return gathered.select("digest", decide("bits", "size", "has_letter").alias("prediction"))
+
+
+def _one_pass(docs: DataFrame, model: LanguageModel, number: int) -> DataFrame:
+    branches, lang, previous = model.passes[number], F.col("lang"), F.col("previous")
+    counts = model.counts.where(
+        lang.isin([branch.lang for branch in branches])
+        & ((lang != branches[0].lang) | (previous >= branches[0].first))
+        & ((lang != branches[-1].lang) | (previous < branches[-1].end))
+    )
+    measure = partial(_measure_branches, model.order, _trees(counts, model.order, model.trees), branches)
+    measured = text_function(measure, "bits array<double>, size long, has_letter boolean")(F.col("text").cast("string"))
+    keyed = docs.select(_digest(F.col("text")).alias("digest"), measured.alias("measured"))
+    return keyed.select("digest", F.lit(number).alias("number"), "measured.*")
+
+
+def _measure_branches(
+    order: int, trees: dict[str, ContextTree], branches: Sequence[Branch], texts: pa.Array
+) -> pa.Array:
+    distinct, codes, bounds = _coded_grams(texts, order)
+    previous, bits = distinct >> 8 & 255, []
+    for lang, first, end, _ in branches:
+        lengths, own = np.zeros(len(distinct)), (first <= previous) & (previous < end)
+        lengths[own] = trees[lang].code_lengths(distinct[own])
+        bits.append(sums(lengths[codes], bounds))
+    offsets = pa.array(np.arange(len(texts) + 1) * len(branches), pa.int32())
+    by_text = pa.ListArray.from_arrays(offsets, np.column_stack(bits).ravel())
+    return struct_column(bits=by_text, size=np.diff(bounds), has_letter=_has_letter(texts))
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     prepare(docs.sparkSession)
-    predict = text_function(partial(_predict, model), "lang_pred string, score double, bits_per_byte double")
-    return predict(F.col("text").cast("string"))
+    return text_function(partial(_predict, model), _PREDICTION)(F.col("text").cast("string"))
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    grams, bounds = byte_grams(texts, model.order)
-    coded = pa.array(grams).dictionary_encode()
-    distinct, codes = coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy().astype(np.intp)
+    distinct, codes, bounds = _coded_grams(texts, model.order)
     bits = [sums(tree.code_lengths(distinct)[codes], bounds) for tree in model.trees.values()]
-    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-    decided = has_letter & bool(bits)
-    bits = np.array(bits or [np.zeros(len(texts))])
+    return _decide(list(model.trees), np.array(bits or [np.zeros(len(texts))]), np.diff(bounds), _has_letter(texts))
+
+
+def _coded_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams, each byte's index among them, and the bounds of the texts."""
+    grams, bounds = byte_grams(texts, order)
+    coded = pa.array(grams).dictionary_encode()
+    return coded.dictionary.to_numpy().astype(np.int64), coded.indices.to_numpy().astype(np.intp), bounds
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+
+
+def _decide(languages: list[str], bits: np.ndarray, sizes: np.ndarray, has_letter: pa.Array) -> pa.Array:
+    """The predictions from one row of bits per language, with one column per text."""
+    decided = has_letter.to_numpy(zero_copy_only=False) & bool(languages)
     fewest = bits.min(axis=0)
     return struct_column(
-        lang_pred=pa.array([UNDETERMINED, *model.trees]).take(np.where(decided, 1 + bits.argmin(axis=0), 0)),
+        lang_pred=pa.array([UNDETERMINED, *languages]).take(np.where(decided, 1 + bits.argmin(axis=0), 0)),
         score=decided / np.exp2(fewest - bits).sum(axis=0),
-        bits_per_byte=pa.array(fewest / np.maximum(np.diff(bounds), 1), mask=~decided),
+        bits_per_byte=pa.array(fewest / np.maximum(sizes, 1), mask=~decided),
     )

@@ -40,11 +40,15 @@ class Level(NamedTuple):
 
 
 class ContextTree:
-    """The contexts of every length up to `order`, from the counts of the longest grams."""
+    """The contexts of every length up to `order`, from the counts of the longest grams.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        self.levels: list[Level] = []
-        for length in range(order + 1):
+    Grams with different bytes before their last share only the empty context. So given that as `root`, the grams
+    with some of those bytes make a tree that codes whatever follows these bytes just as the whole tree does.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, root: Level | None = None):
+        self.levels: list[Level] = [root] if root else []
+        for length in range(len(self.levels), order + 1):
             suffixes, inverse = np.unique(grams & _mask(length + 1), return_inverse=True)
             seen = np.bincount(inverse, counts)
             contexts, context_of = np.unique(suffixes >> 8, return_inverse=True)

@@ -93,6 +93,43 @@ def test_the_model_stays_within_its_bound(labelled, model):
     assert len(small.trees) == 2 and sizes[0] <= 300 < sizes[1]
 
 
+def assert_textbook_predictions(found: list[tuple], examples: list[tuple], texts: list[str], order: int) -> None:
+    assert len(found) == len(texts)
+    for (_, lang, score, bits_per_byte), text in zip(found, texts):
+        bits = {name: textbook_bits([example], text, order) for _, example, name in examples}
+        assert lang == min(sorted(bits), key=bits.get)
+        assert score == pytest.approx(1 / sum(2 ** (bits[lang] - other) for other in bits.values()))
+        assert bits_per_byte == pytest.approx(bits[lang] / len(text.encode()))
+
+
+def test_rare_labels_take_nothing_from_a_large_language(spark):
+    examples, texts = [(0, prose(0, 300), "large"), *((n, f"q{n}", f"rare{n}") for n in range(1, 100))], [prose(1, 30)]
+    learned = learn_languages(documents(spark, examples), max_grams=2_000)
+    found = rows(identify_languages(documents(spark, list(enumerate(texts))), learned))
+    assert_textbook_predictions(found, examples, texts, 3)
+    assert not learned.passes
+
+
+@pytest.mark.parametrize(("order", "max_grams"), [(0, 5), (1, 60), (3, 400), (6, 800)])
+def test_a_model_beyond_the_bound_loses_no_count(spark, order, max_grams):
+    examples = [(0, prose(0, 200), "twin"), (1, prose(0, 200), "first twin"), (2, "zépu dri", "small"), (3, "ox", "z")]
+    texts = [prose(1, 50), "zépu", "ox", "kalo выдумка\x00!"]
+    learned = learn_languages(documents(spark, examples), order, max_grams)
+    found = rows(identify_languages(documents(spark, list(enumerate(texts))), learned))
+    assert_textbook_predictions(found, examples, texts, order)
+    assert order == 0 or len(learned.passes) > 2
+    assert all(sum(branch.size for branch in branches) <= max_grams for branches in learned.passes)
+
+
+def test_scoring_in_passes_treats_odd_rows_alike(spark, labelled, model):
+    odd = [(1, None), (2, ""), (3, "404"), (4, "kalo mi"), (4, "kalo mi"), (4, "выдумка"), (None, "zépu")]
+    docs, stored = documents(spark, odd), learn_languages(labelled, max_grams=300)
+    found, expected = (rows(identify_languages(docs, learned)) for learned in (stored, model))
+    assert found == [pytest.approx(row) for row in expected]
+    assert rows(keep_identified(docs, stored)) == rows(keep_identified(docs, model))
+    assert identify_languages(documents(spark, []), stored).isEmpty()
+
+
 def test_empty_tables(spark, model):
     nothing, docs = learn_languages(documents(spark, [])), documents(spark, [(1, "words"), (2, "42")])
     assert rows(identify_languages(docs, nothing), "lang_pred") == [("und",), ("und",)]
