@@ -1,15 +1,30 @@
-"""Chat formatting: conversations of typed parts as training text with a loss mask, in DataFrame operations alone."""
+"""Chat formatting: conversations of typed parts as training text with a loss mask, in DataFrame operations alone.
 
+Only the digest of a conversation that is too long for one row is computed in Python.
+"""
+
+import hashlib
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugehouse.llm.content_parts import Flattener, text_parts
+from gaugehouse.llm.frames import prepare, store
 
 TURNS_PER_SEGMENT = 128
 
+# A task holds a gathered conversation several times over, at up to four bytes a character.
+MAX_GATHERED_CHARS = 8 << 20
+
+_TOTALS = ("n_turns", "loss_chars", "formatted_chars")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -125,44 +140,76 @@ def masked_texts(formatted: Column, loss_spans: Column, template: Template = Tem
     )
 
 
-def digest_conversations(segments: DataFrame, template: Template = Template()) -> DataFrame:
+def digest_conversations(
+    segments: DataFrame, template: Template = Template(), max_gathered_chars: int = MAX_GATHERED_CHARS
+) -> DataFrame:
     """Read formatted conversations back, and give digests by which they can be held against their source.
 
     Per `conv_id`: `n_turns`; `turns_sha256` of each role and text, each followed by a line break; `loss_chars` and
     `loss_sha256` of all text under the loss mask; and `formatted_chars`. A conversation of one segment is digested
-    where it lies. SHA-256 cannot be computed in parts, so the texts of a longer one meet in one task for that step.
+    where it lies, and one of up to `max_gathered_chars` is gathered into a row. Spark's SHA-256 cannot be continued
+    from row to row, so the segments of a longer one pass through Python's, in order and a batch at a time.
     """
+    prepare(segments.sparkSession)
     formatted, is_whole = F.col("formatted"), F.col("is_whole")
-
-    def digest_if(condition: Column, text: Column) -> Column:
-        return F.when(condition, F.sha2(text, 256)).otherwise(text)
-
     parsed = segments.select(
         "conv_id",
         "segment",
         "is_whole",
         parse_turns(formatted, template).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_spans"), template), "").alias("loss"),
-        F.length(formatted).alias("chars"),
+        F.length(formatted).alias("formatted_chars"),
     )
     lines = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
-    texts = digest_if(is_whole, lines).alias("lines"), digest_if(is_whole, F.col("loss")).alias("loss")
-    gathered = parsed.groupBy("conv_id", "is_whole").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", *texts))).alias("segments"),
+    texts = _digest_if(is_whole, lines).alias("lines"), _digest_if(is_whole, F.col("loss")).alias("loss")
+    totals = F.size("turns").alias("n_turns"), F.length("loss").alias("loss_chars"), "formatted_chars"
+    pieces = store(parsed.select("conv_id", "segment", "is_whole", *totals, *texts))
+    sizes = pieces.where(~is_whole).groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("formatted_chars").alias("n"))
+    too_long, same_id = F.broadcast(sizes.where(F.col("n") > max_gathered_chars)), F.expr("conv_id <=> long_id")
+    if too_long.isEmpty():
+        return _gathered_digests(pieces)
+    gathered = _gathered_digests(pieces.join(too_long, same_id, "left_anti"))
+    streamed = (
+        pieces.join(too_long, same_id, "left_semi")
+        .withColumns({name: F.col(name).cast("binary") for name in ("lines", "loss")})
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+        .mapInArrow(partial(_streamed_digests, to_arrow_schema(gathered.schema)), gathered.schema)
+    )
+    return gathered.union(streamed)
+
+
+def _digest_if(condition: Column, text: Column) -> Column:
+    return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
+
+def _gathered_digests(pieces: DataFrame) -> DataFrame:
+    gathered = pieces.groupBy("conv_id", "is_whole").agg(
+        *(F.sum(name).alias(name) for name in _TOTALS),
+        F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "lines", "loss"))).alias("segments"),
     )
     return gathered.select(
         "conv_id",
         "n_turns",
-        digest_if(~is_whole, F.array_join("segments.lines", "")).alias("turns_sha256"),
+        _digest_if(~F.col("is_whole"), F.array_join("segments.lines", "")).alias("turns_sha256"),
         "loss_chars",
-        digest_if(~is_whole, F.array_join("segments.loss", "")).alias("loss_sha256"),
+        _digest_if(~F.col("is_whole"), F.array_join("segments.loss", "")).alias("loss_sha256"),
         "formatted_chars",
     )
 
 
+def _streamed_digests(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for conv_id, own in groupby(pieces, lambda piece: piece["conv_id"]):
+        lines, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_TOTALS, 0)
+        for piece in own:
+            lines.update(piece["lines"])
+            loss.update(piece["loss"])
+            totals = {name: total + piece[name] for name, total in totals.items()}
+        row = {"conv_id": conv_id, "turns_sha256": lines.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
+        yield pa.RecordBatch.from_pylist([row], schema)
+
+
 def _cut_notices(messages: DataFrame) -> DataFrame:
     """`conv_id` and `segment` for each segment of the conversations that have several. No text is read for this."""
     segments = messages.select("conv_id", "segment").distinct()

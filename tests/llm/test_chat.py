@@ -81,6 +81,27 @@ def test_an_endless_conversation_is_cut_into_segments(spark):
     assert max(sizes) == 128 and sum(sizes) == 10_000
 
 
+def test_only_a_conversation_too_long_for_one_row_is_streamed(spark):
+    for count, is_streamed in [(300, False), (9_000, True)]:
+        endless = spark.range(count).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role")
+        messages = text_messages(endless.withColumn("text", F.expr("rpad(string(turn), 1000, 'a')")))
+        found = digest_conversations(format_conversations(messages))
+        assert [row[1:5] for row in rows(found)] == [digests([("assistant", f"{n:a<1000}") for n in range(count)])]
+        assert ("MapInArrow" in found._jdf.queryExecution().executedPlan().toString()) == is_streamed
+
+
+def test_streamed_and_gathered_digests_agree(spark):
+    numbers = {1: [0, 1], 2: [0, 128], 3: [None, *range(-300, 300)], 4: [*range(200), 7], None: [*range(200), None]}
+    messages = [
+        (conv_id, turn, ["user", "assistant"][at % 2], prose(at, 3))
+        for conv_id, own in numbers.items()
+        for at, turn in enumerate(own)
+    ]
+    segments = format_conversations(text_messages(turns(spark, messages)))
+    streamed, gathered = digest_conversations(segments, max_gathered_chars=1_000), digest_conversations(segments)
+    assert streamed.dtypes == gathered.dtypes and rows(streamed) == rows(gathered)
+
+
 def test_a_segment_is_whole_only_if_its_conversation_has_no_other(spark):
     numbers = {1: [0, 127], 2: [127, 128], 3: [None, None], 4: [0, None], 5: [500], None: [0, 128]}
     messages = [(conv_id, turn, "assistant", "a") for conv_id, own in numbers.items() for turn in own]
