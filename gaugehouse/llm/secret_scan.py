@@ -49,14 +49,16 @@ def bootstrap_tagger(docs: DataFrame, max_examples: int = MAX_EXAMPLES, max_char
     return _fit([plant((text, [(start, end) for start, _, end in _pattern_spans(text)]), random) for text in texts])
 
 
-def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: Crf, *, whole_matches: bool = False) -> DataFrame:
     """For each row its `doc_id`, the `spans` of the secrets in its whole text, and the text without them as `redacted`.
 
     A span has a `kind` from `KINDS`, and a `start` and an excluded `end` in code points. Spans are ordered by start
     and then by kind, and those of different kinds may overlap. A null or empty text has none, and stays as it is.
     Ids may be null or repeated, other columns are ignored, and an empty table gives an empty result.
+
+    With `whole_matches`, the span of an assignment starts at its keyword. Either way only the value is redacted.
     """
-    scanned = docs.select("doc_id", "text", _findings(docs, tagger).alias("findings"))
+    scanned = docs.select("doc_id", "text", _findings(docs, tagger, whole_matches).alias("findings"))
     return scanned.select("doc_id", "findings.spans", F.coalesce("findings.redacted", "text").alias("redacted"))
 
 
@@ -70,34 +72,37 @@ def redact_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items() if name in docs.columns})
 
 
-def _findings(docs: DataFrame, tagger: Crf) -> Column:
+def _findings(docs: DataFrame, tagger: Crf, whole_matches: bool = False) -> Column:
     prepare(docs.sparkSession)
-    return text_function(partial(_scan, tagger), f"spans {SPANS}, redacted string")(readable_text())
+    return text_function(partial(_scan, tagger, whole_matches), f"spans {SPANS}, redacted string")(readable_text())
 
 
-def _scan(tagger: Crf, texts: pa.Array) -> pa.Array:
+def _scan(tagger: Crf, whole_matches: bool, texts: pa.Array) -> pa.Array:
     """Each text's spans, and its redacted form if it has any."""
-    found = [[] for _ in range(len(texts))]
+    secrets = [[] for _ in range(len(texts))]
     for row, start, end in _tagged_spans(tagger, texts):
-        found[row].append((start, KINDS.index(TAGGED), end))
+        secrets[row].append((start, KINDS.index(TAGGED), end))
+    found = secrets.copy()
     suspects = pc.match_substring_regex(texts, "|".join(pattern for pattern, _ in PATTERNS.values()))
     for row in pc.indices_nonzero(suspects).to_pylist():
-        found[row] = sorted([*found[row], *_pattern_spans(texts[row].as_py())])
+        text, tagged = texts[row].as_py(), secrets[row]
+        secrets[row] = sorted([*tagged, *_pattern_spans(text)])
+        found[row] = sorted([*tagged, *_pattern_spans(text, group=0)]) if whole_matches else secrets[row]
     starts, kinds, ends = np.array([span for spans in found for span in spans], np.int64).reshape(-1, 3).T
     bounds = np.cumsum([0, *map(len, found)])
-    redacted = [_redacted(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(found)]
+    redacted = [_redacted(texts[row].as_py(), spans) if spans else None for row, spans in enumerate(secrets)]
     return struct_column(
         spans=list_column(bounds, kind=pa.array(KINDS).take(kinds), start=starts, end=ends),
         redacted=pa.array(redacted, pa.string()),
     )
 
 
-def _pattern_spans(text: str) -> Iterator[tuple[int, int, int]]:
-    """(start, kind, end) of the leftmost matches of each pattern that do not overlap and are long enough."""
+def _pattern_spans(text: str, group: int = 1) -> Iterator[tuple[int, int, int]]:
+    """(start, kind, end) of a group in the leftmost matches of each pattern that do not overlap and are long enough."""
     for kind, (pattern, shortest) in enumerate(PATTERNS.values()):
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= shortest:
-                yield match.start(1), kind, match.end(1)
+                yield match.start(group), kind, match.end(group)
 
 
 def _tagged_spans(tagger: Crf, texts: pa.Array) -> Iterator[tuple[int, int, int]]:

@@ -79,6 +79,20 @@ def test_the_patterns_at_their_bounds(spark, tagger):
     assert spans_by_id(spark, tagger, list(cases), tagged=False) == list(cases.values())
 
 
+def test_a_whole_match_starts_at_the_keyword_and_only_its_value_is_redacted(spark, tagger):
+    found = scan_secrets(documents(spark, [(1, f'né token = "{"3f9a" * 10}" su')]), tagger, whole_matches=True).first()
+    assert [tuple(span) for span in found.spans if span.kind != "tagged"] == [("assign", 3, 52), ("hex", 12, 52)]
+    assert found.redacted == 'né token = "[SECRET]" su'
+
+
+def test_the_query_digests_whole_matches(spark, tmp_path):
+    texts = [(1, f"é🙂 API_KEY: {'0f' * 12}"), (2, "token=abcde"), (3, None)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows(queries.secret_spans(spark, tmp_path), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256")
+    both, nothing = (hashlib.sha256(listed).hexdigest() for listed in (b"assign:3:36,hex:12:36", b""))
+    assert found == [(1, 1, 0, 1, both), (2, 0, 0, 0, nothing), (3, 0, 0, 0, nothing)]
+
+
 def test_redaction_covers_whole_texts_and_leaves_the_rest_alone(spark, tagger):
     long = prose(7, 400_000)
     cases = [
@@ -118,7 +132,7 @@ def test_the_query_lists_the_patterns_spans_and_leaves_clean_documents_alone(spa
     assert len(found) == len(texts) and any(row.n_assign for row in found)
     for row in found:
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, shortest) in enumerate(rules)
             for match in re.finditer(pattern, texts[row.doc_id])
             if len(match[group]) >= shortest
