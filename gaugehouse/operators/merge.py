@@ -1,5 +1,6 @@
 """Set-based counterparts of keyed writes: choosing among versions, upserts, updates and new keys."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 # New keys are numbered in this many independent lanes.
 KEY_LANES = 1024
 
+# About this many rows are sorted by one task when changes are laid over stored rows.
+ROWS_PER_RANGE = 2_000_000
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by `order`, whole. Every task thins out its own rows before the shuffle."""
@@ -56,6 +60,19 @@ def upsert(
     return joined.withColumn("action", action).selectExpr(*map(merged, target.columns), "action")
 
 
+def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`changes`, which each have an `action`, and the stored rows of all other keys with the action `kept`.
+
+    The rows are shuffled once, into ranges of the key that can be written as they lie. A join would scatter them,
+    and a second shuffle would have to gather them again.
+    """
+    rows = stored.withColumn("action", F.lit("kept")).unionByName(changes)
+    ranges = rows.repartitionByRange(max(math.ceil(rows.count() / ROWS_PER_RANGE), 1), *key)
+    is_change = F.col("action") != "kept"
+    is_current = is_change == F.max(is_change).over(Window.partitionBy(*key))
+    return ranges.withColumn("_current", is_current).where("_current").drop("_current")
+
+
 def apply_updates(
     target: DataFrame,
     updates: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugehouse.clock import DEFAULT_AS_OF
 from gaugehouse.operators.constraints import READING_RULES, first_broken, of_known_stations, unusable, within_domains
 from gaugehouse.operators.marks import window_start
-from gaugehouse.operators.merge import earliest, latest, upsert
+from gaugehouse.operators.merge import earliest, latest, overlay, upsert
 from gaugehouse.plans.ingest.observations import marks_to_follow, settle_pending_marks
 from gaugehouse.schemas import (
     DATE,
@@ -136,12 +136,9 @@ def merge_corrections(
     )
 
     dates = facts.dates_of(changes)
-    untouched = facts.read().where(f"NOT {among_days(DATE, dates)}")
-    kept = facts.read(dates).join(changes, key, "left_anti")
+    untouched = facts.read().where(f"NOT {among_days(DATE, dates)}").withColumn("action", F.lit("kept"))
+    revised = overlay(facts.read(dates), changes.withColumn(DATE, F.to_date(INSTANT)), [DATE, *FACTS.key])
     with marks_to_follow(warehouse, changes.where("action = 'inserted'")):
-        rewritten = facts.replace_dates(kept.drop(DATE).unionByName(changes.drop("action")))
-    return (
-        rewritten.join(changes.select(*key, "action"), key, "left")
-        .unionByName(untouched, allowMissingColumns=True)
-        .selectExpr(*READING_COLUMNS, "coalesce(action, 'kept') AS action")
-    )
+        # The rows already lie in ranges, so they are not rebalanced. Their action is read back with them.
+        rewritten = facts.replace_dates(revised, "", False, ["action"])
+    return rewritten.unionByName(untouched).select(*READING_COLUMNS, "action")

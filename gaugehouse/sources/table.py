@@ -16,6 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from gaugehouse.operators.merge import latest
 from gaugehouse.schemas import TableSpec
@@ -111,10 +112,10 @@ class Table:
         paths = [commit.path for commit in own if commit.label.rpartition("_")[0] == job]
         return self._scan(paths, self.location) if paths else self.empty()
 
-    def written_under(self, label: str) -> DataFrame | None:
-        """The rows of the write that has a label, if there is one."""
+    def written_under(self, label: str, beside: Sequence[StructField] = ()) -> DataFrame | None:
+        """The rows of the write that has a label, if there is one, with any fields that it stored `beside` them."""
         earlier = self._history().finished(label=label) if label else []
-        return self._scan([earlier[0].path], earlier[0].path) if earlier else None
+        return self._scan([earlier[0].path], earlier[0].path, beside=beside) if earlier else None
 
     def dates_of(self, rows: DataFrame) -> list[int]:
         """The partitions that rows belong in. The calendar bounds their number, not the data."""
@@ -177,24 +178,40 @@ class Table:
         return self._write("overwrite", rows, label)
 
     def replace_dates(
-        self, rows: DataFrame, label: str = "", *, rebalance: bool = True, emptied: Collection[int] = ()
+        self,
+        rows: DataFrame,
+        label: str = "",
+        rebalance: bool = True,
+        extra: Sequence[str] = (),
+        *,
+        emptied: Collection[int] = (),
     ) -> DataFrame:
-        """Make `rows` the whole content of the dates that they fall on, and of any further `emptied` ones."""
-        return self._write("replace", rows, label, rebalance, emptied)
+        """Make `rows` the whole content of the dates that they fall on, and of any further `emptied` ones.
+
+        The `extra` columns go into the files and come back with this write's rows. No read of the table shows them.
+        """
+        return self._write("replace", rows, label, rebalance, emptied, extra)
 
     def _write(
-        self, kind: str, rows: DataFrame, label: str, rebalance: bool = True, emptied: Collection[int] = ()
+        self,
+        kind: str,
+        rows: DataFrame,
+        label: str,
+        rebalance: bool = True,
+        emptied: Collection[int] = (),
+        extra: Sequence[str] = (),
     ) -> DataFrame:
         """Write rows to the folder of the next commit, and mark it unless another writer has come between."""
         history, imports = self._history_when_read or self._history(), self._imports_when_read
         self._history_when_read = self._imports_when_read = None
-        if (earlier := self.written_under(label)) is not None:
+        beside = [rows.schema[name] for name in extra]
+        if (earlier := self.written_under(label, beside)) is not None:
             return earlier
 
         path = f"{self.location}/commit={history.last_number + 1:06d}.{kind}.{label}.{uuid4().hex[:8]}"
         if kind in REWRITES and imports is None:
             imports = self._imports()
-        self._write_files(rows, path, rebalance)
+        self._write_files(self._shaped(rows, extra), path, rebalance)
         remainder = Remainder()
         if kind in REWRITES:
             days = {*emptied, *map(day_of, self._by_day([path]))} if kind == "replace" else None
@@ -206,7 +223,7 @@ class Table:
             raise ConcurrentWriteError(f"{self.location} has been changed by another writer.")
         mark_finished(self.spark, path, remainder)
 
-        written = self._scan([path], path)
+        written = self._scan([path], path, beside=beside)
         if log.isEnabledFor(logging.INFO):
             log.info("Wrote %d rows to %s", written.count(), path)
         if self.spec.warning and log.isEnabledFor(logging.WARNING) and written.inputFiles() and not written.isEmpty():
@@ -215,7 +232,6 @@ class Table:
 
     def _write_files(self, rows: DataFrame, path: str, rebalance: bool) -> None:
         partition = [self.spec.partition] if self.spec.partition else []
-        rows = self._shaped(rows)
         if partition and rebalance:
             # Rebalancing merges small dates into one task and splits large ones over many.
             rows = rows.hint("rebalance", *partition)
@@ -264,9 +280,12 @@ class Table:
         newest = latest(reduce(DataFrame.union, versions), self.spec.key, ["_version"]) if versions[1:] else versions[0]
         return rows.join(newest, list(self.spec.key), "left_anti").unionByName(newest.drop("_version"))
 
-    def _scan(self, paths: Sequence[str], base: str, extra: Sequence[str] = ()) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.ddl).option("basePath", base)
-        return reader.parquet(*paths).selectExpr(*self.spec.columns, *extra)
+    def _scan(
+        self, paths: Sequence[str], base: str, extra: Sequence[str] = (), beside: Sequence[StructField] = ()
+    ) -> DataFrame:
+        schema = ", ".join([self.spec.ddl, *(f"{field.name} {field.dataType.simpleString()}" for field in beside)])
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*paths).selectExpr(*self.spec.columns, *(field.name for field in beside), *extra)
 
     def _shaped(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         """Rows in the table's columns and types, with the date taken from the timestamp if the table says so."""

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from gaugehouse.operators import merge
 from gaugehouse.plans.maintenance.compaction import compact_facts, compact_table
 from gaugehouse.plans.maintenance.dimension import REFUSED_UPDATES, keyed_update, rebuild_marks
 from gaugehouse.plans.maintenance.publishing import EXPORT, export_observations, import_from_database, publish
@@ -77,6 +78,38 @@ def test_corrections_rewrite_only_their_dates_and_never_lower_a_mark(warehouse):
     assert_same_rows(facts.read().drop(DATE), merged.drop("action"))
 
 
+def test_corrections_shuffle_the_rewritten_dates_once(warehouse, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    write, shuffles = Table._write_files, []
+
+    def exchanges(frame) -> int:
+        return frame._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+    def counting_write(table, frame, path, rebalance):
+        if table.spec is FACTS:
+            shuffles.append(exchanges(frame) + rebalance)
+        write(table, frame, path, rebalance)
+
+    monkeypatch.setattr(Table, "_write_files", counting_write)
+    assert exchanges(run(merge_corrections, warehouse)) == 0
+    assert shuffles == [1]
+    assert warehouse.read(FACTS).columns == list(FACTS.columns)
+
+
+def test_corrections_divide_a_busy_station_day_among_tasks(warehouse, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_RANGE", 100)
+    instants = [at("01-01") + timedelta(minutes=n) for n in range(330)]
+    write_table(warehouse.data_dir, FACTS, [(1, instant, 1) for instant in instants[:300]])
+    staged = {n: 1 if n % 2 else None for n in range(0, 330, 5)}
+    write_table(warehouse.data_dir, STAGED, [(n, 1, instants[n], staged[n], None, None, "01-30") for n in staged])
+    expected = [
+        (instants[n], staged.get(n, 1), "inserted" if n >= 300 else "kept" if n % 10 else "updated")
+        for n in sorted({*range(300), *staged})
+    ]
+    assert rows(run(merge_corrections, warehouse), FACT_KEY[1], "temperature", "action") == expected
+    assert warehouse.table(FACTS).read(with_files=True).select("file_path").distinct().count() == 4
+
+
 @pytest.mark.parametrize(("stops_in", "mark"), [("amend", at("01-30")), ("replace_dates", None)])
 def test_the_run_after_a_stop_raises_the_marks_of_the_facts_that_were_stored(warehouse, monkeypatch, stops_in, mark):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
