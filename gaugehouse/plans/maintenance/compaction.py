@@ -1,6 +1,7 @@
 """Rewriting the many small files that frequent loads leave behind."""
 
 import math
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,16 @@ from gaugehouse.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 << 20
 
+# One task sorts each file, at some 110 bytes a row however well the rows compress.
+MAX_ROWS_PER_FILE = 16_000_000
+
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the fragmented dates of a table into files of about the target size, ordered by its key.
 
     A date is fragmented if its rows come from several writes or still lie in imported files. The new files take
-    over in one commit, so a stop midway leaves the table as it was.
+    over in one commit, so a stop midway leaves the table as it was. Rows that compress very well make smaller
+    files, of about `MAX_ROWS_PER_FILE` rows.
     """
     layout = (
         table.read(with_files=True)
@@ -32,41 +37,49 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         .groupBy(F.unix_date(table.spec.partition))
         .agg(
             F.expr("min(folder) < max(folder) OR min(folder) = '' AS fragmented"),
-            F.sum("size").alias("size"),
+            F.greatest(F.sum("size") / target_file_bytes, F.sum("count") / MAX_ROWS_PER_FILE).alias("files"),
         )
     )
-    sizes = {day: size for day, _, size in layout.where("fragmented").collect()}
-    if not sizes:
+    files_filled = {day: files for day, _, files in layout.where("fragmented").collect()}
+    if not files_filled:
         return
     # A small date becomes one file. The large ones are cut into ranges of the key, so their files do not overlap.
-    large = {day: size for day, size in sizes.items() if size > target_file_bytes}
-    rows = table.read(sizes.keys() - large).repartition(len(sizes), table.spec.partition)
+    large = {day: files for day, files in files_filled.items() if files > 1}
+    rows = _one_task_per_date(table, files_filled.keys() - large)
     if large:
-        files = math.ceil(sum(large.values()) / target_file_bytes)
-        rows = rows.union(table.read(large).repartitionByRange(files, table.spec.partition, *table.spec.key))
+        ranges = math.ceil(sum(large.values()))
+        rows = rows.union(table.read(large).repartitionByRange(ranges, table.spec.partition, *table.spec.key))
     table.replace_dates(rows, rebalance=False)
 
 
+def _one_task_per_date(table: Table, days: Collection[int]) -> DataFrame:
+    """The rows of some dates, each date in a partition of its own. By hash, one task would have to sort several."""
+    rows = table.read(days)
+    if not days:
+        return rows
+    place = F.expr(f"int(array_position(array({', '.join(map(str, days))}), unix_date({table.spec.partition}))) - 1")
+    return rows.repartitionById(len(days), place)
+
+
 def daily_inventory(facts: Table) -> DataFrame:
     """Control totals and the number of files for each date, which a rewrite must leave unchanged but for the last."""
-    per_station_and_file = (
-        facts.read(with_files=True)
-        .groupBy(DATE, "station_sk", "file_path")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.min(INSTANT).alias("first_at"),
-            F.max(INSTANT).alias("last_at"),
-            *(exact_sum(name).alias(name) for name in MEASUREMENTS),
-        )
+    rows = facts.read(with_files=True)
+    per_station = rows.groupBy(DATE, "station_sk").agg(
+        F.count("*").alias("fact_rows"),
+        F.min(INSTANT).alias("first_at"),
+        F.max(INSTANT).alias("last_at"),
+        *(exact_sum(name).alias(name) for name in MEASUREMENTS),
     )
-    return per_station_and_file.groupBy(DATE).agg(
+    totals = per_station.groupBy(DATE).agg(
         F.sum("fact_rows").alias("fact_rows"),
-        F.count_distinct("station_sk").alias("stations"),
+        F.count("station_sk").alias("stations"),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         *(F.sum(name).cast("decimal(20,2)").alias(f"{name}_sum") for name in MEASUREMENTS),
-        F.count_distinct("file_path").alias("data_files"),
     )
+    # Files are counted apart, so that no task holds a copy of a long path for every station.
+    files = rows.groupBy(F.col(DATE).alias("_day")).agg(F.count_distinct("file_path").alias("data_files"))
+    return totals.join(files, F.col(DATE).eqNullSafe(F.col("_day"))).drop("_day")
 
 
 def compact_facts(

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from gaugehouse.operators import merge
+from gaugehouse.plans.maintenance import compaction
 from gaugehouse.plans.maintenance.compaction import compact_facts, compact_table
 from gaugehouse.plans.maintenance.dimension import REFUSED_UPDATES, keyed_update, rebuild_marks
 from gaugehouse.plans.maintenance.publishing import EXPORT, export_observations, import_from_database, publish
@@ -183,6 +184,21 @@ def test_compaction_keeps_all_rows_in_few_ordered_files(spark, tmp_path):
     assert len(facts.commits()) == 4
 
 
+def test_compaction_gives_no_task_more_than_one_small_date(spark, tmp_path):
+    write_table(tmp_path, FACTS, [(n % 2, at("01-01") + timedelta(hours=n)) for n in range(31 * 24)])
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    assert rows(run(compact_facts, warehouse), "fact_rows", "data_files") == [(24, 1)] * 31
+    task = F.regexp_extract("file_path", r"/part-(\d+)", 1)
+    assert warehouse.table(FACTS).read(with_files=True).select(task).distinct().count() == 31
+
+
+def test_compaction_divides_a_date_of_many_rows_in_few_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_ROWS_PER_FILE", 100)
+    write_table(tmp_path, FACTS, [(1, at("01-01") + timedelta(seconds=n)) for n in range(250)])
+    inventory = run(compact_facts, Warehouse(spark, tmp_path, tmp_path))
+    assert rows(inventory, "fact_rows", "stations", "data_files") == [(250, 1, 3)]
+
+
 def test_a_table_without_dates_is_compacted_whole(warehouse):
     assert rows(run(compact_table, warehouse, name=UNUSABLE_READINGS.name)) == []
     staged = warehouse.table(STAGED)
